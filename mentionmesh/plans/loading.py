@@ -78,7 +78,7 @@ def random_edge_sample(spark: SparkSession, data_dir: str, *, fraction: float =
 def induced_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the entities that some relation joins to another entity, with their ids and stored columns."""
     graph = _stored_graph(spark, data_dir, "community", "comm2", "fullrun")
-    return graph.without_isolated().vertices
+    return graph.without_isolated().vertices.select(*graph.vertices.columns)
 
 
 def _stored_graph(spark: SparkSession, data_dir: str, *attributes: str) -> Graph:
