@@ -28,12 +28,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
     leaders: list[Snapshot] = []
     remaining = Snapshot(edges.select("src", "dst"))
     while remaining.count:
-        leaders.append(Snapshot(_elect_leaders(remaining.rows, seed=len(leaders))))
+        leaders.append(Snapshot(_elect_leaders(remaining.rows, seed=len(leaders)), torn="count_if(is_torn)"))
+        if not leaders[-1].measured["torn"]:
+            remaining.discard()
+            break
         between = with_end_columns(remaining.rows, leaders[-1].rows).select("src_leader", "dst_leader")
         remaining = remaining.advance(canonical_edges(between.toDF("src", "dst")).distinct())
     if not leaders:
         return remaining.rows.toDF("id", "component")
-    return follow_leaders([level.rows for level in leaders]).toDF("id", "component")
+    return follow_leaders([level.rows.drop("is_torn") for level in leaders]).toDF("id", "component")
 
 
 def named_components(graph: Graph) -> DataFrame:
@@ -58,9 +61,10 @@ def follow_leaders(levels: list[DataFrame]) -> DataFrame:
 
 
 def _elect_leaders(edges: DataFrame, seed: int) -> DataFrame:
+    """``(id, leader, is_torn)``. If no vertex is torn between leaders, no edge joins two of them."""
     drawn = edges.selectExpr("src", "dst", f"xxhash64(src, {seed}) AS src_draw", f"xxhash64(dst, {seed}) AS dst_draw")
     votes = drawn.mapInArrow(_vote_by_chunk, "id BIGINT, leader BIGINT, draw BIGINT")
-    return aggregate(votes, ["id"], leader="min_by(leader, draw)")
+    return aggregate(votes, ["id"], leader="min_by(leader, draw)", is_torn="min(draw) < max(draw)")
 
 
 def _vote_by_chunk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

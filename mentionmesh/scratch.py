@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from mentionmesh.files import Location
+from mentionmesh.session import tuned
 
 _scope: ContextVar[list[Snapshot] | None] = ContextVar("scratch_scope", default=None)
 
@@ -45,7 +46,8 @@ def write_measured(rows: DataFrame, path: str, *measures: Column, **options: str
     They are taken in the writing stage, so they cost no second pass and retries don't inflate them.
     """
     observation = Observation()
-    rows.observe(observation, F.expr("count(*) AS count"), *measures).write.options(**options).parquet(path)
+    with tuned(rows.sparkSession):
+        rows.observe(observation, F.expr("count(*) AS count"), *measures).write.options(**options).parquet(path)
     return observation.get
 
 

@@ -1,22 +1,42 @@
-"""A Spark session with the settings that the jobs are tuned for."""
+"""The Spark settings that the jobs are tuned for. No result depends on any of them."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-SETTINGS = {
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
+TUNING = {
     # One person can hold a third of all edges; splitting that join is worth an extra shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Rows of ids are tiny and fan out along edges, so a megabyte of them is too much for one core.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # Lets the passes of an iteration share their compiled code.
+    "spark.sql.codegen.useIdInClassName": "false",
+}
+
+_AT_START = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.ui.enabled": "false",
 }
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or create a session. Without ``master``, ``spark-submit`` decides where it runs."""
-    builder = SparkSession.builder.appName("mentionmesh").config(map={**SETTINGS, **(settings or {})})
+    builder = SparkSession.builder.appName("mentionmesh").config(map={**TUNING, **_AT_START, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+@contextmanager
+def tuned(spark: SparkSession) -> Iterator[None]:
+    """Inside the block, apply those parts of :data:`TUNING` on which the session has no opinion."""
+    unset = [name for name in TUNING if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, TUNING[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)

@@ -44,13 +44,13 @@ class Quarantine:
         if self.strict:
             origin, reason = rejected.select("origin", "reason").first()
             raise MalformedRecordError(f"{count} malformed records, such as {origin} ({reason})")
-        self.records.append(rejected.select("origin", "value", "reason"), key)
+        _add_once(self.records, rejected.select("origin", "value", "reason"), key)
         log.warning("%d malformed records set aside in %s", count, self.records.path)
 
     def report_archives(self, damaged: DataFrame, count: int, key: str | None = None) -> None:
         """List ``count`` rows of ``(path, damage)``."""
         if count:
-            self.archives.append(damaged, key)
+            _add_once(self.archives, damaged, key)
             log.warning("%d archives aren't intact; their paths are in %s", count, self.archives.path)
 
     def screen(self, records: DataFrame, key: str | None = None) -> ScreenedBatch:
@@ -75,3 +75,8 @@ class Quarantine:
         self.report_archives(unusable.where("damage IS NOT NULL").selectExpr("origin AS path", "damage"), damaged, key)
         usable = batch.rows.select("mentions").where("mentions IS NOT NULL")
         return ScreenedBatch(usable, batch.count - damaged, rejected, batch.measured["mentions"])
+
+
+def _add_once(table: Ledger, rows: DataFrame, key: str | None) -> None:
+    """A repeated run is recognized by its ``key`` if it has one, and otherwise by its rows."""
+    table.append(rows if key or table.is_new() else rows.subtract(table.read()), key)

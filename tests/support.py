@@ -60,7 +60,9 @@ def add_rows(data_dir: Path | str, **tables: list[tuple]) -> str:
         if name in tables or not folder.exists():
             folder.mkdir(parents=True, exist_ok=True)
             file = folder / f"part-{len(list(folder.iterdir()))}.parquet"
-            pq.write_table(arrow_table(tables.get(name, []), ddl), file)
+            # A running stream ignores the hidden name, and so never sees half a file.
+            pq.write_table(arrow_table(tables.get(name, []), ddl), folder / ".incoming")
+            (folder / ".incoming").rename(file)
     return str(data_dir)
 
 
