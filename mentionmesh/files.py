@@ -23,8 +23,11 @@ class Location:
     def is_folder(self) -> bool:
         return self._system.isDirectory(self._path)
 
-    def make_folder(self) -> None:
+    def make_folder(self, temporary: bool = False) -> None:
+        """Create the folder if absent. A ``temporary`` one is removed when the JVM ends."""
         self._system.mkdirs(self._path)
+        if temporary:
+            self._system.deleteOnExit(self._path)
 
     def children(self, glob: str = "*") -> list[str]:
         """The names in this folder that match ``glob``."""

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mentionmesh.operators.relational import aggregate, number_rows, top_per_group, union_all
@@ -51,13 +51,13 @@ def edges_among(edges: DataFrame, vertices: DataFrame) -> DataFrame:
     return kept.select(*edges.columns)
 
 
-def edges_of(edges: DataFrame, name: str, direction: str = "out") -> DataFrame:
-    """One person's edges: those stored from them (``out``), to them (``in``), or ``both``."""
+def is_edge_of(name: str, direction: str = "out") -> Column:
+    """Whether an edge is stored from a person (``out``), to them (``in``), or either way (``both``)."""
     outgoing, incoming = F.col("src") == name, F.col("dst") == name
     conditions = {"out": outgoing, "in": incoming, "both": outgoing | incoming}
     if direction not in conditions:
         raise ValueError(f"direction must be one of {sorted(conditions)}; got {direction!r}")
-    return edges.where(conditions[direction])
+    return conditions[direction]
 
 
 def first_edges(edges: DataFrame, budget: int) -> DataFrame:

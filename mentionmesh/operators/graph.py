@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -42,11 +42,11 @@ class Graph:
         """The edges as bare ``(src, dst, weight)``, stored on first use for algorithms that read them often."""
         return materialize(self.edges.select("src", "dst", "weight"))
 
-    def without_isolated(self) -> Graph:
-        """Keep only the vertices that are an end of some edge. Both tables are stored."""
-        edges = materialize(self.edges)
+    def without_isolated(self, store_edges: Callable[[DataFrame], DataFrame] = materialize) -> Graph:
+        """Keep only the vertices that are an end of some edge. The edges are needed twice, so they are stored."""
+        edges = store_edges(self.edges)
         ends = edges.selectExpr("explode(array(src, dst)) AS id").distinct()
-        return Graph(materialize(self.vertices.join(ends, "id", "left_semi")), edges)
+        return Graph(self.vertices.join(ends, "id", "left_semi").select(*self.vertices.columns), edges)
 
     def new_vertices(self, names: DataFrame) -> DataFrame:
         """``(name, id)`` for those of the distinct ``names`` that the graph lacks, numbered after its own."""

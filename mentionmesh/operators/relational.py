@@ -89,10 +89,12 @@ def merge_changes(
 ) -> DataFrame:
     """Apply ``combine``, an aggregation by ``keys``, to a table with unique keys and its changes.
 
-    While there are few changes, the rows of ``base`` that they don't touch skip the shuffle.
+    While there are few changes, the rows of ``base`` that they don't touch skip the shuffle. Only
+    hashes of the keys are broadcast; a collision merely sends one more row through ``combine``.
     """
     if change_count > BROADCAST_ROWS:
         return combine(base.unionByName(changes))
-    touched = F.broadcast(changes.select(*keys))
-    merged = combine(base.join(touched, keys, "left_semi").unionByName(changes))
-    return base.join(touched, keys, "left_anti").select(*merged.columns).unionByName(merged)
+    touched = F.broadcast(changes.select(F.xxhash64(*keys).alias("_touched")))
+    is_touched = F.xxhash64(*keys) == F.col("_touched")
+    merged = combine(base.join(touched, is_touched, "left_semi").unionByName(changes))
+    return base.join(touched, is_touched, "left_anti").select(*merged.columns).unionByName(merged)

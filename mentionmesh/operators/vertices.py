@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mentionmesh.operators.edges import edges_of
+from mentionmesh.operators.edges import is_edge_of
 from mentionmesh.operators.graph import table_rows
 from mentionmesh.operators.relational import aggregate, union_all
 from mentionmesh.scratch import materialize
@@ -71,7 +71,7 @@ def look_up(vertices: DataFrame, edges: DataFrame, name: str, direction: str = "
         table.selectExpr(f"'{kind}' AS kind", "'' AS src", "'' AS dst", "count(*) AS amount")
         for kind, table in (("vertex_count", vertices), ("edge_count", edges))
     )
-    found = table_rows(vertices.where(F.col("name") == name), edges_of(edges, name, direction))
+    found = table_rows(vertices.where(F.col("name") == name), edges.where(is_edge_of(name, direction)))
     return union_all([*sizes, found.withColumnRenamed("weight", "amount")])
 
 

@@ -16,18 +16,20 @@ from mentionmesh.operators.comentions import usable_records
 from mentionmesh.operators.graph import Graph
 from mentionmesh.operators.triangles import list_triangles
 from mentionmesh.plans.inputs import analysis_graph, news_lines, open_store, strong_graph, strong_relations
-from mentionmesh.scratch import materialize
+from mentionmesh.scratch import frees_scratch, materialize
 from mentionmesh.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
 
+@frees_scratch
 def seed_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Make a first division, around the people whose triangle partners are most tightly linked."""
     graph = analysis_graph(spark, data_dir)
     return _named_by_vertex(graph, TriangleGraph(list_triangles(graph.links)).seeds())
 
 
+@frees_scratch
 def detect_communities(
     spark: SparkSession, data_dir: str, *, min_progress: float = 0.01, work_dir: str | None = None
 ) -> DataFrame:
@@ -43,6 +45,7 @@ def detect_communities(
     return labels
 
 
+@frees_scratch
 def label_propagation(
     spark: SparkSession, data_dir: str, *, iterations: int = 10, work_dir: str | None = None
 ) -> DataFrame:
@@ -54,12 +57,14 @@ def label_propagation(
     return labels
 
 
+@frees_scratch
 def modularity_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find connected communities that hold much more weight than chance predicts."""
     graph = analysis_graph(spark, data_dir)
     return graph.named_groups(labelling.modularity_communities(graph.links), "community").select("name", "community")
 
 
+@frees_scratch
 def label_new_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Between full runs, give new and newly mentioned people the label of their surroundings, in waves."""
     graph = analysis_graph(spark, data_dir, "community", "fullrun")
@@ -69,6 +74,7 @@ def label_new_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
     return everyone.selectExpr("name", "coalesce(community, name) AS community", "wave")
 
 
+@frees_scratch
 def community_cohesion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score how well each person fits their stored community by the triangles they close inside it."""
     graph = analysis_graph(spark, data_dir, "community")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,10 +15,14 @@ from mentionmesh.plans.inputs import news_lines, open_store
 from mentionmesh.sources.quarantine import Quarantine
 from mentionmesh.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 
 def load_graph(spark: SparkSession, data_dir: str, *, threshold: int = 1, work_dir: str | None = None) -> DataFrame:
     """Load every person, with an id and a community of their own, and the edges above ``threshold``."""
-    return open_store(spark, data_dir, work_dir).load_graph(threshold).rows(["community", "fullrun"])
+    store = open_store(spark, data_dir, work_dir)
+    log.info("Loading from %d vertices and %d edges", store.vertices.read().count(), store.edges.read().count())
+    return store.load_graph(threshold).rows(["community", "fullrun"])
 
 
 def load_sample_graph(
@@ -25,6 +31,7 @@ def load_sample_graph(
     """Copy the first ``budget`` edges, by default seven eighths, to the sample table and load that graph."""
     store = open_store(spark, data_dir, work_dir)
     store.resample(_edge_budget(store.edges.read(), budget))
+    log.info("Loading from %d vertices and %d edges", store.vertices.read().count(), store.sample.read().count())
     return store.load_sample().rows(["community", "fullrun"])
 
 
@@ -77,8 +84,7 @@ def random_edge_sample(spark: SparkSession, data_dir: str, *, fraction: float =
 
 def induced_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the entities that some relation joins to another entity, with their ids and stored columns."""
-    graph = _stored_graph(spark, data_dir, "community", "comm2", "fullrun")
-    return graph.without_isolated().vertices.select(*graph.vertices.columns)
+    return _stored_graph(spark, data_dir, "community", "comm2", "fullrun").without_isolated().vertices
 
 
 def _stored_graph(spark: SparkSession, data_dir: str, *attributes: str) -> Graph:

@@ -36,20 +36,12 @@ def decode_records(spark: SparkSession, data_dir: str, *, strict: bool = False,
     Lines that can't be decoded go to the quarantine with their reason, or stop the job if ``strict``.
     """
     folder = work_folder(spark, work_dir)
-    columns = ["line_id", *records.RECORD_COLUMNS]
-    decoded = Snapshot(
-        records.decode(news_lines(spark, data_dir)).selectExpr(
-            *columns, "reason", "IF(reason IS NULL, NULL, value) AS value"
-        ),
-        rejected="count(reason)",
-    )
-    rejected = decoded.rows.where("reason IS NOT NULL").selectExpr("'line ' || line_id AS origin", "value", "reason")
-    Quarantine(spark, folder, strict).reject_records(rejected, decoded.measured["rejected"])
-    accepted = decoded.rows.where("reason IS NULL").select(*columns)
-    table = Ledger(spark, f"{folder}/records", accepted.schema.toDDL())
-    table.replace(accepted)
-    decoded.discard()
-    return table.read()
+    decoded = records.decode(news_lines(spark, data_dir))
+    # Decoding twice is cheaper than storing the nested rows twice, and a strict run stops before it writes.
+    rejected = Snapshot(decoded.where("reason IS NOT NULL").selectExpr("'line ' || line_id AS origin", "value", "reason"))
+    Quarantine(spark, folder, strict).reject_records(rejected.rows, rejected.count)
+    accepted = decoded.where("reason IS NULL").select("line_id", *records.RECORD_COLUMNS)
+    return Ledger(spark, f"{folder}/records", accepted.schema.toDDL()).replace(accepted)
 
 
 def record_rejects(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -115,14 +115,14 @@ def vertex_lookup(
     spark: SparkSession, data_dir: str, *, name: str = DEFAULT_PERSON, work_dir: str | None = None
 ) -> DataFrame:
     """Find one person's stored vertex by their exact name."""
-    return open_store(spark, data_dir, work_dir).vertices.read().where(F.col("name") == name)
+    return open_store(spark, data_dir, work_dir).vertices.find(F.col("name") == name)
 
 
 def neighbor_lookup(
     spark: SparkSession, data_dir: str, *, name: str = DEFAULT_PERSON, direction: str = "out", work_dir: str | None = None
 ) -> DataFrame:
     """Find one person's stored edges. Each is stored from its smaller name, so only ``both`` finds them all."""
-    return edges.edges_of(open_store(spark, data_dir, work_dir).edges.read(), name, direction)
+    return open_store(spark, data_dir, work_dir).edges.find(edges.is_edge_of(name, direction))
 
 
 def watchlist_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from mentionmesh.operators import centrality, cores, edges, neighborhoods, trian
 from mentionmesh.operators.components import named_components
 from mentionmesh.operators.relational import aggregate
 from mentionmesh.plans.inputs import analysis_edges, analysis_graph, unfiltered_graph
-from mentionmesh.scratch import materialize
+from mentionmesh.scratch import frees_scratch, materialize
 from mentionmesh.sources.tables import read_table
 
 
@@ -47,6 +47,7 @@ def edge_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     return measured.selectExpr("src_name AS src", "dst_name AS dst", "weight", "shared", "overlap")
 
 
+@frees_scratch
 def truss_edges(spark: SparkSession, data_dir: str, *, min_support: int = 2) -> DataFrame:
     """Strip the graph to its backbone, in which every edge is in at least ``min_support`` triangles."""
     named = materialize(analysis_graph(spark, data_dir).edges)
@@ -54,6 +55,7 @@ def truss_edges(spark: SparkSession, data_dir: str, *, min_support: int = 2) ->
     return backbone.selectExpr("src_name AS src", "dst_name AS dst", "weight", "support")
 
 
+@frees_scratch
 def incremental_triangles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, per person, the triangles that each delivery of ``relation_writes`` closes among all relations."""
     deliveries = edges.edge_increments(read_table(spark, data_dir, "relation_writes"))
@@ -62,6 +64,7 @@ def incremental_triangles(spark: SparkSession, data_dir: str) -> DataFrame:
     return aggregate(corners, ["batch_no", "name"], new_triangles="count(*)")
 
 
+@frees_scratch
 def approx_triangle_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the triangles and the transitivity of all relations, to size a detection run beforehand."""
     graph = unfiltered_graph(spark, data_dir)
@@ -85,6 +88,7 @@ def link_suggestions(spark: SparkSession, data_dir: str, *, limit: int = 20) ->
     return neighborhoods.suggest_links(analysis_edges(spark, data_dir), read_table(spark, data_dir, "watchlist"), limit)
 
 
+@frees_scratch
 def similar_neighborhoods(
     spark: SparkSession, data_dir: str, *, min_similarity: float = 0.7, min_shared: int = 5
 ) -> DataFrame:
@@ -95,29 +99,34 @@ def similar_neighborhoods(
     return graph.with_names(similar, name_a="a", name_b="b").select("name_a", "name_b", "shared", "similarity")
 
 
+@frees_scratch
 def approx_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how many people each person reaches within two and within three edges."""
     graph = analysis_graph(spark, data_dir)
     return graph.per_vertex(neighborhoods.estimate_reach(graph.links))
 
 
+@frees_scratch
 def connected_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the graph into its connected groups, each known by its smallest name."""
     return named_components(analysis_graph(spark, data_dir))
 
 
+@frees_scratch
 def core_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find how deep each person sits in the densely linked core of the graph."""
     graph = analysis_graph(spark, data_dir)
     return graph.per_vertex(cores.core_numbers(graph.edges))
 
 
+@frees_scratch
 def pagerank(spark: SparkSession, data_dir: str, *, iterations: int = 20) -> DataFrame:
     """Score people by their influence in the weighted graph; the scores sum to 1."""
     graph = analysis_graph(spark, data_dir)
     return graph.per_vertex(centrality.pagerank(graph.links, graph.vertices.select("id"), iterations))
 
 
+@frees_scratch
 def personalized_pagerank(spark: SparkSession, data_dir: str, *, iterations: int = 20) -> DataFrame:
     """Score people by how close they stand to the watched people in the weighted graph."""
     graph = analysis_graph(spark, data_dir)
@@ -125,6 +134,7 @@ def personalized_pagerank(spark: SparkSession, data_dir: str, *, iterations: int
     return graph.per_vertex(centrality.pagerank(graph.links, watched, iterations))
 
 
+@frees_scratch
 def shortest_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the ``hops`` from each watched person to everyone they reach, and the step back ``via``."""
     graph = analysis_graph(spark, data_dir)
@@ -132,6 +142,7 @@ def shortest_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph.with_names(paths, name="id", via="via", origin="origin").select("origin", "name", "hops", "via")
 
 
+@frees_scratch
 def approx_betweenness(spark: SparkSession, data_dir: str, *, samples: int = 32, seed: int = 0) -> DataFrame:
     """Find the brokers: estimate on how many shortest paths between two others each person lies."""
     graph = analysis_graph(spark, data_dir)

@@ -11,6 +11,7 @@ from mentionmesh.operators import duplicates, stories
 from mentionmesh.operators.comentions import pair_rows, usable_records
 from mentionmesh.operators.relational import aggregate
 from mentionmesh.plans.inputs import articles, news_lines
+from mentionmesh.scratch import frees_scratch
 from mentionmesh.sources.tables import read_table
 
 
@@ -41,6 +42,7 @@ def near_duplicate_pairs(spark: SparkSession, data_dir: str, *, max_distance: in
     return duplicates.near_duplicate_pairs(articles(spark, data_dir), max_distance)
 
 
+@frees_scratch
 def story_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the articles into stories of confirmed near-copies; chance matches of fingerprints join nothing."""
     return stories.find_stories(articles(spark, data_dir))

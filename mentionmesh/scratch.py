@@ -9,9 +9,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import wraps
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -21,6 +22,7 @@ from mentionmesh.files import Location
 from mentionmesh.session import tuned
 
 _scope: ContextVar[list[Snapshot] | None] = ContextVar("scratch_scope", default=None)
+_snapshot_folders: dict[str, str] = {}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -40,6 +42,16 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/mentionmesh/{purpose}-{uuid.uuid4().hex}"
 
 
+def _snapshot_folder(spark: SparkSession) -> str:
+    """This process's own folder for snapshots, which is removed when its JVM ends."""
+    shared = shared_folder(spark)
+    if shared not in _snapshot_folders:
+        folder = new_folder(spark, "snapshots")
+        Location(spark, folder).make_folder(temporary=True)
+        _snapshot_folders[shared] = folder
+    return _snapshot_folders[shared]
+
+
 def write_measured(rows: DataFrame, path: str, *measures: Column, **options: str) -> dict[str, Any]:
     """Write a new Parquet table; return its ``count`` and the aliased aggregates ``measures``.
 
@@ -57,7 +69,8 @@ class Snapshot:
     def __init__(self, rows: DataFrame, **measures: str):
         """``measures`` are SQL aggregates over all rows."""
         spark = rows.sparkSession
-        self._folder = new_folder(spark, "snapshot")
+        self.name = f"snapshot-{uuid.uuid4().hex}"
+        self._folder = f"{_snapshot_folder(spark)}/{self.name}"
         self.measured = write_measured(
             rows,
             self._folder,
@@ -105,3 +118,21 @@ def scratch_scope() -> Iterator[None]:
         finally:
             for snapshot in made:
                 snapshot.discard()
+
+
+def frees_scratch[**P](job: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
+    """Make a job discard, when it returns, those of its snapshots that its result doesn't read."""
+
+    @wraps(job)
+    def run(*args: P.args, **kwargs: P.kwargs) -> DataFrame:
+        with owned_snapshots() as made:
+            result = job(*args, **kwargs)
+        needed = {file.split("/")[-2] for file in result.inputFiles()}
+        for snapshot in made:
+            if snapshot.name not in needed:
+                snapshot.discard()
+            elif (outer := _scope.get()) is not None:
+                outer.append(snapshot)
+        return result
+
+    return run

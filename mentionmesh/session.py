@@ -19,6 +19,7 @@ TUNING = {
 _AT_START = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 
@@ -32,9 +33,11 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 @contextmanager
 def tuned(spark: SparkSession) -> Iterator[None]:
     """Inside the block, apply those parts of :data:`TUNING` on which the session has no opinion."""
-    unset = [name for name in TUNING if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, TUNING[name])
+    # By default, Spark looks up the files of a micro-batch with one task for each.
+    listing_tasks = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism}
+    unset = {name: value for name, value in (TUNING | listing_tasks).items() if spark.conf.get(name, None) is None}
+    for name, value in unset.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:

@@ -89,10 +89,11 @@ class Ledger:
             self.compact()
         return self._write(self._next_write("batch", key), rows, *measures)
 
-    def replace(self, rows: DataFrame, key: str | None = None) -> None:
-        """Make ``rows`` the whole content, unless ``key`` is known. The keys of earlier writes stay known."""
+    def replace(self, rows: DataFrame, key: str | None = None) -> DataFrame:
+        """Make ``rows`` the whole content, unless ``key`` is known, and return the content. Old keys stay known."""
         if key is None or not self.has(key):
             self._write(self._next_write("full", key), rows)
+        return self.read()
 
     def link(self, path: str) -> None:
         """Make the Parquet table at ``path`` the whole content without copying it; it must not change."""
@@ -106,24 +107,26 @@ class Ledger:
             self.replace(self.read())
 
     def read(self) -> DataFrame:
-        """The content as of now. Filters on the keys reach the Parquet scans."""
+        """The content as of now."""
         writes = self._current_writes()
         if len(writes) <= 1 or not self._keys:
             return self._scan(writes).select(*self._columns)
-        first, later = writes[:1], writes[1:]
-        return merge_changes(
-            self._scan(first).withColumn("seq", F.lit(first[0].seq)),
-            self._scan(later),
-            keys=self._keys,
-            combine=lambda rows: aggregate(rows, self._keys, **self._combine),
-            change_count=sum(write.rows for write in later),
-        )
+        change_count = sum(write.rows for write in writes[1:])
+        return merge_changes(self._scan(writes[:1]), self._scan(writes[1:]), self._keys, self._combined, change_count)
+
+    def find(self, condition: Column) -> DataFrame:
+        """The rows whose keys meet ``condition``, which is pushed into the scan of every write."""
+        return self._combined(self._scan(self._current_writes()).where(condition))
 
     def superseded_folders(self) -> list[str]:
         """Folders that new reads no longer need, for a retention policy to expire."""
         current = set(self._current_writes())
         return [f"{self.path}/{write.folder}" for write in self._writes() if write not in current]
 
+    def _combined(self, rows: DataFrame) -> DataFrame:
+        # A linked table has no ``seq``, and is older than all that is read with it.
+        return aggregate(rows.fillna(0, ["seq"]), self._keys, **self._combine)
+
     def _writes(self) -> list[_Write]:
         """All writes in order. After the first call, only the markers that follow are fetched."""
         while markers := self._markers.children(f"{self._seen[-1].seq + 1:010d}.*" if self._seen else "[0-9]*"):

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import logging
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,11 +10,10 @@ from pyspark.sql import functions as F
 from mentionmesh.operators.edges import first_edges, strong_edges
 from mentionmesh.operators.graph import Graph, table_rows
 from mentionmesh.operators.vertices import reset_communities
+from mentionmesh.scratch import materialize
 from mentionmesh.sources.ledger import Ledger
 from mentionmesh.sources.tables import SCHEMAS
 
-log = logging.getLogger(__name__)
-
 VERTEX_ATTRIBUTES = ("community", "comm2", "fullrun")
 
 
@@ -69,13 +68,12 @@ class GraphStore:
 
     def load_graph(self, threshold: int = 1) -> Graph:
         """Every person, in a community of their own, and the edges of weight above ``threshold``."""
-        vertices, edges = self._read_reporting(self.edges)
-        return Graph.from_tables(reset_communities(vertices), strong_edges(edges, threshold))
+        return Graph.from_tables(reset_communities(self.vertices.read()), strong_edges(self.edges.read(), threshold))
 
-    def load_sample(self) -> Graph:
+    def load_sample(self, store_edges: Callable[[DataFrame], DataFrame] = materialize) -> Graph:
         """The edges of the sample table, of any weight, and only the people they join."""
-        vertices, edges = self._read_reporting(self.sample)
-        return Graph.from_tables(reset_communities(vertices), edges).without_isolated()
+        graph = Graph.from_tables(reset_communities(self.vertices.read()), self.sample.read())
+        return graph.without_isolated(store_edges)
 
     def rows(self) -> DataFrame:
         """The vertex and edge tables as one table of ``vertex`` and ``edge`` rows."""
@@ -84,13 +82,3 @@ class GraphStore:
     def compact(self) -> None:
         for table in self.tables.values():
             table.compact()
-
-    def _read_reporting(self, edge_table: Ledger) -> tuple[DataFrame, DataFrame]:
-        vertices, edges = self.vertices.read(), edge_table.read()
-        log.info("Loading %d vertices and %d edges from %s", vertices.count(), edges.count(), edge_table.path)
-        return vertices, edges
-
-
-def edge_ledger(spark: SparkSession, path: str) -> Ledger:
-    """A table of ``(src, dst, weight)`` whose writes add up."""
-    return Ledger(spark, path, SCHEMAS["relations"], keys=["src", "dst"], combine={"weight": "sum(weight)"})

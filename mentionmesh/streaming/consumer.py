@@ -18,6 +18,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from mentionmesh.files import Location
 from mentionmesh.scratch import scratch_scope
+from mentionmesh.session import tuned
 from mentionmesh.sources.ledger import Ledger
 
 
@@ -38,7 +39,8 @@ class Consumer(ABC):
 
     def follow(self, stream: DataFrame, interval: str | None = None) -> Self:
         """:meth:`start`, and wait until the stream ends or is stopped."""
-        self.start(stream, interval).awaitTermination()
+        with tuned(self.spark):
+            self.start(stream, interval).awaitTermination()
         return self
 
     def table(self, name: str, schema: str, keys: Sequence[str] = (), /, **combine: str) -> Ledger:

@@ -175,12 +175,10 @@ class WorkingGraph(GraphIngest):
             ["src", "dst", "src_name", "dst_name"],
             weight="sum(weight)",
         )
-        if self._edges.is_new():
+        if self._vertices.is_new():
             with scratch_scope():
                 store.resample(budget)
-                base = store.load_sample()
-                self._vertices.replace(base.vertices.drop("fullrun"))
-                self._edges.replace(base.edges)
+                self._vertices.replace(store.load_sample(store_edges=self._edges.replace).vertices.drop("fullrun"))
 
     def add(self, names: DataFrame, edges: DataFrame, key: str) -> int | None:
         self._vertices.append(self.graph().new_vertices(names), key)

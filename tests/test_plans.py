@@ -9,7 +9,7 @@ import pytest
 
 from mentionmesh import scratch
 from mentionmesh.operators import centrality, labelling, messaging
-from mentionmesh.operators.edges import both_ways, edges_of
+from mentionmesh.operators.edges import both_ways
 from mentionmesh.operators.graph import Graph
 from mentionmesh.operators.relational import with_group_aggregates
 from mentionmesh.operators.triangles import list_triangles
@@ -55,8 +55,9 @@ def test_top_neighbors_are_cut_before_the_shuffle(spark, small_dir, plan_of):
     assert re.search("WindowGroupLimit .* Partial", plan_of(structure.top_neighbors(spark, small_dir)))
 
 
-def test_a_lookup_reaches_every_scan_of_an_updated_table(spark, small_dir, plan_of):
-    plan = plan_of(edges_of(storage.accumulate_edges(spark, small_dir), "Ann"), "formatted")
+def test_a_lookup_reaches_every_scan_of_an_updated_table(spark, small_dir, tmp_path, plan_of):
+    storage.accumulate_edges(spark, small_dir, work_dir=str(tmp_path))
+    plan = plan_of(storage.neighbor_lookup(spark, small_dir, name="Ann", work_dir=str(tmp_path)), "formatted")
     pushed = re.findall("PushedFilters: .*", plan)
     assert pushed and all("EqualTo(src,Ann)" in filters for filters in pushed)
 
@@ -100,6 +101,20 @@ def test_snapshots_live_in_the_shared_folder_until_their_scope_ends(spark):
     assert urlparse(outer.inputFiles()[0]).path.startswith(urlparse(scratch.shared_folder(spark)).path)
 
 
+def test_a_job_keeps_only_the_snapshots_that_its_result_reads(spark):
+    steps = []
+
+    @scratch.frees_scratch
+    def job():
+        steps.append(scratch.materialize(spark.range(3)))
+        return scratch.materialize(steps[0]).where("id > 0")
+
+    with scratch.scratch_scope():
+        result = job()
+        assert rows(result) == [(1,), (2,)] and not exists(steps[0])
+    assert not exists(result)
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -9,7 +9,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from mentionmesh.operators.edges import edges_of, first_edges, random_edges
+from mentionmesh.operators.edges import first_edges, is_edge_of, random_edges
 from mentionmesh.operators.relational import number_rows
 from mentionmesh.operators.vertices import seed_vertices
 from mentionmesh.plans import loading, records, storage, storage_sql
@@ -120,20 +120,20 @@ def test_rejected_lines_are_quarantined_with_id_value_and_reason(spark, awkward_
     assert_rows(Quarantine(spark, str(tmp_path)).records.read(), expected)
 
 
-def test_resampling_replaces_the_sample_and_loading_reports_its_size(spark, store, caplog):
+def test_resampling_replaces_the_sample_and_loading_reports_its_size(spark, store, empty_dir, caplog):
     store.upsert_vertices(seed_vertices(names(spark, "a", "b", "c", "d")))
     store.edges.append(edges(spark, ("b", "c", 1), ("a", "unknown", 1), ("a", "d", 1)))
     store.resample(3)
-    store.resample(2)
     with caplog.at_level(logging.INFO, "mentionmesh"):
-        graph = store.load_sample()
+        loaded = loading.load_sample_graph(spark, empty_dir, budget=2, work_dir=store.root)
     assert "4 vertices and 2 edges" in caplog.text
-    assert rows(graph.vertices.select("id", "name")) == [(0, "a"), (3, "d")]
+    assert rows(loaded.select("src", "dst", "src_id", "dst_id")) == [("a", "a", 0, 0), ("a", "d", 0, 3), ("d", "d", 3, 3)]
 
 
-def test_lookup_directions(spark):
-    table = edges(spark, ("a", "b", 1), ("b", "c", 2), ("c", "d", 3))
-    weights = {way: [row[2] for row in rows(edges_of(table, "b", way))] for way in ("out", "in", "both")}
+def test_lookup_directions(spark, store):
+    store.edges.append(edges(spark, ("a", "b", 1), ("b", "c", 1), ("c", "d", 3)))
+    store.edges.append(edges(spark, ("b", "c", 1)))
+    weights = {way: [row[2] for row in rows(store.edges.find(is_edge_of("b", way)))] for way in ("out", "in", "both")}
     assert weights == {"out": [2], "in": [1], "both": [1, 2]}
 
 
