@@ -78,8 +78,8 @@ def top_themes(records: DataFrame, key: str, vertices: DataFrame, limit: int) ->
     mentioned = records.selectExpr(
         key, "array_distinct(themes) AS themes", "explode(array_distinct(mentions.name)) AS name"
     )
-    about = mentioned.join(vertices.where("community IS NOT NULL"), "name").select(key, "community", "themes").distinct()
-    themes = about.selectExpr("community", "explode(themes) AS theme")
+    about = mentioned.join(vertices.where("community IS NOT NULL"), "name").select(key, "community", "themes")
+    themes = about.distinct().selectExpr("community", "explode(themes) AS theme")
     counted = aggregate(themes, ["community", "theme"], records="count(*)")
     top = top_per_group(counted, ["community"], [F.desc("records"), "theme"], limit)
     return top.select("community", "place", "theme", "records")

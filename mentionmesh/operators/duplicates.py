@@ -66,7 +66,8 @@ def near_fingerprints(
     masks = block_masks(known_count, max_distance)
     keys = ", ".join(f"{number << BITS}L | (fingerprint & {mask}L)" for number, mask in enumerate(masks))
     buckets = f"explode(array({keys})) AS bucket"
-    met = wanted.selectExpr("fingerprint AS src", buckets).join(known.selectExpr("fingerprint AS dst", buckets), "bucket")
+    probes = wanted.selectExpr("fingerprint AS src", buckets)
+    met = probes.join(known.selectExpr("fingerprint AS dst", buckets), "bucket")
     measured = met.select("src", "dst", hamming_distance(F.col("src"), F.col("dst")).alias("distance"))
     return measured.where(F.col("distance").between(1, max_distance)).distinct()
 
@@ -97,7 +98,8 @@ def member_pairs(matches: DataFrame, members: DataFrame) -> DataFrame:
 
     cores = matches.sparkSession.sparkContext.defaultParallelism
     grid = with_end_columns(matches, cells).selectExpr("*", "explode(sequence(0, src_tiles - 1)) AS across")
-    grid = grid.repartition(cores, "src", "dst", "across").selectExpr("*", "explode(sequence(0, dst_tiles - 1)) AS down")
+    grid = grid.repartition(cores, "src", "dst", "across")
+    grid = grid.selectExpr("*", "explode(sequence(0, dst_tiles - 1)) AS down")
     grid = grid.where("src < dst OR across <= down").selectExpr(
         "struct(src AS cell, across AS number) AS src", "struct(dst AS cell, down AS number) AS dst", *kept
     )

@@ -29,7 +29,8 @@ def daily_weights(records: DataFrame) -> DataFrame:
 def trending(records: DataFrame, limit: int, days: int) -> DataFrame:
     """Per day, the ``limit`` edges whose weight most exceeds their daily mean over the ``days`` before."""
     before = Window.partitionBy("src", "dst").orderBy(F.unix_date("day")).rangeBetween(-days, -1)
-    daily = pair_weights(records, ["day"]).withColumn("prior_weight", F.coalesce(F.sum("weight").over(before), F.lit(0)))
+    prior_weight = F.coalesce(F.sum("weight").over(before), F.lit(0))
+    daily = pair_weights(records, ["day"]).withColumn("prior_weight", prior_weight)
     rising = daily.withColumn("rise", days * F.col("weight") - F.col("prior_weight")).where("rise > 0")
     top = top_per_group(rising, ["day"], [F.desc("rise"), "src", "dst"], limit)
     return top.select("day", "place", "src", "dst", "weight", "prior_weight")

@@ -32,7 +32,8 @@ def suggest_links(edges: DataFrame, people: DataFrame, limit: int) -> DataFrame:
     """For each of ``people``, the ``limit`` non-neighbors with most ``shared`` neighbors, the first being ``via``."""
     first = materialize(neighbors(edges, people).select("name", "neighbor"))
     second = first.join(both_ways(edges).selectExpr("src AS neighbor", "dst AS candidate"), "neighbor")
-    counted = aggregate(second.where("candidate <> name"), ["name", "candidate"], shared="count(*)", via="min(neighbor)")
+    others = second.where("candidate <> name")
+    counted = aggregate(others, ["name", "candidate"], shared="count(*)", via="min(neighbor)")
     unlinked = counted.join(first.toDF("name", "candidate"), ["name", "candidate"], "left_anti")
     top = top_per_group(unlinked, ["name"], [F.desc("shared"), "candidate"], limit)
     return top.select("name", "place", "candidate", "shared", "via")

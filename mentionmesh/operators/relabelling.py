@@ -19,10 +19,11 @@ def relabel_around(vertices: DataFrame, edges: DataFrame, people: DataFrame) ->
     graph never falls. Communities keep their labels; a new one takes the smallest name among its
     members that isn't a label already.
     """
-    vertices = vertices.select("name", "community")
+    vertices = materialize(vertices.select("name", "community"))
     movers = Snapshot(matching(vertices, Snapshot(people), ["name"]))
     region = materialize(matching(vertices, movers, ["community"]).unionByName(movers.rows.where("community IS NULL")))
-    named_triangles = materialize(triangles_touching(edges_among(edges, vertices.select("name")), region.select("name")))
+    edges = materialize(edges_among(edges.select("src", "dst"), vertices.select("name")))
+    named_triangles = materialize(triangles_touching(edges, region.select("name")))
 
     involved = named_triangles.selectExpr("explode(array(a, b, c)) AS name").union(region.select("name")).distinct()
     ids = number_rows(involved, ["name"], "id")
@@ -53,4 +54,5 @@ def _found_communities(graph: TriangleGraph, division: DataFrame, movable: DataF
     """Seed communities among movers without an inner triangle; no single move could bring them together."""
     loose = materialize(graph.cohesion(division).where("inner_triangles = 0").join(movable, "id").select("id"))
     founded = TriangleGraph(with_end_columns(graph.triangles, loose, CORNERS)).seeds().toDF("id", "founded")
-    return materialize(division.join(founded, "id", "left").selectExpr("id", "coalesce(founded, community) AS community"))
+    placed = division.join(founded, "id", "left")
+    return materialize(placed.selectExpr("id", "coalesce(founded, community) AS community"))

@@ -56,7 +56,8 @@ def _founders(shares: DataFrame, segments: int) -> DataFrame:
     """One first member per segment: the best covered person of each of the most often leading themes."""
     leading = top_per_group(shares, ["name"], [F.desc("share"), "theme"], 1)
     themes = aggregate(leading, ["theme"], people="count(*)", name="max(struct(theme_total, name)).name")
-    return materialize(top_rows(themes, [F.desc("people"), "theme"], segments).selectExpr("name", "place - 1 AS segment"))
+    chosen = top_rows(themes, [F.desc("people"), "theme"], segments)
+    return materialize(chosen.selectExpr("name", "place - 1 AS segment"))
 
 
 def _measure(shares: DataFrame, assignment: DataFrame, segments: int) -> DataFrame:

@@ -89,12 +89,14 @@ def community_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     assigned = materialize(names.join(read_table(spark, data_dir, "community_members"), "name", "left"))
     summary = community_reports.summarize(assigned, strong_relations(spark, data_dir))
     labels = read_table(spark, data_dir, "community_labels").toDF("community", "label")
-    return summary.join(labels, "community", "left").selectExpr("community AS community_id", "label", *summary.columns[1:])
+    labelled = summary.join(labels, "community", "left")
+    return labelled.selectExpr("community AS community_id", "label", *summary.columns[1:])
 
 
 def community_graph(spark: SparkSession, data_dir: str) -> DataFrame:
     """Collapse the graph to its stored communities; the provisional label or the name stands in for none."""
-    labelled = read_table(spark, data_dir, "entities").selectExpr("name", "coalesce(community, comm2, name) AS community")
+    entities = read_table(spark, data_dir, "entities")
+    labelled = entities.selectExpr("name", "coalesce(community, comm2, name) AS community")
     return community_reports.collapse(labelled, strong_relations(spark, data_dir))
 
 

@@ -27,7 +27,8 @@ LABEL_NEW_VERTICES = f"""WITH RECURSIVE {STRONG_GRAPH},
 SELECT name, coalesce(l.community, name) AS community, wave FROM entities LEFT JOIN labels l USING (name)"""
 
 COMMUNITY_COHESION = f"""WITH {STRONG_GRAPH}, {TRIANGLES},
-    people AS (SELECT name, community, greatest(count(community) OVER (PARTITION BY community), 1) AS size FROM entities),
+    people AS (
+        SELECT name, community, greatest(count(community) OVER (PARTITION BY community), 1) AS size FROM entities),
     views AS (
         SELECT unnest([a, a, b, b, c, c]) AS name, unnest([b, c, a, c, a, b]) AS partner,
                unnest([c, b, c, a, b, a]) AS third
@@ -57,7 +58,8 @@ SELECT s.community AS community_id, l.community AS label, s.members,
        cut_weight / nullif(2 * inner_weight + cut_weight, 0) AS cut_share, leader
 FROM sizes s LEFT JOIN weights USING (community) LEFT JOIN community_labels l ON l.id = s.community"""
 
-COMMUNITY_GRAPH = f"""WITH {STRONG_GRAPH}, people AS (SELECT name, coalesce(community, comm2, name) AS label FROM entities)
+COMMUNITY_GRAPH = f"""WITH {STRONG_GRAPH},
+    people AS (SELECT name, coalesce(community, comm2, name) AS label FROM entities)
 SELECT least(a.label, b.label) AS community_a, greatest(a.label, b.label) AS community_b,
        count(*) AS edges, sum(weight)::BIGINT AS weight
 FROM edges JOIN people a ON a.name = src JOIN people b ON b.name = dst GROUP BY ALL"""
@@ -69,12 +71,14 @@ COMMUNITY_CHANGES = """WITH
         WHERE e.community IS NOT NULL AND m.community IS NOT NULL GROUP BY ALL)
 SELECT community, (sum(kept) OVER (PARTITION BY community))::BIGINT AS old_size,
        count(*) OVER (PARTITION BY community) AS fragments, successor_id, kept,
-       (sum(kept) OVER (PARTITION BY successor_id))::BIGINT AS new_size, kept / (old_size + new_size - kept) AS similarity
+       (sum(kept) OVER (PARTITION BY successor_id))::BIGINT AS new_size,
+       kept / (old_size + new_size - kept) AS similarity
 FROM flows QUALIFY row_number() OVER (PARTITION BY community ORDER BY kept DESC, successor_id) = 1"""
 
 COMMUNITY_THEMES = f"""WITH {LINES}, {PERSONS},
     counted AS (
         SELECT community, item AS theme, count(DISTINCT id) AS records
         FROM persons JOIN entities USING (name) JOIN {items(7)} USING (id) WHERE community IS NOT NULL GROUP BY ALL)
-SELECT community, row_number() OVER (PARTITION BY community ORDER BY records DESC, theme)::INTEGER AS place, theme, records
+SELECT community, row_number() OVER (PARTITION BY community ORDER BY records DESC, theme)::INTEGER AS place,
+       theme, records
 FROM counted QUALIFY place <= 3"""

@@ -117,11 +117,12 @@ SHINGLES = r"""
     words AS (SELECT *, if(plain = ' ', [], string_split(rtrim(plain, ' '), ' ')) AS w FROM spaced),
     phrases AS (
         SELECT doc_id, unnest(s) AS phrase, (generate_subscripts(s, 1) - 1)::INTEGER AS shingle_no, len(s) AS n
-        FROM (SELECT doc_id, if(len(w) < 2, w, list_transform(list_zip(w, w[2:], true), lambda x: x[1] || ' ' || x[2])) AS s
+        FROM (SELECT doc_id,
+                     if(len(w) < 2, w, list_transform(list_zip(w, w[2:], true), lambda x: x[1] || ' ' || x[2])) AS s
               FROM words)),
     shingles AS (
         SELECT doc_id, shingle_no, n, list_reduce([0::BIGINT] || flatten(list_transform(
-                   list_transform(list_filter(string_split(phrase, ''), lambda c: c <> ''), lambda c: unicode(c)::BIGINT),
+                   [unicode(letter)::BIGINT FOR letter IN string_split(phrase, '') IF letter <> ''],
                    lambda c: if(c < 65536, [c], [55296 + (c - 65536) // 1024, 56320 + c % 1024]))),
                lambda h, unit: (31 * h + unit) % 4294967296) AS hash
         FROM phrases)"""
@@ -135,9 +136,11 @@ def fingerprints(vote: str = "sum(2 * ((hash >> bit) & 1) - 1)") -> str:
     """``prints``, with each article's unsigned ``print``; ``vote`` totals one bit over its shingles."""
     return f"""{SHINGLES},
     votes AS (
-        SELECT doc_id, bit, {vote} AS vote FROM (SELECT *, unnest(range(32)) AS bit FROM shingles) GROUP BY doc_id, bit),
+        SELECT doc_id, bit, {vote} AS vote
+        FROM (SELECT *, unnest(range(32)) AS bit FROM shingles) GROUP BY doc_id, bit),
     prints AS (
-        SELECT doc_id, fetched_at, plain NOT IN ('', ' ') AS has_words, if(text IS NULL, NULL, coalesce(print, 0)) AS print
+        SELECT doc_id, fetched_at, plain NOT IN ('', ' ') AS has_words,
+               if(text IS NULL, NULL, coalesce(print, 0)) AS print
         FROM spaced LEFT JOIN (SELECT doc_id, sum(1::BIGINT << bit)::BIGINT AS print FROM votes WHERE vote > 0
                                GROUP BY doc_id) USING (doc_id))"""
 

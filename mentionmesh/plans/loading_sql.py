@@ -40,4 +40,5 @@ RESOLVE_EDGE_IDS = f"""WITH {_NUMBERED}
 SELECT a.id AS src, b.id AS dst, weight
 FROM relations r JOIN numbered a ON a.name = r.src JOIN numbered b ON b.name = r.dst"""
 
-INDUCED_VERTICES = f"WITH {_NUMBERED}, {sampled_graph('entities', 'relations')} FROM numbered SEMI JOIN ends USING (name)"
+INDUCED_VERTICES = f"""WITH {_NUMBERED}, {sampled_graph("entities", "relations")}
+FROM numbered SEMI JOIN ends USING (name)"""

@@ -89,7 +89,8 @@ def approx_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def country_event_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total the reported numbers by day, country and type of event; ``''`` stands for no country."""
-    records = with_decoded(news_lines(spark, data_dir), day=_day(), counts=decoders.counts(field("value", Field.COUNTS)))
+    counts = decoders.counts(field("value", Field.COUNTS))
+    records = with_decoded(news_lines(spark, data_dir), day=_day(), counts=counts)
     reports = records.where("day IS NOT NULL").selectExpr("day", "inline(counts)")
     return aggregate(
         reports.selectExpr("*", "coalesce(location.country_code, '') AS country_code"),

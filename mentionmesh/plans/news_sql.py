@@ -29,7 +29,8 @@ SELECT *, (sum(weight) OVER edge)::BIGINT AS total_weight, lead(day) OVER edge A
 FROM daily WINDOW edge AS (PARTITION BY src, dst ORDER BY day)"""
 
 GRAPH_GROWTH = f"""WITH {_DAILY},
-    new_names AS (SELECT min(day) AS day FROM persons JOIN days USING (id) ANTI JOIN entities USING (name) GROUP BY name),
+    new_names AS (
+        SELECT min(day) AS day FROM persons JOIN days USING (id) ANTI JOIN entities USING (name) GROUP BY name),
     new_links AS (SELECT min(day) AS day FROM daily ANTI JOIN relations USING (src, dst) GROUP BY src, dst)
 SELECT day, records,
        (SELECT count(*) FROM new_names n WHERE n.day = d.day) AS new_vertices,

@@ -30,7 +30,9 @@ def archive_lines(
     return intact_lines(unpacked.rows)
 
 
-def decode_records(spark: SparkSession, data_dir: str, *, strict: bool = False, work_dir: str | None = None) -> DataFrame:
+def decode_records(
+    spark: SparkSession, data_dir: str, *, strict: bool = False, work_dir: str | None = None
+) -> DataFrame:
     """Decode ``news_lines`` into the nested table ``records`` under ``work_dir``, and return that table.
 
     Lines that can't be decoded go to the quarantine with their reason, or stop the job if ``strict``.
@@ -38,7 +40,8 @@ def decode_records(spark: SparkSession, data_dir: str, *, strict: bool = False,
     folder = work_folder(spark, work_dir)
     decoded = records.decode(news_lines(spark, data_dir))
     # Decoding twice is cheaper than storing the nested rows twice, and a strict run stops before it writes.
-    rejected = Snapshot(decoded.where("reason IS NOT NULL").selectExpr("'line ' || line_id AS origin", "value", "reason"))
+    faulty = decoded.where("reason IS NOT NULL")
+    rejected = Snapshot(faulty.selectExpr("'line ' || line_id AS origin", "value", "reason"))
     Quarantine(spark, folder, strict).reject_records(rejected.rows, rejected.count)
     accepted = decoded.where("reason IS NULL").select("line_id", *records.RECORD_COLUMNS)
     return Ledger(spark, f"{folder}/records", accepted.schema.toDDL()).replace(accepted)

@@ -119,7 +119,12 @@ def vertex_lookup(
 
 
 def neighbor_lookup(
-    spark: SparkSession, data_dir: str, *, name: str = DEFAULT_PERSON, direction: str = "out", work_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    name: str = DEFAULT_PERSON,
+    direction: str = "out",
+    work_dir: str | None = None,
 ) -> DataFrame:
     """Find one person's stored edges. Each is stored from its smaller name, so only ``both`` finds them all."""
     return open_store(spark, data_dir, work_dir).edges.find(edges.is_edge_of(name, direction))

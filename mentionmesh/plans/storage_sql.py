@@ -30,7 +30,8 @@ UNION_EDGES = f"WITH {INCREMENTS} FROM relations UNION ALL BY NAME FROM incremen
 
 ACCUMULATE_EDGES = f"SELECT src, dst, sum(weight)::BIGINT AS weight FROM ({UNION_EDGES}) GROUP BY ALL"
 
-LABEL_COMMUNITIES = "SELECT name, l.community FROM community_members m LEFT JOIN community_labels l ON m.community = l.id"
+LABEL_COMMUNITIES = """
+SELECT name, l.community FROM community_members m LEFT JOIN community_labels l ON m.community = l.id"""
 
 PERSIST_COMMUNITIES = f"""
 SELECT name, l.community, comm2, true AS fullrun FROM ({LABEL_COMMUNITIES}) l LEFT JOIN entities USING (name)

@@ -23,7 +23,9 @@ def stream_records(spark: SparkSession, data_dir: str, *, work_dir: str | None =
     return spark.read.schema(LANDED_SCHEMA).parquet(f"{folder}/records")
 
 
-def stream_persist(spark: SparkSession, data_dir: str, *, strict: bool = False, work_dir: str | None = None) -> DataFrame:
+def stream_persist(
+    spark: SparkSession, data_dir: str, *, strict: bool = False, work_dir: str | None = None
+) -> DataFrame:
     """Add the live feed to the stored graph without disturbing its labels; return its vertex and edge rows."""
     store = open_store(spark, data_dir, work_dir)
     ingest.StoreUpdater(store, strict=strict).follow(_packets(spark, data_dir))

@@ -73,7 +73,8 @@ STREAM_DEGREES = f"""WITH {PACKETS}, {PAIRS}, {with_pairs("relations")},
 SELECT name, count(*) AS degree, sum(weight)::BIGINT AS strength, count(*) FILTER (is_new) AS new_neighbors
 FROM ends WHERE name IN (SELECT unnest([src, dst]) FROM pairs) GROUP BY name"""
 
-STREAM_COMPONENTS = f"""WITH RECURSIVE {INCREMENTS}, edges AS (FROM relations UNION ALL BY NAME FROM increments), {ARCS},
+STREAM_COMPONENTS = f"""WITH RECURSIVE {INCREMENTS},
+    edges AS (FROM relations UNION ALL BY NAME FROM increments), {ARCS},
     {smallest_reachable("SELECT name FROM entities UNION SELECT name FROM degrees", "arcs")}
 SELECT vertex AS name, smallest AS component, count(*) OVER (PARTITION BY smallest) AS component_size FROM reached"""
 

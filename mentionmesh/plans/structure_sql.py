@@ -5,7 +5,9 @@ from mentionmesh.plans.inputs_sql import INCREMENTS, STRONG_GRAPH, TRIANGLES, UN
 
 def _walk(is_home: str) -> str:
     return f"""WITH RECURSIVE {STRONG_GRAPH},
-    homes AS (SELECT name, coalesce({is_home}, false)::INTEGER AS home, strength FROM entities LEFT JOIN degrees USING (name)),
+    homes AS (
+        SELECT name, coalesce({is_home}, false)::INTEGER AS home, strength
+        FROM entities LEFT JOIN degrees USING (name)),
     bases AS MATERIALIZED (SELECT name, strength, home / greatest(sum(home) OVER (), 1) AS base FROM homes),
     walk(step, name, strength, score) AS (
         SELECT 0, name, strength, base FROM bases

@@ -37,7 +37,9 @@ def fingerprint_bit_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return duplicates.bit_profile(simhash_fingerprints(spark, data_dir))
 
 
-def near_duplicate_pairs(spark: SparkSession, data_dir: str, *, max_distance: int = duplicates.MAX_DISTANCE) -> DataFrame:
+def near_duplicate_pairs(
+    spark: SparkSession, data_dir: str, *, max_distance: int = duplicates.MAX_DISTANCE
+) -> DataFrame:
     """Find all pairs of articles whose fingerprints differ in at most ``max_distance`` bits."""
     return duplicates.near_duplicate_pairs(articles(spark, data_dir), max_distance)
 

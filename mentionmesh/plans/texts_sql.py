@@ -3,7 +3,8 @@
 from mentionmesh.plans.inputs_sql import LINES, NEAR_ARTICLES, PAIRS, SHINGLES, fingerprints, signed, smallest_reachable
 
 _ORDERED_VOTE = """list_reduce(
-    list((2 * ((hash >> bit) & 1) - 1) * (1::DOUBLE - shingle_no / n) ORDER BY shingle_no), lambda total, x: total + x)"""
+    list((2 * ((hash >> bit) & 1) - 1) * (1::DOUBLE - shingle_no / n) ORDER BY shingle_no),
+    lambda total, x: total + x)"""
 
 TEXT_SHINGLES = f"WITH {SHINGLES} SELECT doc_id, shingle_no, {signed('hash')} AS shingle_hash FROM shingles"
 

@@ -47,14 +47,22 @@ def stream_communities(store: GraphStore, packets: str, interval: str | None = N
 
 
 def stream_sample(
-    store: GraphStore, packets: str, budget: int = RELOADED_GRAPH_EDGES, interval: str | None = None, strict: bool = False
+    store: GraphStore,
+    packets: str,
+    budget: int = RELOADED_GRAPH_EDGES,
+    interval: str | None = None,
+    strict: bool = False,
 ) -> None:
     """Add the live feed to the vertex and sample tables, reloading the sample graph after each batch."""
     SampleReloader(store, budget, strict=strict).follow(_packets(store, packets), interval)
 
 
 def stream_working_graph(
-    store: GraphStore, packets: str, budget: int = WORKING_GRAPH_EDGES, interval: str | None = None, strict: bool = False
+    store: GraphStore,
+    packets: str,
+    budget: int = WORKING_GRAPH_EDGES,
+    interval: str | None = None,
+    strict: bool = False,
 ) -> None:
     """Add the live feed to a working copy of the graph, leaving the vertex and edge tables alone."""
     WorkingGraph(store, budget, strict=strict).follow(_packets(store, packets), interval)

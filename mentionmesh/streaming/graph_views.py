@@ -144,8 +144,10 @@ class LiveComponents(Consumer):
 
         mergers = materialize(self._mergers.read())
         places = materialize(_with_component(matching(self._blocks.read(), names, ["name"]), mergers))
-        between = with_end_columns(edges, places.select("name", "component"))
-        bridges = materialize(canonical_edges(between.select("src_component", "dst_component", "weight").toDF(*edges.columns)))
+        between = with_end_columns(edges, places.select("name", "component")).selectExpr(
+            "src_component AS src", "dst_component AS dst", "weight"
+        )
+        bridges = materialize(canonical_edges(between))
         joined = named_components(Graph.from_edges(bridges)).where("name <> component")
         joined = materialize(joined.selectExpr("name AS block", "component"))
         carried = mergers.toDF("block", "via").join(joined.toDF("via", "component"), "via").drop("via")

@@ -38,7 +38,8 @@ FIELDS = {
     5: ["KILL#9223372036854775807#x;KILL#9223372036854775807#x", "A#5##0######", "A#5##", "A#5#x#1#France", "A#x#y"]
     + ["A#-5#x#1#France#FR#FR#46##FR#more", "###", "A#5#x#1#France#FR#FR#46#2#"],
     7: [";", "A;;B;", ";A;A", "A;B;C;D"],
-    9: ["1#X#FR#FR###FR", "1#X#FR#FR#46#2#", "1#X#FR#FR#46#2##more", "1#X###NaN#2#F", "x#X#FR#FR#1#2#F", "1####.5#5.#F"],
+    9: ["1#X#FR#FR###FR", "1#X#FR#FR#46#2#", "1#X#FR#FR#46#2##more", "1#X###NaN#2#F"]
+    + ["x#X#FR#FR#1#2#F", "1####.5#5.#F"],
     14: ["Ann,1000;Corp,-1000;Corp,1001;Far,3000", "Corp", "Corp,2147483647"],
     16: ["1#2#3#4#5", "-1e1#2#3#4#5#6#7#junk;1#1#1#1#1##", "1#2#3#4#5##7", "1,2,3,4,5", "1f#2#3#4#5", "-0#2#3#4#1e99"],
     22: ["12|3|Ann;plain;ends|;;"],

@@ -18,8 +18,9 @@ def test_stages_share_one_store(spark, tmp_path):
         news_packets=[(1, at(0), record("Ann,0;Bob,1").encode())],
     )
     store, output = str(tmp_path / "store"), str(tmp_path / "found")
+    vertices, edges = table_path(data_dir, "entities"), table_path(data_dir, "relations")
     main(["stage", "create", store])
-    main(["stage", "adopt", store, "--vertices", table_path(data_dir, "entities"), "--edges", table_path(data_dir, "relations")])
+    main(["stage", "adopt", store, "--vertices", vertices, "--edges", edges])
     main(["stage", "stream", store, "--packets", table_path(data_dir, "news_packets"), "--strict"])
     main(["stage", "compact", store])
     main(["stage", "lookup", store, "--name", "Bob", "--direction", "both", "--output", output])

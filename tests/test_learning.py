@@ -7,6 +7,7 @@ import pytest
 
 from mentionmesh.operators import prediction
 from mentionmesh.operators.edges import degrees
+from mentionmesh.operators.embeddings import embed
 from mentionmesh.operators.segments import segment_people
 from mentionmesh.plans import learning
 from tests import brute_force
@@ -85,7 +86,8 @@ def test_predicted_links_come_true_as_often_as_those_by_shared_neighbors(spark,
 
 def test_recurrence_labels_every_edge_and_is_calibrated(spark, data_dir):
     seen, found = pairs_of(data_dir, "news_lines"), rows(learning.edge_recurrence(spark, data_dir))
-    assert [row[:3] for row in found] == sorted((a, b, (a, b) in seen) for a, b, _ in stored_rows(data_dir, "relations"))
+    edges = stored_rows(data_dir, "relations")
+    assert [row[:3] for row in found] == sorted((src, dst, (src, dst) in seen) for src, dst, _ in edges)
     assert all(0 <= row[3] <= 1 for row in found)
     assert sum(row[3] for row in found) == pytest.approx(sum(row[2] for row in found), rel=0.1)
 
@@ -100,8 +102,8 @@ def test_recurrence_predicts_the_live_feed_better_than_weight(spark, medium_dir)
     assert quality(rows(learning.edge_recurrence(spark, medium_dir))) > quality(stored_rows(medium_dir, "relations"))
 
 
-def test_embeddings_bring_linked_people_together(spark, data_dir):
-    graph, found = brute_force.strong_graph(data_dir), dict(rows(learning.vertex_embeddings(spark, data_dir)))
+def assert_linked_are_close(embeddings, graph):
+    found = dict(rows(embeddings))
     assert found.keys() == {name for name, neighbors in graph.items() if neighbors}
     if found:
         vectors = np.array(list(found.values()))
@@ -110,6 +112,15 @@ def test_embeddings_bring_linked_people_together(spark, data_dir):
         assert area_under_curve(cosines[linked], cosines[~linked & ~np.eye(len(found), dtype=bool)]) > 0.85
 
 
+def test_embeddings_bring_linked_people_together(spark, data_dir):
+    assert_linked_are_close(learning.vertex_embeddings(spark, data_dir), brute_force.strong_graph(data_dir))
+
+
+def test_embeddings_keep_the_followers_of_a_hub_apart(spark):
+    edges = circles(people=200) + [(0, follower, 2) for follower in range(200, 500)]
+    assert_linked_are_close(embed(edge_frame(spark, edges)), brute_force.adjacency(edges))
+
+
 def test_segments_job(spark, data_dir):
     counts = Counter(
         (name, theme)

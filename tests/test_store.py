@@ -102,7 +102,8 @@ def test_a_key_cannot_leave_the_table(spark, store):
 )
 def test_running_a_job_again_changes_nothing(spark, awkward_dir, tmp_path, job):
     def outcome():
-        return rows(job(spark, awkward_dir, work_dir=str(tmp_path))), rows(Quarantine(spark, str(tmp_path)).records.read())
+        result = job(spark, awkward_dir, work_dir=str(tmp_path))
+        return rows(result), rows(Quarantine(spark, str(tmp_path)).records.read())
 
     assert outcome() == outcome()
 
@@ -127,7 +128,8 @@ def test_resampling_replaces_the_sample_and_loading_reports_its_size(spark, stor
     with caplog.at_level(logging.INFO, "mentionmesh"):
         loaded = loading.load_sample_graph(spark, empty_dir, budget=2, work_dir=store.root)
     assert "4 vertices and 2 edges" in caplog.text
-    assert rows(loaded.select("src", "dst", "src_id", "dst_id")) == [("a", "a", 0, 0), ("a", "d", 0, 3), ("d", "d", 3, 3)]
+    found = rows(loaded.select("src", "dst", "src_id", "dst_id"))
+    assert found == [("a", "a", 0, 0), ("a", "d", 0, 3), ("d", "d", 3, 3)]
 
 
 def test_lookup_directions(spark, store):
@@ -159,7 +161,8 @@ def test_the_random_sample_is_even_and_stable(spark, medium_dir):
 
 
 def test_archive_lines_job(spark, data_dir):
-    assert_rows(records.archive_lines(spark, data_dir), brute_force.archive_lines(stored_rows(data_dir, "news_archives")))
+    expected = brute_force.archive_lines(stored_rows(data_dir, "news_archives"))
+    assert_rows(records.archive_lines(spark, data_dir), expected)
 
 
 def test_lines_end_only_at_lf_cr_or_crlf(spark):

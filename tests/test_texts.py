@@ -87,7 +87,8 @@ def test_pairs_are_complete_when_groups_span_many_tiles(spark, monkeypatch):
 def test_stories_are_exact_although_pivots_spare_most_comparisons(spark, monkeypatch):
     texts = retellings(2) + ["x y " * 50, "x y " * 50 + "same fingerprint but other shingles"]
     prints, sets = list(map(brute_force.simhash, texts)), [set(brute_force.shingle_hashes(text)) for text in texts]
-    near = [(a, b) for a, b in combinations(range(len(texts)), 2) if brute_force.bit_distance(prints[a], prints[b]) <= 3]
+    pairs = combinations(range(len(texts)), 2)
+    near = [(a, b) for a, b in pairs if brute_force.bit_distance(prints[a], prints[b]) <= 3]
     copies = [(a, b, 1) for a, b in near if 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b])]
     story = brute_force.components(brute_force.adjacency(copies, range(len(texts))))
     sizes = Counter(story.values())
@@ -96,5 +97,6 @@ def test_stories_are_exact_although_pivots_spare_most_comparisons(spark, monkeyp
     monkeypatch.setattr(stories, "OPEN_PAIRS_PER_VARIANT", 1)
     monkeypatch.setattr(stories, "_join_copies", lambda *args: compared.append(args[1].count()) or join_copies(*args))
 
-    assert_rows(stories.find_stories(articles(spark, texts)), [(doc, first, sizes[first]) for doc, first in story.items()])
+    found = stories.find_stories(articles(spark, texts))
+    assert_rows(found, [(doc, first, sizes[first]) for doc, first in story.items()])
     assert len(compared) > 1 and sum(compared) < len(near) / 3
