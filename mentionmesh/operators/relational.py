@@ -27,7 +27,7 @@ def union_all(tables: Iterable[DataFrame]) -> DataFrame:
 
 
 def spread(scan: DataFrame, *key: str) -> DataFrame:
-    """Deal a scan with too few partitions to all cores, by its unique ``key``. A large one isn't shuffled."""
+    """Deal a scan with too few partitions to all cores, by a ``key`` with many values. A large one isn't shuffled."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
     return scan.repartition(cores, *key) if scan.rdd.getNumPartitions() < cores else scan
 

@@ -30,8 +30,11 @@ def list_triangles(edges: DataFrame, greatest: str | None = None) -> DataFrame:
     found = _closing_vertices(_first_sides(lists), lists).selectExpr("*", "explode(closing) AS third")
     carried = []
     if greatest:
-        sides = (f"{name}[array_position({name}.dst, third) - 1].{greatest}" for name in ("ahead", "dst_ahead"))
-        carried = [f"greatest({greatest}, {', '.join(sides)}) AS {greatest}"]
+        sides = (
+            f"{owner}values[array_position({owner}ahead, {end}) - 1]"
+            for owner, end in (("", "dst"), ("", "third"), ("dst_", "third"))
+        )
+        carried = [f"greatest({', '.join(sides)}) AS {greatest}"]
     return found.selectExpr(
         "least(src, dst, third) AS a",
         "greatest(least(src, dst), least(greatest(src, dst), third)) AS b",
@@ -133,19 +136,20 @@ def _degrees(edges: DataFrame) -> DataFrame:
 
 
 def _forward_lists(edges: DataFrame, carried: str | None = None) -> DataFrame:
-    """``(src, ahead)``: the arcs from each vertex to its neighbors of higher ``(degree, id)``."""
-    extra = [carried] if carried else []
+    """``(src, ahead)``: each vertex's neighbors of higher ``(degree, id)``, and the ``values`` of ``carried``."""
     is_forward = "(src_degree < dst_degree OR (src_degree = dst_degree AND src < dst))"
-    arcs = with_end_columns(edges, _degrees(edges)).selectExpr(
-        f"IF({is_forward}, src, dst) AS src", f"IF({is_forward}, dst, src) AS dst", *extra
+    arcs = with_end_columns(edges, _degrees(edges)).withColumns(
+        {"src": F.expr(f"IF({is_forward}, src, dst)"), "dst": F.expr(f"IF({is_forward}, dst, src)")}
     )
-    return arcs.groupBy("src").agg(F.collect_list(F.struct("dst", *extra)).alias("ahead"))
+    if not carried:
+        return aggregate(arcs, ["src"], ahead="collect_list(dst)")
+    lists = aggregate(arcs, ["src"], arcs=f"collect_list(struct(dst, {carried}))")
+    return lists.selectExpr("src", "arcs.dst AS ahead", f"arcs.{carried} AS values")
 
 
 def _first_sides(lists: DataFrame) -> DataFrame:
-    return lists.where("size(ahead) > 1").selectExpr("src", "ahead", "inline(ahead)")
+    return lists.where("size(ahead) > 1").selectExpr("*", "explode(ahead) AS dst")
 
 
 def _closing_vertices(sides: DataFrame, lists: DataFrame) -> DataFrame:
-    joined = with_end_columns(sides, lists, ["dst"])
-    return joined.withColumn("closing", F.array_intersect("ahead.dst", "dst_ahead.dst"))
+    return with_end_columns(sides, lists, ["dst"]).withColumn("closing", F.array_intersect("ahead", "dst_ahead"))

@@ -37,13 +37,13 @@ def strong_relations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def strong_graph(vertices: DataFrame, edges: DataFrame) -> Graph:
     """All ``vertices``, and the ``edges`` of weight above 1 among them."""
-    return Graph.from_tables(vertices, spread(strong_edges(edges), "src", "dst"))
+    return Graph.from_tables(vertices, strong_edges(edges))
 
 
 def analysis_graph(spark: SparkSession, data_dir: str, *attributes: str) -> Graph:
     """The :func:`strong_graph` of ``entities``, with the given stored ``attributes``, and ``relations``."""
     vertices = read_table(spark, data_dir, "entities").select("name", *attributes)
-    return strong_graph(vertices, read_table(spark, data_dir, "relations"))
+    return strong_graph(vertices, spread(read_table(spark, data_dir, "relations"), "src", "dst"))
 
 
 def analysis_edges(spark: SparkSession, data_dir: str) -> DataFrame:

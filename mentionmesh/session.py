@@ -20,26 +20,35 @@ _AT_START = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
     "spark.ui.enabled": "false",
 }
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Get or create a session. Without ``master``, ``spark-submit`` decides where it runs."""
-    builder = SparkSession.builder.appName("mentionmesh").config(map={**TUNING, **_AT_START, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    """Get or create a tuned session. Without ``master``, ``spark-submit`` decides where it runs."""
+    builder = SparkSession.builder.appName("mentionmesh").config(map={**_AT_START, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    _tune(spark)
+    return spark
 
 
 @contextmanager
 def tuned(spark: SparkSession) -> Iterator[None]:
-    """Inside the block, apply those parts of :data:`TUNING` on which the session has no opinion."""
+    """Tune someone else's session for the length of the block."""
+    changed = _tune(spark)
+    try:
+        yield
+    finally:
+        for name in changed:
+            spark.conf.unset(name)
+
+
+def _tune(spark: SparkSession) -> list[str]:
+    """Apply the settings on which the session has no opinion of its own, and return their names."""
     # By default, Spark looks up the files of a micro-batch with one task for each.
     listing_tasks = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism}
     unset = {name: value for name, value in (TUNING | listing_tasks).items() if spark.conf.get(name, None) is None}
     for name, value in unset.items():
         spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
+    return list(unset)

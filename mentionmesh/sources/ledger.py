@@ -102,9 +102,9 @@ class Ledger:
         self._commit(write)
 
     def compact(self) -> None:
-        """Store the combined content, so that reading it is a plain scan again."""
+        """Store the combined content, so that reading it is a plain scan again, and sorted for lookups."""
         if len(self._current_writes()) > 1:
-            self.replace(self.read())
+            self.replace(self.read().sortWithinPartitions(*self._keys) if self._keys else self.read())
 
     def read(self) -> DataFrame:
         """The content as of now."""

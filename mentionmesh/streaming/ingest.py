@@ -58,7 +58,8 @@ class GraphIngest(Consumer):
         distance: int = PAIR_DISTANCE,
         on_batch: Callable[[BatchReport], None] | None = None,
     ):
-        super().__init__(store.spark, f"{store.root}/streams/{name or self.default_name}")
+        self.name = name or self.default_name
+        super().__init__(store.spark, f"{store.root}/streams/{self.name}")
         self.store = store
         self.quarantine = Quarantine(store.spark, store.root, strict)
         self._distance = distance
@@ -134,7 +135,7 @@ class SampleReloader(GraphIngest):
 
     def __init__(self, store: GraphStore, budget: int, **options):
         super().__init__(store, **options)
-        store.resample(budget, key=f"before-{self.folder.rpartition('/')[2]}")
+        store.resample(budget, key=f"before-{self.name}")
         self._graph: Graph | None = None
         self._snapshots: list[Snapshot] = []
 

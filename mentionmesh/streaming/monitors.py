@@ -7,6 +7,7 @@ the same in whatever order and batches the packets come, and a late packet count
 from __future__ import annotations
 
 import math
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -19,6 +20,16 @@ from mentionmesh.streaming.consumer import Consumer
 from mentionmesh.streaming.packets import decode_packets
 
 
+def sliding_edges(packets: DataFrame, lateness: str, seconds: int = 10) -> DataFrame:
+    """The windows of :class:`RecentEdges` as a stream for any sink, such as a dashboard's.
+
+    Spark's state holds only the open windows, so a packet that is more than ``lateness`` out of
+    order is lost. :class:`RecentEdges` loses none.
+    """
+    records = usable_records(decode_packets(packets).withWatermark("arrived_at", lateness))
+    return _slide(pair_rows(records, ["arrived_at"]).withColumn("weight", F.lit(1)), "arrived_at", seconds)
+
+
 class RecentEdges(Consumer):
     """Edge weights over a window of arrival time that slides by the second."""
 
@@ -35,11 +46,15 @@ class RecentEdges(Consumer):
         records = usable_records(decode_packets(batch), arrival_second=_arrival_second())
         self._seconds.append(pair_weights(records, ["arrival_second"]), key)
 
-    def read(self, seconds: int = 10) -> DataFrame:
-        """``(window_start, window_end, src, dst, weight)``. Each second is stored once, for any window length."""
-        window = F.window("arrival_second", f"{seconds} seconds", "1 second")
-        weights = aggregate(self._seconds.read(), [window, "src", "dst"], weight="sum(weight)")
-        return weights.selectExpr("window.start AS window_start", "window.end AS window_end", "src", "dst", "weight")
+    def read(self, seconds: int = 10, since: datetime | None = None) -> DataFrame:
+        """``(window_start, window_end, src, dst, weight)``. Each second is stored once, for any window length.
+
+        With ``since``, only the windows that start then or later are built, and older seconds aren't read.
+        """
+        if since is None:
+            return _slide(self._seconds.read(), "arrival_second", seconds)
+        recent = self._seconds.find(F.col("arrival_second") >= since)
+        return _slide(recent, "arrival_second", seconds).where(F.col("window_start") >= since)
 
 
 class ArrivalCounts(Consumer):
@@ -154,5 +169,10 @@ class FrequentPersons(Consumer):
         return frequent.drop("most_missed")
 
 
+def _slide(edges: DataFrame, time: str, seconds: int) -> DataFrame:
+    weights = aggregate(edges, [F.window(time, f"{seconds} seconds", "1 second"), "src", "dst"], weight="sum(weight)")
+    return weights.selectExpr("window.start AS window_start", "window.end AS window_end", "src", "dst", "weight")
+
+
 def _arrival_second() -> Column:
     return F.date_trunc("second", "arrived_at")

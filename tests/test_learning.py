@@ -84,6 +84,15 @@ def test_predicted_links_come_true_as_often_as_those_by_shared_neighbors(spark,
     assert sum(tuple(sorted((name, candidate))) in later for name, _, candidate, _ in found) >= 0.9 * baseline > 0
 
 
+def test_fitting_is_stable_with_rare_positives_and_an_outlying_hub(spark):
+    examples = spark.range(90_000).selectExpr(
+        "IF(id % 3 = 0, 11D, 2D) AS fame", "id % 7 / 2 AS noise", "IF(id % 3 = 0, id % 60 = 0, id % 900 = 1) AS seen"
+    )
+    probability = prediction.fit_probability(examples, "seen", ["fame", "fame + 1", "noise"])
+    fitted = examples.select("fame", probability.alias("probability")).groupBy("fame").avg("probability")
+    assert dict(rows(fitted)) == pytest.approx({2: 1 / 600, 11: 1 / 20}, rel=0.1)
+
+
 def test_recurrence_labels_every_edge_and_is_calibrated(spark, data_dir):
     seen, found = pairs_of(data_dir, "news_lines"), rows(learning.edge_recurrence(spark, data_dir))
     edges = stored_rows(data_dir, "relations")

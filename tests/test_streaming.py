@@ -11,7 +11,8 @@ from mentionmesh.sources.ledger import Ledger
 from mentionmesh.sources.store import GraphStore
 from mentionmesh.sources.tables import stream_table, table_path
 from mentionmesh.streaming import ingest
-from mentionmesh.streaming.monitors import FrequentPersons
+from mentionmesh.streaming.consumer import checkpointed
+from mentionmesh.streaming.monitors import FrequentPersons, RecentEdges, sliding_edges
 from tests import awkward, brute_force
 from tests.support import add_rows, assert_matches_sql, assert_rows, at, record, rows, stored_rows
 
@@ -132,6 +133,18 @@ def test_a_running_stream_picks_up_files_and_reports_non_empty_batches(spark, st
     assert rows(updater.quarantine.records.read()) == [("packet 1", record("malformed"), "persons")]
 
 
+def test_watermarked_windows_and_the_recent_ones_add_up_to_all(spark, tmp_path):
+    arrivals = [(number, at(second), record("Ann,0;Bob,1").encode()) for number, second in enumerate([0.5, 9.9, 3, 70])]
+    packets = stream_table(spark, add_rows(tmp_path / "data", news_packets=arrivals), "news_packets")
+    view = RecentEdges(spark, str(tmp_path / "view")).follow(packets)
+    writer = checkpointed(sliding_edges(packets, "1 minute"), str(tmp_path / "checkpoint"))
+    writer.start(str(tmp_path / "closed")).awaitTermination()
+
+    closed = rows(spark.read.parquet(str(tmp_path / "closed")))
+    assert [row[-1] for row in closed] == [1, 1, 1, 2, 2, 2, 2, 2, 2, 3]
+    assert closed + rows(view.read(since=at(1))) == rows(view.read())
+
+
 def test_a_strict_stream_stops_before_it_writes(spark, store, feed):
     packets = stream_table(spark, feed("Ann,0;Bob,1", "malformed"), "news_packets")
     with pytest.raises(StreamingQueryException, match="MalformedRecordError"):
