@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mentionmesh.operators.edges import degrees, with_end_columns
-from mentionmesh.operators.relational import aggregate, merge_changes, number_rows, union_all
+from mentionmesh.operators.relational import aggregate, matching, merge_changes, number_rows, union_all
 from mentionmesh.scratch import Snapshot, materialize
 
 
@@ -48,18 +48,24 @@ class Graph:
         ends = edges.selectExpr("explode(array(src, dst)) AS id").distinct()
         return Graph(self.vertices.join(ends, "id", "left_semi").select(*self.vertices.columns), edges)
 
-    def new_vertices(self, names: DataFrame) -> DataFrame:
-        """``(name, id)`` for those of the distinct ``names`` that the graph lacks, numbered after its own."""
+    def identify(self, names: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """``(name, id)`` for the distinct ``names`` that are known, and for the new ones, whose ids follow.
+
+        For a small batch of names the graph is only scanned, never shuffled.
+        """
+        batch = Snapshot(names.select("name"))
+        known = materialize(matching(self.vertices.select("name", "id"), batch, ["name"]))
         next_id = self.vertices.selectExpr("coalesce(max(id) + 1, 0)").first()[0]
-        return number_rows(names.select("name").join(self.vertices, "name", "left_anti"), ["name"], "id", next_id)
+        return known, number_rows(batch.rows.join(known, "name", "left_anti"), ["name"], "id", next_id)
 
     def append(self, names: DataFrame, edges: DataFrame) -> Graph:
-        """Add distinct ``names`` and name-keyed ``edges``. Old ids stay, and parallel weights are summed.
+        """Add distinct ``names`` and name-keyed ``edges`` among them. Old ids stay and weights are summed.
 
         New vertices have null attributes.
         """
-        vertices = union_all([self.vertices, self.new_vertices(names)])
-        added = Snapshot(resolve_ids(edges, vertices))
+        known, new = self.identify(names)
+        vertices = union_all([self.vertices, new])
+        added = Snapshot(resolve_ids(edges, known.unionByName(new)))
 
         def summed(rows: DataFrame) -> DataFrame:
             return aggregate(rows, ["src", "dst", "src_name", "dst_name"], weight="sum(weight)")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from mentionmesh.operators.cohesion import TriangleGraph
-from mentionmesh.operators.edges import edges_among, with_end_columns
+from mentionmesh.operators.edges import with_end_columns
 from mentionmesh.operators.relational import aggregate, matching, number_rows
 from mentionmesh.operators.triangles import CORNERS, triangles_touching
 from mentionmesh.scratch import Snapshot, materialize
@@ -19,35 +19,31 @@ def relabel_around(vertices: DataFrame, edges: DataFrame, people: DataFrame) ->
     graph never falls. Communities keep their labels; a new one takes the smallest name among its
     members that isn't a label already.
     """
-    vertices = materialize(vertices.select("name", "community"))
+    vertices = vertices.select("name", "community")
     movers = Snapshot(matching(vertices, Snapshot(people), ["name"]))
-    region = materialize(matching(vertices, movers, ["community"]).unionByName(movers.rows.where("community IS NULL")))
-    edges = materialize(edges_among(edges.select("src", "dst"), vertices.select("name")))
-    named_triangles = materialize(triangles_touching(edges, region.select("name")))
+    unlabelled = movers.rows.where("community IS NULL")
+    region = materialize(matching(vertices, movers, ["community"]).unionByName(unlabelled))
+    region = region.withColumnRenamed("community", "label")
+    graph, ids = _triangles_around(region.select("name"), vertices, edges)
 
-    involved = named_triangles.selectExpr("explode(array(a, b, c)) AS name").union(region.select("name")).distinct()
-    ids = number_rows(involved, ["name"], "id")
     # Numbers below the vertex count are left to the communities that are known by a member's id.
-    labels = region.selectExpr("community AS label").dropna().distinct()
-    labels = number_rows(labels, ["label"], "community", start=ids.count())
-    members = region.withColumnRenamed("community", "label").join(ids, "name").join(labels, "label", "left")
+    labels = number_rows(region.select("label").dropna().distinct(), ["label"], "community", start=ids.count())
+    members = region.join(ids, "name").join(labels, "label", "left")
     members = materialize(members.selectExpr("id", "name", "label", "coalesce(community, id) AS community"))
-
-    graph = TriangleGraph(_by_id(named_triangles, ids))
     movable = materialize(ids.join(movers.rows, "name", "left_semi").select("id"))
     division = graph.refine(_found_communities(graph, members, movable), movable)
 
     placed = members.selectExpr("id", "name", "label AS old_label").join(division, "id")
-    placed = materialize(placed.join(labels, "community", "left"))
-    in_use = vertices.join(region, "name", "left_anti").select("community").union(placed.select("label")).distinct()
-    free_names = placed.where("label IS NULL").join(in_use.toDF("name"), "name", "left_anti")
-    named = placed.join(aggregate(free_names, ["community"], new_label="min(name)"), "community", "left")
-    changed = named.where("NOT coalesce(label, new_label) <=> old_label")
-    return changed.selectExpr("name", "coalesce(label, new_label) AS community")
+    return _changed_labels(materialize(placed.join(labels, "community", "left")), vertices)
 
 
-def _by_id(triangles: DataFrame, ids: DataFrame) -> DataFrame:
-    return with_end_columns(triangles, ids, CORNERS).selectExpr(*(f"{corner}_id AS {corner}" for corner in CORNERS))
+def _triangles_around(names: DataFrame, vertices: DataFrame, edges: DataFrame) -> tuple[TriangleGraph, DataFrame]:
+    """The triangles of ``names`` among ``vertices``, and the ``(name, id)`` of ``names`` and of all corners."""
+    named = materialize(triangles_touching(edges, names))
+    involved = Snapshot(named.selectExpr("explode(array(a, b, c)) AS name").union(names).distinct())
+    ids = number_rows(materialize(matching(vertices.select("name"), involved, ["name"])), ["name"], "id")
+    by_id = with_end_columns(named, ids, CORNERS).selectExpr(*(f"{corner}_id AS {corner}" for corner in CORNERS))
+    return TriangleGraph(by_id), ids
 
 
 def _found_communities(graph: TriangleGraph, division: DataFrame, movable: DataFrame) -> DataFrame:
@@ -56,3 +52,14 @@ def _found_communities(graph: TriangleGraph, division: DataFrame, movable: DataF
     founded = TriangleGraph(with_end_columns(graph.triangles, loose, CORNERS)).seeds().toDF("id", "founded")
     placed = division.join(founded, "id", "left")
     return materialize(placed.selectExpr("id", "coalesce(founded, community) AS community"))
+
+
+def _changed_labels(placed: DataFrame, vertices: DataFrame) -> DataFrame:
+    """Name the communities of ``placed`` that have no ``label``, and keep those whose label isn't ``old_label``."""
+    nameless = placed.where("label IS NULL")
+    namesakes = matching(vertices, Snapshot(nameless.selectExpr("name AS community")), ["community"])
+    in_use = namesakes.join(placed, "name", "left_anti").select("community").union(placed.select("label")).distinct()
+    free_names = nameless.join(in_use.toDF("name"), "name", "left_anti")
+    named = placed.join(materialize(aggregate(free_names, ["community"], new_label="min(name)")), "community", "left")
+    changed = named.where("NOT coalesce(label, new_label) <=> old_label")
+    return changed.selectExpr("name", "coalesce(label, new_label) AS community")

@@ -93,7 +93,8 @@ def _stored_graph(spark: SparkSession, data_dir: str, *attributes: str) -> Graph
 
 
 def _newcomers(graph: Graph, spark: SparkSession, data_dir: str) -> DataFrame:
-    return graph.new_vertices(mentioned_names(usable_records(news_lines(spark, data_dir))))
+    _, new = graph.identify(mentioned_names(usable_records(news_lines(spark, data_dir))))
+    return new
 
 
 def _edge_budget(relations: DataFrame, budget: int | None) -> int:

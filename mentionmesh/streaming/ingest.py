@@ -182,8 +182,9 @@ class WorkingGraph(GraphIngest):
                 self._vertices.replace(store.load_sample(store_edges=self._edges.replace).vertices.drop("fullrun"))
 
     def add(self, names: DataFrame, edges: DataFrame, key: str) -> int | None:
-        self._vertices.append(self.graph().new_vertices(names), key)
-        return _add_weights(self._edges, resolve_ids(edges, self._vertices.read()), key)
+        known, new = self.graph().identify(names)
+        self._vertices.append(new, key)
+        return _add_weights(self._edges, resolve_ids(edges, known.unionByName(new)), key)
 
     def graph(self) -> Graph:
         """The graph as of the last batch."""

@@ -47,6 +47,6 @@ class EarliestCopies(Consumer):
 
     def read(self) -> DataFrame:
         """``(doc_id, earlier_id, distance)``; the last two are null for an article with no earlier copy."""
-        answered = self._articles.read().join(self._earliest.read(), "fingerprint")
+        answered = self._articles.read().join(materialize(self._earliest.read()), "fingerprint")
         copies = answered.selectExpr("doc_id", "IF(earliest.first.doc_id = doc_id, NULL, earliest) AS earlier")
         return copies.selectExpr("doc_id", "earlier.first.doc_id AS earlier_id", "earlier.distance AS distance")
