@@ -20,8 +20,8 @@ class Location:
         """The absolute path with its scheme."""
         return self._system.makeQualified(self._path).toString()
 
-    def is_folder(self) -> bool:
-        return self._system.isDirectory(self._path)
+    def is_file(self) -> bool:
+        return self._system.isFile(self._path)
 
     def make_folder(self, temporary: bool = False) -> None:
         """Create the folder if absent. A ``temporary`` one is removed when the JVM ends."""

@@ -67,7 +67,8 @@ def near_fingerprints(
     keys = ", ".join(f"{number << BITS}L | (fingerprint & {mask}L)" for number, mask in enumerate(masks))
     buckets = f"explode(array({keys})) AS bucket"
     probes = wanted.selectExpr("fingerprint AS src", buckets)
-    met = probes.join(known.selectExpr("fingerprint AS dst", buckets), "bucket")
+    # The planner doesn't see that the masks multiply the rows, and might broadcast them.
+    met = probes.join(known.selectExpr("fingerprint AS dst", buckets).hint("merge"), "bucket")
     measured = met.select("src", "dst", hamming_distance(F.col("src"), F.col("dst")).alias("distance"))
     return measured.where(F.col("distance").between(1, max_distance)).distinct()
 
@@ -92,12 +93,13 @@ def member_pairs(matches: DataFrame, members: DataFrame) -> DataFrame:
     Further columns of ``matches`` are kept. A task expands pairs of tiles, never a whole cell.
     """
     kept = [name for name in matches.columns if name not in ("src", "dst")]
-    cells = materialize(aggregate(members, ["cell"], tiles=f"ceil(count(*) / {TILE_SIZE})"))
+    cells = materialize(aggregate(members, ["cell"], size="count(*)", tiles=f"ceil(count(*) / {TILE_SIZE})"))
     dealt = members.join(cells, "cell").selectExpr("struct(cell, pmod(xxhash64(id), tiles) AS number) AS tile", "id")
     tiles = materialize(aggregate(dealt, ["tile"], ids="collect_list(id)"))
 
     cores = matches.sparkSession.sparkContext.defaultParallelism
-    grid = with_end_columns(matches, cells).selectExpr("*", "explode(sequence(0, src_tiles - 1)) AS across")
+    grid = with_end_columns(matches, cells).where("src < dst OR src_size > 1")
+    grid = grid.selectExpr("*", "explode(sequence(0, src_tiles - 1)) AS across")
     grid = grid.repartition(cores, "src", "dst", "across")
     grid = grid.selectExpr("*", "explode(sequence(0, dst_tiles - 1)) AS down")
     grid = grid.where("src < dst OR across <= down").selectExpr(

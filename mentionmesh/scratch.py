@@ -13,7 +13,7 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import wraps
-from typing import Any
+from typing import Any, ParamSpec
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +21,11 @@ from pyspark.sql import functions as F
 from mentionmesh.files import Location
 from mentionmesh.session import tuned
 
+P = ParamSpec("P")
+
+# Snapshots are short-lived and mostly hold ids, so they are written for speed.
+_SNAPSHOT_OPTIONS = {"parquet.enable.dictionary": "false", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 _scope: ContextVar[list[Snapshot] | None] = ContextVar("scratch_scope", default=None)
 _snapshot_folders: dict[str, str] = {}
 
@@ -75,7 +80,7 @@ class Snapshot:
             rows,
             self._folder,
             *(F.expr(f"{aggregate} AS {name}") for name, aggregate in measures.items()),
-            **{"parquet.enable.dictionary": "false"},
+            **_SNAPSHOT_OPTIONS,
         )
         self.count: int = self.measured["count"]
         self.rows = spark.read.schema(rows.schema).parquet(self._folder)
@@ -120,7 +125,7 @@ def scratch_scope() -> Iterator[None]:
                 snapshot.discard()
 
 
-def frees_scratch[**P](job: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
+def frees_scratch(job: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
     """Make a job discard, when it returns, those of its snapshots that its result doesn't read."""
 
     @wraps(job)

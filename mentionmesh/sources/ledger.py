@@ -27,6 +27,10 @@ MAX_BATCHES = 500
 _KEY = re.compile(r"[A-Za-z0-9_-]{1,128}")
 
 
+class ConcurrentWriteError(RuntimeError):
+    """A second writer got in between. The failed write left no trace and can be repeated."""
+
+
 class _Write(NamedTuple):
     seq: int
     kind: str
@@ -153,6 +157,8 @@ class Ledger:
         return measured
 
     def _commit(self, write: _Write) -> None:
+        if any(other.seq == write.seq for other in self._writes()):
+            raise ConcurrentWriteError(f"Another writer changed {self.path}; this write was not applied.")
         Location(self._spark, f"{self.path}/_commits/{write.marker}").write_new()
 
     def _link_file(self, write: _Write) -> Location:

@@ -49,7 +49,7 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def stream_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Follow a folder to which Parquet files are added, or replay a single file."""
-    if not Location(spark, path).is_folder():
+    if Location(spark, path).is_file():
         # The file source accepts a lone file only as a glob.
         folder, _, name = Location(spark, path).qualified().rpartition("/")
         path = f"{folder}/{{{name}}}"

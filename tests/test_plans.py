@@ -9,6 +9,7 @@ import pytest
 
 from mentionmesh import scratch
 from mentionmesh.operators import centrality, labelling, messaging
+from mentionmesh.operators.duplicates import near_fingerprints
 from mentionmesh.operators.edges import both_ways
 from mentionmesh.operators.graph import Graph
 from mentionmesh.operators.relational import with_group_aggregates
@@ -51,6 +52,11 @@ def test_a_text_is_fingerprinted_once(spark, small_dir, plan_of):
     assert plan_of(texts.simhash_fingerprints(spark, small_dir)).count("fingerprints(") == 1
 
 
+def test_fingerprints_are_never_broadcast_once_the_masks_have_multiplied_them(spark, plan_of):
+    prints = spark.range(100).selectExpr("int(id) AS fingerprint")
+    assert "Broadcast" not in plan_of(near_fingerprints(prints, prints, 100))
+
+
 def test_top_neighbors_are_cut_before_the_shuffle(spark, small_dir, plan_of):
     assert re.search("WindowGroupLimit .* Partial", plan_of(structure.top_neighbors(spark, small_dir)))
 

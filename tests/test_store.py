@@ -70,6 +70,26 @@ def test_a_failed_write_is_invisible_and_can_be_retried(spark, store):
     assert rows(store.edges.read()) == [("a", "b", 1)]
 
 
+def test_a_write_that_another_writer_overtook_is_refused(spark, store, monkeypatch):
+    write = ledger.write_measured
+
+    def overtaken(*arguments):
+        monkeypatch.undo()
+        GraphStore(spark, store.root).edges.append(edges(spark, ("a", "b", 1)))
+        return write(*arguments)
+
+    monkeypatch.setattr(ledger, "write_measured", overtaken)
+    with pytest.raises(ledger.ConcurrentWriteError):
+        store.edges.append(edges(spark, ("a", "b", 10)), "slow")
+    store.edges.append(edges(spark, ("a", "b", 10)), "slow")
+    assert rows(store.edges.read()) == [("a", "b", 11)]
+
+
+def test_a_mistyped_feed_is_an_error_and_not_an_empty_stream(spark, store, tmp_path):
+    with pytest.raises(PySparkException, match="PATH_NOT_FOUND"):
+        run_stage(spark, "stream", store.root, packets=str(tmp_path / "nowhere"))
+
+
 def test_many_batches_are_compacted_on_the_way(spark, store, monkeypatch):
     monkeypatch.setattr(ledger, "MAX_BATCHES", 2)
     for _ in range(6):
