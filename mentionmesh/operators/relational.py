@@ -56,7 +56,7 @@ def with_group_aggregates(rows: DataFrame, group: str, **aggregates: str) -> Dat
     return rows.join(materialize(aggregate(rows, [group], **aggregates)), group)
 
 
-def number_rows(rows: DataFrame, order: Sequence[str], column: str, start: int = 0) -> DataFrame:
+def number_rows(rows: DataFrame, order: Sequence[str | Column], column: str, start: int = 0) -> DataFrame:
     """Number the rows ``start``, ``start + 1``, ... by the unique key ``order``, in a parallel sort.
 
     The sorted rows are stored with their place in their partition. Only one count per partition

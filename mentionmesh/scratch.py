@@ -25,6 +25,8 @@ P = ParamSpec("P")
 
 # Snapshots are short-lived and mostly hold ids, so they are written for speed.
 _SNAPSHOT_OPTIONS = {"parquet.enable.dictionary": "false", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+# Once a table is written, nothing reads the shuffle files that led to it.
+_WHILE_WRITING = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 _scope: ContextVar[list[Snapshot] | None] = ContextVar("scratch_scope", default=None)
 _snapshot_folders: dict[str, str] = {}
@@ -63,7 +65,7 @@ def write_measured(rows: DataFrame, path: str, *measures: Column, **options: str
     They are taken in the writing stage, so they cost no second pass and retries don't inflate them.
     """
     observation = Observation()
-    with tuned(rows.sparkSession):
+    with tuned(rows.sparkSession, _WHILE_WRITING):
         rows.observe(observation, F.expr("count(*) AS count"), *measures).write.options(**options).parquet(path)
     return observation.get
 

@@ -34,9 +34,9 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 
 @contextmanager
-def tuned(spark: SparkSession) -> Iterator[None]:
-    """Tune someone else's session for the length of the block."""
-    changed = _tune(spark)
+def tuned(spark: SparkSession, settings: Mapping[str, str] | None = None) -> Iterator[None]:
+    """Tune someone else's session for the length of the block, with any further ``settings``."""
+    changed = _tune(spark, settings)
     try:
         yield
     finally:
@@ -44,11 +44,12 @@ def tuned(spark: SparkSession) -> Iterator[None]:
             spark.conf.unset(name)
 
 
-def _tune(spark: SparkSession) -> list[str]:
+def _tune(spark: SparkSession, settings: Mapping[str, str] | None = None) -> list[str]:
     """Apply the settings on which the session has no opinion of its own, and return their names."""
     # By default, Spark looks up the files of a micro-batch with one task for each.
     listing_tasks = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism}
-    unset = {name: value for name, value in (TUNING | listing_tasks).items() if spark.conf.get(name, None) is None}
+    wanted = {**TUNING, **listing_tasks, **(settings or {})}
+    unset = {name: value for name, value in wanted.items() if spark.conf.get(name, None) is None}
     for name, value in unset.items():
         spark.conf.set(name, value)
     return list(unset)
