@@ -28,12 +28,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     leaders: list[Snapshot] = []
     remaining = Snapshot(edges.select("src", "dst"))
     while remaining.count:
-        leaders.append(Snapshot(_elect_leaders(remaining.rows, seed=len(leaders)), torn="count_if(is_torn)"))
+        # The more edges a task sees, the fewer vertices are torn between tasks.
+        elected = _elect_leaders(remaining.rows.coalesce(4 * remaining.count // EDGES_PER_CHUNK + 1), seed=len(leaders))
+        leaders.append(Snapshot(elected, 2 * remaining.count, torn="count_if(is_torn)"))
         if not leaders[-1].measured["torn"]:
             remaining.discard()
             break
         between = with_end_columns(remaining.rows, leaders[-1].rows).select("src_leader", "dst_leader")
-        remaining = remaining.advance(canonical_edges(between.toDF("src", "dst")).distinct())
+        remaining = remaining.advance(canonical_edges(between.toDF("src", "dst")).distinct(), remaining.count)
     if not leaders:
         return remaining.rows.toDF("id", "component")
     return follow_leaders([level.rows.drop("is_torn") for level in leaders]).toDF("id", "component")

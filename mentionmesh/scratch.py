@@ -25,6 +25,7 @@ P = ParamSpec("P")
 
 # Snapshots are short-lived and mostly hold ids, so they are written for speed.
 _SNAPSHOT_OPTIONS = {"parquet.enable.dictionary": "false", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+_ROWS_PER_FILE = 100_000
 # Once a table is written, nothing reads the shuffle files that led to it.
 _WHILE_WRITING = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
@@ -59,23 +60,32 @@ def _snapshot_folder(spark: SparkSession) -> str:
     return _snapshot_folders[shared]
 
 
-def write_measured(rows: DataFrame, path: str, *measures: Column, **options: str) -> dict[str, Any]:
+def write_measured(
+    rows: DataFrame, path: str, *measures: Column, partition_by: list[str] | None = None, **options: str
+) -> dict[str, Any]:
     """Write a new Parquet table; return its ``count`` and the aliased aggregates ``measures``.
 
     They are taken in the writing stage, so they cost no second pass and retries don't inflate them.
     """
     observation = Observation()
     with tuned(rows.sparkSession, _WHILE_WRITING):
-        rows.observe(observation, F.expr("count(*) AS count"), *measures).write.options(**options).parquet(path)
+        observed = rows.observe(observation, F.expr("count(*) AS count"), *measures)
+        observed.write.options(**options).parquet(path, partitionBy=partition_by)
     return observation.get
 
 
 class Snapshot:
     """A DataFrame computed once and stored: its ``rows``, their ``count`` and other ``measured`` values."""
 
-    def __init__(self, rows: DataFrame, **measures: str):
-        """``measures`` are SQL aggregates over all rows."""
+    def __init__(self, rows: DataFrame, at_most: int | None = None, **measures: str):
+        """``measures`` are SQL aggregates over all rows.
+
+        A caller who knows that there are ``at_most`` so many rows spares a small table a file per shuffle partition.
+        """
         spark = rows.sparkSession
+        if at_most is not None:
+            files = at_most // _ROWS_PER_FILE + 1
+            rows = rows.repartition(files) if 16 * files < int(spark.conf.get("spark.sql.shuffle.partitions")) else rows
         self.name = f"snapshot-{uuid.uuid4().hex}"
         self._folder = f"{_snapshot_folder(spark)}/{self.name}"
         self.measured = write_measured(
@@ -93,16 +103,16 @@ class Snapshot:
         """Free the storage. Nothing that still depends on ``rows`` may be run afterwards."""
         Location(self.rows.sparkSession, self._folder).remove()
 
-    def advance(self, rows: DataFrame, **measures: str) -> Snapshot:
+    def advance(self, rows: DataFrame, at_most: int | None = None, **measures: str) -> Snapshot:
         """Store the next state of an iteration, then discard this one."""
-        successor = Snapshot(rows, **measures)
+        successor = Snapshot(rows, at_most, **measures)
         self.discard()
         return successor
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, at_most: int | None = None) -> DataFrame:
     """Compute ``rows`` now and return them with their lineage cut."""
-    return Snapshot(rows).rows
+    return Snapshot(rows, at_most).rows
 
 
 @contextmanager
