@@ -19,12 +19,17 @@ from mentionmesh.scratch import materialize
 
 UNRECOGNIZED = "NOASSERTION"
 
-_CUE = r"(?:licen[cs]|copyright|rights reserved|permission|redistribut|warrant|public domain|\b(?:cc[ -]by|cc0|[al]?gpl))"
+# Words without which a line doesn't speak of licensing.
+_CUE = (
+    r"(?:licen[cs]|copyright|rights reserved|permission|redistribut|warrant|commercial|public domain|unencumbered"
+    r"|\b(?:cc[ -]by|cc0|[al]?gpl))"
+)
 _CUE_LINE = rf".*?{_CUE}.*+"
 # A header runs on while lines with a cue are at most four lines apart.
 _HEADER = rf"(?idm)^{_CUE_LINE}(?>(?:\n.*+){{0,4}}?\n{_CUE_LINE}){{0,100}}"
 _TITLE = r"(?d)\A\s*+.*+(?:\s++.*+)?"
 _HOLDER = r"(?i)copyright\s+(?:\(c\)|©|\d{4}).*?(?=\.\s|all rights|\n|\z)"
+_DATE = r"(?:\d\d? )?\b(?:jan|feb|mar|apr|may|jun|jul|aug|sep|oct|nov|dec)[a-z]* \d{4}"
 _LICENSE_FILE = r"(?i)(?:^|/)(?:(?:un)?licen[cs]e|copying)(?:[-_][\w-]+)?(?:\.(?:txt|md|rst|lesser))?\z"
 
 
@@ -109,8 +114,8 @@ def _passages(texts: DataFrame) -> DataFrame:
 
 
 def _term_weights(passages: DataFrame, keys: list[str]) -> DataFrame:
-    """``tf`` per term, without copyright holders, articles, and the differences between ``v2``, ``2`` and ``2.0``."""
-    text = F.replace(F.lower(F.regexp_replace("passage", _HOLDER, " ")), F.lit("licenc"), F.lit("licens"))
+    """``tf`` per term, without holders, dates, articles, and the differences between ``v2``, ``2`` and ``2.0``."""
+    text = F.replace(F.lower(F.regexp_replace("passage", f"{_HOLDER}|{_DATE}", " ")), F.lit("licenc"), F.lit("licens"))
     text = F.regexp_replace(text, r"\b(?:the|an?|version)\b|v\.? ?(?=\d)|(?<=\d)\.0\b", " ")
     split = passages.select(*keys, F.regexp_extract_all(text, F.lit(r"\p{L}+|\d+(?:\.\d+)?"), 0).alias("words"))
     pairs = "zip_with(words, slice(words, 2, size(words)), (word, next) -> word || ' ' || next)"
