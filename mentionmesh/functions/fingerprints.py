@@ -10,17 +10,19 @@ voting run in NumPy on Arrow batches. No text is shuffled.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType
 
 BITS = 32
 _ALL_BITS = 2**BITS - 1
 _HASH_BASE = 31
+_SLICE_BYTES = 2**19
 
 # Java's \s is exactly ASCII white space. Lone spaces need no rewriting.
 _IRREGULAR_SPACE = r"\s{2,}|[\t-\r]"
@@ -33,21 +35,26 @@ def has_words(text: Column | str) -> Column:
 
 def shingle_hashes(text: Column | str) -> Column:
     """The hashes of the text's shingles in order, repeats included."""
-
-    def hashes(texts: pa.Array) -> pa.Array:
-        return pa.array(list(_hash_texts(texts)), pa.list_(pa.int32()))
-
-    return F.arrow_udf(hashes, ArrayType(IntegerType()))(_single_spaced(text))
+    return _from_shingles(text, "ARRAY<INT>", _Shingles.as_lists)
 
 
 def simhash(text: Column | str) -> Column:
     """The fingerprint that has each bit which more than half of the shingles have."""
-    return _fingerprint(text, _majority)
+    return _from_shingles(text, "INT", _Shingles.majority)
 
 
 def weighted_simhash(text: Column | str) -> Column:
     """The fingerprint in which shingle ``i`` of ``n`` votes with weight ``1 - i / n``."""
-    return _fingerprint(text, _early_majority)
+    return _from_shingles(text, "INT", _Shingles.early_majority)
+
+
+def simhash_with_shingles(text: Column | str) -> Column:
+    """A struct of the :func:`simhash` ``fingerprint`` and the ``shingles``, for the price of one."""
+
+    def both(shingles: _Shingles) -> pa.Array:
+        return pa.StructArray.from_arrays([shingles.majority(), shingles.as_lists()], ["fingerprint", "shingles"])
+
+    return _from_shingles(text, "fingerprint INT, shingles ARRAY<INT>", both)
 
 
 def hamming_distance(left: Column, right: Column) -> Column:
@@ -73,52 +80,60 @@ def _single_spaced(text: Column | str) -> Column:
     return F.regexp_replace(text, _IRREGULAR_SPACE, " ")
 
 
-def _fingerprint(text: Column | str, vote: Callable[[np.ndarray], np.ndarray]) -> Column:
-    def elect(hashes: np.ndarray) -> int:
-        if not len(hashes):
-            return 0
-        bits = np.unpackbits(hashes.view(np.uint8)).reshape(-1, BITS)
-        return int(np.packbits(vote(bits)).view(np.int32)[0])
-
-    def fingerprints(texts: pa.Array) -> pa.Array:
-        return pa.array([None if hashes is None else elect(hashes) for hashes in _hash_texts(texts)], pa.int32())
-
-    return F.arrow_udf(fingerprints, IntegerType())(_single_spaced(text))
-
-
-def _majority(bits: np.ndarray) -> np.ndarray:
-    return bits.sum(axis=0, dtype=np.uint32) > len(bits) // 2
-
-
-def _early_majority(bits: np.ndarray) -> np.ndarray:
-    weights = (1.0 - np.arange(len(bits)) / len(bits))[:, np.newaxis]
-    # Rounding decides exact ties, so the order of addition matters: cumsum fixes it and sum does not.
-    return np.where(bits, weights, -weights).cumsum(axis=0)[-1] > 0
-
-
-def _hash_texts(texts: pa.Array) -> Iterator[np.ndarray | None]:
-    """The shingle hashes of each single-spaced text.
+class _Shingles:
+    """The shingle hashes of some single-spaced texts, computed on their one flat buffer.
 
     The base is invertible modulo 2**32. With running sums of ``unit[k] / base**(k + 1)``, the hash
     of any stretch is therefore a difference of two sums times a power of the base.
     """
-    strings = texts.to_pylist()
-    most_units = 2 * max((len(text) for text in strings if text), default=0)
-    powers = _powers(_HASH_BASE, most_units)
-    inverse_powers = _powers(pow(_HASH_BASE, -1, 2**BITS), most_units)
-    for text in strings:
-        if text is None:
-            yield None
-        elif text == " ":
-            yield np.empty(0, np.int32)
-        else:
-            units = np.frombuffer(text.removesuffix(" ").encode("utf-16-le"), "<u2")
-            sums = np.zeros(len(units) + 1, np.uint32)
-            np.cumsum(units * inverse_powers[1 : len(sums)], dtype=np.uint32, out=sums[1:])
-            spaces = np.flatnonzero(units == ord(" "))
-            starts = np.concatenate(([0], spaces[:-1] + 1))
-            ends = np.concatenate((spaces[1:], [len(units)]))
-            yield ((sums[ends] - sums[starts]) * powers[ends]).view(np.int32)
+
+    def __init__(self, texts: pa.Array):
+        self._is_null = texts.is_null()
+        texts = texts.fill_null("").cast(pa.string())
+        # No single-spaced text has a line break, so one can end each.
+        lines = pc.binary_join_element_wise(pc.ascii_rtrim(texts, " "), "", "\n")
+        joined = pc.binary_join(pa.ListArray.from_arrays([0, len(lines)], lines), "")[0].as_py()
+        units = np.frombuffer(joined.encode("utf-16-le"), "<u2")
+        ends = np.flatnonzero((units == ord(" ")) | (units == ord("\n")))
+        starts, is_last = np.append(0, ends + 1)[:-1], units[ends] == ord("\n")
+        owners = np.cumsum(is_last) - is_last
+        is_only = is_last & np.roll(is_last, 1) & np.asarray(pc.not_equal(texts, " "))[owners]
+        firsts = np.flatnonzero(~is_last | is_only)
+        starts, ends, self._owners = starts[firsts], ends[firsts + ~is_last[firsts]], owners[firsts]
+
+        sums = np.zeros(len(units) + 1, np.uint32)
+        np.cumsum(units * _powers(pow(_HASH_BASE, -1, 2**BITS), len(units))[1:], dtype=np.uint32, out=sums[1:])
+        self._hashes = (sums[ends] - sums[starts]) * _powers(_HASH_BASE, len(units))[ends]
+        self._offsets = np.searchsorted(self._owners, np.arange(len(texts) + 1)).astype(np.int32)
+
+    def as_lists(self) -> pa.Array:
+        return pa.ListArray.from_arrays(self._offsets, self._hashes.view(np.int32), mask=self._is_null)
+
+    def majority(self) -> pa.Array:
+        counts, padded = np.diff(self._offsets), np.append(self._hashes, np.uint32(0))
+        starts, needed = self._offsets[:-1], np.where(counts > 0, counts // 2 + 1, np.inf)
+        return self._elect(lambda bit: np.add.reduceat(padded >> bit & 1, starts) >= needed)
+
+    def early_majority(self) -> pa.Array:
+        counts, owners = np.diff(self._offsets), self._owners
+        weights = 1.0 - (np.arange(len(owners)) - self._offsets[owners]) / counts[owners]
+        # Rounding decides exact ties, so the order of addition matters: bincount keeps it and sum does not.
+        return self._elect(
+            lambda bit: np.bincount(owners, np.where(self._hashes >> bit & 1, weights, -weights), len(counts)) > 0
+        )
+
+    def _elect(self, wins: Callable[[int], np.ndarray]) -> pa.Array:
+        fingerprints = sum(wins(bit).astype(np.uint32) << bit for bit in range(BITS))
+        return pa.array(fingerprints.view(np.int32), mask=np.asarray(self._is_null))
+
+
+def _from_shingles(text: Column | str, return_type: str, result: Callable[[_Shingles], pa.Array]) -> Column:
+    def fingerprints(texts: pa.Array) -> pa.Array:
+        slices = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy()) // _SLICE_BYTES
+        cuts = [0, *np.flatnonzero(np.diff(slices)) + 1, len(texts)]
+        return pa.concat_arrays([result(_Shingles(texts[start:end])) for start, end in pairwise(cuts)])
+
+    return F.arrow_udf(fingerprints, return_type)(_single_spaced(text))
 
 
 def _powers(base: int, highest: int) -> np.ndarray:

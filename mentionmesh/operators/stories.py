@@ -17,7 +17,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mentionmesh.functions.fingerprints import has_words, shingle_hashes, simhash
+from mentionmesh.functions.fingerprints import has_words, simhash_with_shingles
 from mentionmesh.operators.components import connected_components
 from mentionmesh.operators.duplicates import MAX_DISTANCE, fingerprint_matches, member_pairs
 from mentionmesh.operators.edges import with_end_columns
@@ -34,10 +34,8 @@ def find_stories(articles: DataFrame, max_distance: int = MAX_DISTANCE, min_over
     ``min_overlap`` is the least Jaccard similarity of two copies. Null and blank texts stay alone.
     """
     text = F.when(has_words("text"), F.col("text"))
-    shingled = articles.select(
-        "doc_id",
-        simhash(text).alias("fingerprint"),
-        F.sort_array(F.array_distinct(shingle_hashes(text))).alias("shingles"),
+    shingled = articles.select("doc_id", simhash_with_shingles(text).alias("hashed")).selectExpr(
+        "doc_id", "hashed.fingerprint", "sort_array(array_distinct(hashed.shingles)) AS shingles"
     )
     digest = "unhex(sha2(coalesce(fingerprint || string(shingles), string(doc_id)), 256)) AS digest"
     documents = materialize(shingled.selectExpr("*", digest))
