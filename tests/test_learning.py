@@ -1,6 +1,7 @@
 """The learned jobs, judged on data that they never read."""
 
 from collections import Counter, defaultdict
+from itertools import count
 
 import numpy as np
 import pytest
@@ -12,7 +13,7 @@ from mentionmesh.operators.segments import segment_people
 from mentionmesh.plans import learning
 from tests import brute_force
 from tests.graphs import circles, edge_frame
-from tests.support import frame, rows, stored_rows
+from tests.support import assert_rows, frame, rows, stored_rows
 
 
 def area_under_curve(positives, negatives) -> float:
@@ -62,16 +63,26 @@ def test_link_suggestions_are_full_ranked_lists_of_strangers(spark, data_dir):
     assert_ranked_suggestions(rows(learning.link_prediction(spark, data_dir)), graph, 10)
 
 
-def test_candidates_behind_public_figures_are_the_strongest_of_them(spark, monkeypatch):
-    monkeypatch.setattr(prediction, "CIRCLE_DEGREE", 6)
-    edges, graph = edge_frame(spark, circles()), brute_force.adjacency(circles())
-    found = rows(prediction.predict_links(edges, degrees(edges).withColumnRenamed("vertex", "id"), 5))
-    assert any(score < 0 for *_, score in found)
-    for vertex, ranked in assert_ranked_suggestions(found, graph, 5).items():
-        in_circle = {far for near in graph[vertex] if len(graph[near]) <= 6 for far in graph[near]}
-        others = sorted(shared_neighbors(graph, vertex).keys() - in_circle, key=lambda v: (-sum(graph[v].values()), v))
-        filled = [candidate for _, candidate in ranked if candidate not in in_circle]
-        assert filled == others[: len(filled)]
+def predicted_links(spark, edges, limit, **options):
+    table = edge_frame(spark, edges)
+    return prediction.predict_links(table, degrees(table).withColumnRenamed("vertex", "id"), limit, **options)
+
+
+def test_sparing_the_hubs_changes_no_suggestion(spark):
+    paired = rows(predicted_links(spark, circles(), 5, hub_degree=1000))
+    assert_ranked_suggestions(paired, brute_force.adjacency(circles()), 5)
+    assert_rows(predicted_links(spark, circles(), 5, hub_degree=6), paired)
+
+
+def test_six_common_neighbors_outrank_one_whatever_their_degree(spark):
+    edges, twins, ids = [], [], count(100)
+    for degree in (256, 257, 10_000):
+        hubs = [next(ids) for _ in range(6)]
+        edges += [(hub, next(ids), 1) for hub in hubs for _ in range(degree - 2)]
+        twins.append((next(ids), next(ids)))
+        edges += [(hub, twin, 1) for hub in hubs for twin in twins[-1]]
+    found = predicted_links(spark, circles() + edges, 10, hub_degree=256)
+    assert set(twins) <= set(rows(found.where("place = 1").select("src", "dst")))
 
 
 def test_predicted_links_come_true_as_often_as_those_by_shared_neighbors(spark, medium_dir):
