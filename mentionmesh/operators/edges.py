@@ -6,13 +6,18 @@ The ends may be names or ids.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import count
+from math import isqrt
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mentionmesh.operators.relational import aggregate, number_rows, top_per_group, union_all
+from mentionmesh.operators.relational import aggregate, top_per_group, union_all
 from mentionmesh.scratch import Snapshot
 
+# A cut through the edges is narrowed down by samples of this many keys, until no more than these are left.
+CUT_SAMPLE = 20_000
+
 
 def canonical_edges(pairs: DataFrame) -> DataFrame:
     """Drop self-pairs and pairs that lack an end, and order the others so that ``src < dst``."""
@@ -61,10 +66,33 @@ def is_edge_of(name: str, direction: str = "out") -> Column:
 
 
 def first_edges(edges: DataFrame, budget: int) -> DataFrame:
-    """The first ``budget`` edges by ``(src, dst)``. Unlike ``limit``, this never gathers them in one task."""
-    if budget >= edges.count():
-        return edges
-    return number_rows(edges, ["src", "dst"], "_rank").where(F.col("_rank") < budget).drop("_rank")
+    """The first ``budget`` edges by ``(src, dst)``, as a filter on ``edges``; they are never sorted or shuffled.
+
+    The last of them is found by selection (Floyd and Rivest, 1975). A sample brackets it, the rows
+    before the bracket are counted, and only those within it are stored and searched further.
+    """
+    keys, size, place = edges.select("src", "dst"), edges.count(), budget - 1
+    if not 0 < budget < size:
+        return edges if budget > 0 else edges.limit(0)
+    for seed in count():
+        drawn = random_edges(keys, min(1, CUT_SAMPLE / size), seed).toArrow()
+        drawn = sorted(zip(drawn["src"].to_pylist(), drawn["dst"].to_pylist()))
+        if size <= CUT_SAMPLE:
+            return edges.where(_is_up_to(drawn, place))
+        middle, margin = place * len(drawn) // size, 2 * isqrt(len(drawn))
+        is_before = _is_up_to(drawn, middle - margin)
+        before = keys.where(is_before).count()
+        bracket = Snapshot(keys.where(~is_before & _is_up_to(drawn, middle + margin)))
+        if before <= place < before + bracket.count:
+            keys, size, place = bracket.rows, bracket.count, place - before
+
+
+def _is_up_to(keys: list[tuple], place: int) -> Column:
+    """Whether an edge comes no later than ``keys[place]``; a place outside the list is before or after all."""
+    if not 0 <= place < len(keys):
+        return F.lit(place >= 0)
+    src, dst = keys[place]
+    return (F.col("src") < src) | ((F.col("src") == src) & (F.col("dst") <= dst))
 
 
 def random_edges(edges: DataFrame, fraction: float, seed: int = 0) -> DataFrame:
