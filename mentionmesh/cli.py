@@ -68,6 +68,7 @@ def _add_commands(parser: argparse.ArgumentParser, functions: dict[str, Callable
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter, hint: type) -> None:
     flag = f"--{parameter.name.replace('_', '-')}"
     value_type = (typing.get_args(hint) or (hint,))[0]
+    value_type = getattr(value_type, "parse", value_type)
     if value_type is bool:
         command.add_argument(flag, action="store_true")
     elif parameter.default is parameter.empty:

@@ -2,9 +2,23 @@
 
 from __future__ import annotations
 
+import os
+import uuid
+
+from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark.sql import SparkSession
 
 
+def task_path(uri: str) -> tuple[FileSystem, str]:
+    """How a task, which has no JVM to ask, reaches the file with this :meth:`Location.qualified` name."""
+    if "://" in uri and not uri.startswith("file:"):
+        scheme, _, rest = uri.replace("s3a://", "s3://", 1).partition("://")
+        authority, _, path = rest.partition("/")
+        system, base = FileSystem.from_uri(f"{scheme}://{authority}/")
+        return system, f"{base.rstrip('/')}/{path}"
+    return LocalFileSystem(), uri.removeprefix("file:").removeprefix("//")
+
+
 class Location:
     """A file or folder, resolved with the session's Hadoop configuration."""
 
@@ -34,13 +48,24 @@ class Location:
         entries = self._system.listStatus(self._path, self._java("org.apache.hadoop.fs.GlobFilter")(glob))
         return [entries[at].getPath().getName() for at in range(len(entries))]
 
-    def write_new(self, text: str = "") -> None:
-        """Create the file; fails if it exists."""
-        stream = self._system.create(self._path, False)
+    def claim(self, text: str) -> bool:
+        """Create the file with all of ``text`` at once, unless it exists. Of several who try, one succeeds."""
+        draft = self._path.suffix(f".draft-{uuid.uuid4().hex}")
+        stream = self._system.create(draft, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
+        try:
+            if self._system.getUri().getScheme() != "file":
+                return not self._system.exists(self._path) and self._system.rename(draft, self._path)
+            # A local rename would overwrite the other's file.
+            os.link(draft.toUri().getPath(), self._path.toUri().getPath())
+            return True
+        except FileExistsError:
+            return False
+        finally:
+            self._system.delete(draft, False)
 
     def read_text(self) -> str:
         stream = self._system.open(self._path)

@@ -43,43 +43,17 @@ def shortest_paths(edges: DataFrame, origins: DataFrame) -> DataFrame:
     return union_all(level.selectExpr("origin", "id", f"{hops} AS hops", "via") for hops, level in enumerate(levels))
 
 
-def betweenness(edges: DataFrame, samples: int, seed: int = 0) -> DataFrame:
-    """``(id, betweenness)``: on how many shortest paths between two others a vertex lies.
-
-    Paths are followed from ``samples`` random vertices and scaled up (Brandes and Pich, 2007). The
-    estimate is unbiased, and exact if there are no more linked vertices than samples.
-    """
-    arcs = Arcs(both_ways(edges.select("src", "dst")))
-    linked = Snapshot(arcs.rows.selectExpr("src AS id").distinct())
-    levels = _breadth_first(arcs, linked.rows.orderBy(F.xxhash64("id", F.lit(seed))).limit(samples))
-
-    # ``beyond`` is the dependency of an origin on a vertex, divided by the paths to that vertex.
-    finished = [levels.pop().selectExpr("origin", "id", "paths", "0D AS beyond")]
-    for level in reversed(levels[1:]):
-        returned = arcs.send(finished[-1]).selectExpr("origin", "dst AS id", "1 / paths + beyond AS beyond")
-        gathered = aggregate(
-            union_all([level, returned]), ["origin", "id"], paths="max(paths)", beyond="coalesce(sum(beyond), 0)"
-        )
-        finished.append(materialize(gathered.where("paths IS NOT NULL")))
-
-    # Every path is found from both of its ends, hence the half.
-    scale = max(linked.count / samples, 1) / 2
-    return aggregate(union_all(finished), ["id"], betweenness=f"{scale}D * sum(paths * beyond)")
-
-
 def _breadth_first(arcs: Arcs, origins: DataFrame) -> list[DataFrame]:
-    """For each distance, ``(origin, id, via, paths)`` with the number of shortest paths.
+    """For each distance, ``(origin, id, via)``.
 
     All origins advance together. In an undirected graph a neighbor of the frontier is new unless
     it is in the last two levels, so earlier levels are never read again.
     """
-    levels = [materialize(origins.selectExpr("id AS origin", "id", "CAST(NULL AS BIGINT) AS via", "1D AS paths"))]
+    levels = [materialize(origins.selectExpr("id AS origin", "id", "CAST(NULL AS BIGINT) AS via"))]
     while True:
-        reached = arcs.send(levels[-1]).selectExpr("origin", "dst AS id", "src AS via", "paths", "true AS is_new")
+        reached = arcs.send(levels[-1]).selectExpr("origin", "dst AS id", "src AS via", "true AS is_new")
         known = [level.selectExpr("*", "false AS is_new") for level in levels[-2:]]
-        merged = aggregate(
-            union_all([reached, *known]), ["origin", "id"], via="min(via)", paths="sum(paths)", is_new="every(is_new)"
-        )
+        merged = aggregate(union_all([reached, *known]), ["origin", "id"], via="min(via)", is_new="every(is_new)")
         frontier = Snapshot(merged.where("is_new").drop("is_new"))
         if not frontier.count:
             return levels

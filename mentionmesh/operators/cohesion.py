@@ -12,7 +12,11 @@ Divisions are ``(id, community)`` tables of two ``BIGINT`` columns.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from mentionmesh.operators.components import split_disconnected
 from mentionmesh.operators.edges import both_ways, with_end_columns
@@ -20,6 +24,10 @@ from mentionmesh.operators.relational import aggregate, union_all, with_group_ag
 from mentionmesh.operators.triangles import CORNERS, edge_support
 from mentionmesh.scratch import Snapshot, materialize
 
+# A task follows chains through about this many arcs, and through no vertex that waits for more than this many.
+CHAIN_ARCS_PER_TASK = 2_000_000
+MAX_CHAIN_WAITS = 64
+
 # Gains below this are floating-point noise.
 _NOISE = 1e-12
 
@@ -60,8 +68,9 @@ class TriangleGraph:
 
         Vertices are ranked by clustering, then partners, both descending, then id. A vertex is a
         center unless an earlier partner is one, and otherwise joins its earliest center. All
-        vertices with no undecided earlier partner are decided at once, so few passes are needed
-        (Blelloch, Fineman and Shun, SPAA 2012).
+        vertices with no undecided earlier partner are decided at once (Blelloch, Fineman and Shun,
+        SPAA 2012). Where ties make chains, that stalls; then each task also decides a range of
+        ranks in order, so a chain costs a pass per task that it spans, not per vertex.
         """
         ranks = self.totals.selectExpr(
             "id", "struct(-triangles / (partners * (partners - 1D)) AS loose, -partners AS few, id) AS rank"
@@ -74,24 +83,33 @@ class TriangleGraph:
             )
         )
         claims = [ordered.rows.limit(0)]
-        undecided = ordered
+        undecided, is_stalled = ordered, False
         while undecided.count:
             waiting = materialize(undecided.rows.selectExpr("later AS earlier").distinct())
-            claims.append(materialize(undecided.rows.join(waiting, "earlier", "left_anti").select("later").distinct()))
+            claimed = undecided.rows.join(waiting, "earlier", "left_anti").select("later")
+            if is_stalled:
+                claimed = claimed.union(_followers_along_chains(undecided, waiting, ranks))
+            claims.append(materialize(claimed.distinct()))
             unclaimed = undecided.rows.join(claims[-1], "later", "left_anti")
-            undecided = Snapshot(unclaimed.join(claims[-1].toDF("earlier"), "earlier", "left_anti").drop("rank"))
+            left = Snapshot(unclaimed.join(claims[-1].toDF("earlier"), "earlier", "left_anti").drop("rank"))
+            undecided, is_stalled = left, is_stalled or 2 * left.count > undecided.count
         followers = union_all(claimed.selectExpr("later AS earlier") for claimed in claims)
         from_centers = ordered.rows.join(followers, "earlier", "left_anti").withColumnRenamed("later", "id")
         joined = aggregate(from_centers, ["id"], center="min(rank).id")
         return materialize(self.totals.join(joined, "id", "left").selectExpr("id", "coalesce(center, id) AS community"))
 
     def refine(self, division: DataFrame, movable: DataFrame | None = None, min_progress: float = 0.01) -> DataFrame:
+        """The division that :meth:`refined` arrives at."""
+        return self.refined(division, movable, min_progress).select("id", "community")
+
+    def refined(self, division: DataFrame, movable: DataFrame | None, min_progress: float) -> DataFrame:
         """Move vertices until a pass raises the summed cohesion by less than the share ``min_progress``.
 
         Each pass tries all gainful moves at once. If they get in each other's way, it falls back
         to moves between distinct communities, whose gains simply add up. So the sum never falls,
         and it rises whenever any single move could raise it. Only the ``movable`` ids move, if
-        given. Communities must not be negative: a vertex that goes alone gets ``-1 - id``.
+        given. Communities must not be negative: a vertex that goes alone gets ``-1 - id``. Returns
+        the :meth:`cohesion` of the last division.
         """
         current = self._scored(division)
         while True:
@@ -106,7 +124,7 @@ class TriangleGraph:
             current = trial
             if current.measured["score"] < score * (1 + min_progress):
                 break
-        return current.rows.select("id", "community")
+        return current.rows
 
     def detect(self, min_progress: float = 0.01) -> DataFrame:
         """Seed, refine, and split what has come apart; splitting can only raise the cohesion."""
@@ -124,10 +142,10 @@ class TriangleGraph:
             "*",
             "partners / (nullif(triangles, 0) * double(circle)) AS worth",
             "coalesce(-cohesion / (circle + 1), 0) AS if_larger",
-            "coalesce(cohesion / (circle - 1), 0) AS if_smaller",
+            "coalesce(try_divide(cohesion, circle - 1), 0) AS if_smaller",
         )
         communities = materialize(
-            aggregate(effects, ["community"], size="count(*)", larger="sum(if_larger)", smaller="sum(if_smaller)")
+            aggregate(effects, ["community"], size="max(size)", larger="sum(if_larger)", smaller="sum(if_smaller)")
         )
         movers = effects.where("triangles > 0").drop("size")
         if movable is not None:
@@ -177,6 +195,31 @@ class TriangleGraph:
         return Snapshot(self.cohesion(division), score="sum(cohesion)")
 
 
+def _followers_along_chains(undecided: Snapshot, waiting: DataFrame, ranks: DataFrame) -> DataFrame:
+    """The ``later`` ends that turn out to follow a center when each task takes its range of ranks in order."""
+    waits = aggregate(undecided.rows, ["later"], waits="count(*)").where(f"waits <= {MAX_CHAIN_WAITS}")
+    arcs = undecided.rows.join(materialize(waits), "later", "left_semi")
+    arcs = arcs.join(waiting.withColumn("is_waiting", F.lit(True)), "earlier", "left")
+    lists = aggregate(arcs, ["later"], earlier="collect_list(earlier)", is_claimed="any(is_waiting IS NULL)")
+    dealt = lists.join(ranks.toDF("later", "rank"), "later").repartitionByRange(
+        undecided.count // CHAIN_ARCS_PER_TASK + 1, "rank"
+    )
+    return dealt.sortWithinPartitions("rank").mapInArrow(_walk_chains, "later BIGINT")
+
+
+def _walk_chains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    centers, followers = set(), set()
+    for batch in batches:
+        found = []
+        for vertex, earlier, is_claimed in zip(*batch.select(["later", "earlier", "is_claimed"]).to_pydict().values()):
+            if is_claimed or not centers.isdisjoint(earlier):
+                followers.add(vertex)
+                found.append(vertex)
+            elif followers.issuperset(earlier):
+                centers.add(vertex)
+        yield pa.record_batch({"later": pa.array(found, pa.int64())})
+
+
 def _apply(division: DataFrame, moves: DataFrame) -> DataFrame:
     moved = division.join(moves.select("id", "target"), "id", "left")
     return materialize(moved.selectExpr("id", "coalesce(target, community) AS community"))

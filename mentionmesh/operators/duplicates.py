@@ -21,8 +21,12 @@ MAX_DISTANCE = 3
 # Members of a group are paired in tiles of about this many, which spreads a huge group over tasks.
 TILE_SIZE = 256
 
-# Shuffling a row costs about as much as this many comparisons of two fingerprints.
+# The most buckets of a batch that are broadcast, at twelve bytes each.
+BROADCAST_BUCKETS = 4_000_000
+
+# Shuffling a row, and looking it up in a hash table, cost about this many comparisons of two fingerprints.
 _SHUFFLE_COST = 50
+_PROBE_COST = 4
 
 
 def fingerprinted(articles: DataFrame) -> DataFrame:
@@ -38,7 +42,7 @@ def bit_profile(fingerprints: DataFrame) -> DataFrame:
     return by_bit.select("bit_no", "articles", "articles_set")
 
 
-def block_masks(fingerprint_count: int, max_distance: int) -> list[int]:
+def block_masks(fingerprint_count: int, max_distance: int, row_cost: int = _SHUFFLE_COST) -> list[int]:
     """Bit masks such that two fingerprints within ``max_distance`` agree under at least one.
 
     The bits are dealt into blocks, and each mask leaves out ``max_distance`` of them (Manku, Jain
@@ -48,7 +52,7 @@ def block_masks(fingerprint_count: int, max_distance: int) -> list[int]:
 
     def cost(block_count: int) -> float:
         bucket_size = fingerprint_count / 2 ** (BITS * (1 - max_distance / block_count))
-        return comb(block_count, max_distance) * (_SHUFFLE_COST + bucket_size)
+        return comb(block_count, max_distance) * (row_cost + bucket_size)
 
     block_count = min(range(max_distance + 1, BITS + 1), key=cost)
     blocks = [sum(1 << bit for bit in range(first, BITS, block_count)) for first in range(block_count)]
@@ -63,12 +67,27 @@ def near_fingerprints(
     Both tables hold distinct values of ``fingerprint``. A bucket fixes most of the bits, so its
     size has a bound that no skew in the texts can break.
     """
-    masks = block_masks(known_count, max_distance)
+    probes, targets = _in_buckets(wanted, known, block_masks(known_count, max_distance))
+    # The planner doesn't see that the masks multiply the rows, and might broadcast them.
+    return _within(probes.join(targets.hint("merge"), "bucket"), max_distance)
+
+
+def near_batch(batch: Snapshot, known: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
+    """:func:`near_fingerprints` for a batch. If its buckets are few enough to broadcast, ``known`` isn't shuffled."""
+    masks = block_masks(batch.count, max_distance, row_cost=_PROBE_COST)
+    if batch.count * len(masks) > BROADCAST_BUCKETS:
+        return near_fingerprints(batch.rows, known, known.count(), max_distance)
+    probes, targets = _in_buckets(batch.rows, known, masks)
+    return _within(targets.join(F.broadcast(probes), "bucket"), max_distance)
+
+
+def _in_buckets(wanted: DataFrame, known: DataFrame, masks: list[int]) -> tuple[DataFrame, DataFrame]:
     keys = ", ".join(f"{number << BITS}L | (fingerprint & {mask}L)" for number, mask in enumerate(masks))
     buckets = f"explode(array({keys})) AS bucket"
-    probes = wanted.selectExpr("fingerprint AS src", buckets)
-    # The planner doesn't see that the masks multiply the rows, and might broadcast them.
-    met = probes.join(known.selectExpr("fingerprint AS dst", buckets).hint("merge"), "bucket")
+    return wanted.selectExpr("fingerprint AS src", buckets), known.selectExpr("fingerprint AS dst", buckets)
+
+
+def _within(met: DataFrame, max_distance: int) -> DataFrame:
     measured = met.select("src", "dst", hamming_distance(F.col("src"), F.col("dst")).alias("distance"))
     return measured.where(F.col("distance").between(1, max_distance)).distinct()
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -10,7 +10,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mentionmesh.operators.edges import degrees, with_end_columns
-from mentionmesh.operators.relational import aggregate, matching, merge_changes, number_rows, union_all
+from mentionmesh.operators.relational import (
+    aggregate,
+    matching,
+    merge_changes,
+    number_rows,
+    union_all,
+    with_group_aggregates,
+)
 from mentionmesh.scratch import Snapshot, materialize
 
 
@@ -20,11 +27,14 @@ class Graph:
 
     Edges also keep ``weight``, ``src_name`` and ``dst_name``; a job that doesn't use the names never
     reads them. A freshly built graph numbers its names densely and in order, so comparing ids is
-    comparing names and ``src < dst``. Appended names follow the old ones.
+    comparing names and ``src < dst``. Appended names follow the old ones, so a grown graph has only
+    ``src_name < dst_name``.
     """
 
     vertices: DataFrame
     edges: DataFrame
+    # Of a grown graph: the edges as loaded, and the sum of all that were appended since.
+    _layers: tuple[DataFrame, DataFrame] | None = None
 
     @classmethod
     def from_tables(cls, vertices: DataFrame, edges: DataFrame) -> Graph:
@@ -42,9 +52,9 @@ class Graph:
         """The edges as bare ``(src, dst, weight)``, stored on first use for algorithms that read them often."""
         return materialize(self.edges.select("src", "dst", "weight"))
 
-    def without_isolated(self, store_edges: Callable[[DataFrame], DataFrame] = materialize) -> Graph:
+    def without_isolated(self) -> Graph:
         """Keep only the vertices that are an end of some edge. The edges are needed twice, so they are stored."""
-        edges = store_edges(self.edges)
+        edges = materialize(self.edges)
         ends = edges.selectExpr("explode(array(src, dst)) AS id").distinct()
         return Graph(self.vertices.join(ends, "id", "left_semi").select(*self.vertices.columns), edges)
 
@@ -61,16 +71,19 @@ class Graph:
     def append(self, names: DataFrame, edges: DataFrame) -> Graph:
         """Add distinct ``names`` and name-keyed ``edges`` among them. Old ids stay and weights are summed.
 
-        New vertices have null attributes.
+        New vertices have null attributes. However often a graph grows, its edges are merged only once.
         """
         known, new = self.identify(names)
         vertices = union_all([self.vertices, new])
-        added = Snapshot(resolve_ids(edges, known.unionByName(new)))
+        added = resolve_ids(edges, known.unionByName(new))
 
         def summed(rows: DataFrame) -> DataFrame:
             return aggregate(rows, ["src", "dst", "src_name", "dst_name"], weight="sum(weight)")
 
-        return Graph(vertices, merge_changes(self.edges, added.rows, ["src", "dst"], summed, added.count))
+        base, earlier = self._layers or (self.edges, None)
+        changes = Snapshot(added if earlier is None else summed(earlier.unionByName(added)))
+        merged = merge_changes(base, changes.rows, ["src", "dst"], summed, changes.count)
+        return Graph(vertices, merged, (base, changes.rows))
 
     def ids_of(self, names: DataFrame) -> DataFrame:
         """The ``id`` of each vertex that ``names`` lists; repeats, nulls and unknown names don't matter."""
@@ -92,9 +105,10 @@ class Graph:
 
         ``groups`` maps ``id`` to any group key in ``column``; a vertex that it lacks is alone.
         """
-        totals = aggregate(groups, [column], _first="min(id)", _size="count(*)")
-        totals = materialize(self.with_names(totals, _first="_first"))
-        members = self.vertices.select("id", "name").join(groups.join(totals, column), "id", "left")
+        named = self.vertices.select("id", "name").join(groups, "id", "left").select("name", column)
+        grouped = named.where(F.col(column).isNotNull())
+        members = with_group_aggregates(grouped, column, _first="min(name)", _size="count(*)")
+        members = union_all([members, named.where(F.col(column).isNull())])
         return members.selectExpr(
             "name", f"coalesce(_first, name) AS {column}", f"coalesce(_size, 1) AS {column}_size"
         )

@@ -9,8 +9,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mentionmesh.operators.comentions import mention_rows, pair_rows, pair_weights
+from mentionmesh.operators.graph import Graph
+from mentionmesh.operators.labelling import propagate_labels
 from mentionmesh.operators.relational import aggregate, top_per_group, union_all
-from mentionmesh.scratch import materialize
+from mentionmesh.scratch import Snapshot, materialize
 
 
 def daily_weights(records: DataFrame) -> DataFrame:
@@ -64,3 +66,37 @@ def growth(records: DataFrame, vertices: DataFrame, edges: DataFrame) -> DataFra
         "*", "sum(new_vertices) OVER (ORDER BY day) AS vertices", "sum(new_edges) OVER (ORDER BY day) AS edges"
     )
     return sized.where("day IS NOT NULL")
+
+
+def community_timeline(edges: DataFrame) -> DataFrame:
+    """``(week, community, members, predecessor, shared, first_week)`` from ``(week, src, dst, weight)``.
+
+    Each week's graph is divided by label propagation. A community's predecessor is the one of the week
+    before that ``shared`` most people with it. All weeks are labelled at once, as parts of one graph.
+    """
+    ends = (f"struct(week, {end} AS person) AS {end}" for end in ("src", "dst"))
+    graph = Graph.from_edges(materialize(edges.selectExpr(*ends, "weight")))
+    members = materialize(graph.vertices.join(propagate_labels(graph.links), "id").select("name.*", "community"))
+    before = members.selectExpr("date_add(week, 7) AS week", "person", "community AS earlier")
+    overlaps = aggregate(members.join(before, ["week", "person"], "left"), ["community", "earlier"], people="count(*)")
+    communities = aggregate(
+        overlaps,
+        ["community"],
+        members="sum(people)",
+        earlier="min(nvl2(earlier, struct(-people, earlier), NULL)).earlier",
+        shared="max(nvl2(earlier, people, 0))",
+    )
+    # Each pass doubles how far back ``root`` has followed the predecessors.
+    chains = Snapshot(communities.selectExpr("*", "coalesce(earlier, community) AS root"), moved="count(earlier)")
+    while chains.measured["moved"]:
+        jumps = chains.rows.drop("old").join(chains.rows.selectExpr("community AS root", "root AS next"), "root")
+        jumped = jumps.withColumnRenamed("root", "old").withColumnRenamed("next", "root")
+        chains = chains.advance(jumped, moved="count_if(root <> old)")
+    return graph.with_names(chains.rows, own="community", before="earlier", first="root").selectExpr(
+        "own.week",
+        "own.person AS community",
+        "members",
+        "before.person AS predecessor",
+        "shared",
+        "first.week AS first_week",
+    )

@@ -6,6 +6,7 @@ None of these operators shuffles, except :func:`profile_fields`, and all but it
 from __future__ import annotations
 
 from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,9 +36,9 @@ RECORD_COLUMNS = (
 )
 
 # Why full decoding rejects a record; the first reason that applies is given.
-_REJECT_REASON = f"""
+_REJECT_REASON = """
     CASE WHEN value IS NULL THEN 'null'
-         WHEN size(_fields) <= {int(max(Field))} THEN 'short'
+         WHEN size(_fields) <= {last_field} THEN 'short'
          WHEN collection IS NULL THEN 'collection'
          WHEN counts IS NULL THEN 'counts'
          WHEN locations IS NULL THEN 'locations'
@@ -48,6 +49,24 @@ _REJECT_REASON = f"""
 """
 
 
+class FeedLayout(NamedTuple):
+    """Where and how a feed writes the tones, and where all names; feeds differ in these."""
+
+    tone_field: int = int(Field.TONES)
+    tone_separator: str = "#"
+    names_field: int = int(Field.ALL_NAMES)
+
+    def __str__(self) -> str:
+        return ":".join(map(str, self))
+
+    @classmethod
+    def parse(cls, text: str) -> FeedLayout:
+        """Read a layout that is written like ``15:,:23``."""
+        tone_field, _, rest = text.partition(":")
+        tone_separator, _, names_field = rest.rpartition(":")
+        return cls(int(tone_field), tone_separator, int(names_field))
+
+
 def with_decoded(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add costly columns so that each is computed once.
 
@@ -57,15 +76,13 @@ def with_decoded(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select("*", F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items())))))
 
 
-def decode(lines: DataFrame, tone_field: int = Field.TONES, tone_separator: str = "#") -> DataFrame:
-    """Add :data:`RECORD_COLUMNS` and ``reason``, which is null if the whole record could be decoded.
-
-    Feeds differ in where and how they write the tone, hence the two parameters.
-    """
+def decode(lines: DataFrame, layout: FeedLayout = FeedLayout()) -> DataFrame:
+    """Add :data:`RECORD_COLUMNS` and ``reason``, which is null if the whole record could be decoded."""
 
     def text(number: int) -> Column:
         return F.coalesce(F.get("_fields", int(number)), F.lit(""))
 
+    last_field = max(int(Field.ORGANIZATION_MENTIONS), layout.tone_field, layout.names_field)
     checked = with_decoded(
         lines.withColumn("_fields", F.split("value", "\t")),
         collection=to_integer(text(Field.COLLECTION)),
@@ -73,7 +90,7 @@ def decode(lines: DataFrame, tone_field: int = Field.TONES, tone_separator: str
         locations=decoders.locations(text(Field.LOCATIONS)),
         person_mentions=decoders.mentions(text(Field.PERSON_MENTIONS)),
         organization_mentions=decoders.mentions(text(Field.ORGANIZATION_MENTIONS)),
-        tones=decoders.tones(text(tone_field), tone_separator),
+        tones=decoders.tones(text(layout.tone_field), layout.tone_separator),
     )
     decoded = checked.withColumns(
         {
@@ -81,9 +98,9 @@ def decode(lines: DataFrame, tone_field: int = Field.TONES, tone_separator: str
             "record_date": text(Field.TIME),
             "source": text(Field.SOURCE),
             "document": text(Field.DOCUMENT),
-            "all_names": decoders.all_names(text(Field.ALL_NAMES)),
+            "all_names": decoders.all_names(text(layout.names_field)),
             **{name: plain_list(text(number)) for name, number in LIST_FIELDS.items()},
-            "reason": F.expr(_REJECT_REASON),
+            "reason": F.expr(_REJECT_REASON.format(last_field=last_field)),
         }
     )
     return decoded.select(*lines.columns, *RECORD_COLUMNS, "reason")

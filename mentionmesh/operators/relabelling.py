@@ -1,65 +1,110 @@
-"""Repair of triangle-based communities around the people whose edges have changed."""
+"""Repair of triangle-based communities around a few people, from their triangles and everyone's tallies.
+
+A *tally* row is ``(name, community, triangles, partners, inner_triangles, inside)``: a person's
+triangles and partners, in all and within their community. It is all that their cohesion depends
+on, apart from the community's size. People without a label are alone.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from mentionmesh.operators.cohesion import TriangleGraph
 from mentionmesh.operators.edges import with_end_columns
-from mentionmesh.operators.relational import aggregate, matching, number_rows
-from mentionmesh.operators.triangles import CORNERS, triangles_touching
-from mentionmesh.scratch import Snapshot, materialize
+from mentionmesh.operators.relational import aggregate, number_rows, union_all, with_group_aggregates
+from mentionmesh.operators.triangles import CORNERS
+from mentionmesh.scratch import materialize
+
+COUNTS = ("triangles", "partners", "inner_triangles", "inside")
+
+_OUTSIDE = "partners - inside AS outside"
+_MERIT = "coalesce(try_divide(inner_triangles, triangles) * partners, 0)"
+
+
+def count_ties(triangles: DataFrame, sides: DataFrame, labels: DataFrame) -> DataFrame:
+    """What ``triangles`` and ``sides`` add to the :data:`COUNTS` of their corners, under the stored ``labels``."""
+    labels = labels.select(labels.columns[0], "community")
+    corners = with_end_columns(triangles, labels, CORNERS).selectExpr(
+        "explode(array(a, b, c))", "true", "a_community = b_community AND b_community = c_community"
+    )
+    ends = with_end_columns(sides, labels).selectExpr(
+        "explode(array(src, dst))", "false", "src_community = dst_community"
+    )
+    return aggregate(
+        corners.union(ends).toDF(labels.columns[0], "is_triangle", "is_inner"),
+        labels.columns[:1],
+        triangles="count_if(is_triangle)",
+        partners="count_if(NOT is_triangle)",
+        inner_triangles="count_if(is_triangle AND is_inner)",
+        inside="count_if(NOT is_triangle AND is_inner)",
+    )
+
+
+def community_sums(added: DataFrame, removed: DataFrame | None = None, start: DataFrame | None = None) -> DataFrame:
+    """``(community, outside, members, merit)`` of the ``added`` tallies, less the ``removed``, on top of ``start``.
 
+    The members with equally many partners ``outside`` have the summed cohesion ``merit / (size - 1 + outside)``
+    at any size, so these few rows stand for a community however large it is.
+    """
+    signed = [
+        tallies.selectExpr("community", _OUTSIDE, f"{sign}L AS members", f"{sign} * {_MERIT} AS merit")
+        for sign, tallies in ((1, added), (-1, removed))
+        if tallies is not None
+    ]
+    rows = union_all(signed if start is None else [start, *signed]).where("community IS NOT NULL")
+    return aggregate(rows, ["community", "outside"], members="sum(members)", merit="sum(merit)")
+
+
+class _Surroundings(TriangleGraph):
+    """The triangles of some people. All else is fixed: the corners' other ties, and the sums of everyone else."""
+
+    def __init__(self, triangles: DataFrame, tallies: DataFrame, rest: DataFrame):
+        super().__init__(triangles)
+        here = count_ties(self.triangles, self.sides, tallies).selectExpr("id", "inner_triangles AS t", "inside AS s")
+        elsewhere = ["inner_triangles - t AS other_triangles", "inside - s AS other_partners"]
+        self._fixed = materialize(tallies.join(here, "id").selectExpr("id", "triangles", "partners", *elsewhere))
+        self._rest = materialize(rest)
 
-def relabel_around(vertices: DataFrame, edges: DataFrame, people: DataFrame) -> DataFrame:
-    """The ``(name, community)`` rows that change when ``people`` move to where they now fit best.
+    def cohesion(self, division: DataFrame) -> DataFrame:
+        division = division.select("id", "community").dropna()
+        here = count_ties(self.triangles, self.sides, division).select("id", "inner_triangles", "inside")
+        corners = division.join(here, "id").join(self._fixed, "id")
+        corners = corners.withColumns(
+            {
+                "inner_triangles": F.col("inner_triangles") + F.col("other_triangles"),
+                "inside": F.col("inside") + F.col("other_partners"),
+            }
+        ).selectExpr("id", "community", *COUNTS, _OUTSIDE, f"{_MERIT} AS merit", "1L AS members")
+        rows = materialize(union_all([corners, self._rest]))
+        sized = with_group_aggregates(rows, "community", size="sum(members)")
+        circled = sized.selectExpr("*", "size - 1 + outside AS circle")
+        return circled.selectExpr("*", "coalesce(try_divide(merit, circle), 0) AS cohesion")
 
-    Only the communities of ``people`` are looked at, and only ``people`` move. Those who close no
-    triangle in their community may first found new ones together. The summed cohesion of the whole
-    graph never falls. Communities keep their labels; a new one takes the smallest name among its
-    members that isn't a label already.
+
+def move_people(
+    triangles: DataFrame, movers: DataFrame, tallies: DataFrame, sums: DataFrame, min_progress: float
+) -> DataFrame:
+    """The ``tallies`` of the corners of ``triangles`` after the ``movers`` have gone where they fit best.
+
+    ``triangles`` are all those of the movers, and ``sums`` those of the corners' communities. Movers
+    who close no triangle in their community may first found new ones together. The summed cohesion
+    of the whole graph never falls. A community that has no label yet is told by its number ``group``.
     """
-    vertices = vertices.select("name", "community")
-    movers = Snapshot(matching(vertices, Snapshot(people), ["name"]))
-    unlabelled = movers.rows.where("community IS NULL")
-    region = materialize(matching(vertices, movers, ["community"]).unionByName(unlabelled))
-    region = region.withColumnRenamed("community", "label")
-    graph, ids = _triangles_around(region.select("name"), vertices, edges)
-
-    # Numbers below the vertex count are left to the communities that are known by a member's id.
-    labels = number_rows(region.select("label").dropna().distinct(), ["label"], "community", start=ids.count())
-    members = region.join(ids, "name").join(labels, "label", "left")
-    members = materialize(members.selectExpr("id", "name", "label", "coalesce(community, id) AS community"))
-    movable = materialize(ids.join(movers.rows, "name", "left_semi").select("id"))
-    division = graph.refine(_found_communities(graph, members, movable), movable)
-
-    placed = members.selectExpr("id", "name", "label AS old_label").join(division, "id")
-    return _changed_labels(materialize(placed.join(labels, "community", "left")), vertices)
-
-
-def _triangles_around(names: DataFrame, vertices: DataFrame, edges: DataFrame) -> tuple[TriangleGraph, DataFrame]:
-    """The triangles of ``names`` among ``vertices``, and the ``(name, id)`` of ``names`` and of all corners."""
-    named = materialize(triangles_touching(edges, names))
-    involved = Snapshot(named.selectExpr("explode(array(a, b, c)) AS name").union(names).distinct())
-    ids = number_rows(materialize(matching(vertices.select("name"), involved, ["name"])), ["name"], "id")
-    by_id = with_end_columns(named, ids, CORNERS).selectExpr(*(f"{corner}_id AS {corner}" for corner in CORNERS))
-    return TriangleGraph(by_id), ids
-
-
-def _found_communities(graph: TriangleGraph, division: DataFrame, movable: DataFrame) -> DataFrame:
-    """Seed communities among movers without an inner triangle; no single move could bring them together."""
-    loose = materialize(graph.cohesion(division).where("inner_triangles = 0").join(movable, "id").select("id"))
-    founded = TriangleGraph(with_end_columns(graph.triangles, loose, CORNERS)).seeds().toDF("id", "founded")
-    placed = division.join(founded, "id", "left")
-    return materialize(placed.selectExpr("id", "coalesce(founded, community) AS community"))
-
-
-def _changed_labels(placed: DataFrame, vertices: DataFrame) -> DataFrame:
-    """Name the communities of ``placed`` that have no ``label``, and keep those whose label isn't ``old_label``."""
-    nameless = placed.where("label IS NULL")
-    namesakes = matching(vertices, Snapshot(nameless.selectExpr("name AS community")), ["community"])
-    in_use = namesakes.join(placed, "name", "left_anti").select("community").union(placed.select("label")).distinct()
-    free_names = nameless.join(in_use.toDF("name"), "name", "left_anti")
-    named = placed.join(materialize(aggregate(free_names, ["community"], new_label="min(name)")), "community", "left")
-    changed = named.where("NOT coalesce(label, new_label) <=> old_label")
-    return changed.selectExpr("name", "coalesce(label, new_label) AS community")
+    numbered = number_rows(tallies, ["name"], "id").withColumnRenamed("community", "label")
+    # Even numbers are left to the communities that are known by a member's id.
+    labels = materialize(aggregate(numbered.dropna(subset="label"), ["label"], community="2 * min(id) + 1"))
+    members = numbered.join(labels, "label", "left")
+    members = members.selectExpr("id", "coalesce(community, 2 * id) AS community", *COUNTS)
+    members, ids = materialize(members), numbered.select("name", "id")
+    rest = community_sums(tallies.limit(0), tallies, sums).where("members > 0").withColumnRenamed("community", "label")
+    by_id = with_end_columns(triangles, ids, CORNERS).selectExpr(*(f"{corner}_id AS {corner}" for corner in CORNERS))
+    graph = _Surroundings(by_id, members, rest.join(labels, "label").drop("label"))
+    movable = materialize(ids.join(movers, "name", "left_semi").select("id"))
+
+    # No single move could bring together those who have no inner triangle.
+    loose = members.where("inner_triangles = 0").join(movable, "id").select("id")
+    founded = TriangleGraph(with_end_columns(graph.triangles, materialize(loose), CORNERS)).seeds().toDF("id", "center")
+    start = members.join(founded, "id", "left").selectExpr("id", "coalesce(2 * center, community) AS community")
+    moved = graph.refined(materialize(start), movable, min_progress).join(ids, "id").join(labels, "community", "left")
+    return moved.selectExpr("name", "label AS community", "nvl2(label, NULL, string(community)) AS group", *COUNTS)

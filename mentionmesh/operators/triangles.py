@@ -13,7 +13,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mentionmesh.operators.edges import both_ways, edges_among, random_edges, with_end_columns
+from mentionmesh.operators.edges import random_edges, with_end_columns
 from mentionmesh.operators.relational import aggregate
 from mentionmesh.scratch import Snapshot, materialize
 
@@ -43,16 +43,6 @@ def list_triangles(edges: DataFrame, greatest: str | None = None) -> DataFrame:
     )
 
 
-def triangles_touching(edges: DataFrame, vertices: DataFrame) -> DataFrame:
-    """The triangles with a corner in the one-column table ``vertices``; only their surroundings are searched."""
-    around = both_ways(edges).join(vertices.toDF("src"), "src", "left_semi")
-    reach = materialize(around.selectExpr("explode(array(src, dst))").distinct())
-    found = list_triangles(materialize(edges_among(edges.select("src", "dst"), reach)))
-    for corner in CORNERS:
-        found = found.join(vertices.toDF(corner).withColumn(f"has_{corner}", F.lit(True)), corner, "left")
-    return found.where("has_a OR has_b OR has_c").select(*CORNERS)
-
-
 def closed_by_batches(edges: DataFrame, additions: DataFrame) -> DataFrame:
     """``(a, b, c, batch_no)``: the triangles that ``(batch_no, src, dst)`` additions complete, and when.
 
@@ -85,8 +75,9 @@ def clustering(edges: DataFrame) -> DataFrame:
 
 def overlap(edges: DataFrame) -> DataFrame:
     """``edges`` with their ends' ``shared`` neighbors, also as a share of all their other neighbors."""
-    shared = edge_support(list_triangles(edges)).withColumnRenamed("support", "shared")
-    counted = with_end_columns(edges, _degrees(edges)).join(shared, ["src", "dst"], "left").fillna(0, ["shared"])
+    shared = edge_support(list_triangles(edges)).toDF("_low", "_high", "shared")
+    ordered = edges.selectExpr("*", "least(src, dst) AS _low", "greatest(src, dst) AS _high")
+    counted = with_end_columns(ordered, _degrees(edges)).join(shared, ["_low", "_high"], "left").fillna(0, ["shared"])
     share = "coalesce(try_divide(shared, src_degree + dst_degree - 2 - shared), 0) AS overlap"
     return counted.selectExpr(*edges.columns, "shared", share)
 

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mentionmesh.operators.edges import is_edge_of
-from mentionmesh.operators.graph import table_rows
-from mentionmesh.operators.relational import aggregate, union_all
+from mentionmesh.functions.names import spelling_key
+from mentionmesh.operators.edges import both_ways
+from mentionmesh.operators.relational import aggregate, union_all, with_group_aggregates
 from mentionmesh.scratch import materialize
 
 # The attributes that each kind of writer supplies.
@@ -52,6 +52,28 @@ def last_writes(writes: DataFrame) -> DataFrame:
     return known.groupBy("name").agg(*columns)
 
 
+def without_people(vertices: DataFrame, edges: DataFrame, people: DataFrame) -> DataFrame:
+    """Drop the distinct ``people`` and the labels that name them; who loses an edge or community isn't ``fullrun``."""
+    bereft = both_ways(edges).join(people.toDF("src"), "src", "left_semi").select("dst").distinct()
+    marked = vertices.join(people, "name", "left_anti")
+    for column, names in (("name", bereft), ("community", people), ("comm2", people)):
+        marked = marked.join(names.toDF(column).withColumn(f"hit_{column}", F.lit(True)), column, "left")
+    return marked.selectExpr(
+        "name",
+        "IF(hit_community, NULL, community) AS community",
+        "IF(hit_comm2, NULL, comm2) AS comm2",
+        "IF(hit_name OR hit_community, false, fullrun) AS fullrun",
+    )
+
+
+def surviving_names(vertices: DataFrame, edges: DataFrame) -> DataFrame:
+    """``(name, survivor)`` for all names: of those with one :func:`spelling_key`, the strongest, then the smallest."""
+    strengths = aggregate(_ends_and_vertices(vertices, edges), ["name"], strength="coalesce(sum(weight), 0)")
+    keyed = materialize(strengths.withColumn("spelling", spelling_key("name")))
+    chosen = with_group_aggregates(keyed, "spelling", survivor="min(struct(-strength, name)).name")
+    return chosen.select("name", "survivor")
+
+
 def vertex_degrees(vertices: DataFrame, edges: DataFrame, threshold: int = 1) -> DataFrame:
     """Every vertex's ``degree``, ``strength`` and number of edges above ``threshold``, in one shuffle."""
     totals = aggregate(
@@ -65,16 +87,24 @@ def vertex_degrees(vertices: DataFrame, edges: DataFrame, threshold: int = 1) ->
     return totals.where("stored").drop("stored")
 
 
-def look_up(vertices: DataFrame, edges: DataFrame, name: str, direction: str = "out") -> DataFrame:
-    """The sizes of both tables, and one person's vertex and edges, as rows told apart by ``kind``."""
+def with_sizes(found: DataFrame, vertices: DataFrame, edges: DataFrame) -> DataFrame:
+    """The sizes of both tables and the ``found`` vertex and edge rows, told apart by ``kind``."""
     sizes = (
         table.selectExpr(f"'{kind}' AS kind", "'' AS src", "'' AS dst", "count(*) AS amount")
         for kind, table in (("vertex_count", vertices), ("edge_count", edges))
     )
-    found = table_rows(vertices.where(F.col("name") == name), edges.where(is_edge_of(name, direction)))
     return union_all([*sizes, found.withColumnRenamed("weight", "amount")])
 
 
+def profiles(names: DataFrame, vertices: DataFrame, edges: DataFrame) -> DataFrame:
+    """For each ``name``: whether it is ``known``, its labels, and the number, weight and heaviest of its edges."""
+    totals = {"out_edges": "count(*)", "out_weight": "sum(weight)", "top_dst": "min(struct(-weight, dst)).dst"}
+    stored = vertices.selectExpr("name", "true AS known", "community", "fullrun")
+    outgoing = aggregate(edges, [F.col("src").alias("name")], **totals)
+    found = names.select("name").join(stored, "name", "left").join(outgoing, "name", "left")
+    return found.fillna({"known": False, "out_edges": 0, "out_weight": 0})
+
+
 def audit(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """``(measure, total)`` rows on the size of the two tables and on where they disagree."""
     names = aggregate(

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from mentionmesh.operators.edges import edges_among, strong_edges
+from mentionmesh.operators.edges import edge_increments, edges_among, strong_edges
 from mentionmesh.operators.graph import Graph
-from mentionmesh.operators.relational import spread
+from mentionmesh.operators.relational import aggregate, spread
 from mentionmesh.scratch import materialize, new_folder
 from mentionmesh.sources.store import GraphStore
 from mentionmesh.sources.tables import read_table, read_texts, table_path
@@ -23,6 +24,20 @@ def open_store(spark: SparkSession, data_dir: str, work_dir: str | None) -> Grap
     return store.adopt(table_path(data_dir, "entities"), table_path(data_dir, "relations"))
 
 
+def deliveries(spark: SparkSession, data_dir: str) -> list[tuple[int, DataFrame]]:
+    """Each ``batch_no`` of ``relation_writes`` in order, its usable rows summed to ``(src, dst, weight, writes)``."""
+    writes = read_table(spark, data_dir, "relation_writes")
+    summed = aggregate(edge_increments(writes), ["batch_no", "src", "dst"], weight="sum(weight)", writes="count(*)")
+    stored = materialize(summed.sortWithinPartitions("batch_no"))
+    numbers = writes.select("batch_no").distinct().orderBy("batch_no").collect()
+    return [(number, stored.where(F.col("batch_no").eqNullSafe(number)).drop("batch_no")) for (number,) in numbers]
+
+
+def edge_budget(edges: DataFrame, budget: int | None) -> int:
+    """The given ``budget``, or seven eighths of the edges."""
+    return edges.count() * 7 // 8 if budget is None else budget
+
+
 def news_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_texts(spark, data_dir, "news_lines")
 

@@ -3,15 +3,20 @@
 from __future__ import annotations
 
 import logging
+import sys
+import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mentionmesh.operators import edges, vertices
+from mentionmesh.operators import edges, triangles, vertices
 from mentionmesh.operators.comentions import mentioned_names, pair_weights, usable_records
+from mentionmesh.operators.components import named_components
 from mentionmesh.operators.graph import Graph
-from mentionmesh.operators.relational import union_all
-from mentionmesh.plans.inputs import news_lines, open_store
+from mentionmesh.operators.relational import aggregate, union_all
+from mentionmesh.plans.inputs import deliveries, edge_budget, news_lines, open_store
+from mentionmesh.scratch import Snapshot, frees_scratch, materialize
+from mentionmesh.sources.ledger import Ledger
 from mentionmesh.sources.quarantine import Quarantine
 from mentionmesh.sources.tables import read_table
 
@@ -30,17 +35,68 @@ def load_sample_graph(
 ) -> DataFrame:
     """Copy the first ``budget`` edges, by default seven eighths, to the sample table and load that graph."""
     store = open_store(spark, data_dir, work_dir)
-    store.resample(_edge_budget(store.edges.read(), budget))
+    store.resample(edge_budget(store.edges.read(), budget))
     log.info("Loading from %d vertices and %d edges", store.vertices.read().count(), store.sample.read().count())
     return store.load_sample().rows(["community", "fullrun"])
 
 
 def append_graph(spark: SparkSession, data_dir: str, *, strict: bool = False, work_dir: str | None = None) -> DataFrame:
     """Append ``news_lines`` to the loaded graph, keeping its ids and merging weights. The store is unchanged."""
-    store = open_store(spark, data_dir, work_dir)
-    lines = news_lines(spark, data_dir).selectExpr("'line ' || line_id AS origin", "value")
-    records = Quarantine(spark, store.root, strict).screen(lines).records
-    return store.load_graph().append(mentioned_names(records), pair_weights(records)).rows(["community"])
+    _, grown = _grown_graph(spark, data_dir, strict, work_dir)
+    return grown.rows(["community"])
+
+
+@frees_scratch
+def analyze_grown_graph(
+    spark: SparkSession, data_dir: str, *, strict: bool = False, work_dir: str | None = None
+) -> DataFrame:
+    """Append ``news_lines`` and analyse the graph as it then is: components, triangles, and how tight each part is.
+
+    ``tightness`` is a vertex's clustering and an edge's overlap; ``is_new`` marks what the news added.
+    """
+    base, grown = _grown_graph(spark, data_dir, strict, work_dir)
+    old_edges = base.edges.selectExpr("src", "dst", "false AS is_new")
+    graph = Graph(grown.vertices, materialize(grown.edges.join(old_edges, ["src", "dst"], "left")))
+    ties = materialize(triangles.overlap(graph.edges))
+    ends = ties.selectExpr("explode(array(src, dst)) AS id", "shared")
+    clustering = "coalesce(try_divide(sum(shared), count(*) * (count(*) - 1D)), 0)"
+    people = graph.per_vertex(aggregate(ends, ["id"], triangles="sum(shared) DIV 2", tightness=clustering))
+    people = people.join(base.vertices.selectExpr("name", "false AS is_new"), "name", "left")
+    rows = people.selectExpr("'vertex' AS kind", "name", "name AS dst", "is_new", "triangles", "tightness").union(
+        ties.selectExpr("'edge'", "src_name", "dst_name", "is_new", "shared", "overlap")
+    )
+    placed = rows.fillna({"is_new": True}).join(materialize(named_components(graph)), "name")
+    return placed.selectExpr("kind", "name AS src", "dst", "is_new", "component", "triangles", "tightness")
+
+
+@frees_scratch
+def timed_graph_updates(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
+    """Apply each delivery of ``relation_writes`` in two ways, and report the graph's size after each.
+
+    ``append`` grows a loaded graph; ``reload`` writes to the tables of a store of its own and loads from
+    them. The table ``update_report`` under ``work_dir`` also has the seconds, with the counting included.
+    """
+    store, report = open_store(spark, data_dir, None), []
+    store.resample(sys.maxsize)
+    appended = store.load_sample()
+    for batch_no, delivery in deliveries(spark, data_dir):
+        summed = Snapshot(delivery, writes="coalesce(sum(writes), 0)")
+        added, batch = summed.rows.drop("writes"), (batch_no, summed.measured["writes"])
+        names = materialize(added.selectExpr("explode(array(src, dst)) AS name").distinct())
+        started = time.perf_counter()
+        appended = appended.append(names, added)
+        report.append(("append", *batch, *_size(appended), time.perf_counter() - started, None, None))
+        started = time.perf_counter()
+        store.upsert_vertices(vertices.seed_vertices(names))
+        store.add_to_sample(added)
+        written = time.perf_counter()
+        size = _size(store.load_sample())
+        report.append(("reload", *batch, *size, None, written - started, time.perf_counter() - written))
+    sizes = "mode STRING, batch_no INT, writes BIGINT, vertices BIGINT, edges BIGINT, total_weight BIGINT"
+    seconds = ["append_seconds", "write_seconds", "reload_seconds"]
+    schema = ", ".join([sizes, *(f"{name} DOUBLE" for name in seconds)])
+    table = Ledger(spark, f"{work_dir or store.root}/update_report", schema)
+    return table.replace(spark.createDataFrame(report, schema)).drop(*seconds)
 
 
 def merge_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,7 +130,7 @@ def resolve_edge_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def sample_edges(spark: SparkSession, data_dir: str, *, budget: int | None = None) -> DataFrame:
     """Take the first ``budget`` relations by name, by default seven eighths of them."""
     relations = read_table(spark, data_dir, "relations")
-    return edges.first_edges(relations, _edge_budget(relations, budget))
+    return edges.first_edges(relations, edge_budget(relations, budget))
 
 
 def random_edge_sample(spark: SparkSession, data_dir: str, *, fraction: float = 0.1, seed: int = 0) -> DataFrame:
@@ -97,5 +153,14 @@ def _newcomers(graph: Graph, spark: SparkSession, data_dir: str) -> DataFrame:
     return new
 
 
-def _edge_budget(relations: DataFrame, budget: int | None) -> int:
-    return relations.count() * 7 // 8 if budget is None else budget
+def _grown_graph(spark: SparkSession, data_dir: str, strict: bool, work_dir: str | None) -> tuple[Graph, Graph]:
+    """The loaded graph before and after ``news_lines`` are appended."""
+    store = open_store(spark, data_dir, work_dir)
+    lines = news_lines(spark, data_dir).selectExpr("'line ' || line_id AS origin", "value")
+    records = Quarantine(spark, store.root, strict).screen(lines).records
+    base = store.load_graph()
+    return base, base.append(mentioned_names(records), pair_weights(records))
+
+
+def _size(graph: Graph) -> tuple[int, int, int]:
+    return graph.vertices.count(), *graph.edges.selectExpr("count(*)", "coalesce(sum(weight), 0)").first()

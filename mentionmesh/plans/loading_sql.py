@@ -1,12 +1,16 @@
 """The jobs of :mod:`mentionmesh.plans.loading` in DuckDB SQL."""
 
 from mentionmesh.plans.inputs_sql import (
+    ARCS,
+    INCREMENTS,
     LINES,
     PAIRS,
     PERSONS,
     STRONG_GRAPH,
+    TRIANGLES,
     graph_rows,
     sampled_graph,
+    smallest_reachable,
     with_newcomers,
     with_pairs,
 )
@@ -42,3 +46,32 @@ FROM relations r JOIN numbered a ON a.name = r.src JOIN numbered b ON b.name = r
 
 INDUCED_VERTICES = f"""WITH {_NUMBERED}, {sampled_graph("entities", "relations")}
 FROM numbered SEMI JOIN ends USING (name)"""
+
+ANALYZE_GROWN_GRAPH = f"""WITH RECURSIVE {LINES}, {PAIRS},
+    base AS (WITH {STRONG_GRAPH} FROM edges), {with_pairs("base")}, edges AS (FROM links), {ARCS}, {TRIANGLES},
+    people AS (SELECT name FROM entities UNION SELECT name FROM persons), {smallest_reachable("FROM people", "arcs")},
+    parts AS (
+        SELECT src, dst, count(*) AS found
+        FROM (SELECT unnest([a, a, b, a, b, c]) AS src, unnest([b, c, c, a, b, c]) AS dst FROM triangles) GROUP BY ALL),
+    listed AS (
+        SELECT 'vertex' AS kind, name AS src, name AS dst, name NOT IN (SELECT name FROM entities) AS is_new FROM people
+        UNION ALL SELECT 'edge', src, dst, base.weight IS NULL FROM edges LEFT JOIN base USING (src, dst))
+SELECT kind, src, dst, is_new, smallest AS component, coalesce(found, 0) AS triangles,
+       coalesce(found / if(src = dst, x.degree * (x.degree - 1) / 2, x.degree + y.degree - 2 - found), 0) AS tightness
+FROM listed LEFT JOIN parts USING (src, dst) JOIN reached ON vertex = src
+LEFT JOIN degrees x ON x.name = src LEFT JOIN degrees y ON y.name = dst"""
+
+TIMED_GRAPH_UPDATES = f"""WITH {INCREMENTS},
+    steps AS (SELECT DISTINCT unnest(['append', 'reload']) AS mode, batch_no FROM relation_writes),
+    written AS (SELECT s.*, src, dst, weight FROM steps s JOIN increments i ON i.batch_no <= s.batch_no),
+    people AS (
+        SELECT mode, batch_no, name FROM steps, entities
+        UNION SELECT mode, batch_no, unnest([src, dst]) FROM written WHERE mode = 'reload'),
+    edges AS (
+        FROM written
+        UNION ALL SELECT a.mode, a.batch_no, src, dst, weight FROM relations JOIN people a ON a.name = src
+        JOIN people b ON b.name = dst AND b.mode = a.mode AND b.batch_no = a.batch_no)
+SELECT mode, batch_no, (SELECT count(*) FROM increments i WHERE i.batch_no = s.batch_no) AS writes,
+       len(list_distinct(list(src) || list(dst))) AS vertices,
+       count(DISTINCT [src, dst]) FILTER (src IS NOT NULL) AS edges, coalesce(sum(weight), 0)::BIGINT AS total_weight
+FROM steps s LEFT JOIN edges USING (mode, batch_no) GROUP BY mode, batch_no"""

@@ -13,9 +13,10 @@ from mentionmesh.functions import decoders
 from mentionmesh.functions.fields import Field, field, to_day
 from mentionmesh.functions.proximity import PAIR_DISTANCE
 from mentionmesh.operators import comentions, coverage, history, vertices
-from mentionmesh.operators.records import with_decoded
+from mentionmesh.operators.records import FeedLayout, with_decoded
 from mentionmesh.operators.relational import aggregate, top_rows, union_all
 from mentionmesh.plans.inputs import news_lines
+from mentionmesh.scratch import frees_scratch
 from mentionmesh.sources.archives import intact_lines, read_archives, unpack
 from mentionmesh.sources.tables import read_table, table_path
 from mentionmesh.streaming.packets import decode_packets
@@ -65,6 +66,13 @@ def edge_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.daily_weights(_records(spark, data_dir, day=_day()))
 
 
+@frees_scratch
+def community_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow the communities of the news from week to week: which continue an earlier one, and since when."""
+    weekly = _records(spark, data_dir, week=F.trunc(_day(), "week"))
+    return history.community_timeline(comentions.pair_weights(weekly, ["week"]))
+
+
 def graph_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the people and edges that each day of news adds to the stored graph."""
     stored = read_table(spark, data_dir, "entities"), read_table(spark, data_dir, "relations")
@@ -76,9 +84,9 @@ def trending_pairs(spark: SparkSession, data_dir: str, *, limit: int = 10, days:
     return history.trending(_records(spark, data_dir, day=_day()), limit, days)
 
 
-def person_tone(spark: SparkSession, data_dir: str) -> DataFrame:
+def person_tone(spark: SparkSession, data_dir: str, *, layout: FeedLayout = FeedLayout()) -> DataFrame:
     """Summarize how widely and how favorably each person is covered, by each record's first tone."""
-    tone = F.get(decoders.tones(field("value", Field.TONES), data_type="double"), 0)
+    tone = F.get(decoders.tones(field("value", layout.tone_field), layout.tone_separator, data_type="double"), 0)
     return coverage.tone_by_person(_records(spark, data_dir, source=field("value", Field.SOURCE), tone=tone))
 
 

@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from mentionmesh.functions import decoders
 from mentionmesh.functions.fields import Field, field
 from mentionmesh.operators import records
+from mentionmesh.operators.records import FeedLayout
 from mentionmesh.plans.inputs import news_lines, work_folder
 from mentionmesh.scratch import Snapshot
 from mentionmesh.sources.archives import damaged_archives, intact_lines, read_archives, unpack
 from mentionmesh.sources.ledger import Ledger
 from mentionmesh.sources.quarantine import Quarantine
-from mentionmesh.sources.tables import read_table, table_path
+from mentionmesh.sources.tables import read_table, stream_table, table_path
+from mentionmesh.streaming.articles import ArticleTable
 
 
 def archive_lines(
@@ -31,25 +35,52 @@ def archive_lines(
 
 
 def decode_records(
-    spark: SparkSession, data_dir: str, *, strict: bool = False, work_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    layout: FeedLayout = FeedLayout(),
+    strict: bool = False,
+    work_dir: str | None = None,
 ) -> DataFrame:
     """Decode ``news_lines`` into the nested table ``records`` under ``work_dir``, and return that table.
 
     Lines that can't be decoded go to the quarantine with their reason, or stop the job if ``strict``.
     """
     folder = work_folder(spark, work_dir)
-    decoded = records.decode(news_lines(spark, data_dir))
-    # Decoding twice is cheaper than storing the nested rows twice, and a strict run stops before it writes.
-    faulty = decoded.where("reason IS NOT NULL")
-    rejected = Snapshot(faulty.selectExpr("'line ' || line_id AS origin", "value", "reason"))
-    Quarantine(spark, folder, strict).reject_records(rejected.rows, rejected.count)
-    accepted = decoded.where("reason IS NULL").select("line_id", *records.RECORD_COLUMNS)
-    return Ledger(spark, f"{folder}/records", accepted.schema.toDDL()).replace(accepted)
+    lines = records.decode(news_lines(spark, data_dir), layout)
+    columns = ["line_id", *records.RECORD_COLUMNS]
+    lines = lines.selectExpr(*columns, "reason", "nvl2(reason, value, NULL) AS value")
+    decoded = Snapshot(lines, faulty="count(reason)")
+    rejected = decoded.rows.where("reason IS NOT NULL").selectExpr("'line ' || line_id AS origin", "value", "reason")
+    Quarantine(spark, folder, strict).reject_records(rejected, decoded.measured["faulty"])
+    accepted = decoded.rows.where("reason IS NULL").select(columns)
+    table = Ledger(spark, f"{folder}/records", accepted.schema.toDDL()).replace(accepted)
+    decoded.discard()
+    return table
+
+
+def maintain_article_table(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    archive_dir: str | None = None,
+    archive_layout: FeedLayout = FeedLayout(),
+    lines_layout: FeedLayout = FeedLayout(),
+    stream_layout: FeedLayout = FeedLayout(),
+    work_dir: str | None = None,
+) -> DataFrame:
+    """Keep one typed row per record id from the archives, the lines and the live feed; the last delivery wins."""
+    table = ArticleTable(spark, work_folder(spark, work_dir))
+    table.add_archives(archive_dir or table_path(data_dir, "news_archives"), archive_layout)
+    table.add_lines(stream_table(spark, data_dir, "news_lines"), lines_layout)
+    table.add_packets(stream_table(spark, data_dir, "news_packets"), stream_layout)
+    leading = ["record_id", "deliveries", "feed", "record_time", "source", "document", "person_mentions"]
+    return table.read().selectExpr(*leading, "get(tones, 0).score AS tone", "all_names")
 
 
-def record_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+def record_rejects(spark: SparkSession, data_dir: str, *, layout: FeedLayout = FeedLayout()) -> DataFrame:
     """List the lines that full decoding rejects, why, and whether the graph loses them too."""
-    rejected = records.decode(news_lines(spark, data_dir)).where("reason IS NOT NULL")
+    rejected = records.decode(news_lines(spark, data_dir), layout).where("reason IS NOT NULL")
     return rejected.selectExpr("line_id", "reason", "person_mentions IS NULL AS breaks_graph", "value")
 
 
@@ -91,13 +122,14 @@ def record_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return flat.withColumnRenamed("name", "location_name")
 
 
-def record_tones(spark: SparkSession, data_dir: str) -> DataFrame:
+def record_tones(spark: SparkSession, data_dir: str, *, layout: FeedLayout = FeedLayout()) -> DataFrame:
     """List each record's tone measures."""
-    items = records.item_table(news_lines(spark, data_dir), "line_id", Field.TONES, decoders.tones)
+    tones = partial(decoders.tones, separator=layout.tone_separator)
+    items = records.item_table(news_lines(spark, data_dir), "line_id", layout.tone_field, tones)
     return items.select("line_id", "item_no", "item.*")
 
 
-def record_all_names(spark: SparkSession, data_dir: str) -> DataFrame:
+def record_all_names(spark: SparkSession, data_dir: str, *, layout: FeedLayout = FeedLayout()) -> DataFrame:
     """List all proper names of each record."""
-    items = records.item_table(news_lines(spark, data_dir), "line_id", Field.ALL_NAMES, decoders.all_names)
+    items = records.item_table(news_lines(spark, data_dir), "line_id", layout.names_field, decoders.all_names)
     return items.withColumnRenamed("item", "name")

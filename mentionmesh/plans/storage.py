@@ -2,17 +2,24 @@
 
 from __future__ import annotations
 
+import logging
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mentionmesh.operators import edges, vertices
 from mentionmesh.operators.neighborhoods import neighbors
 from mentionmesh.operators.relational import aggregate, union_all
-from mentionmesh.plans.inputs import open_store, work_folder
+from mentionmesh.plans.inputs import deliveries, edge_budget, open_store, work_folder
 from mentionmesh.scratch import Snapshot
-from mentionmesh.sources.store import GraphStore
-from mentionmesh.sources.tables import read_table, table_path
+from mentionmesh.sources.ledger import Ledger
+from mentionmesh.sources.store import GraphStore, edge_ledger
+from mentionmesh.sources.tables import read_table, stream_table, table_path
 from mentionmesh.stages import backfill, run_stage
+from mentionmesh.streaming.ingest import SampleReloader
+
+log = logging.getLogger(__name__)
 
 DEFAULT_PERSON = "Belzuvo Quarnith"
 
@@ -26,8 +33,9 @@ def create_graph_tables(spark: SparkSession, data_dir: str, *, work_dir: str | N
 
 
 def scan_graph_tables(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
-    """Export the current vertex and edge tables as one table of ``vertex`` and ``edge`` rows."""
-    return open_store(spark, data_dir, work_dir).rows()
+    """Export the three current tables as one table of ``vertex``, ``edge`` and ``sample`` rows."""
+    store = open_store(spark, data_dir, work_dir)
+    return union_all([store.rows(), store.sample.read().selectExpr("'sample' AS kind", "src", "dst", "weight")])
 
 
 def bulk_load_archives(
@@ -71,15 +79,75 @@ def upsert_vertices(spark: SparkSession, data_dir: str, *, work_dir: str | None
 def accumulate_edges(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
     """Add each delivery of ``relation_writes`` to the edge table as one write, and never a second time."""
     store = open_store(spark, data_dir, work_dir)
-    summed = aggregate(canonical_edges(spark, data_dir), ["batch_no", "src", "dst"], weight="sum(weight)")
-    deliveries = Snapshot(summed.sortWithinPartitions("batch_no"))
-    for (batch_no,) in sorted(deliveries.rows.select("batch_no").distinct().collect()):
-        delivery = deliveries.rows.where(F.col("batch_no") == batch_no).drop("batch_no")
-        store.edges.append(delivery, f"delivery-{batch_no}")
-    deliveries.discard()
+    for batch_no, delivery in deliveries(spark, data_dir):
+        store.edges.append(delivery.drop("writes"), f"delivery-{batch_no}")
     return store.edges.read()
 
 
+def maintain_keyed_store(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
+    """Lay the store out by key, apply all writes, and look up the watchlist after each delivery of edges.
+
+    Lookups open only their names' buckets. The last follow a compaction of the buckets that were
+    written to. The answers are kept, so a rerun reports what each delivery left at its time.
+    """
+    store = open_store(spark, data_dir, work_dir)
+    columns = "known BOOLEAN, community STRING, fullrun BOOLEAN, out_edges BIGINT, out_weight BIGINT, top_dst STRING"
+    answers = Ledger(spark, f"{store.root}/lookups", f"batch_no INT, name STRING, {columns}")
+    store.compact()
+    store.upsert_vertices(vertices.last_writes(read_table(spark, data_dir, "entity_writes")), "entity-writes")
+    watched = Snapshot(read_table(spark, data_dir, "watchlist").dropna().distinct().selectExpr("name", "name AS src"))
+    batches = deliveries(spark, data_dir)
+    for batch_no, delivery in batches:
+        store.edges.append(delivery.drop("writes"), key := f"delivery-{batch_no}")
+        if batch_no == batches[-1][0]:
+            store.compact()
+        started = time.perf_counter()
+        found = vertices.profiles(watched.rows, store.vertices.matching(watched), store.edges.matching(watched))
+        answers.append(found.withColumn("batch_no", F.lit(batch_no)), key)
+        log.info("Lookups after delivery %s took %.2f s", batch_no, time.perf_counter() - started)
+    return answers.read()
+
+
+def reconcile_sample_table(
+    spark: SparkSession, data_dir: str, *, budget: int | None = None, work_dir: str | None = None
+) -> DataFrame:
+    """Let the edge table take the deliveries and the sample the live feed, then fold the sample's gains back.
+
+    Returns each edge's ``main_weight`` and ``sample_weight`` just before that, and its final ``weight``.
+    """
+    store = open_store(spark, data_dir, work_dir)
+    SampleReloader(store, edge_budget(store.edges.read(), budget)).follow(stream_table(spark, data_dir, "news_packets"))
+    main = accumulate_edges(spark, data_dir, work_dir=store.root).withColumnRenamed("weight", "main_weight")
+    sample = store.sample.read().selectExpr("src", "dst", "weight AS sample_weight")
+    store.reconcile_sample()
+    weights = {name: f"max({name})" for name in ("main_weight", "sample_weight", "weight")}
+    return aggregate(union_all([main, sample, store.edges.read()]), ["src", "dst"], **weights)
+
+
+def erase_people(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
+    """Erase the people of ``watchlist``, their edges and the labels that carry their names; return what is left."""
+    store = open_store(spark, data_dir, work_dir)
+    store.erase(read_table(spark, data_dir, "watchlist"))
+    return store.rows()
+
+
+def merge_name_variants(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
+    """Fold names that differ only in case, spacing or Unicode form into one, and merge their edges.
+
+    Writes the tables ``survivors`` and ``merged_edges`` beside the store's, and returns their rows.
+    """
+    store = open_store(spark, data_dir, work_dir)
+    survivors = Ledger(spark, f"{store.root}/survivors", "name STRING, survivor STRING").replace(
+        vertices.surviving_names(store.vertices.read(), store.edges.read())
+    )
+    renamed = edges.with_end_columns(store.edges.read(), survivors).select("src_survivor", "dst_survivor", "weight")
+    renamed = edges.canonical_edges(renamed.toDF("src", "dst", "weight"))
+    summed = aggregate(renamed, ["src", "dst"], weight="sum(weight)")
+    merged = edge_ledger(spark, f"{store.root}/merged_edges").replace(summed)
+    names = survivors.selectExpr("'name' AS kind", "name AS src", "survivor AS dst")
+    return union_all([names, merged.selectExpr("'edge' AS kind", "*")])
+
+
 def canonical_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean ``relation_writes``: drop incomplete rows and self-pairs, and put the smaller name first."""
     return edges.edge_increments(read_table(spark, data_dir, "relation_writes"))
@@ -108,14 +176,15 @@ def graph_lookups(
 ) -> DataFrame:
     """Report the size of the graph as it is opened for analysis, and one person's vertex and outgoing edges."""
     store = open_store(spark, data_dir, work_dir)
-    return vertices.look_up(vertices.reset_communities(store.vertices.read()), store.edges.read(), name)
+    found = store.look_up(name).drop("comm2").withColumn("community", F.expr("IF(kind = 'vertex', src, NULL)"))
+    return vertices.with_sizes(found, store.vertices.read(), store.edges.read())
 
 
 def vertex_lookup(
     spark: SparkSession, data_dir: str, *, name: str = DEFAULT_PERSON, work_dir: str | None = None
 ) -> DataFrame:
-    """Find one person's stored vertex by their exact name."""
-    return open_store(spark, data_dir, work_dir).vertices.find(F.col("name") == name)
+    """Find one person's stored vertex by their exact name. A compacted store opens one bucket for it."""
+    return open_store(spark, data_dir, work_dir).vertices.get(name)
 
 
 def neighbor_lookup(
@@ -127,7 +196,7 @@ def neighbor_lookup(
     work_dir: str | None = None,
 ) -> DataFrame:
     """Find one person's stored edges. Each is stored from its smaller name, so only ``both`` finds them all."""
-    return open_store(spark, data_dir, work_dir).edges.find(edges.is_edge_of(name, direction))
+    return open_store(spark, data_dir, work_dir).edges_of(name, direction)
 
 
 def watchlist_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """The jobs of :mod:`mentionmesh.plans.storage` in DuckDB SQL."""
 
-from mentionmesh.plans.inputs_sql import INCREMENTS, UNFILTERED_GRAPH
+from mentionmesh.plans.inputs_sql import INCREMENTS, PACKETS, PAIRS, UNFILTERED_GRAPH
+from mentionmesh.plans.loading_sql import SAMPLE_EDGES
 from mentionmesh.plans.storage import DEFAULT_PERSON
 
 CREATE_GRAPH_TABLES = """
@@ -61,3 +62,30 @@ UNION ALL SELECT 'missing_vertices', count(*) FROM degrees ANTI JOIN entities US
 UNION ALL SELECT 'isolated_vertices', count(*) FROM entities ANTI JOIN degrees USING (name)
 UNION ALL SELECT 'unlabelled_vertices', count(*) FROM entities WHERE community IS NULL
 UNION ALL SELECT 'stale_vertices', count(*) FROM entities WHERE fullrun IS NOT TRUE"""
+
+MAINTAIN_KEYED_STORE = f"""WITH
+    asked AS (SELECT DISTINCT batch_no, name FROM relation_writes, watchlist WHERE name IS NOT NULL),
+    outgoing AS (
+        SELECT a.batch_no, name, dst, sum(weight) AS weight
+        FROM asked a JOIN ({UNION_EDGES}) e ON src = name WHERE coalesce(e.batch_no <= a.batch_no, true) GROUP BY ALL)
+SELECT batch_no, a.name, v.name IS NOT NULL AS known, community, fullrun, count(dst) AS out_edges,
+       coalesce(sum(weight), 0)::BIGINT AS out_weight, first(dst ORDER BY weight DESC, dst) AS top_dst
+FROM asked a LEFT JOIN outgoing USING (batch_no, name) LEFT JOIN ({UPSERT_VERTICES}) v ON v.name = a.name
+GROUP BY ALL"""
+
+RECONCILE_SAMPLE_TABLE = f"""WITH {PACKETS}, {PAIRS}
+SELECT src, dst, sum(main)::BIGINT AS main_weight, sum(sampled)::BIGINT AS sample_weight, sum(kept)::BIGINT AS weight
+FROM (SELECT src, dst, weight AS main, NULL AS sampled, weight AS kept FROM ({UNION_EDGES})
+      UNION ALL SELECT src, dst, NULL, weight, NULL FROM ({SAMPLE_EDGES})
+      UNION ALL SELECT src, dst, NULL, 1, 1 FROM pairs)
+GROUP BY ALL"""
+
+ERASE_PEOPLE = """WITH
+    erased AS (FROM watchlist WHERE name IS NOT NULL),
+    lost AS (FROM relations WHERE src IN (FROM erased) OR dst IN (FROM erased))
+SELECT 'edge' AS kind, * FROM relations ANTI JOIN lost USING (src, dst)
+UNION ALL BY NAME
+SELECT 'vertex' AS kind, name AS src, name AS dst, if(e.community IN (FROM erased), NULL, e.community) AS community,
+       if(e.comm2 IN (FROM erased), NULL, e.comm2) AS comm2,
+       if(e.community IN (FROM erased) OR name IN (SELECT unnest([src, dst]) FROM lost), false, e.fullrun) AS fullrun
+FROM entities e ANTI JOIN erased USING (name)"""

@@ -12,6 +12,7 @@ from mentionmesh.plans.inputs import open_store, work_folder
 from mentionmesh.sources.tables import read_table, stream_table
 from mentionmesh.stages import RELOADED_GRAPH_EDGES, WORKING_GRAPH_EDGES
 from mentionmesh.streaming import graph_views, ingest, monitors
+from mentionmesh.streaming.communities import CommunityUpdater
 from mentionmesh.streaming.originals import EarliestCopies
 from mentionmesh.streaming.packets import LANDED_SCHEMA, land_records
 
@@ -59,11 +60,18 @@ def stream_store_and_reload(
 
 
 def stream_incremental_communities(
-    spark: SparkSession, data_dir: str, *, strict: bool = False, work_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    min_change: float = 0.01,
+    min_progress: float = 0.01,
+    strict: bool = False,
+    work_dir: str | None = None,
 ) -> DataFrame:
     """Add the feed to the stored graph, repair the communities that each batch touches, and return the vertices."""
     store = open_store(spark, data_dir, work_dir)
-    ingest.CommunityUpdater(store, strict=strict).follow(_packets(spark, data_dir))
+    updater = CommunityUpdater(store, min_change=min_change, min_progress=min_progress, strict=strict)
+    updater.follow(_packets(spark, data_dir))
     return store.vertices.read()
 
 

@@ -31,8 +31,13 @@ STREAM_INCREMENT_GRAPH = f"""WITH {PACKETS}, {PAIRS},
 
 STREAM_STORE_AND_RELOAD = f"""WITH {PACKETS}, {PAIRS},
     people AS (SELECT name, fullrun FROM entities ANTI JOIN persons USING (name) UNION SELECT name, false FROM persons),
-    {with_pairs("(FROM relations ORDER BY src, dst LIMIT 78500000)")},
-    {sampled_graph("people", "links")}, vertices AS (FROM ends)
+    sampled AS (FROM relations ORDER BY src, dst LIMIT 78500000), {with_pairs("sampled")},
+    first_ids AS (WITH {sampled_graph("entities", "sampled")} SELECT name, id FROM ends),
+    {sampled_graph("people", "links")},
+    vertices AS (
+        SELECT name, community, fullrun, coalesce(
+            f.id, coalesce(max(f.id) OVER (), -1) + row_number() OVER (PARTITION BY f.id ORDER BY name)) AS id
+        FROM ends LEFT JOIN first_ids f USING (name))
 {graph_rows("community, fullrun")}"""
 
 STREAM_SLIDING_WINDOW = f"""WITH {PACKETS}, {PAIRS}

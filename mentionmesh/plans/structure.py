@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mentionmesh.operators import centrality, cores, edges, neighborhoods, triangles, vertices
+from mentionmesh.operators import betweenness, centrality, cores, edges, neighborhoods, triangles, vertices
 from mentionmesh.operators.components import named_components
 from mentionmesh.operators.relational import aggregate
 from mentionmesh.plans.inputs import analysis_edges, analysis_graph, unfiltered_graph
@@ -65,15 +65,18 @@ def incremental_triangles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @frees_scratch
-def approx_triangle_total(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the triangles and the transitivity of all relations, to size a detection run beforehand."""
+def approx_triangle_total(spark: SparkSession, data_dir: str, *, error: float = 0.05, risk: float = 1e-4) -> DataFrame:
+    """Estimate the triangles and the transitivity of all relations, to size a detection run beforehand.
+
+    The count is within the relative ``error`` except at ``risk``. It is exact where no sample would be that good.
+    """
     graph = unfiltered_graph(spark, data_dir)
     totals = aggregate(
         graph.vertices,
         [],
         edges="coalesce(sum(degree), 0) DIV 2",
         wedges="coalesce(sum(degree * (degree - 1) DIV 2), 0)",
-        triangles=f"{triangles.estimate_triangles(graph.links)}L",
+        triangles=f"{triangles.estimate_triangles(graph.links, error, risk)}L",
     )
     return totals.selectExpr("*", "coalesce(try_divide(3 * triangles, wedges), 0) AS transitivity")
 
@@ -143,7 +146,10 @@ def shortest_paths(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @frees_scratch
-def approx_betweenness(spark: SparkSession, data_dir: str, *, samples: int = 32, seed: int = 0) -> DataFrame:
-    """Find the brokers: estimate on how many shortest paths between two others each person lies."""
+def approx_betweenness(spark: SparkSession, data_dir: str, *, error: float = 0.1, seed: int = 0) -> DataFrame:
+    """Find the brokers: estimate on how many shortest paths between two others each person lies.
+
+    For someone on the share ``b`` of all pairs' paths, the standard error is at most ``error * sqrt(b)``.
+    """
     graph = analysis_graph(spark, data_dir)
-    return graph.per_vertex(centrality.betweenness(graph.edges, samples, seed))
+    return graph.per_vertex(betweenness.betweenness(graph.edges, betweenness.origins_needed(error), seed))

@@ -1,4 +1,8 @@
-"""Zip archives of news records, unpacked into rows of text on the executors."""
+"""Zip archives of news records, listed, opened and unpacked into rows of text on the executors.
+
+Spark's file sources pass over empty files and names that start with ``_`` or ``.``. No archive may
+be lost like that, so folders are listed here.
+"""
 
 from __future__ import annotations
 
@@ -8,13 +12,19 @@ import struct
 import zipfile
 import zlib
 from collections.abc import Iterator
+from functools import partial
+from typing import BinaryIO
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyarrow.fs import FileSelector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mentionmesh.files import Location
+from mentionmesh.files import Location, task_path
 from mentionmesh.operators.relational import spread
+from mentionmesh.scratch import Snapshot
 from mentionmesh.sources.tables import file_stream_options, stream_parquet
 
 UNPACKED_SCHEMA = "path STRING, entry_no INT, line_no BIGINT, entry_name STRING, value STRING, damage STRING"
@@ -29,12 +39,10 @@ _ARROW_SCHEMA = pa.schema(
     }
 )
 _TABLE_SCHEMA = "path STRING, content BINARY"
-_FILE_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
-_FILE_OPTIONS = {"pathGlobFilter": "*.zip", "recursiveFileLookup": "true"}
+_LISTING_SCHEMA = "path STRING, location STRING, length BIGINT"
 
-# How much unpacked text a task holds at once, however large an entry is.
-_CHUNK_SIZE = 4 * 2**20
-_ROW_OVERHEAD = 64
+# How much unpacked text a task holds at once, however large an entry is. A smaller archive is inflated only once.
+_CHUNK_SIZE = 16 * 2**20
 
 # What reading a zip raises on cut, corrupt, encrypted or unsupported content.
 _ZIP_ERRORS = (
@@ -51,35 +59,46 @@ _ZIP_ERRORS = (
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
-    """``(path, content)`` for every ``*.zip`` file below a folder, with paths relative to it.
+    """``(path, location, length)`` for every ``*.zip`` file below a folder, with paths relative to it.
 
-    A ``path`` that ends in ``.parquet`` is instead a table into which such files have been packed.
+    A ``path`` that ends in ``.parquet`` is instead a table ``(path, content)`` of such files.
     """
     if path.endswith(".parquet"):
         return spread(spark.read.schema(_TABLE_SCHEMA).parquet(path), "path")
-    return _relative(spark.read.format("binaryFile").options(**_FILE_OPTIONS).load(path), path)
+    cores, root = spark.sparkContext.defaultParallelism, Location(spark, path).qualified().rstrip("/")
+    listing = spark.range(0, 1, 1, 1).selectExpr("'' AS path", "'' AS location", "bigint(NULL) AS length")
+    for recursive in (False, True):
+        expand = partial(_list_folders, root=root, recursive=recursive)
+        listing = listing.mapInArrow(expand, _LISTING_SCHEMA).repartition(cores, "path")
+    return listing
+
 
+def stream_archives(spark: SparkSession, path: str, manifest: str) -> DataFrame:
+    """:func:`read_archives` as a stream of the archives that are there now.
 
-def stream_archives(spark: SparkSession, path: str) -> DataFrame:
-    """:func:`read_archives` as a stream, whose checkpoint remembers the files already read."""
+    Those not yet in the table ``manifest`` are added to it, in a file for each micro-batch's worth.
+    """
     if path.endswith(".parquet"):
         return stream_parquet(spark, path, _TABLE_SCHEMA)
-    reader = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
-    return _relative(reader.options(**_FILE_OPTIONS, **file_stream_options(spark)).load(path), path)
-
-
-def _relative(files: DataFrame, folder: str) -> DataFrame:
-    prefix = F.lit(Location(files.sparkSession, folder).qualified().rstrip("/") + "/")
-    return files.select(F.substr("path", F.length(prefix) + 1).alias("path"), "content")
+    Location(spark, manifest).make_folder()
+    listed, options = spark.read.schema(_LISTING_SCHEMA).parquet(manifest), file_stream_options(spark)
+    batch_bytes = int(options.pop("maxBytesPerTrigger"))
+    new = Snapshot(read_archives(spark, path).join(listed, "location", "left_anti"), volume="sum(length)")
+    if new.count:
+        new.rows.repartition(new.measured["volume"] // batch_bytes + 1).write.mode("append").parquet(manifest)
+    new.discard()
+    return spark.readStream.schema(_LISTING_SCHEMA).options(maxFilesPerTrigger="1", **options).parquet(manifest)
 
 
 def unpack(archives: DataFrame) -> DataFrame:
-    """Turn ``(path, content)`` rows whose path ends in ``.zip`` into one row per line of text.
+    """Turn the archives whose ``path`` ends in ``.zip`` into one row per line of text.
 
-    Lines end at LF, CR or CRLF, and bytes that aren't UTF-8 become U+FFFD. An archive that is cut
-    or fails a checksum gives no lines at all, but a single row with its ``path`` and ``damage``.
+    Each is given by its ``content`` or its ``location``. Lines end at LF, CR or CRLF, and bytes that
+    aren't UTF-8 become U+FFFD. An archive that is empty, cut or fails a checksum gives no lines at
+    all, but a single row with its ``path`` and ``damage``.
     """
-    zips = archives.where(F.col("path").endswith(".zip")).select("path", "content")
+    source = "content" if "content" in archives.columns else "location"
+    zips = archives.where(F.col("path").endswith(".zip")).select("path", source)
     return zips.mapInArrow(_unpack_batches, UNPACKED_SCHEMA)
 
 
@@ -91,37 +110,71 @@ def damaged_archives(unpacked: DataFrame) -> DataFrame:
     return unpacked.where("damage IS NOT NULL").select("path", "damage")
 
 
-def _unpack_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    rows, held = [], 0
+def _list_folders(batches: Iterator[pa.RecordBatch], root: str, recursive: bool) -> Iterator[pa.RecordBatch]:
+    """Replace each folder, a row without a length, by its zip files and, unless ``recursive``, its folders."""
+    system, base = task_path(root)
     for batch in batches:
-        for path, content in zip(batch["path"], batch["content"]):
-            for row in _archive_rows(path.as_py(), content.as_py()):
-                rows.append(row)
-                held += len(row[4] or "") + _ROW_OVERHEAD
-                if held >= _CHUNK_SIZE:
-                    yield pa.record_batch(list(zip(*rows)), schema=_ARROW_SCHEMA)
-                    rows, held = [], 0
-    if rows:
-        yield pa.record_batch(list(zip(*rows)), schema=_ARROW_SCHEMA)
-
-
-def _archive_rows(path: str, content: bytes) -> Iterator[tuple]:
+        yield batch.filter(batch["length"].is_valid())
+        for folder in batch["path"].filter(batch["length"].is_null()).to_pylist():
+            found = []
+            for entry in system.get_file_info(FileSelector(f"{base}/{folder}", recursive=recursive)):
+                path = entry.path[len(base) :].lstrip("/")
+                if path.endswith(".zip") if entry.is_file else not recursive:
+                    found.append({"path": path, "location": f"{root}/{path}", "length": entry.size})
+            yield pa.RecordBatch.from_pylist(found, batch.schema)
+
+
+def _unpack_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    chunks, held = [], 0
+    for path, source in (row for batch in batches for row in zip(*batch.columns)):
+        for chunk in _archive_chunks(path.as_py(), _fetch(source.as_py())):
+            chunks.append(chunk)
+            held += len(chunk[4] or "") + len(chunk[0])
+            if held >= _CHUNK_SIZE:
+                yield from _split_lines(chunks)
+                chunks, held = [], 0
+    if chunks:
+        yield from _split_lines(chunks)
+
+
+def _fetch(source: str | bytes | None) -> BinaryIO:
+    """An archive's bytes. A file that can't be fetched fails the task, and is never taken for a damaged one."""
+    if not isinstance(source, str):
+        return io.BytesIO(source)
+    system, path = task_path(source)
+    with system.open_input_file(path) as file:
+        return io.BytesIO(file.read())
+
+
+def _archive_chunks(path: str, content: BinaryIO) -> Iterator[tuple]:
+    """Rows like the result's, but with many lines in each ``value``."""
     try:
-        archive = _open_verified(content)
+        archive = zipfile.ZipFile(content)
+        if sum(entry.file_size for entry in archive.infolist()) <= _CHUNK_SIZE:
+            return iter(list(_entry_chunks(path, archive)))
+        # An entry's checksum is tested at its end, and no line may leave before all have passed.
+        for _ in _entry_chunks(path, archive):
+            pass
     except _ZIP_ERRORS as error:
-        yield path, None, None, None, None, f"{type(error).__name__}: {error}"
-        return
+        return iter([(path, None, None, None, None, f"{type(error).__name__}: {error}")])
+    return _entry_chunks(path, archive)
+
+
+def _entry_chunks(path: str, archive: zipfile.ZipFile) -> Iterator[tuple]:
     for entry_no, entry in enumerate(archive.infolist()):
-        with io.TextIOWrapper(archive.open(entry), encoding="utf-8", errors="replace") as lines:
-            for line_no, line in enumerate(lines):
-                yield path, entry_no, line_no, entry.filename, line.removesuffix("\n"), None
-
-
-def _open_verified(content: bytes) -> zipfile.ZipFile:
-    """Read every entry to its end, which is where its checksum is tested."""
-    archive = zipfile.ZipFile(io.BytesIO(content))
-    for entry in archive.infolist():
-        with archive.open(entry) as stream:
-            while stream.read(_CHUNK_SIZE):
-                pass
-    return archive
+        line_no = 0
+        with io.TextIOWrapper(archive.open(entry), encoding="utf-8", errors="replace") as stream:
+            while text := stream.read(_CHUNK_SIZE) + stream.readline():
+                yield path, entry_no, line_no, entry.filename, text.removesuffix("\n"), None
+                line_no += text.count("\n")
+
+
+def _split_lines(chunks: list[tuple]) -> Iterator[pa.RecordBatch]:
+    packed = pa.record_batch(list(zip(*chunks)), schema=_ARROW_SCHEMA)
+    lines = pc.split_pattern(packed["value"], "\n").fill_null([None])
+    owners = lines.value_parent_indices().to_numpy()
+    steps, labels = np.arange(len(owners)) - lines.offsets.to_numpy()[owners], packed.drop_columns(["value"])
+    for start in range(0, len(owners), 2**16):
+        part = slice(start, start + 2**16)
+        rows = labels.take(owners[part]).add_column(4, "value", lines.values[part])
+        yield rows.set_column(2, "line_no", pc.add(rows["line_no"], steps[part]))

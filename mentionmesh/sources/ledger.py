@@ -1,16 +1,21 @@
 """A Parquet table that takes each batch exactly once and combines the batches when it is read.
 
-Every write goes to a folder of its own and counts only once an empty marker file names it. No
-file is renamed, changed or removed, so this works on object stores, a stop leaves no half of a
-write visible, and the cost of an update depends on the batch and not on the table. There may be
-one writer at a time and any number of readers.
+Every write goes to a folder of its own and counts only once a numbered marker file names it. No
+data file is changed or removed, so a stop leaves no half of a write visible, and the cost of an
+update depends on the batch and not on the table. There may be one writer at a time and any number
+of readers.
+
+Once a table is laid out, every write is partitioned by a hash bucket of its key, and lookups and
+compactions open only the buckets that concern them.
 """
 
 from __future__ import annotations
 
+import json
 import re
 import uuid
-from collections.abc import Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,11 +23,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from mentionmesh.files import Location
-from mentionmesh.operators.relational import aggregate, merge_changes
-from mentionmesh.scratch import write_measured
+from mentionmesh.operators.relational import aggregate, matching, merge_changes
+from mentionmesh.scratch import Snapshot, write_measured
 
-# The table is rewritten as one piece after this many batches, which bounds the cost of a read.
-MAX_BATCHES = 500
+# A bucket is rewritten as one piece after this many batches, which bounds the cost of a read.
+MAX_BATCHES = 100
+# A table is laid out in buckets of about this many rows, and anew when they have grown fourfold.
+ROWS_PER_BUCKET = 500_000
+MIN_BUCKETS = 8
 
 _KEY = re.compile(r"[A-Za-z0-9_-]{1,128}")
 
@@ -32,24 +40,19 @@ class ConcurrentWriteError(RuntimeError):
 
 
 class _Write(NamedTuple):
+    """A ``batch`` adds to the ``filled`` ones of all ``buckets``, and ``merged`` replaces those.
+
+    ``full``, ``layout`` and ``link`` replace the table; the last stands for the table at ``source``.
+    """
+
     seq: int
     kind: str
     key: str
-    attempt: str
+    folder: str
+    buckets: int = 1
+    filled: Sequence[int] = (0,)
     rows: int = 0
-
-    @property
-    def folder(self) -> str:
-        return f"{self.seq:010d}.{self.kind}.{self.key}.{self.attempt}"
-
-    @property
-    def marker(self) -> str:
-        return f"{self.folder}.{self.rows}"
-
-    @classmethod
-    def from_marker(cls, marker: str) -> _Write:
-        seq, kind, key, attempt, rows = marker.split(".")
-        return cls(int(seq), kind, key, attempt, int(rows))
+    source: str | None = None
 
 
 class Ledger:
@@ -57,7 +60,8 @@ class Ledger:
 
     Without ``keys`` it is a plain log. With them, each write holds at most one row per key, no key
     is null, and ``combine`` maps each further result column to the SQL aggregate that merges the
-    writes. The aggregates may use ``seq``, which grows from write to write.
+    writes. The aggregates may use ``seq``, which grows from write to write. Buckets go by the keys
+    in ``bucket_by``, by default all.
     """
 
     def __init__(
@@ -67,109 +71,199 @@ class Ledger:
         schema: str,
         keys: Sequence[str] = (),
         combine: Mapping[str, str] | None = None,
+        bucket_by: Sequence[str] = (),
     ):
         self.path = path
         self._spark = spark
         self._schema = StructType.fromDDL(f"{schema}, seq BIGINT")
         self._keys = list(keys)
+        self._bucket_by = list(bucket_by or keys)
         self._combine = dict(combine or {})
-        self._columns = [*keys, *self._combine] if keys else self._schema.names[:-1]
-        self._markers = Location(spark, f"{path}/_commits")
-        self._markers.make_folder()
+        self.columns = [*keys, *self._combine] if keys else self._schema.names[:-1]
+        Location(spark, f"{path}/_commits").make_folder()
         self._seen: list[_Write] = []
+        self._known_keys: set[str] = set()
+        self._current: dict[int, list[_Write]] = {}
 
     def is_new(self) -> bool:
         """Whether nothing, not even an empty batch, was ever written."""
         return not self._writes()
 
     def has(self, key: str) -> bool:
-        return any(write.key == key for write in self._writes())
+        return bool(self._writes()) and key in self._known_keys
+
+    def version(self) -> int:
+        """A number that grows with each write that can have changed the content."""
+        return next((write.seq for write in reversed(self._writes()) if write.kind not in ("merged", "layout")), 0)
 
     def append(self, rows: DataFrame, key: str | None = None, *measures: Column) -> dict[str, Any] | None:
         """Add a batch and return its ``count`` and ``measures``; or return None if ``key`` is known."""
         if key is not None and self.has(key):
             return None
-        if len(self._current_writes()) > MAX_BATCHES:
-            self.compact()
-        return self._write(self._next_write("batch", key), rows, *measures)
-
-    def replace(self, rows: DataFrame, key: str | None = None) -> DataFrame:
-        """Make ``rows`` the whole content, unless ``key`` is known, and return the content. Old keys stay known."""
+        pieces = self._pieces()
+        overdue = sorted((bucket for bucket in pieces if len(pieces[bucket]) > MAX_BATCHES), key=pieces.get)
+        if overdue:
+            # A few buckets with each batch keep up, and no batch waits for the whole table.
+            self.compact(overdue[: 2 * len(pieces) // MAX_BATCHES + 1])
+        return self._write(self._next_write("batch", key, self._buckets()), rows, *measures)
+
+    def replace(self, rows: DataFrame, key: str | None = None, size: int | None = None) -> DataFrame:
+        """Make ``rows`` the whole content, unless ``key`` is known, and return the content. Old keys stay known.
+
+        Given their rough number as ``size``, the rows are laid out at once; otherwise the layout stays.
+        """
         if key is None or not self.has(key):
-            self._write(self._next_write("full", key), rows)
+            self._write(self._next_write("full", key, self._buckets() if size is None else _buckets_for(size)), rows)
         return self.read()
 
     def link(self, path: str) -> None:
         """Make the Parquet table at ``path`` the whole content without copying it; it must not change."""
-        write = self._next_write("link")
-        self._link_file(write).write_new(Location(self._spark, path).qualified())
-        self._commit(write)
-
-    def compact(self) -> None:
-        """Store the combined content, so that reading it is a plain scan again, and sorted for lookups."""
-        if len(self._current_writes()) > 1:
-            self.replace(self.read().sortWithinPartitions(*self._keys) if self._keys else self.read())
+        self._commit(self._next_write("link")._replace(source=Location(self._spark, path).qualified()))
+
+    def compact(self, buckets: Collection[int] | None = None) -> None:
+        """Merge the batches of those ``buckets``, by default all, that have any. Other buckets stay as they are.
+
+        A table with keys that isn't laid out yet, or has outgrown its buckets, is laid out as a whole.
+        """
+        if self._keys and not self.is_new():
+            wanted = _buckets_for(self._size())
+            if self._buckets() == 1 or wanted >= 4 * self._buckets():
+                self._write(self._next_write("layout", None, wanted), self.read())
+                return
+        write = self._next_write("merged", None, self._buckets())
+        if split := {bucket: writes for bucket, writes in self._pieces(buckets).items() if len(writes) > 1}:
+            self._write(write, self._merged(split))
 
     def read(self) -> DataFrame:
-        """The content as of now."""
-        writes = self._current_writes()
-        if len(writes) <= 1 or not self._keys:
-            return self._scan(writes).select(*self._columns)
-        change_count = sum(write.rows for write in writes[1:])
-        return merge_changes(self._scan(writes[:1]), self._scan(writes[1:]), self._keys, self._combined, change_count)
+        """The content as of now. Only buckets with unmerged batches can need a shuffle."""
+        pieces = self._pieces()
+        split = {bucket: writes for bucket, writes in pieces.items() if len(writes) > 1}
+        whole = self._scan_buckets(pieces.keys() - split.keys()).select(*self.columns)
+        return whole.unionByName(self._merged(split)) if split else whole
+
+    def uncombined(self) -> DataFrame:
+        """The rows as they are stored, so a key may come several times. Reading them never shuffles."""
+        return self._scan_buckets(None).select(*self.columns)
 
     def find(self, condition: Column) -> DataFrame:
-        """The rows whose keys meet ``condition``, which is pushed into the scan of every write."""
-        return self._combined(self._scan(self._current_writes()).where(condition))
+        """Combine the stored rows that meet ``condition``, which is pushed into the scan of every bucket."""
+        return self._combined(self._scan_buckets(None).where(condition))
+
+    def get(self, value: str) -> DataFrame:
+        """The rows with this value in the one ``bucket_by`` column, read from its bucket alone."""
+        [column] = self._bucket_by
+        buckets = self._buckets_of(self._spark.range(0, 1, 1, 1).select(F.lit(value).alias(column)))
+        return self._combined(self._scan_buckets(buckets).where(F.col(column) == value))
+
+    def matching(self, batch: Snapshot, keys: list[str] | None = None) -> DataFrame:
+        """The rows whose ``keys``, at least and by default ``bucket_by``, are in ``batch``, from its buckets alone."""
+        # A batch with hundreds of rows for each bucket isn't worth asking.
+        stored = self._scan_buckets(self._buckets_of(batch.rows) if batch.count < 200 * self._buckets() else None)
+        return self._combined(matching(stored, batch, keys or self._bucket_by))
 
     def superseded_folders(self) -> list[str]:
         """Folders that new reads no longer need, for a retention policy to expire."""
-        current = set(self._current_writes())
-        return [f"{self.path}/{write.folder}" for write in self._writes() if write not in current]
+        current = {(write.seq, bucket) for bucket, writes in self._pieces().items() for write in writes}
+        own = (write for write in self._writes() if not write.source)
+        pieces = ((write, bucket) for write in own for bucket in write.filled)
+        return self._paths((write, bucket) for write, bucket in pieces if (write.seq, bucket) not in current)
 
     def _combined(self, rows: DataFrame) -> DataFrame:
         # A linked table has no ``seq``, and is older than all that is read with it.
         return aggregate(rows.fillna(0, ["seq"]), self._keys, **self._combine)
 
+    def _merged(self, pieces: Mapping[int, list[_Write]]) -> DataFrame:
+        if not self._keys:
+            return self._scan_buckets(pieces).select(*self.columns)
+        base = self._scan((writes[0], bucket) for bucket, writes in pieces.items())
+        later = [(write, bucket) for bucket, writes in pieces.items() for write in writes[1:]]
+        change_count = sum({write.seq: write.rows for write, _ in later}.values())
+        return merge_changes(base, self._scan(later), self._keys, self._combined, change_count)
+
+    def _size(self) -> int:
+        """About how many rows are stored; the markers know that of all but a linked table."""
+        current = [write for writes in self._pieces().values() for write in writes]
+        if any(write.source for write in current):
+            return self.uncombined().count()
+        return round(sum(write.rows / len(write.filled) for write in current))
+
+    def _buckets(self) -> int:
+        return 1 if self.is_new() else self._seen[-1].buckets
+
+    def _bucket(self, buckets: int) -> Column:
+        typed = (F.col(name).cast(self._schema[name].dataType) for name in self._bucket_by)
+        return F.pmod(F.xxhash64(*typed), F.lit(buckets)).alias("bucket")
+
+    def _buckets_of(self, rows: DataFrame) -> list[int] | None:
+        if self._buckets() == 1:
+            return None
+        return rows.select(self._bucket(self._buckets())).agg(F.collect_set("bucket")).collect()[0][0]
+
     def _writes(self) -> list[_Write]:
-        """All writes in order. After the first call, only the markers that follow are fetched."""
-        while markers := self._markers.children(f"{self._seen[-1].seq + 1:010d}.*" if self._seen else "[0-9]*"):
-            self._seen += sorted(map(_Write.from_marker, markers))
+        """All writes in order. Each marker is fetched once."""
+        while (marker := self._marker(len(self._seen) + 1)).is_file():
+            write = _Write(**json.loads(marker.read_text()))
+            self._seen.append(write)
+            self._known_keys.add(write.key)
+            if write.kind not in ("batch", "merged"):
+                self._current = {}
+            for bucket in write.filled:
+                self._current[bucket] = [*self._current.get(bucket, ()), write] if write.kind == "batch" else [write]
         return self._seen
 
-    def _current_writes(self) -> list[_Write]:
-        writes = self._writes()
-        start = max((at for at, write in enumerate(writes) if write.kind != "batch"), default=0)
-        return writes[start:]
+    def _pieces(self, buckets: Collection[int] | None = None) -> dict[int, list[_Write]]:
+        """The writes that make up each bucket now, oldest first."""
+        self._writes()
+        wanted = self._current if buckets is None else buckets
+        return {bucket: self._current[bucket] for bucket in wanted if bucket in self._current}
 
-    def _next_write(self, kind: str, key: str | None = None) -> _Write:
+    def _marker(self, seq: int) -> Location:
+        return Location(self._spark, f"{self.path}/_commits/{seq:010d}")
+
+    def _next_write(self, kind: str, key: str | None = None, buckets: int = 1) -> _Write:
         if key is not None and not _KEY.fullmatch(key):
             raise ValueError(f"A write key has up to 128 letters, digits, '-' and '_'; got {key!r}.")
-        attempt = uuid.uuid4().hex[:16]
-        seq = max((write.seq for write in self._writes()), default=0) + 1
-        return _Write(seq, kind, key or attempt, attempt)
+        seq, attempt = len(self._writes()) + 1, uuid.uuid4().hex[:16]
+        return _Write(seq, kind, key or attempt, f"{seq:010d}.{kind}.{attempt}", buckets)
 
     def _write(self, write: _Write, rows: DataFrame, *measures: Column) -> dict[str, Any]:
         typed = [f"CAST({name} AS {self._schema[name].dataType.simpleString()}) AS {name}" for name in rows.columns]
-        numbered = rows.selectExpr(*typed, f"{write.seq}L AS seq")
-        measured = write_measured(numbered, f"{self.path}/{write.folder}", *measures)
+        numbered, folder = rows.selectExpr(*typed, f"{write.seq}L AS seq"), f"{self.path}/{write.folder}"
+        if write.buckets == 1:
+            measured = write_measured(numbered, folder, *measures)
+        else:
+            # Rebalancing spreads a hub's bucket over several tasks and files.
+            dealt = numbered.select("*", self._bucket(write.buckets)).hint("rebalance", "bucket")
+            ordered, filled = dealt.sortWithinPartitions("bucket", *self._keys), F.collect_set("bucket").alias("filled")
+            measured = write_measured(ordered, folder, *measures, filled, partition_by=["bucket"])
+            write = write._replace(filled=sorted(measured["filled"] or ()))
         self._commit(write._replace(rows=measured["count"]))
         return measured
 
     def _commit(self, write: _Write) -> None:
-        if any(other.seq == write.seq for other in self._writes()):
+        if write.key in self._known_keys or not self._marker(write.seq).claim(json.dumps(write._asdict())):
             raise ConcurrentWriteError(f"Another writer changed {self.path}; this write was not applied.")
-        Location(self._spark, f"{self.path}/_commits/{write.marker}").write_new()
-
-    def _link_file(self, write: _Write) -> Location:
-        return Location(self._spark, f"{self.path}/{write.folder}/_location")
-
-    def _scan(self, writes: list[_Write]) -> DataFrame:
-        if not writes:
-            nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self._schema)
-            return self._spark.range(0).select(*nulls)
-        paths = [
-            self._link_file(write).read_text() if write.kind == "link" else f"{self.path}/{write.folder}"
-            for write in writes
-        ]
-        return self._spark.read.schema(self._schema).parquet(*paths)
+
+    def _paths(self, pieces: Iterable[tuple[_Write, int]]) -> list[str]:
+        wanted = defaultdict(list)
+        for write, bucket in pieces:
+            wanted[write.seq].append(bucket)
+        paths = []
+        for seq, buckets in wanted.items():
+            write = self._seen[seq - 1]
+            folder = write.source or f"{self.path}/{write.folder}"
+            paths += [folder] if len(buckets) == len(write.filled) else [f"{folder}/bucket={b}" for b in buckets]
+        return paths
+
+    def _scan_buckets(self, buckets: Collection[int] | None) -> DataFrame:
+        return self._scan((write, bucket) for bucket, writes in self._pieces(buckets).items() for write in writes)
+
+    def _scan(self, pieces: Iterable[tuple[_Write, int]]) -> DataFrame:
+        if paths := self._paths(pieces):
+            return self._spark.read.schema(self._schema).option("recursiveFileLookup", "true").parquet(*paths)
+        nulls = (f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in self._schema)
+        return self._spark.range(0).selectExpr(*nulls).limit(0)
+
+
+def _buckets_for(rows: int) -> int:
+    return max(MIN_BUCKETS, -(-rows // ROWS_PER_BUCKET))

@@ -2,19 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import logging
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mentionmesh.operators.edges import first_edges, strong_edges
+from mentionmesh.operators.edges import edges_among, first_edges, is_edge_of, strong_edges
 from mentionmesh.operators.graph import Graph, table_rows
-from mentionmesh.operators.vertices import reset_communities
-from mentionmesh.scratch import materialize
+from mentionmesh.operators.relational import aggregate, number_rows, union_all
+from mentionmesh.operators.vertices import reset_communities, without_people
+from mentionmesh.scratch import Snapshot, materialize
 from mentionmesh.sources.ledger import Ledger
 from mentionmesh.sources.tables import SCHEMAS
 
+log = logging.getLogger(__name__)
+
 VERTEX_ATTRIBUTES = ("community", "comm2", "fullrun")
+_EDGE = ["src", "dst"]
 
 
 class GraphStore:
@@ -23,6 +28,9 @@ class GraphStore:
     ``community`` is a person's label and ``comm2`` a provisional one from the live feed; ``fullrun``
     is true after a labelling and false once the person is mentioned again. Writes to ``edges`` and
     ``sample`` add to the stored weights. A write with a ``key`` happens at most once.
+
+    Each sample edge between two vertices carries their ids, which last until the sample is replaced,
+    so loading the sample graph is a plain read. ``gain`` is the part of its weight that ``edges`` lacks.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -36,7 +44,23 @@ class GraphStore:
             combine={name: f"max_by({name}, IF(keeps_{name}, NULL, seq))" for name in VERTEX_ATTRIBUTES},
         )
         self.edges = edge_ledger(spark, f"{root}/edges")
-        self.sample = edge_ledger(spark, f"{root}/sample")
+        self.sample = Ledger(
+            spark,
+            f"{root}/sample",
+            f"{SCHEMAS['relations']}, gain BIGINT, src_id BIGINT, dst_id BIGINT, was_dangling BOOLEAN",
+            keys=_EDGE,
+            combine={"weight": "sum(weight)", "gain": "sum(gain)"}
+            | {name: f"max({name})" for name in ("src_id", "dst_id", "was_dangling")},
+            bucket_by=["src"],
+        )
+
+    @cached_property
+    def _sample_ids(self) -> Ledger:
+        return Ledger(self.spark, f"{self.root}/sample_ids", "name STRING, id BIGINT")
+
+    @cached_property
+    def _handover(self) -> Ledger:
+        return edge_ledger(self.spark, f"{self.root}/sample_handover")
 
     @property
     def tables(self) -> dict[str, Ledger]:
@@ -63,27 +87,109 @@ class GraphStore:
 
     def resample(self, budget: int, key: str | None = None) -> None:
         """Make the first ``budget`` edges by ``(src, dst)`` the content of the sample table."""
-        if key is None or not self.sample.has(key):
-            self.sample.replace(first_edges(self.edges.read(), budget), key)
+        if key is not None and self._sample_ids.has(key):
+            return
+        self._finish_handover()
+        ids = number_rows(self.vertices.read().select("name"), ["name"], "id")
+        edges = _with_ids(first_edges(self.edges.read(), budget), ids).selectExpr("*", "src_id IS NULL AS was_dangling")
+        # Lying together, the few dangling edges can be read without the others.
+        stored = self.sample.replace(edges.sortWithinPartitions("was_dangling"))
+        ends = stored.where("src_id IS NOT NULL").selectExpr("explode(array(src_id, dst_id)) AS id").distinct()
+        self._sample_ids.replace(ids.join(ends, "id", "left_semi"), key)
+
+    def add_to_sample(self, edges: DataFrame, key: str | None = None) -> int | None:
+        """Add summed ``(src, dst, weight)`` to the sample and return their weight, or None if ``key`` is known.
+
+        Only these edges are given ids, and those that lacked a vertex until now.
+        """
+        if key is not None and self.sample.has(key):
+            return None
+        dangling = self.sample.find(F.col("was_dangling")).where("src_id IS NULL").select(*_EDGE, "was_dangling")
+        offered = aggregate(union_all([edges, dangling]), _EDGE, gain="sum(weight)", waited="any(was_dangling)")
+        offered = materialize(offered)
+        present = materialize(self.vertices.matching(Snapshot(_end_names(offered))).select("name"))
+        known, new = Graph(self._sample_ids.read(), edges).identify(_end_names(edges_among(offered, present)))
+        self._sample_ids.append(new)
+        changed = _with_ids(offered, known.unionByName(new)).where("gain IS NOT NULL OR src_id IS NOT NULL")
+        changed = changed.selectExpr("*", "coalesce(gain, 0) AS weight", "waited OR src_id IS NULL AS was_dangling")
+        return self.sample.append(changed.drop("waited"), key, F.sum("weight").alias("added"))["added"] or 0
+
+    def reconcile_sample(self) -> None:
+        """Add to the edge table what the sample has gained since it was filled or last reconciled."""
+        self._finish_handover()
+        self._handover.replace(self.sample.read().where("gain <> 0").selectExpr(*_EDGE, "gain AS weight"))
+        self._finish_handover()
+
+    def _finish_handover(self) -> None:
+        """Gains are first written down, so that after a stop the very same ones reach both tables."""
+        if not self._handover.is_new():
+            gains, key = self._handover.read(), f"handover-{self._handover.version()}"
+            self.edges.append(gains, key)
+            self.sample.append(gains.selectExpr(*_EDGE, "0 AS weight", "-weight AS gain"), key)
+
+    def erase(self, people: DataFrame) -> list[str]:
+        """Rewrite the tables without the ``name``s of ``people``: their vertices, edges and labels.
+
+        Whoever loses an edge or their community is marked for relabelling. Returns the folders of
+        earlier writes, which no read uses any more but which hold erased rows until they are expired.
+        """
+        self._finish_handover()
+        people = materialize(people.select("name").dropna().distinct())
+        # The edges tell who is affected, so they go last.
+        self.vertices.replace(without_people(self.vertices.read(), self.edges.read(), people))
+        for table in (self.edges, self.sample):
+            rest = table.read()
+            for end in _EDGE:
+                rest = rest.join(people.toDF(end), end, "left_anti")
+            table.replace(rest)
+        ends = self.sample.read().selectExpr("stack(2, src, src_id, dst, dst_id) AS (name, id)")
+        self._sample_ids.replace(ends.dropna().distinct())
+        self._handover.replace(self._handover.read().limit(0))
+        tables = [*self.tables.values(), self._sample_ids, self._handover]
+        if outdated := [folder for table in tables for folder in table.superseded_folders()]:
+            log.warning("Expire these folders to be rid of the erased rows: %s", ", ".join(outdated))
+        return outdated
 
     def load_graph(self, threshold: int = 1) -> Graph:
         """Every person, in a community of their own, and the edges of weight above ``threshold``."""
         return Graph.from_tables(reset_communities(self.vertices.read()), strong_edges(self.edges.read(), threshold))
 
-    def load_sample(self, store_edges: Callable[[DataFrame], DataFrame] = materialize) -> Graph:
-        """The edges of the sample table, of any weight, and only the people they join."""
-        graph = Graph.from_tables(reset_communities(self.vertices.read()), self.sample.read())
-        return graph.without_isolated(store_edges)
+    def load_sample(self) -> Graph:
+        """The sample's edges between vertices, of any weight, and only the people they join."""
+        vertices = reset_communities(self.vertices.read()).join(self._sample_ids.read(), "name")
+        columns = ["src_id AS src", "dst_id AS dst", "src AS src_name", "dst AS dst_name", "weight"]
+        return Graph(vertices, self.sample.read().where("src_id IS NOT NULL").selectExpr(*columns))
+
+    def edges_of(self, name: str, direction: str = "out") -> DataFrame:
+        """A person's edges. The table is laid out by ``src``, so only ``out`` gets by with one bucket."""
+        return self.edges.get(name) if direction == "out" else self.edges.find(is_edge_of(name, direction))
+
+    def look_up(self, name: str, direction: str = "out") -> DataFrame:
+        """A person's ``vertex`` and ``edge`` rows."""
+        return table_rows(self.vertices.get(name), self.edges_of(name, direction))
 
     def rows(self) -> DataFrame:
         """The vertex and edge tables as one table of ``vertex`` and ``edge`` rows."""
         return table_rows(self.vertices.read(), self.edges.read())
 
     def compact(self) -> None:
+        """Lay the tables out by ``name`` and ``src``; after that, merge the buckets that writes have touched."""
         for table in self.tables.values():
             table.compact()
 
 
 def edge_ledger(spark: SparkSession, path: str) -> Ledger:
     """A table of ``(src, dst, weight)`` whose writes add up."""
-    return Ledger(spark, path, SCHEMAS["relations"], keys=["src", "dst"], combine={"weight": "sum(weight)"})
+    return Ledger(spark, path, SCHEMAS["relations"], _EDGE, {"weight": "sum(weight)"}, bucket_by=["src"])
+
+
+def _end_names(edges: DataFrame) -> DataFrame:
+    return edges.selectExpr("explode(array(src, dst)) AS name").distinct()
+
+
+def _with_ids(edges: DataFrame, ids: DataFrame) -> DataFrame:
+    """Add ``src_id`` and ``dst_id``; both are null unless both names have an id."""
+    for end in _EDGE:
+        edges = edges.join(ids.selectExpr(f"name AS {end}", f"id AS {end}_id"), end, "left")
+    has_both = F.col("src_id").isNotNull() & F.col("dst_id").isNotNull()
+    return edges.withColumns({name: F.when(has_both, F.col(name)) for name in ("src_id", "dst_id")})

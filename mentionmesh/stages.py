@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mentionmesh.operators.vertices import look_up, resolve_labels
-from mentionmesh.sources.archives import stream_archives
+from mentionmesh.operators.vertices import resolve_labels, with_sizes
 from mentionmesh.sources.store import GraphStore
 from mentionmesh.sources.tables import SCHEMAS, stream_parquet
-from mentionmesh.streaming.ingest import ArchiveLoader, CommunityUpdater, SampleReloader, StoreUpdater, WorkingGraph
+from mentionmesh.streaming.communities import CommunityUpdater
+from mentionmesh.streaming.ingest import ArchiveLoader, SampleReloader, StoreUpdater, WorkingGraph
 
 # Edge budgets of the graph that is grown in place, and of the one that is reloaded after each batch.
 WORKING_GRAPH_EDGES = 87_500_000
@@ -26,7 +26,7 @@ def adopt(store: GraphStore, vertices: str, edges: str) -> None:
 
 def backfill(store: GraphStore, archives: str, strict: bool = False) -> None:
     """Load the zip archives of a folder that haven't been loaded yet."""
-    ArchiveLoader(store, strict=strict).follow(stream_archives(store.spark, archives))
+    ArchiveLoader(store, strict=strict).load(archives)
 
 
 def label(store: GraphStore, members: str, labels: str, labelling: str) -> None:
@@ -41,9 +41,17 @@ def stream(store: GraphStore, packets: str, interval: str | None = None, strict:
     StoreUpdater(store, strict=strict).follow(_packets(store, packets), interval)
 
 
-def stream_communities(store: GraphStore, packets: str, interval: str | None = None, strict: bool = False) -> None:
+def stream_communities(
+    store: GraphStore,
+    packets: str,
+    min_change: float = 0.01,
+    min_progress: float = 0.01,
+    interval: str | None = None,
+    strict: bool = False,
+) -> None:
     """Like 'stream', and from the same checkpoint, but repair the communities after each batch."""
-    CommunityUpdater(store, strict=strict).follow(_packets(store, packets), interval)
+    updater = CommunityUpdater(store, min_change=min_change, min_progress=min_progress, strict=strict)
+    updater.follow(_packets(store, packets), interval)
 
 
 def stream_sample(
@@ -70,11 +78,21 @@ def stream_working_graph(
 
 def lookup(store: GraphStore, name: str, direction: str = "out") -> DataFrame:
     """Show the size of the graph, and one person's stored vertex and edges."""
-    return look_up(store.vertices.read(), store.edges.read(), name, direction)
+    return with_sizes(store.look_up(name, direction), store.vertices.read(), store.edges.read())
+
+
+def reconcile(store: GraphStore) -> None:
+    """Add what the live feed has added to the sample table to the main edge table."""
+    store.reconcile_sample()
+
+
+def erase(store: GraphStore, people: str) -> None:
+    """Erase the names in a Parquet table from the store, with their edges and the labels that carry them."""
+    store.erase(store.spark.read.schema(SCHEMAS["watchlist"]).parquet(people))
 
 
 def compact(store: GraphStore) -> None:
-    """Rewrite each table as one piece, so that reading it is a plain scan."""
+    """Lay the tables out by key; after that, rewrite only the buckets that writes have touched."""
     store.compact()
 
 
@@ -90,6 +108,8 @@ STAGES = {
         stream_sample,
         stream_working_graph,
         lookup,
+        reconcile,
+        erase,
         compact,
     )
 }

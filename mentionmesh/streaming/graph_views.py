@@ -9,8 +9,9 @@ from mentionmesh.operators.comentions import pair_rows, pair_weights, usable_rec
 from mentionmesh.operators.components import named_components
 from mentionmesh.operators.edges import canonical_edges, degrees, edge_increments, with_end_columns
 from mentionmesh.operators.graph import Graph
-from mentionmesh.operators.relational import aggregate, matching, union_all, with_group_aggregates
+from mentionmesh.operators.relational import aggregate, union_all, with_group_aggregates
 from mentionmesh.scratch import Snapshot, materialize, scratch_scope
+from mentionmesh.sources.ledger import Ledger
 from mentionmesh.sources.store import edge_ledger
 from mentionmesh.streaming.consumer import Consumer
 from mentionmesh.streaming.packets import decode_packets
@@ -41,7 +42,7 @@ class UniqueEdges(Consumer):
         latest = Snapshot(
             aggregate(records, ["record_id", "stand_in"], version="max(struct(arrived_at, packet_id, mentions))")
         )
-        counted = matching(self._versions.read(), latest, ["record_id"]).withColumnRenamed("version", "superseded")
+        counted = self._versions.matching(latest).withColumnRenamed("version", "superseded")
         newer = latest.rows.join(counted, "record_id", "left").where("superseded IS NULL OR version > superseded")
         signed = newer.selectExpr("stack(2, 1, version.mentions, -1, superseded.mentions) AS (sign, mentions)")
         changes = aggregate(pair_rows(signed, ["sign"]), _EDGE, weight="sum(sign)")
@@ -57,7 +58,7 @@ class NewLinks(Consumer):
 
     def __init__(self, spark: SparkSession, folder: str, known_edges: DataFrame):
         super().__init__(spark, folder)
-        self._known_edges = known_edges
+        self._known_edges = _edge_set(self, known_edges)
         self._links = self.table(
             "links",
             "src STRING, dst STRING, first STRUCT<arrived_at TIMESTAMP, packet_id BIGINT>, weight BIGINT",
@@ -69,7 +70,7 @@ class NewLinks(Consumer):
     def update(self, batch: DataFrame, key: str) -> None:
         pairs = pair_rows(usable_records(decode_packets(batch)), ["arrived_at", "packet_id"])
         links = Snapshot(aggregate(pairs, _EDGE, first="min(struct(arrived_at, packet_id))", weight="count(*)"))
-        self._links.append(links.rows.join(matching(self._known_edges, links, _EDGE), _EDGE, "left_anti"), key)
+        self._links.append(links.rows.join(self._known_edges.matching(links), _EDGE, "left_anti"), key)
 
     def read(self, watchlist: DataFrame) -> DataFrame:
         """Each link with its first packet, its weight, and whether an end is a ``name`` of ``watchlist``."""
@@ -91,8 +92,7 @@ class LiveDegrees(Consumer):
 
     def __init__(self, spark: SparkSession, folder: str, known_edges: DataFrame):
         super().__init__(spark, folder)
-        self._known_edges = known_edges.select(*_EDGE)
-        self._new_edges = self.table("new_edges", "src STRING, dst STRING")
+        self._known_edges = _edge_set(self, known_edges)
         self._totals = self.table(
             "totals",
             "name STRING, degree BIGINT, strength BIGINT, new_neighbors BIGINT",
@@ -106,12 +106,11 @@ class LiveDegrees(Consumer):
 
     def update(self, batch: DataFrame, key: str) -> None:
         edges = Snapshot(pair_weights(usable_records(decode_packets(batch))))
-        known = matching(self._known_edges.union(self._new_edges.read()), edges, _EDGE)
-        new = materialize(edges.rows.select(*_EDGE).join(known, _EDGE, "left_anti"))
+        new = materialize(edges.rows.select(*_EDGE).join(self._known_edges.matching(edges), _EDGE, "left_anti"))
         ends = union_all([edges.rows, new]).selectExpr("explode(array(src, dst)) AS name", "weight")
         added = aggregate(ends, ["name"], degree="count_if(weight IS NULL)", strength="sum(weight)")
         self._totals.append(added.selectExpr("*", "degree AS new_neighbors"), key)
-        self._new_edges.append(new, key)
+        self._known_edges.append(new, key)
 
     def read(self) -> DataFrame:
         """``(name, degree, strength, new_neighbors)``; the last is null for people in no streamed pair."""
@@ -122,43 +121,66 @@ class LiveComponents(Consumer):
     """Connected components of ``vertices`` and ``edges``, as a stream of ``(src, dst, weight)`` joins them.
 
     A person keeps the *block* that they started in for good, and a batch only reassigns blocks. Its
-    work is a component search among the components it touches, however large those are.
+    work is a component search among the components it touches, however large those are. Of those
+    that merge, the one with most blocks is left alone, so a block is rewritten only ``log n`` times.
     """
 
     def __init__(self, spark: SparkSession, folder: str, vertices: DataFrame, edges: DataFrame):
         super().__init__(spark, folder)
-        self._blocks = self.table("blocks", "name STRING, block STRING")
-        self._mergers = self.table(
-            "mergers", "block STRING, component STRING", ["block"], component="max_by(component, seq)"
-        )
+        self._blocks = self.table("blocks", "name STRING, block STRING", ["name"], block="min(block)")
+        merged = "block STRING, component STRING"
+        self._moves = self.table("moves", merged)
+        self._mergers = self.table("mergers", merged, ["block"], component="max_by(component, seq)")
+        self._absorbed = Ledger(spark, f"{folder}/absorbed", merged, ["component", "block"], bucket_by=["component"])
+        self._sizes = self.table("sizes", "component STRING, blocks BIGINT", ["component"], blocks="sum(blocks)")
         if self._blocks.is_new():
             with scratch_scope():
                 graph = Graph.from_tables(_ends(edges).union(vertices.select("name")).distinct(), edges)
-                self._blocks.replace(named_components(graph).selectExpr("name", "component AS block"))
+                blocks = named_components(graph).selectExpr("name", "component AS block")
+                self._blocks.replace(blocks, size=graph.vertices.count())
 
     def update(self, batch: DataFrame, key: str) -> None:
         edges = materialize(aggregate(edge_increments(batch), _EDGE, weight="count(*)"))
         names = Snapshot(_ends(edges).distinct())
-        known = matching(self._blocks.read(), names, ["name"])
-        self._blocks.append(names.rows.join(known, "name", "left_anti").selectExpr("name", "name AS block"), key)
-
-        mergers = materialize(self._mergers.read())
-        places = materialize(_with_component(matching(self._blocks.read(), names, ["name"]), mergers))
+        placed = names.rows.join(self._blocks.matching(names), "name", "left")
+        placed = Snapshot(placed.selectExpr("name", "block IS NULL AS is_new", "coalesce(block, name) AS block"))
+        # The moves are written down first, because they follow from the tables that they change.
+        if not self._moves.has(key):
+            self._moves.replace(self._find_moves(edges, placed), key)
+        moves = self._moves.read()
+        self._blocks.append(placed.rows.where("is_new").drop("is_new"), key)
+        self._absorbed.append(moves, key)
+        self._sizes.append(aggregate(moves, ["component"], blocks="count(*)"), key)
+        self._mergers.append(moves, key)
+
+    def _find_moves(self, edges: DataFrame, placed: Snapshot) -> DataFrame:
+        """``(block, component)`` for each block that ``edges`` bring into another component."""
+        places = materialize(_with_component(placed.rows, self._mergers.matching(placed)))
         between = with_end_columns(edges, places.select("name", "component")).selectExpr(
             "src_component AS src", "dst_component AS dst", "weight"
         )
-        bridges = materialize(canonical_edges(between))
-        joined = named_components(Graph.from_edges(bridges)).where("name <> component")
-        joined = materialize(joined.selectExpr("name AS block", "component"))
-        carried = mergers.toDF("block", "via").join(joined.toDF("via", "component"), "via").drop("via")
-        self._mergers.append(joined.unionByName(carried), key)
+        joined = named_components(Graph.from_edges(materialize(canonical_edges(between))))
+        joined = Snapshot(joined.selectExpr("component AS merger", "name AS component"))
+        sized = materialize(joined.rows.join(self._sizes.matching(joined), "component", "left"))
+        ranked = with_group_aggregates(sized, "merger", winner="max(struct(blocks, component)).component")
+        losers = Snapshot(ranked.where("component <> winner").select("component", "winner"))
+        carried = self._absorbed.matching(losers).join(losers.rows, "component").select("block", "winner")
+        return losers.rows.union(carried).toDF("block", "component")
 
     def read(self) -> DataFrame:
         """``(name, component, component_size)``; a component has its smallest name."""
         members = self._blocks.read()
         blocks = materialize(_with_component(aggregate(members, ["block"], size="count(*)"), self._mergers.read()))
-        blocks = materialize(with_group_aggregates(blocks, "component", component_size="sum(size)"))
-        return members.join(blocks, "block").select("name", "component", "component_size")
+        blocks = materialize(with_group_aggregates(blocks, "component", first="min(block)", component_size="sum(size)"))
+        return members.join(blocks, "block").selectExpr("name", "first AS component", "component_size")
+
+
+def _edge_set(consumer: Consumer, edges: DataFrame) -> Ledger:
+    """The consumer's own set of ``edges``, laid out once by both ends, which spreads a hub over all buckets."""
+    table = consumer.table("known_edges", "src STRING, dst STRING", _EDGE)
+    if table.is_new():
+        table.replace(edges.select(*_EDGE), size=edges.count())
+    return table
 
 
 def _ends(edges: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import time
 from abc import abstractmethod
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -12,13 +13,11 @@ from pyspark.sql import functions as F
 
 from mentionmesh.functions.proximity import PAIR_DISTANCE
 from mentionmesh.operators.comentions import mentioned_names, pair_weights
-from mentionmesh.operators.edges import strong_edges
 from mentionmesh.operators.graph import Graph, resolve_ids
-from mentionmesh.operators.relabelling import relabel_around
 from mentionmesh.operators.relational import spread
 from mentionmesh.operators.vertices import seed_vertices
-from mentionmesh.scratch import Snapshot, owned_snapshots, scratch_scope
-from mentionmesh.sources.archives import unpack
+from mentionmesh.scratch import scratch_scope
+from mentionmesh.sources.archives import stream_archives, unpack
 from mentionmesh.sources.ledger import Ledger
 from mentionmesh.sources.quarantine import Quarantine
 from mentionmesh.sources.store import GraphStore
@@ -30,13 +29,19 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class BatchReport:
-    """What one batch held. ``pairs`` is None if a replay found them already stored."""
+    """What one batch held. ``pairs`` is None if a replay found them already stored.
+
+    ``update_seconds`` is the time to decode and store it, and ``reload_seconds`` that to open the graph
+    again from the tables, where a consumer does so.
+    """
 
     key: str
     records: int
     rejected: int
     mentions: int
     pairs: int | None
+    update_seconds: float
+    reload_seconds: float
 
 
 class GraphIngest(Consumer):
@@ -73,7 +78,11 @@ class GraphIngest(Consumer):
     def add(self, names: DataFrame, edges: DataFrame, key: str) -> int | None:
         """Store the vertices and then the edges, so that no edge ever lacks an end. Return the pairs added."""
 
+    def reload(self) -> None:
+        """Bring whatever is loaded from the tables up to date with them."""
+
     def update(self, batch: DataFrame, key: str) -> None:
+        started = time.perf_counter()
         screened = self.quarantine.screen(self.records(batch), key)
         if not screened.record_count:
             return
@@ -81,20 +90,27 @@ class GraphIngest(Consumer):
         if screened.mention_count:
             edges = pair_weights(screened.records, distance=self._distance)
             pairs = self.add(mentioned_names(screened.records), edges, key)
-        report = BatchReport(key, screened.record_count, screened.rejected_count, screened.mention_count, pairs)
+        stored = time.perf_counter()
+        self.reload()
+        counts = screened.record_count, screened.rejected_count, screened.mention_count, pairs
+        report = BatchReport(key, *counts, stored - started, time.perf_counter() - stored)
         log.info("%s", report)
         if self._on_batch:
             self._on_batch(report)
 
 
 class ArchiveLoader(GraphIngest):
-    """Loads a stream of zip archives into the store and resets the label of everyone they mention.
+    """Loads zip archives into the store and resets the label of everyone they mention.
 
     Running it again on the same folder finishes an interrupted load and adds only new archives.
     """
 
     default_name = "archives"
 
+    def load(self, path: str) -> None:
+        """Load the archives that are now in the folder or table at ``path``."""
+        self.follow(stream_archives(self.spark, path, f"{self.folder}/manifest"))
+
     def records(self, batch: DataFrame) -> DataFrame:
         lines = unpack(spread(batch, "path"))
         return lines.selectExpr("concat_ws(':', path, entry_no, line_no) AS origin", "value", "damage")
@@ -114,17 +130,6 @@ class StoreUpdater(GraphIngest):
         return _add_weights(self.store.edges, edges, key)
 
 
-class CommunityUpdater(StoreUpdater):
-    """A :class:`StoreUpdater` that also moves each batch's people to the communities that now fit them."""
-
-    def add(self, names: DataFrame, edges: DataFrame, key: str) -> int | None:
-        pairs = super().add(names, edges, key)
-        if not self.store.vertices.has(labels_key := f"{key}-labels"):
-            changed = relabel_around(self.store.vertices.read(), strong_edges(self.store.edges.read()), names)
-            self.store.write_labels(changed, labels_key)
-        return pairs
-
-
 class SampleReloader(GraphIngest):
     """Adds the live feed to the vertex and sample tables, and reloads the sample graph after each batch.
 
@@ -135,27 +140,20 @@ class SampleReloader(GraphIngest):
 
     def __init__(self, store: GraphStore, budget: int, **options):
         super().__init__(store, **options)
-        store.resample(budget, key=f"before-{self.name}")
+        with scratch_scope():
+            store.resample(budget, key=f"before-{self.name}")
         self._graph: Graph | None = None
-        self._snapshots: list[Snapshot] = []
 
     def add(self, names: DataFrame, edges: DataFrame, key: str) -> int | None:
         self.store.upsert_vertices(seed_vertices(names, "community"), key)
-        pairs = _add_weights(self.store.sample, edges, key)
-        self._reload()
-        return pairs
+        return self.store.add_to_sample(edges, key)
 
-    def graph(self) -> Graph:
-        """The last reload. It can be used until the next one is complete."""
-        return self._graph or self._reload()
+    def reload(self) -> None:
+        self._graph = self.store.load_sample()
 
-    def _reload(self) -> Graph:
-        with owned_snapshots() as snapshots:
-            self._graph = self.store.load_sample()
-        outdated, self._snapshots = self._snapshots, snapshots
-        for snapshot in outdated:
-            snapshot.discard()
-        return self._graph
+    def graph(self) -> Graph:
+        """The last reload. Later batches don't change it."""
+        return self._graph or self.store.load_sample()
 
 
 class WorkingGraph(GraphIngest):
@@ -179,7 +177,9 @@ class WorkingGraph(GraphIngest):
         if self._vertices.is_new():
             with scratch_scope():
                 store.resample(budget)
-                self._vertices.replace(store.load_sample(store_edges=self._edges.replace).vertices.drop("fullrun"))
+                sample = store.load_sample()
+                self._edges.replace(sample.edges)
+                self._vertices.replace(sample.vertices.drop("fullrun"))
 
     def add(self, names: DataFrame, edges: DataFrame, key: str) -> int | None:
         known, new = self.graph().identify(names)

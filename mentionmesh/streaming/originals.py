@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mentionmesh.operators.duplicates import MAX_DISTANCE, fingerprinted, near_fingerprints
+from mentionmesh.operators.duplicates import MAX_DISTANCE, fingerprinted, near_batch
 from mentionmesh.operators.edges import with_end_columns
 from mentionmesh.operators.relational import aggregate, spread
-from mentionmesh.scratch import materialize
+from mentionmesh.scratch import Snapshot, materialize
 from mentionmesh.streaming.consumer import Consumer
 
 _ARTICLE = "STRUCT<fetched_at TIMESTAMP, doc_id BIGINT>"
@@ -17,14 +17,15 @@ class EarliestCopies(Consumer):
     """Consumes ``(doc_id, fetched_at, text)``.
 
     The answer is kept per fingerprint, as the earliest article near it. An article that is
-    delivered late thus corrects all its later copies by one row each for their fingerprints.
+    delivered late thus corrects all its later copies by one row each for their fingerprints. Past
+    fingerprints are only scanned; what a batch shuffles is itself and its matches.
     """
 
     def __init__(self, spark: SparkSession, folder: str, max_distance: int = MAX_DISTANCE):
         super().__init__(spark, folder)
         self._max_distance = max_distance
         self._articles = self.table("articles", "doc_id BIGINT, fingerprint INT")
-        self._firsts = self.table("first_per_batch", f"fingerprint INT, first {_ARTICLE}")
+        self._firsts = self.table("firsts", f"fingerprint INT, first {_ARTICLE}", ["fingerprint"], first="min(first)")
         self._earliest = self.table(
             "earliest",
             f"fingerprint INT, earliest STRUCT<first {_ARTICLE}, distance INT>",
@@ -34,14 +35,14 @@ class EarliestCopies(Consumer):
 
     def update(self, batch: DataFrame, key: str) -> None:
         articles = materialize(fingerprinted(spread(batch, "doc_id")))
-        firsts = materialize(aggregate(articles, ["fingerprint"], first="min(struct(fetched_at, doc_id))"))
-        self._firsts.append(firsts, key)
+        new = Snapshot(aggregate(articles, ["fingerprint"], first="min(struct(fetched_at, doc_id))"))
+        self._firsts.append(new.rows, key)
 
-        known = self._firsts.read()
-        near = near_fingerprints(firsts, known, known.count(), self._max_distance)
-        near = with_end_columns(with_end_columns(near, firsts, ["src"]), known, ["dst"])
+        near = materialize(near_batch(new, self._firsts.uncombined(), self._max_distance))
+        matched = materialize(self._firsts.matching(Snapshot(near.selectExpr("dst AS fingerprint").distinct())))
+        near = with_end_columns(with_end_columns(near, new.rows, ["src"]), matched, ["dst"])
         offers = near.selectExpr("stack(2, src, dst_first, dst, src_first) AS (fingerprint, first)", "distance")
-        offers = offers.union(firsts.selectExpr("fingerprint", "first", "0"))
+        offers = offers.union(new.rows.selectExpr("fingerprint", "first", "0"))
         self._earliest.append(aggregate(offers, ["fingerprint"], earliest="min(struct(first, distance))"), key)
         self._articles.append(articles.select("doc_id", "fingerprint"), key)
 

@@ -9,6 +9,8 @@ from collections import Counter, defaultdict
 from fractions import Fraction
 from itertools import combinations
 
+import numpy as np
+
 from tests.support import stored_rows
 
 Adjacency = dict[object, dict[object, int]]
@@ -123,6 +125,23 @@ def betweenness(graph: Adjacency) -> dict:
     return scores
 
 
+def betweenness_by_levels(graph: Adjacency) -> dict:
+    """:func:`betweenness` with a whole level of each search in one array, for thousands of vertices."""
+    number = {vertex: at for at, vertex in enumerate(graph)}
+    src, dst = np.array([(number[vertex], number[other]) for vertex in graph for other in graph[vertex]]).T
+    scores = np.zeros(len(graph))
+    for origin in range(len(graph)):
+        paths, dependency, levels = np.zeros(len(graph)), np.zeros(len(graph)), []
+        paths[origin] = 1
+        while len(arcs := np.flatnonzero((paths > 0)[src] & (paths == 0)[dst])):
+            levels.append((src[arcs], dst[arcs]))
+            paths += np.bincount(dst[arcs], paths[src[arcs]], len(graph))
+        for near, far in reversed(levels[1:]):
+            dependency += np.bincount(near, paths[near] / paths[far] * (1 + dependency[far]), len(graph))
+        scores += dependency / 2
+    return dict(zip(graph, scores))
+
+
 def triangles_by_vertex(graph: Adjacency) -> dict:
     return {v: [(a, b) for a in graph[v] for b in graph[a].keys() & graph[v].keys() if a < b] for v in graph}
 

@@ -4,8 +4,10 @@ import os
 import time
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from mentionmesh.session import build_session
+from mentionmesh.sources.ledger import Ledger
 from tests import awkward
 from tests.support import add_rows
 
@@ -29,14 +31,20 @@ def spark(tmp_path_factory):
     return session
 
 
+def sample_dir(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder with sf0.001, sf0.01 and sf0.1.", pytest.ExitCode.USAGE_ERROR)
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+
 @pytest.fixture(scope="session")
 def small_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return sample_dir("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return sample_dir("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -67,3 +75,29 @@ def configure(spark):
     yield change
     for name, value in previous.items():
         spark.conf.set(name, value)
+
+
+class PowerCut(Exception):
+    pass
+
+
+@pytest.fixture
+def with_power_cuts(monkeypatch):
+    """Run a job again and again, stopping it right after each write that it commits."""
+    commit = Ledger._commit
+
+    def commit_and_stop(table, write):
+        commit(table, write)
+        raise PowerCut
+
+    def run(job):
+        with monkeypatch.context() as patch:
+            patch.setattr(Ledger, "_commit", commit_and_stop)
+            for _ in range(20):
+                try:
+                    return job()
+                except (PowerCut, StreamingQueryException) as error:
+                    assert "PowerCut" in f"{error!r} {error}"
+        pytest.fail("The job keeps writing.")
+
+    return run

@@ -2,22 +2,24 @@
 
 import logging
 import random
-from collections import Counter
-from itertools import combinations
+from collections import Counter, defaultdict
+from datetime import timedelta
+from functools import partial
+from itertools import combinations, pairwise
 
 import pytest
 
-from mentionmesh.operators import labelling
+from mentionmesh import scratch
+from mentionmesh.operators import cohesion, labelling
 from mentionmesh.operators.cohesion import TriangleGraph
-from mentionmesh.operators.relabelling import relabel_around
 from mentionmesh.operators.triangles import list_triangles
-from mentionmesh.plans import communities, communities_sql, streams, streams_sql
+from mentionmesh.plans import communities, communities_sql, news, news_sql, streams, streams_sql
 from mentionmesh.scratch import materialize
 from mentionmesh.sources.store import GraphStore
-from mentionmesh.sources.tables import SCHEMAS
+from mentionmesh.streaming.communities import CommunityUpdater
 from tests import brute_force
 from tests.graphs import SHAPES, assert_connected, circles, edge_frame, groups
-from tests.support import assert_rows, frame, rows, sql_rows, stored_rows
+from tests.support import add_rows, assert_rows, at, frame, record, rows, sql_rows, stored_rows
 
 
 def triangle_graph(spark, edges):
@@ -54,6 +56,46 @@ def test_seeds_of_shapes(spark, shape):
     assert {vertex: found.get(vertex, vertex) for vertex in graph} == brute_force.seed_division(graph)
 
 
+def test_a_long_strip_is_seeded_in_a_pass_per_task(spark, monkeypatch):
+    monkeypatch.setattr(cohesion, "CHAIN_ARCS_PER_TASK", 2000)
+    strip = [(first, first + step, 2) for first in range(3000) for step in (1, 2)]
+    graph = triangle_graph(spark, strip)
+    with scratch.owned_snapshots() as stored:
+        found = dict(rows(graph.seeds()))
+    assert {vertex: found.get(vertex, vertex) for vertex in range(3002)} == brute_force.seed_division(
+        brute_force.adjacency(strip)
+    )
+    assert len(stored) < 24
+
+
+def weekly_labels(edges):
+    graph = brute_force.adjacency((*pair, weight) for pair, weight in edges.items())
+    labels = {name: name for name in graph}
+    for _ in range(10):
+        votes = {name: Counter({labels[name]: max(graph[name].values())}) for name in graph}
+        for name, neighbors in graph.items():
+            for neighbor, weight in neighbors.items():
+                votes[name][labels[neighbor]] += weight
+        labels = {name: min(tally, key=lambda label: (-tally[label], label)) for name, tally in votes.items()}
+    return labels
+
+
+def test_timeline_job(spark, data_dir):
+    weeks, labels, expected = defaultdict(Counter), {}, {}
+    for src, dst, day, weight, *_ in sql_rows(data_dir, news_sql.EDGE_HISTORY):
+        weeks[day - timedelta(day.weekday())][src, dst] += weight
+    for week in sorted(weeks):
+        labels[week.toordinal()], last = weekly_labels(weeks[week]), week.toordinal() - 7
+        earlier = defaultdict(list)
+        for name, label in labels[week.toordinal()].items():
+            earlier[label].append(labels.get(last, {}).get(name))
+        for label, were in earlier.items():
+            shared, best = min(((-n, old) for old, n in Counter(were).items() if old is not None), default=(0, None))
+            first_week = expected[last, best][-1] if shared else week
+            expected[week.toordinal(), label] = (week, label, len(were), best, -shared, first_week)
+    assert_rows(news.community_timeline(spark, data_dir), expected.values())
+
+
 @pytest.mark.parametrize("seed", [1, 2])
 def test_gains_of_moves_are_exact(spark, seed):
     graph, rng = brute_force.adjacency(circles(seed)), random.Random(seed)
@@ -117,20 +159,84 @@ def test_modularity_recovers_a_ring_of_cliques_that_heavy_pairs_break_up(spark):
     assert groups(found) == {vertex: clique[0] for clique in cliques for vertex in clique}
 
 
-def test_relabelling_moves_only_the_given_people(spark):
-    labels = dict.fromkeys("abc", "old") | dict.fromkeys("pqrs", "x") | dict.fromkeys("ntxyz")
-    cliques = ["abcn", "abcs", "pqr", "pqrt", "xyz"]
-    edges = sorted({(*pair, 2) for clique in cliques for pair in combinations(clique, 2)})
-    changed = relabel_around(
-        frame(spark, list(labels.items()), "name STRING, community STRING"),
-        frame(spark, edges, SCHEMAS["relations"]),
-        frame(spark, [(name,) for name in "ansxyz"], "name STRING"),
-    )
-    # The label "x" is taken, and "t" wasn't mentioned.
-    assert dict(rows(changed)) == {"n": "old", "s": "old", "x": "y", "y": "y", "z": "y"}
+def clique_edges(*cliques):
+    return sorted({(*sorted(pair), 2) for clique in cliques for pair in combinations(clique, 2)})
 
 
-def test_streamed_repairs_raise_cohesion_and_touch_only_mentioned_people(spark, data_dir):
+def packets(*stories, first_id=0):
+    """A packet for each list of names, all near each other."""
+    texts = (";".join(f"{name},0" for name in names) for names in stories)
+    return [(first_id + number, at(0), record(text).encode()) for number, text in enumerate(texts)]
+
+
+def labels_after(spark, tmp_path, labels, edges, stories):
+    entities = [(name, label, None, True) for name, label in labels.items()]
+    data_dir = add_rows(tmp_path, entities=entities, relations=edges, news_packets=packets(*stories))
+    after = dict(rows(streams.stream_incremental_communities(spark, data_dir).select("name", "community")))
+    return {name: label for name, label in after.items() if label != labels[name]}
+
+
+def test_relabelling_moves_only_the_mentioned_people(spark, tmp_path):
+    labels = dict.fromkeys("abc", "old") | dict.fromkeys("pqrs", "x") | dict.fromkeys("ntxyz")
+    changed = labels_after(spark, tmp_path, labels, clique_edges("abcn", "abcs", "pqr", "pqrt", "xyz"), "ansxyz")
+    # The label "x" is taken, and "t" wasn't mentioned.
+    assert changed == {"n": "old", "s": "old", "x": "y", "y": "y", "z": "y"}
+
+
+def test_a_community_that_a_move_breaks_is_split(spark, tmp_path):
+    labels = dict.fromkeys("abcdefgm", "old") | dict.fromkeys("stuvwxyz", "new") | dict.fromkeys("pq")
+    edges = clique_edges("abcd", "efg", "dmp", "emq", "mstuvwxyz")
+    assert labels_after(spark, tmp_path, labels, edges, ["m"]) == {"m": "new", "e": "e", "f": "e", "g": "e"}
+
+
+def test_tallies_stay_exact_over_batches_stops_and_other_writers(spark, tmp_path, with_power_cuts):
+    edges = [(f"p{src:02}", f"p{dst:02}", 1 + (src * dst % 5 > 0)) for src, dst, _ in circles(people=30)]
+    entities = [(f"p{n:02}", f"p{n // 6 * 6:02}" if n % 7 else None, None, True) for n in range(30) if n != 12]
+    data_dir, work_dir = add_rows(tmp_path / "data", entities=entities, relations=edges), str(tmp_path / "work")
+    store, rng = GraphStore(spark, work_dir), random.Random(0)
+    before = {name: label for name, label, *_ in entities}
+    for batch in range(3):
+        stories = [[f"p{start + step:02}" for step in rng.sample(range(7), 4)] for start in range(batch, 28, 3)]
+        add_rows(data_dir, news_packets=packets(*stories, ["p12"], first_id=100 * batch))
+        if batch == 2:
+            store.write_labels(frame(spark, [("p03", "outside")], "name STRING, community STRING"))
+            before["p03"] = "outside"
+        job = partial(streams.stream_incremental_communities, spark, data_dir, min_progress=0.2, work_dir=work_dir)
+        labels = dict(rows((with_power_cuts(job) if batch == 1 else job()).select("name", "community")))
+
+        strong = [edge for edge in rows(store.edges.read()) if edge[2] > 1]
+        triangles, expected = brute_force.triangles_by_vertex(brute_force.adjacency(strong, labels)), []
+        for name, pairs in triangles.items():
+            partners = {other for pair in pairs for other in pair}
+            inside = {other for other in partners if labels[other] == labels[name] is not None}
+            inner = sum(map(inside.issuperset, pairs))
+            expected.append((name, labels[name], len(pairs), len(partners), inner, len(inside)))
+        assert_rows(CommunityUpdater(store).tallies(), expected)
+        old, new = ({name: division.get(name) or (name,) for name in labels} for division in (before, labels))
+        assert brute_force.total_cohesion(triangles, new) >= brute_force.total_cohesion(triangles, old) - 1e-9
+        before = labels
+
+
+def test_a_packet_that_names_a_hub_costs_no_more_than_its_own_triangles(spark, tmp_path, monkeypatch):
+    rim = [f"p{number:04}" for number in range(3000)]
+    entities = [(name, "all", None, True) for name in ["hub", *rim]]
+    edges = clique_edges(*(["hub", *pair] for pair in pairwise(rim)))
+    data_dir = add_rows(tmp_path / "data", entities=entities, relations=edges, news_packets=packets(["hub"]))
+    streams.stream_incremental_communities(spark, data_dir, work_dir=str(tmp_path / "work"))
+    sizes, write = [], scratch.write_measured
+
+    def counting(*arguments, **options):
+        sizes.append((measured := write(*arguments, **options))["count"])
+        return measured
+
+    monkeypatch.setattr(scratch, "write_measured", counting)
+    add_rows(data_dir, news_packets=packets(*[["hub", "x", "y", "z"]] * 2, first_id=1))
+    after = streams.stream_incremental_communities(spark, data_dir, work_dir=str(tmp_path / "work"))
+    assert rows(after.where("community <> 'all'").select("name", "community")) == [(name, "x") for name in "xyz"]
+    assert max(sizes) < 50
+
+
+def test_streamed_repairs_raise_cohesion_and_move_only_mentioned_people(spark, data_dir):
     plain = sql_rows(data_dir, streams_sql.STREAM_PERSIST)
     before = {row[1]: row[4:] for row in plain if row[0] == "vertex"}
     edges = [row[1:4] for row in plain if row[0] == "edge" and row[3] > 1 and row[1] in before and row[2] in before]
@@ -145,6 +251,8 @@ def test_streamed_repairs_raise_cohesion_and_touch_only_mentioned_people(spark,
 
     assert after.keys() == before.keys()
     changed = {name for name in after if after[name] != before[name]}
-    assert changed <= mentioned.keys()
-    assert all(after[name][1:] == (name, True) and after[name][0] != before[name][0] for name in changed)
+    # Others change only by being cut off from a community that a mentioned person has left.
+    left = {before[name][0] for name in changed & mentioned.keys()} - {None}
+    assert all(name in mentioned or before[name][0] in left for name in changed)
+    assert all(after[name][1:] == (before[name][1], True) and after[name][0] != before[name][0] for name in changed)
     assert score(after) > score(before) or not before

@@ -3,16 +3,23 @@
 import logging
 import math
 import os
+import re
+import unicodedata
 import zipfile
+from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from mentionmesh.files import Location
 from mentionmesh.operators.edges import first_edges, is_edge_of, random_edges
 from mentionmesh.operators.relational import number_rows
 from mentionmesh.operators.vertices import seed_vertices
 from mentionmesh.plans import loading, records, storage, storage_sql
+from mentionmesh.scratch import Snapshot, owned_snapshots
 from mentionmesh.sources import ledger
 from mentionmesh.sources.archives import damaged_archives, intact_lines, unpack
 from mentionmesh.sources.quarantine import MalformedRecordError, Quarantine
@@ -85,6 +92,105 @@ def test_a_write_that_another_writer_overtook_is_refused(spark, store, monkeypat
     assert rows(store.edges.read()) == [("a", "b", 11)]
 
 
+def test_of_two_writers_with_one_key_only_one_commits(spark, store, monkeypatch):
+    claim = Location.claim
+
+    def overtaken(marker, text):
+        monkeypatch.undo()
+        GraphStore(spark, store.root).edges.append(edges(spark, ("a", "b", 1)), "same")
+        return claim(marker, text)
+
+    monkeypatch.setattr(Location, "claim", overtaken)
+    with pytest.raises(ledger.ConcurrentWriteError):
+        store.edges.append(edges(spark, ("a", "b", 1)), "same")
+    assert rows(store.edges.read()) == [("a", "b", 1)]
+
+
+def test_one_of_many_simultaneous_claims_wins(spark, tmp_path):
+    with ThreadPoolExecutor(8) as pool:
+        won = list(pool.map(Location(spark, str(tmp_path / "marker")).claim, "01234567"))
+    assert sum(won) == 1 and (tmp_path / "marker").read_text() == str(won.index(True))
+
+
+def test_lookups_batches_and_compactions_touch_only_their_buckets(spark, store, small_dir):
+    def buckets(files):
+        return {re.search(r"bucket=\d+", file)[0] for file in files if store.root in file}
+
+    storage.create_graph_tables(spark, small_dir, work_dir=store.root)
+    run_stage(spark, "compact", store.root)
+    laid_out, batch = set(store.edges.read().inputFiles()), edges(spark, (storage.DEFAULT_PERSON, "~", 1))
+    store.edges.append(batch)
+    own = buckets(set(store.edges.read().inputFiles()) - laid_out)
+    found = storage.neighbor_lookup(spark, small_dir, work_dir=store.root)
+    assert_rows(found, [*sql_rows(small_dir, storage_sql.NEIGHBOR_LOOKUP), *rows(batch)])
+    assert len(own) == 1 and len(buckets(laid_out)) == ledger.MIN_BUCKETS
+    assert buckets(found.inputFiles()) == buckets(store.edges.matching(Snapshot(batch)).inputFiles()) == own
+    assert len(storage.vertex_lookup(spark, small_dir, work_dir=store.root).inputFiles()) == 1
+    store.compact()
+    assert buckets(laid_out ^ set(store.edges.read().inputFiles())) == own
+    assert_rows(store.edges.read(), [*stored_rows(small_dir, "relations"), *rows(batch)])
+
+
+def test_a_table_that_outgrows_its_buckets_is_laid_out_again(spark, store, monkeypatch):
+    monkeypatch.setattr(ledger, "ROWS_PER_BUCKET", 10)
+    for size in (5, 400):
+        store.edges.append(edges(spark, *((f"p{number}", "q", 1) for number in range(size))))
+        store.compact()
+    assert len(store.edges.read().inputFiles()) > 32 and rows(store.edges.get("p3")) == [("p3", "q", 2)]
+
+
+def test_sample_ids_last_and_a_dangling_edge_appears_with_its_vertex(spark, store):
+    def loaded():
+        return rows(store.load_sample().edges.select("src_name", "dst_name", "src", "dst", "weight"))
+
+    store.upsert_vertices(seed_vertices(names(spark, "b", "c")))
+    store.edges.append(edges(spark, ("a", "b", 5), ("a", "unknown", 1), ("b", "c", 1)))
+    store.resample(3)
+    assert loaded() == [("b", "c", 0, 1, 1)]
+    store.upsert_vertices(seed_vertices(names(spark, "a")))
+    for key in ("one", "one", "two"):
+        store.add_to_sample(edges(spark, ("b", "c", 1)), key)
+    assert loaded() == [("a", "b", 2, 0, 5), ("b", "c", 0, 1, 3)]
+
+
+@pytest.mark.parametrize("failing", ["edges", "sample"])
+def test_a_stopped_reconciliation_adds_nothing_twice(spark, store, monkeypatch, failing):
+    store.add_to_sample(edges(spark, ("a", "b", 1)))
+    with monkeypatch.context() as patch, pytest.raises(TypeError):
+        patch.setattr(getattr(store, failing), "append", None)
+        store.reconcile_sample()
+    store.add_to_sample(edges(spark, ("a", "b", 10)))
+    for _ in range(2):
+        run_stage(spark, "reconcile", store.root)
+    assert rows(store.edges.read()) == [("a", "b", 11)]
+
+
+def test_erasing_reaches_the_sample_and_names_the_folders_to_expire(spark, store):
+    store.upsert_vertices(seed_vertices(names(spark, "a", "b", "gone")))
+    store.edges.append(edges(spark, ("a", "b", 1), ("b", "gone", 1)))
+    store.resample(2)
+    outdated = store.erase(names(spark, "gone"))
+    files = [os.path.join(folder, name) for folder, _, found in os.walk(store.root) for name in found]
+    current = [file for file in files if file.endswith(".parquet") and not file.startswith(tuple(outdated))]
+    assert current and not any("gone" in str(pq.read_table(file).to_pylist()) for file in current)
+    assert rows(store.load_sample().vertices.select("name")) == [("a",), ("b",)]
+
+
+def test_name_variants_job(spark, data_dir):
+    relations = stored_rows(data_dir, "relations")
+    graph = brute_force.adjacency(relations, [name for name, *_ in stored_rows(data_dir, "entities")])
+    best, merged = {}, Counter()
+    survivor = {
+        name: best.setdefault(re.sub("[\t-\r ]+", " ", unicodedata.normalize("NFKC", name).lower()).strip(" "), name)
+        for name in sorted(graph, key=lambda name: (-sum(graph[name].values()), name))
+    }
+    for src, dst, weight in relations:
+        merged[tuple(sorted((survivor[src], survivor[dst])))] += weight
+    expected = [("edge", *pair, weight) for pair, weight in merged.items() if pair[0] != pair[1]]
+    expected += [("name", *pair, None) for pair in survivor.items()]
+    assert_rows(storage.merge_name_variants(spark, data_dir), expected)
+
+
 def test_a_mistyped_feed_is_an_error_and_not_an_empty_stream(spark, store, tmp_path):
     with pytest.raises(PySparkException, match="PATH_NOT_FOUND"):
         run_stage(spark, "stream", store.root, packets=str(tmp_path / "nowhere"))
@@ -115,6 +221,7 @@ def test_a_key_cannot_leave_the_table(spark, store):
         storage.upsert_vertices,
         storage.persist_communities,
         storage.bulk_load_archives,
+        storage.erase_people,
         loading.load_sample_graph,
         loading.append_graph,
         records.decode_records,
@@ -168,6 +275,15 @@ def test_numbering_and_budgets_hold_across_partitions(spark, configure):
     assert_rows(first_edges(table, 0), [])
 
 
+@pytest.mark.parametrize("budget", [1, 123_456])
+def test_a_budget_stores_only_the_keys_around_its_cut(spark, budget):
+    table = spark.range(1_000_000).selectExpr("IF(id % 3 = 0, 'hub', 'p' || id) AS src", "'q' || (1000000 + id) AS dst")
+    with owned_snapshots() as stored:
+        first = first_edges(table, budget)
+    assert first.selectExpr("count(*)", "max(src)", "max(dst)").first() == (budget, "hub", f"q{999_997 + 3 * budget}")
+    assert sum(snapshot.count for snapshot in stored) < 40_000
+
+
 def test_the_random_sample_is_even_and_stable(spark, medium_dir):
     everything = stored_rows(medium_dir, "relations")
     sample = set(rows(loading.random_edge_sample(spark, medium_dir)))
@@ -221,6 +337,21 @@ def test_backfill_loads_each_file_of_a_folder_once(spark, store, tmp_path):
     assert [row[0] for row in rows(quarantine.archives.read())] == ["cut 100%.zip"]
 
 
+def test_no_archive_is_lost_for_its_name_or_size(spark, store, tmp_path, monkeypatch):
+    monkeypatch.setattr("mentionmesh.sources.archives._CHUNK_SIZE", 50)
+    folder, intact = tmp_path / "_news", [".b.zip", "_a.zip", "_old/c.zip", "folder.zip/d/e.zip", "ok.zip"]
+    for path in [*intact, "empty.zip", "_old/empty.zip"]:
+        (folder / path).parent.mkdir(parents=True, exist_ok=True)
+        (folder / path).write_bytes(zipped({"day": f"{record('Ann,0;Bob,1')}\r\n" * 3}) if path in intact else b"")
+    lines = records.archive_lines(spark, "", archive_dir=str(folder), work_dir=str(tmp_path / "batch"))
+    run_stage(spark, "backfill", store.root, archives=str(folder))
+
+    assert rows(lines.select("path", "line_no")) == [(path, line_no) for path in intact for line_no in range(3)]
+    assert rows(store.edges.read()) == [("Ann", "Bob", 15)]
+    for root in (str(tmp_path / "batch"), store.root):
+        assert [row[0] for row in rows(Quarantine(spark, root).archives.read())] == ["_old/empty.zip", "empty.zip"]
+
+
 def expected_tables(vertices, weights):
     return [("vertex", name, name, None, *attributes) for name, attributes in vertices.items()] + [
         ("edge", *pair, weight, None, None, None) for pair, weight in weights.items()

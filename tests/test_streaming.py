@@ -6,15 +6,15 @@ from itertools import count
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from mentionmesh.plans import storage, streams, streams_sql
-from mentionmesh.sources.ledger import Ledger
+from mentionmesh.plans import records, storage, streams, streams_sql
 from mentionmesh.sources.store import GraphStore
-from mentionmesh.sources.tables import stream_table, table_path
+from mentionmesh.sources.tables import SCHEMAS, stream_table, table_path
 from mentionmesh.streaming import ingest
 from mentionmesh.streaming.consumer import checkpointed
 from mentionmesh.streaming.monitors import FrequentPersons, RecentEdges, sliding_edges
+from mentionmesh.streaming.originals import EarliestCopies
 from tests import awkward, brute_force
-from tests.support import add_rows, assert_matches_sql, assert_rows, at, record, rows, stored_rows
+from tests.support import add_rows, assert_matches_sql, assert_rows, at, frame, record, rows, stored_rows
 
 FEEDS = {
     streams.stream_records: "news_packets",
@@ -32,32 +32,6 @@ FEEDS = {
 }
 
 
-class PowerCut(Exception):
-    pass
-
-
-@pytest.fixture
-def with_power_cuts(monkeypatch):
-    """Run a job again and again, stopping it right after each write that it commits."""
-    commit = Ledger._commit
-
-    def commit_and_stop(table, write):
-        commit(table, write)
-        raise PowerCut
-
-    def run(job):
-        with monkeypatch.context() as patch:
-            patch.setattr(Ledger, "_commit", commit_and_stop)
-            for _ in range(20):
-                try:
-                    return job()
-                except (PowerCut, StreamingQueryException) as error:
-                    assert "PowerCut" in f"{error!r} {error}"
-        pytest.fail("The job keeps writing.")
-
-    return run
-
-
 @pytest.fixture
 def feed(tmp_path):
     """Call with person mentions to add one file of packets; returns the data folder."""
@@ -84,7 +58,7 @@ def test_result_is_current_after_each_delivery_despite_stops(spark, tmp_path, wi
         add_rows(data_dir, **{table: awkward.TABLES[table][part::3]})
         result = with_power_cuts(run) if part == 2 else run()
         sql = getattr(streams_sql, job.__name__.upper())
-        if job is streams.stream_increment_graph:
+        if job in (streams.stream_increment_graph, streams.stream_store_and_reload):
             # Newcomers are numbered as they arrive, so batching decides which id each one gets.
             ends = set(rows(result.selectExpr("stack(2, src, src_id, dst, dst_id)")))
             assert len(ends) == len({name for name, _ in ends}) == len({number for _, number in ends} - {None})
@@ -93,7 +67,14 @@ def test_result_is_current_after_each_delivery_despite_stops(spark, tmp_path, wi
 
 
 @pytest.mark.parametrize(
-    "job", [storage.backfill_then_stream, storage.accumulate_edges, streams.stream_frequent_persons]
+    "job",
+    [
+        storage.backfill_then_stream,
+        storage.accumulate_edges,
+        storage.maintain_keyed_store,
+        records.maintain_article_table,
+        streams.stream_frequent_persons,
+    ],
 )
 def test_stops_do_not_change_the_result(spark, awkward_dir, tmp_path, with_power_cuts, job):
     interrupted = with_power_cuts(lambda: job(spark, awkward_dir, work_dir=str(tmp_path)))
@@ -130,6 +111,7 @@ def test_a_running_stream_picks_up_files_and_reports_non_empty_batches(spark, st
     finally:
         query.stop()
     assert [(r.records, r.rejected, r.mentions, r.pairs) for r in reports] == [(3, 1, 3, 2)]
+    assert reports[0].update_seconds > reports[0].reload_seconds >= 0
     assert rows(updater.quarantine.records.read()) == [("packet 1", record("malformed"), "persons")]
 
 
@@ -177,6 +159,22 @@ def test_the_sample_is_filled_once_and_then_only_grows(spark, store, feed):
     assert_rows(store.edges.read(), awkward.TABLES["relations"])
 
 
+def test_what_a_batch_of_articles_shuffles_does_not_grow_with_the_history(spark, tmp_path):
+    def shuffled_bytes():
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        return spark.sparkContext._jsc.sc().statusStore().executorSummary("driver").totalShuffleWrite()
+
+    def cost(history):
+        copies = EarliestCopies(spark, str(tmp_path / str(history)))
+        past = spark.range(history).selectExpr("hash(id) AS fingerprint", "struct(timestamp_seconds(id), id) AS first")
+        copies._firsts.append(past.dropDuplicates(["fingerprint"]))
+        before = shuffled_bytes()
+        copies.update(frame(spark, awkward.TABLES["article_texts"], SCHEMAS["article_texts"]), "batch")
+        return shuffled_bytes() - before
+
+    assert 0 < cost(200_000) < 1.2 * cost(20_000)
+
+
 def assert_frequent(found, truth, share, error):
     total = truth.total()
     assert {name for name, mentions in truth.items() if mentions >= share * total} <= {row[0] for row in found}

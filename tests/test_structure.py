@@ -7,9 +7,11 @@ import random
 import numpy as np
 import pytest
 
-from mentionmesh.operators import centrality, components, cores, neighborhoods, triangles
+from mentionmesh.operators import betweenness, components, cores, neighborhoods, triangles
 from mentionmesh.operators.edges import degrees
+from mentionmesh.operators.graph import Graph
 from mentionmesh.plans import structure, structure_sql
+from mentionmesh.sources.tables import SCHEMAS
 from tests import brute_force
 from tests.graphs import SHAPES, circles, edge_frame, groups
 from tests.support import assert_rows, frame, rows, sql_rows, stored_rows
@@ -39,13 +41,6 @@ def test_truss_at_other_supports(spark, min_support):
     assert_rows(found, [(src, dst, support) for src, dst, _, support in expected])
 
 
-def test_triangles_touching_finds_only_those_with_a_given_corner(spark):
-    around = brute_force.triangles_by_vertex(brute_force.adjacency(circles()))
-    expected = {tuple(sorted((vertex, *pair))) for vertex in (3, 4, 40) for pair in around[vertex]}
-    chosen = frame(spark, [(3,), (4,), (40,), (999,)], "id BIGINT")
-    assert_rows(triangles.triangles_touching(edge_frame(spark, circles()), chosen), expected)
-
-
 def test_components_of_long_chains_when_no_task_sees_much_of_them(spark, configure, monkeypatch):
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "8"})
     monkeypatch.setattr(components, "EDGES_PER_CHUNK", 8)
@@ -58,7 +53,7 @@ def test_components_of_long_chains_when_no_task_sees_much_of_them(spark, configu
 @shapes
 def test_betweenness_is_exact_when_every_vertex_is_sampled(spark, edges):
     expected = brute_force.betweenness(brute_force.adjacency(edges))
-    assert_rows(centrality.betweenness(edge_frame(spark, edges), samples=100), expected.items())
+    assert_rows(betweenness.betweenness(edge_frame(spark, edges), samples=100), expected.items())
 
 
 def test_sampled_betweenness_finds_the_brokers(spark, small_dir):
@@ -69,6 +64,30 @@ def test_sampled_betweenness_finds_the_brokers(spark, small_dir):
     assert np.corrcoef([found[name] for name in exact], list(exact.values()))[0, 1] > 0.95
 
 
+def test_betweenness_is_the_same_in_many_blocks_lanes_and_waves(spark, monkeypatch):
+    for name, value in {"BLOCK_VERTICES": 16, "LANE_ARCS": 40, "MAX_WAVE": 32}.items():
+        monkeypatch.setattr(betweenness, name, value)
+    expected = brute_force.betweenness(brute_force.adjacency(circles()))
+    assert_rows(betweenness.betweenness(edge_frame(spark, circles()), samples=100), expected.items())
+
+
+def test_four_fifths_of_the_fifty_top_brokers_besides_the_hub_are_found(spark, medium_dir):
+    def top(scores):
+        return set(sorted(scores, key=scores.get)[-51:-1])
+
+    exact = top(brute_force.betweenness_by_levels(brute_force.strong_graph(medium_dir)))
+    for seed in range(3):
+        assert len(exact & top(dict(rows(structure.approx_betweenness(spark, medium_dir, seed=seed))))) >= 40
+
+
+def test_analyses_of_a_grown_graph_do_not_depend_on_its_ids(spark):
+    base = Graph.from_edges(frame(spark, [("b", "c", 2)], SCHEMAS["relations"]))
+    added = frame(spark, [("a", "b", 1), ("a", "c", 1)], SCHEMAS["relations"])
+    grown = base.append(frame(spark, [("a",), ("b",), ("c",)], "name STRING"), added)
+    assert rows(components.named_components(grown)) == [(name, "a", 3) for name in "abc"]
+    assert rows(triangles.overlap(grown.edges).select("shared", "overlap")) == [(1, 1)] * 3
+
+
 def test_reach_estimates_are_close(spark, data_dir):
     graph = brute_force.strong_graph(data_dir)
     found = rows(structure.approx_reach(spark, data_dir))
@@ -104,6 +123,12 @@ def test_triangle_total_job(spark, data_dir):
     assert found[3] == pytest.approx(3 * found[2] / wedges if wedges else 0)
 
 
+def test_the_triangle_job_samples_when_its_error_allows(spark, medium_dir):
+    [(*_, total)] = sql_rows(medium_dir, structure_sql.EXACT_TRIANGLE_TOTAL)
+    [found] = rows(structure.approx_triangle_total(spark, medium_dir, error=0.2, risk=0.01))
+    assert total != found[2] == pytest.approx(total, rel=0.2)
+
+
 def test_triangle_estimate_from_a_true_sample(spark):
     size, cliques = 20, 2000
     pairs = [(a, b) for a in range(size) for b in range(a + 1, size)]
