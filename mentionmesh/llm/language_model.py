@@ -25,7 +25,7 @@ from mentionmesh.llm.elias_fano import ABSENT, NgramTrie
 from mentionmesh.llm.task_files import empty_folder, mapped, published
 from mentionmesh.llm.vocabulary import Unigrams, count_words, encode, tokenize
 from mentionmesh.llm.words import combine
-from mentionmesh.scratch import new_folder
+from mentionmesh.scratch import materialize, new_folder
 
 _CELLS = "shard INT, block BIGINT, packed BINARY"
 _SCORES = "doc_id BIGINT, is_training BOOLEAN, n_tokens BIGINT, n_known BIGINT, base_score DOUBLE, score DOUBLE"
@@ -69,7 +69,7 @@ class TrigramModel:
         blocks = self.corpus if docs is None else encode(tokenize(docs, F.lit(False)), self.vocabulary)
         unigrams, smoothing, shards = self.unigrams, self.smoothing, self.shards
         asked = _deal(blocks, unigrams.end, shards, is_counting=False).sortWithinPartitions("shard")
-        answers = asked.mapInArrow(partial(_answer, folder=self.folder, filled=self.filled), _CELLS)
+        answers = materialize(asked.mapInArrow(partial(_answer, folder=self.folder, filled=self.filled), _CELLS))
         return (
             blocks.groupBy("block")
             .cogroup(answers.groupBy("block"))
@@ -97,7 +97,7 @@ def train_trigram_model(
     shards = max(spark.sparkContext.defaultParallelism, -(-unigrams.tokens // tokens_per_shard))
     cells = _deal(corpus, unigrams.end, shards, is_counting=True).groupBy("shard")
     written = cells.applyInArrow(lambda shard: _write_shard(shard, folder, unigrams, smoothing), "shard INT")
-    filled = frozenset(written.toArrow()["shard"].to_pylist())
+    filled = frozenset(materialize(written, shards).toArrow()["shard"].to_pylist())
     return TrigramModel(folder, shards, filled, vocabulary, unigrams, smoothing, corpus)
 
 
