@@ -35,7 +35,7 @@ ATTRIBUTE_TOKENS = {
     "footer": "foot footer contentinfo colophon copyright legal",
     "sidebar": "aside complementary popular rail recommended related side sidebar trending widget share social",
     "advert": "ad ads adsbygoogle advert advertisement advertising banner promo sponsor sponsored",
-    "notice": "alert consent cookie cookies disclaimer gdpr login modal newsletter notice popup search signup subscribe",
+    "notice": "alert consent cookie cookies disclaimer gdpr login modal newsletter notice popup signup subscribe",
     "comment": "comment comments discussion replies reply respond responses feedback",
 }
 TAGS, HINTS = list(TAG_KINDS), list(ATTRIBUTE_TOKENS)

@@ -63,7 +63,7 @@ class _Layout:
         if rng.random() < 0.3:
             tag = rng.choice(["a", "a", "b", "em"])
             text += f" <{tag}>{self._words(1, 4)}</{tag}> {self._words(1, 20)}"
-        return rng.choice([f"<p>{text}</p>"] * 16 + [f"<p><b>{text}</b></p>"] * 2 + [f"{text}<br>", f"<div>{text}</div>"])
+        return rng.choices(["<p>{}</p>", "<p><b>{}</b></p>", "{}<br>", "<div>{}</div>"], [16, 2, 1, 1])[0].format(text)
 
     def _subheading(self) -> str:
         return f"<h2>{self._words(1, 8)}</h2>"

@@ -15,11 +15,11 @@ lines AS (
 
 
 def _windows(width: int) -> str:
-    phrases = f"[array_to_string(words[place : place + {width - 1}], ' ') FOR place IN range(1, len(words) - {width - 2})]"
+    phrase = " || ' ' || ".join(f"unnest(words[{first + 1}:])" for first in range(width))
     return f"""
 windows AS (
-    SELECT row, unnest(phrases) AS phrase, generate_subscripts(phrases, 1) AS place
-    FROM (SELECT row, {phrases} AS phrases FROM numbered)
+    FROM (SELECT row, {phrase} AS phrase, generate_subscripts(words, 1) AS place FROM numbered)
+    WHERE phrase IS NOT NULL
 )"""
 
 

@@ -95,7 +95,8 @@ def assert_clashing_columns_survive(result) -> None:
 
 
 def write_corpus(folder, docs=(), pages=(), items=()) -> str:
-    for name, content, ddl in (("documents", docs, DOCUMENTS), ("pages", pages, PAGES), ("benchmark", items, BENCHMARK)):
+    tables = [("documents", docs, DOCUMENTS), ("pages", pages, PAGES), ("benchmark", items, BENCHMARK)]
+    for name, content, ddl in tables:
         table = arrow_table(list(content), ddl)
         for extra in [*CLASHING, "kept", "n_words", "n_lines", "contaminated", "is_first", "offset", "length"]:
             table = table.append_column(extra, pa.array([extra] * len(table), pa.string()))

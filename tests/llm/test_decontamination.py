@@ -4,7 +4,14 @@ import re
 
 from mentionmesh.llm import decontamination, queries
 from mentionmesh.llm.decontamination import mark_contamination
-from tests.llm.corpora import BENCHMARK, assert_clashing_columns_survive, documents, prose, stored, with_clashing_columns
+from tests.llm.corpora import (
+    BENCHMARK,
+    assert_clashing_columns_survive,
+    documents,
+    prose,
+    stored,
+    with_clashing_columns,
+)
 from tests.support import assert_rows, frame, rows
 
 QUESTION = "{0} gives {1} {2} {3} of flour, then {4} asks {5} for {6} {3} and {0} thanks {1} for it."

@@ -68,4 +68,5 @@ def test_similarity_is_the_cosine_of_weighted_terms(spark):
     found = match_templates(frame(spark, [("x y",)], "passage STRING"), [("same", "X, y."), ("half", "x"), ("no", "z")])
     # Of three licenses, two use "x" and one uses "y" and "x y".
     common, rare = 1.405465108, 2.098612289
-    assert dict(rows(found.drop("passage"))) == pytest.approx({"same": 1, "half": common / (common**2 + 2 * rare**2) ** 0.5})
+    expected = {"same": 1, "half": common / (common**2 + 2 * rare**2) ** 0.5}
+    assert dict(rows(found.drop("passage"))) == pytest.approx(expected)
