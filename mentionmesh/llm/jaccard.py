@@ -9,6 +9,7 @@ group of near copies costs about one comparison per member.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 from fractions import Fraction
 from itertools import accumulate
@@ -22,7 +23,8 @@ from mentionmesh.operators.components import connected_components
 from mentionmesh.operators.relational import aggregate
 from mentionmesh.scratch import Snapshot, materialize
 
-# Leaders are tried at most this often, and while this many pairs per posting are open. The rest is scanned in full.
+# Leaders are tried at most this often, while more than this many pairs per posting are open and each
+# pass halves them. The rest is scanned in full.
 LEADER_PASSES = 4
 OPEN_PAIRS_PER_POSTING = 2
 # A long list is scanned in tiles of about this many postings.
@@ -59,25 +61,25 @@ def near_duplicate_groups(
     bound = _Threshold(Fraction(threshold).limit_denominator(10**6))
     texts = docs.select(text_key(F.col("text")).alias("key"), "text", "doc_id")
     screened = count_shared_shingles(texts.select("key", "text"), width)
-    sizes = materialize(aggregate(screened, ["key"], size="max(size)", shared="max(shared)"))
-    promising = sizes.where(f"size > 0 AND shared >= {bound.least_overlap('size')}")
-    distinct = texts.select("key", "text").join(promising, "key", "left_semi").dropDuplicates(["key"])
+    sizes = Snapshot(aggregate(screened, ["key"], size="max(size)", shared="max(shared)"))
+    promising = sizes.rows.where(f"size > 0 AND shared >= {bound.least_overlap('size')}")
+    distinct = texts.select("key", "text").dropDuplicates(["key"]).join(promising, "key")
     shingled = distinct.select("key", shingle_set(F.col("text"), width).alias("shingles"))
     sets = materialize(shingled.withColumn("id", F.monotonically_increasing_id()))
     linked = sets.select("key", "id").join(_connect(sets, bound, boundary), "id").drop("id")
 
     # Each distinct text names its first row; those of a component then agree on the first of all.
-    firsts = aggregate(texts, ["key"], doc_id="min(doc_id)").join(sizes, "key").join(linked, "key", "left")
+    firsts = aggregate(texts, ["key"], doc_id="min(doc_id)").join(sizes.rows, "key").join(linked, "key", "left")
     first = "struct(doc_id IS NULL AS is_unnamed, doc_id, key) AS first"
-    firsts = materialize(firsts.selectExpr("key", "size", "component", first))
+    firsts = materialize(firsts.selectExpr("key", "size", "component", first), sizes.count)
     grouped = firsts.where("component IS NOT NULL")
-    agreed = grouped.drop("first").join(materialize(aggregate(grouped, ["component"], first="min(first)")), "component")
-    groups = agreed.unionByName(firsts.where("component IS NULL"))
-    groups = materialize(groups.selectExpr("key", "size", "first.doc_id AS first_id", "first.key = key AS leads"))
+    agreed = materialize(aggregate(grouped, ["component"], first="min(first)"), sizes.count)
+    groups = grouped.drop("first").join(agreed, "component").unionByName(firsts.where("component IS NULL"))
+    groups = groups.selectExpr("key", "size", "first.doc_id AS first_id", "first.key = key AS leads")
     return annotate(
         docs,
         text_key(F.col("text")),
-        groups,
+        materialize(groups, sizes.count),
         lambda group: {
             "n_shingles": group["size"],
             "component_id": F.when(group["size"] > 0, group["first_id"]).otherwise(F.col("doc_id")),
@@ -105,7 +107,7 @@ def _connect(sets: DataFrame, bound: _Threshold, boundary: int | None) -> DataFr
     prefixes = _prefixes(sets, bound)
     boundary = choose_boundary(prefixes) if boundary is None else boundary
     postings = Snapshot(_postings(prefixes, bound, boundary).withColumn("component", F.col("id")))
-    affordable = OPEN_PAIRS_PER_POSTING * postings.count
+    total, open_pairs = postings.count, math.inf
     links = sets.selectExpr("id AS src", "id AS dst").limit(0)
 
     # A list's leader is compared with all its members and then leaves the list. The first leader has
@@ -113,19 +115,23 @@ def _connect(sets: DataFrame, bound: _Threshold, boundary: int | None) -> DataFr
     for attempt in range(LEADER_PASSES):
         priority = f"xxhash64(id, {attempt})" if attempt else "shared / size"
         leaders = aggregate(postings.rows, ["signature"], other=f"max(struct({priority}, id, size, reach, component))")
-        followers = materialize(postings.rows.join(materialize(leaders), "signature").where("id != other.id"))
-        links = materialize(links.unionByName(_verified(followers, sets, bound)))
+        followers = postings.rows.join(materialize(leaders, total), "signature").where("id != other.id")
+        followers = postings.advance(followers, total)
+        links = materialize(links.unionByName(_verified(followers.rows, sets, bound, total)), total)
         components = connected_components(links)
-        labelled = followers.drop("other", "component").join(components, "id", "left")
-        postings = postings.advance(labelled.withColumn("component", F.coalesce("component", "id")))
-        lists = Snapshot(_open_lists(postings.rows), pairs="sum(double(members) * outsiders)")
+        labelled = followers.rows.select("id", "size", "shared", "signature", "reach").join(components, "id", "left")
+        postings = followers.advance(labelled.withColumn("component", F.coalesce("component", "id")), total)
+        lists = Snapshot(_open_lists(postings.rows), total, pairs="sum(double(members) * outsiders)")
         if not lists.count:
             return components
-        if lists.measured["pairs"] <= affordable:
+        # A posting whose reach is too short for the smallest set of its list can meet nobody there.
+        members = postings.rows.join(lists.rows, "signature").where(bound.suffices("reach", "size", "smallest"))
+        postings = postings.advance(members, total)
+        if not OPEN_PAIRS_PER_POSTING * total < lists.measured["pairs"] <= open_pairs / 2:
             break
-        postings = postings.advance(postings.rows.join(lists.rows, "signature", "left_semi"))
+        open_pairs = lists.measured["pairs"]
 
-    late = Snapshot(_verified(_scan(postings.rows, lists.rows, bound), sets, bound))
+    late = Snapshot(_verified(_scan(postings.rows), sets, bound))
     return connected_components(links.unionByName(late.rows)) if late.count else components
 
 
@@ -173,22 +179,23 @@ def _open_lists(postings: DataFrame) -> DataFrame:
     ).where("outsiders > 0")
 
 
-def _scan(postings: DataFrame, lists: DataFrame, bound: _Threshold) -> DataFrame:
+def _scan(members: DataFrame) -> DataFrame:
     """Let each member outside a list's largest component meet the others, one tile of the list at a time."""
-    members = postings.join(lists, "signature").where(bound.suffices("reach", "size", "smallest"))
-    members = materialize(members.withColumn("tiles", F.expr(f"members DIV {TILE_SIZE} + 1")))
+    members = members.withColumn("tiles", F.expr(f"members DIV {TILE_SIZE} + 1"))
     outsiders = members.where("component != majority").selectExpr(
         "signature", "struct(id, size, reach, component) AS other", "explode(sequence(0L, tiles - 1)) AS tile"
     )
     tiled = members.withColumn("tile", F.expr("pmod(xxhash64(id), tiles)"))
-    return tiled.join(outsiders, ["signature", "tile"]).where("component = majority OR id < other.id")
+    # The planner doesn't see that the tiles multiply the rows, and might broadcast them.
+    return tiled.join(outsiders.hint("merge"), ["signature", "tile"]).where("component = majority OR id < other.id")
 
 
-def _verified(meetings: DataFrame, sets: DataFrame, bound: _Threshold) -> DataFrame:
+def _verified(meetings: DataFrame, sets: DataFrame, bound: _Threshold, at_most: int | None = None) -> DataFrame:
     """``(src, dst)`` for the postings that are similar to the ``other`` that they met, and not yet connected."""
     within_reach = bound.suffices("least(reach, other.reach)", "size", "other.size")
     pairs = meetings.where(f"component != other.component AND {within_reach}")
-    pairs = materialize(pairs.selectExpr("least(id, other.id) AS src", "greatest(id, other.id) AS dst").distinct())
+    pairs = pairs.selectExpr("least(id, other.id) AS src", "greatest(id, other.id) AS dst")
+    pairs = materialize(pairs.distinct(), at_most)
     for end in ("src", "dst"):
         pairs = pairs.join(sets.selectExpr(f"id AS {end}", f"shingles AS {end}_set"), end)
     is_similar = bound.suffices("size(array_intersect(src_set, dst_set))", "size(src_set)", "size(dst_set)")
