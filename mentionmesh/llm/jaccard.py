@@ -29,6 +29,8 @@ LEADER_PASSES = 4
 OPEN_PAIRS_PER_POSTING = 2
 # A long list is scanned in tiles of about this many postings.
 TILE_SIZE = 256
+# Shuffling and storing a posting costs about as much as scanning this many entries of a list.
+POSTING_COST = 250
 
 
 @dataclass(frozen=True)
@@ -94,8 +96,8 @@ def choose_boundary(prefixes: DataFrame) -> int:
         prefixes,
         [F.expr("int(4 * log2(size)) AS band")],
         largest="max(size)",
-        subsets="sum(double(size(prefix)) * (size(prefix) - 1) / 2)",
-        scans="sum(aggregate(prefix.holders, 0D, (total, holders) -> total + holders))",
+        subsets=f"sum({POSTING_COST}D * size(prefix) * (size(prefix) - 1) / 2)",
+        scans=f"sum(aggregate(prefix.strangers, 0D, (total, strangers) -> total + {POSTING_COST} + strangers))",
     ).collect()
     costs.sort()
     extra_work = accumulate(row.subsets - row.scans for row in costs)
@@ -136,15 +138,22 @@ def _connect(sets: DataFrame, bound: _Threshold, boundary: int | None) -> DataFr
 
 
 def _prefixes(sets: DataFrame, bound: _Threshold) -> DataFrame:
-    """``(id, size, shared, prefix)``. A set's own shingles come first in the order; ``prefix`` leaves them out."""
-    postings = sets.selectExpr("id", "bigint(size(shingles)) AS size", "shingles")
-    postings = postings.selectExpr("id", "size", "explode(shingles) AS shingle")
-    common = Snapshot(aggregate(postings, ["shingle"], holders="count(*)").where("holders > 1"))
+    """``(id, size, shared, prefix)``. A set's own shingles come first in the order; ``prefix`` leaves them out.
+
+    Each prefix shingle has its ``holders``, and an estimate of how many are ``strangers`` to a typical
+    one of them: only those must be scanned. Near copies mostly share their least hash and so the sign
+    drawn from it, which makes the square of the summed signs count the pairs of near copies.
+    """
+    sign = "1 - 2 * (array_min(shingles) & 1) AS sign"
+    postings = sets.selectExpr("id", "bigint(size(shingles)) AS size", sign, "shingles")
+    postings = postings.selectExpr("id", "size", "sign", "explode(shingles) AS shingle")
+    counts = {"holders": "count(*)", "strangers": "bigint(count(*) - pow(sum(sign), 2) / count(*))"}
+    common = Snapshot(aggregate(postings, ["shingle"], **counts).where("holders > 1"))
     ordered = aggregate(
         postings.join(common.rows, "shingle").repartition("id"),
         ["id", "size"],
         shared="count(*)",
-        rarest="sort_array(collect_list(struct(holders, shingle)))",
+        rarest="sort_array(collect_list(struct(holders, shingle, strangers)))",
     )
     spare = f"shared - {bound.least_overlap('size')}"
     prefix = f"slice(rarest, 1, int({spare} + 2)) AS prefix"

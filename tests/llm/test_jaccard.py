@@ -88,8 +88,9 @@ def test_a_large_group_of_near_copies_is_not_compared_pair_by_pair(spark, monkey
 
 
 def test_the_boundary_follows_the_cost(spark):
-    def boundary(holders):
-        prefix = f"array_repeat(struct({holders}L AS holders, 0L AS shingle), int(size / 5)) AS prefix"
-        return jaccard.choose_boundary(spark.sql("SELECT explode(array(20L, 200L, 2000L)) AS size").selectExpr("*", prefix))
+    def boundary(strangers):
+        sizes = spark.sql("SELECT explode(array(20L, 200L, 2000L)) AS size")
+        prefix = f"array_repeat(struct({strangers}L AS strangers), int(size / 5)) AS prefix"
+        return jaccard.choose_boundary(sizes.selectExpr("size", prefix))
 
-    assert [boundary(holders) for holders in (1, 2, 50, 1000)] == [0, 20, 200, 2000]
+    assert [boundary(strangers) for strangers in (1, 500, 10_000, 100_000)] == [0, 20, 200, 2000]
