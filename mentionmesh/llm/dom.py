@@ -25,13 +25,14 @@ TAG_KINDS = {
     "heading": "h2 h3 h4 h5 h6",
     "paragraph": "p blockquote pre figcaption caption summary",
     "list": "ul ol dl table thead tbody tfoot tr",
-    "item": "li dt dd td th",
+    "item": "li dt dd",
+    "cell": "td th",
 }
 # Parts of class names, ids and roles, by what they usually mark.
 ATTRIBUTE_TOKENS = {
     "content": "article articlebody body content entry main post prose story text",
     "navigation": "breadcrumb breadcrumbs crumbs links menu nav navbar navigation pager pagination skip tags toolbar",
-    "header": "head header masthead topbar logo brand",
+    "header": "head header masthead topbar logo brand search",
     "footer": "foot footer contentinfo colophon copyright legal",
     "sidebar": "aside complementary popular rail recommended related side sidebar trending widget share social",
     "advert": "ad ads adsbygoogle advert advertisement advertising banner promo sponsor sponsored",
@@ -127,13 +128,15 @@ def node_features(forest: Forest) -> np.ndarray:
 
     # Depth, siblings, and the nearest container: a text block has no siblings to speak of.
     siblings = np.bincount(parents[depths > 0], minlength=len(parents))[parents]
-    box = forest.nearest((is_kind["container"] | is_kind["article"] | is_furniture | is_header) & ~is_text)
-    prose = np.bincount(box, forest.sizes - forest.links, len(box))
+    is_box = is_kind["container"] | is_kind["cell"] | is_kind["article"] | is_furniture | is_header
+    box = forest.nearest(is_box & ~is_text)
+    outer = box[parents[box]]
+    prose = np.bincount(box, forest.sizes - forest.links, len(box)) / np.maximum((size - links)[roots], 1)
     titles = np.bincount(box, is_kind["headline"] & is_text, len(box))
     before = offsets_of(is_kind["headline"] & is_text & (furniture == roots))
     family = [depths, siblings, size / np.maximum(size[parents], 1), size[parents] / np.maximum(siblings, 1)]
-    family += [link_density[parents], link_density[box], blocks[box], titles[box], titles[parents[box]]]
-    family += [prose[box] / np.maximum((size - links)[roots], 1), box == content, before[1:] - before[roots]]
+    family += [link_density[parents], link_density[box], blocks[box], titles[box], titles[outer]]
+    family += [prose[box], prose[outer], box == content, is_kind["cell"][box], before[1:] - before[roots]]
     return np.array(density + markup + family, np.float32)
 
 

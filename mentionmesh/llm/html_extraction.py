@@ -27,7 +27,7 @@ def train_extractor(
     labelled: DataFrame | None = None,
     sample_pages: int = 200,
     max_sample_page_bytes: int = 256 * 1024,
-    layouts: int = 500,
+    layouts: int = 700,
 ) -> BoostedTrees:
     """Fit the node classifier on ``layouts`` random layouts that are filled with the prose of ``pages``.
 

@@ -10,6 +10,7 @@ from mentionmesh.llm.dom import ATTRIBUTE_TOKENS, LABEL_ATTRIBUTE
 
 # The element that a well-marked page uses for each part, where there is one.
 _LANDMARKS = {"content": "article", "navigation": "nav", "header": "header", "footer": "footer", "sidebar": "aside"}
+_PARAGRAPH_FORMS = ["<p>{}</p>", "<p><b>{}</b></p>", "{}<br>", "<div>{}</div>"]
 
 
 def labelled_layouts(paragraphs: Sequence[str], count: int, seed: int = 0) -> list[str]:
@@ -24,11 +25,14 @@ class _Layout:
     def __init__(self, prose: list[list[str]], rng: random.Random):
         self._prose, self._rng = prose, rng
         self._naming = rng.choice(["landmarks", "landmarks", "classes", "classes", "none"])
+        self._paragraph_habit = rng.choices([(16, 2, 1, 1), (1, 0, 8, 0), (0, 0, 0, 1)], [8, 1, 2])[0]
+        self._uses_tables = self._naming == "none" and rng.random() < 0.3
 
     def page(self) -> str:
         rng = self._rng
         middle = self._some(self._menu, self._advert, self._sidebar, chance=0.2) + self._article()
         middle += self._some(self._comments, self._sidebar, self._advert, self._form, chance=0.4)
+        middle += self._some(self._teasers, chance=0.15)
         if rng.random() < 0.5:
             middle = f"<main>{middle}</main>" if self._naming == "landmarks" else self._box("content", middle)
         body = self._some(self._notice, self._header, self._menu, self._advert, chance=0.6) + middle
@@ -63,7 +67,7 @@ class _Layout:
         if rng.random() < 0.3:
             tag = rng.choice(["a", "a", "b", "em"])
             text += f" <{tag}>{self._words(1, 4)}</{tag}> {self._words(1, 20)}"
-        return rng.choices(["<p>{}</p>", "<p><b>{}</b></p>", "{}<br>", "<div>{}</div>"], [16, 2, 1, 1])[0].format(text)
+        return rng.choices(_PARAGRAPH_FORMS, self._paragraph_habit)[0].format(text)
 
     def _subheading(self) -> str:
         return f"<h2>{self._words(1, 8)}</h2>"
@@ -108,6 +112,13 @@ class _Layout:
     def _sidebar(self) -> str:
         return self._part("sidebar", self._some(self._subheading, self._blurb, lambda: self._links(9), chance=0.7))
 
+    def _teasers(self) -> str:
+        def teaser() -> str:
+            text = f"<h3><a>{self._words(2, 9)}</a></h3>{self._paragraph()}"
+            return f"<article>{text}</article>" if self._naming == "landmarks" else self._box("content", text)
+
+        return self._part(self._rng.choice(["sidebar", ""]), self._several(teaser, 1, 4))
+
     def _button(self) -> str:
         return f"<button>{self._words(1, 2)}</button>"
 
@@ -129,6 +140,8 @@ class _Layout:
         mark = f'{LABEL_ATTRIBUTE}="{label}"'
         if self._naming == "landmarks" and role in _LANDMARKS and self._rng.random() < 0.9:
             return f"<{_LANDMARKS[role]} {mark}>{content}</{_LANDMARKS[role]}>"
+        if self._uses_tables:
+            return f"<table><tr><td {mark}>{content}</td></tr></table>"
         return self._box(role, content, mark)
 
     def _box(self, role: str, content: str, mark: str = "") -> str:
