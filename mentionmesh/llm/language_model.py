@@ -10,16 +10,18 @@ distinct trigrams to their shards, which map their file into memory and answer w
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import partial
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mentionmesh.files import Location
 from mentionmesh.llm.arrays import offsets_of, pack_columns, run_offsets, unpack_columns
 from mentionmesh.llm.elias_fano import ABSENT, NgramTrie
 from mentionmesh.llm.task_files import empty_folder, mapped, published
@@ -57,7 +59,22 @@ class TrigramModel:
     vocabulary: DataFrame
     unigrams: Unigrams
     smoothing: Smoothing
-    corpus: DataFrame
+    corpus: DataFrame | None = None
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> TrigramModel:
+        """Open a saved model. It doesn't remember its corpus, so it must be given the texts to score."""
+        shards, filled, unigrams, smoothing = json.loads(Location(spark, f"{folder}/model.json").read_text())
+        unigrams |= {name: np.array(unigrams[name]) for name in ("first_ids", "counts")}
+        vocabulary = spark.read.parquet(f"{folder}/vocabulary")
+        return cls(folder, shards, frozenset(filled), vocabulary, Unigrams(**unigrams), Smoothing(**smoothing))
+
+    def save(self) -> None:
+        """Put the word ids and counts beside the tries, so that a later application can load the model."""
+        self.vocabulary.write.parquet(f"{self.folder}/vocabulary")
+        parts = [self.shards, sorted(self.filled), asdict(self.unigrams), asdict(self.smoothing)]
+        description = Location(self.vocabulary.sparkSession, f"{self.folder}/model.json")
+        description.claim(json.dumps(parts, default=np.ndarray.tolist))
 
     def score(self, docs: DataFrame | None = None) -> DataFrame:
         """``(doc_id, is_training, n_tokens, n_known, base_score, score)`` per row; by default, of the corpus.

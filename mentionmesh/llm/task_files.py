@@ -7,10 +7,10 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem, LocalFileSystem
+from pyarrow.fs import LocalFileSystem
 from pyspark.sql import SparkSession
 
-from mentionmesh.files import Location
+from mentionmesh.files import Location, task_path
 
 
 def empty_folder(spark: SparkSession, path: str) -> str:
@@ -22,16 +22,10 @@ def empty_folder(spark: SparkSession, path: str) -> str:
     return folder.qualified()
 
 
-def _resolve(uri: str) -> tuple[FileSystem, str]:
-    if "://" in uri and not uri.startswith("file:"):
-        return FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
-    return LocalFileSystem(), uri.removeprefix("file:").removeprefix("//")
-
-
 @contextmanager
 def published(uri: str) -> Iterator[pa.NativeFile]:
     """Write a file that appears whole or not at all. A task's retry replaces what it wrote before."""
-    system, path = _resolve(uri)
+    system, path = task_path(uri)
     draft = f"{path.rpartition('/')[0]}/.draft-{uuid.uuid4().hex}"
     with system.open_output_stream(draft, compression=None, buffer_size=2**20) as stream:
         yield stream
@@ -39,12 +33,12 @@ def published(uri: str) -> Iterator[pa.NativeFile]:
 
 
 def opened(uri: str) -> pa.NativeFile:
-    system, path = _resolve(uri)
+    system, path = task_path(uri)
     return system.open_input_file(path)
 
 
 def mapped(uri: str) -> pa.Buffer:
     """A file's bytes: memory-mapped from a mounted folder, and fetched from any other store."""
-    system, path = _resolve(uri)
+    system, path = task_path(uri)
     with pa.memory_map(path) if isinstance(system, LocalFileSystem) else system.open_input_file(path) as file:
         return file.read_buffer()

@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from mentionmesh.llm import queries
 from mentionmesh.llm.arrays import pack_columns, unpack_columns
 from mentionmesh.llm.elias_fano import ABSENT, EliasFano, NgramTrie
-from mentionmesh.llm.language_model import Smoothing, quantize, train_trigram_model
+from mentionmesh.llm.language_model import Smoothing, TrigramModel, quantize, train_trigram_model
 from tests.llm.corpora import documents, lower, prose, stored, words
 from tests.support import assert_rows, rows
 
@@ -61,10 +61,11 @@ def test_job(spark, corpus_dir):
     assert_rows(queries.language_model_scores(spark, corpus_dir), expected)
 
 
-def test_new_texts_score_alike_with_many_shards_and_quantizing_costs_little(spark, tmp_path):
+def test_a_saved_model_of_many_shards_scores_new_texts_and_quantizing_costs_little(spark, tmp_path):
     training = [prose(number % 7, 80) for number in range(20)]
     texts = [training[0], " ".join(reversed(words(training[0]))), prose("new", 80), None]
-    model = train_trigram_model(documents(spark, training), folder=str(tmp_path), tokens_per_shard=40)
+    train_trigram_model(documents(spark, training), folder=str(tmp_path), tokens_per_shard=40).save()
+    model = TrigramModel.load(spark, str(tmp_path))
     found = [row[2:] for row in rows(model.score(documents(spark, texts)))]
     assert len(list(tmp_path.glob("*.trie"))) > 30
     assert found == [pytest.approx(PlainModel(training).scores(text)) for text in texts]
