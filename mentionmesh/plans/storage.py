@@ -93,8 +93,9 @@ def maintain_keyed_store(spark: SparkSession, data_dir: str, *, work_dir: str |
     store = open_store(spark, data_dir, work_dir)
     columns = "known BOOLEAN, community STRING, fullrun BOOLEAN, out_edges BIGINT, out_weight BIGINT, top_dst STRING"
     answers = Ledger(spark, f"{store.root}/lookups", f"batch_no INT, name STRING, {columns}")
-    store.compact()
-    store.upsert_vertices(vertices.last_writes(read_table(spark, data_dir, "entity_writes")), "entity-writes")
+    if not store.vertices.has("entity-writes"):
+        store.compact()
+        store.upsert_vertices(vertices.last_writes(read_table(spark, data_dir, "entity_writes")), "entity-writes")
     watched = Snapshot(read_table(spark, data_dir, "watchlist").dropna().distinct().selectExpr("name", "name AS src"))
     batches = deliveries(spark, data_dir)
     for batch_no, delivery in batches:

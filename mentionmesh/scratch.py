@@ -34,14 +34,16 @@ _snapshot_folders: dict[str, str] = {}
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that all executors share. Only a local session may go without the setting."""
+    """The folder that all executors share. Only a local session may go without it, and gets one until it ends."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
     if not context.master.startswith("local"):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="mentionmesh-"))
+    folder = tempfile.mkdtemp(prefix="mentionmesh-")
+    Location(spark, folder).make_folder(temporary=True)
+    context.setCheckpointDir(folder)
     return context.getCheckpointDir()
 
 

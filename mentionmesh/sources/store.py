@@ -109,7 +109,8 @@ class GraphStore:
         offered = materialize(offered)
         present = materialize(self.vertices.matching(Snapshot(_end_names(offered))).select("name"))
         known, new = Graph(self._sample_ids.read(), edges).identify(_end_names(edges_among(offered, present)))
-        self._sample_ids.append(new)
+        if not new.isEmpty():
+            self._sample_ids.append(new)
         changed = _with_ids(offered, known.unionByName(new)).where("gain IS NOT NULL OR src_id IS NOT NULL")
         changed = changed.selectExpr("*", "coalesce(gain, 0) AS weight", "waited OR src_id IS NULL AS was_dangling")
         return self.sample.append(changed.drop("waited"), key, F.sum("weight").alias("added"))["added"] or 0
