@@ -3,6 +3,10 @@
 Each document's two histograms are compared with a language reference by Jensen-Shannon distance,
 which lies between 0 and 1. A short text's histogram is noisy, so it is allowed to lie further away,
 and below a minimum length it isn't judged at all.
+
+A reference is a median of means. All documents are dealt to a few panels, copies and most near copies
+to the same one, and each bin gets its median share among the panels. A junk text that fills a third
+of the corpus then bends one panel, and not the reference.
 """
 
 from __future__ import annotations
@@ -18,14 +22,26 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mentionmesh.llm.arrays import covered, flat_bytes, offsets_of, owners_of, run_offsets, struct_array
+from mentionmesh.llm.arrays import covered, flat_bytes, list_array, offsets_of, owners_of, run_offsets, struct_array
 from mentionmesh.llm.tables import with_fields
-from mentionmesh.llm.words import WHITE_SPACE, Words, by_slices, combine, hash_strings, sliced, slide, windows_within
+from mentionmesh.llm.words import (
+    WHITE_SPACE,
+    Words,
+    by_slices,
+    combine,
+    hash_strings,
+    sliced,
+    slices,
+    slide,
+    windows_within,
+)
 from mentionmesh.operators.relational import aggregate, top_per_group
 from mentionmesh.scratch import materialize
 
 CHARACTER_CLASSES = ("letter", "capital", "digit", "space", "punctuation", "symbol", "other")
 SYMBOLS = "#*$%&|<>"
+# The median of seven panels withstands three groups of copies per language, however large.
+PANELS = 7
 
 _SPACE, _SYMBOL = CHARACTER_CLASSES.index("space"), CHARACTER_CLASSES.index("symbol")
 _AROUND_WORDS = ".,;:!?\"'()[]«»“”„‘’¿¡"
@@ -37,11 +53,11 @@ _MEASURES = (
 
 @dataclass(frozen=True)
 class LanguageReference:
-    """A language's counts of each character class, and of each of its ``common_words`` followed by all others."""
+    """A language's shares of each character class, and of each of its ``common_words`` followed by all others."""
 
-    character_counts: tuple[int, ...]
+    character_shares: tuple[float, ...]
     common_words: tuple[str, ...]
-    word_counts: tuple[int, ...]
+    word_shares: tuple[float, ...]
 
 
 @dataclass(frozen=True)
@@ -69,22 +85,24 @@ def language_references(
     Only the ``max_languages`` largest are fetched. The others' documents meet the nearest reference.
     """
     texts = docs.select(F.coalesce("lang", F.lit("")).alias("lang"), "text")
-    counts = texts.mapInArrow(_count_features, "lang STRING, kind STRING, item STRING, n BIGINT")
-    totals = aggregate(counts, ["lang", "kind", "item"], n="sum(n)")
+    counts = texts.mapInArrow(_count_features, "lang STRING, kind STRING, item STRING, counts ARRAY<BIGINT>")
+    sums = [f"sum(counts[{panel}])" for panel in range(PANELS)]
+    totals = aggregate(counts, ["lang", "kind", "item"], by_panel=f"array({', '.join(sums)})", n=" + ".join(sums))
+    totals = totals.withColumn("typical", F.sort_array("by_panel")[PANELS // 2])
     limit = max(common_words, len(CHARACTER_CLASSES))
-    leading = materialize(top_per_group(totals, ["lang", "kind"], [F.desc("n"), "item"], limit))
+    leading = materialize(top_per_group(totals, ["lang", "kind"], [F.desc("typical"), F.desc("n"), "item"], limit))
     sizes = leading.where(f"kind = 'total' AND n >= {max(min_words, 1)}").orderBy(F.desc("n"), "lang")
     rows = leading.join(sizes.limit(max_languages).select("lang"), "lang").orderBy("lang", "place").collect()
-    found: dict[str, dict[str, dict[str, int]]] = {}
+    found: dict[str, dict[str, dict[str, np.ndarray]]] = {}
     for row in rows:
-        found.setdefault(row.lang, {}).setdefault(row.kind, {})[row.item] = row.n
+        found.setdefault(row.lang, {}).setdefault(row.kind, {})[row.item] = np.array(row.by_panel)
     references = {}
     for lang, kinds in found.items():
         words = dict(list(kinds.get("word", {}).items())[:common_words])
         references[lang] = LanguageReference(
-            tuple(kinds["class"][name] for name in CHARACTER_CLASSES),
+            _median_shares([kinds["class"][name] for name in CHARACTER_CLASSES]),
             tuple(words),
-            (*words.values(), kinds["total"][""] - sum(words.values())),
+            _median_shares([*words.values(), kinds["total"][""] - sum(words.values())]),
         )
     return references
 
@@ -146,21 +164,44 @@ def _folded(words: pa.Array) -> pa.Array:
     return pc.utf8_lower(pc.utf8_trim(words, _AROUND_WORDS))
 
 
+def _panels(words: Words) -> np.ndarray:
+    """Each text's panel, drawn from the least hash of its word triples, which similar texts tend to share."""
+    starts, owners = windows_within(words.offsets, 3)
+    firsts, panels = run_offsets(owners)[:-1], np.zeros(len(words.counts), np.int64)
+    panels[owners[firsts]] = np.minimum.reduceat(slide(hash_strings(words.values), 3)[starts], firsts) % PANELS
+    return panels
+
+
 def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each slice's counts by language: of every word, of every character class, and of all words."""
+    """Each slice's counts by language and panel: of every word, of every character class, and of all words."""
     for batch in sliced(batches, 4 * 2**20):
         for lang in batch["lang"].unique():
             texts = batch["text"].filter(pc.equal(batch["lang"], lang))
-            words = Words(texts).values
-            tally = _folded(words).value_counts()
-            tally = tally.filter(pc.not_equal(tally.field("values"), ""))
+            words = Words(texts)
+            panels, coded = _panels(words), _folded(words.values).dictionary_encode()
+            cells = coded.indices.to_numpy().astype(np.int64) * PANELS + np.repeat(panels, words.counts)
+            tally = np.bincount(cells, minlength=len(coded.dictionary) * PANELS).reshape(-1, PANELS)
+            is_word = pc.binary_length(coded.dictionary).to_numpy() > 0
+            characters = np.concatenate([_character_histograms(texts[part]) for part in slices(texts)])
+            seats = np.eye(PANELS, dtype=np.int64)[panels]
             for kind, items, counts in (
-                ("word", tally.field("values"), tally.field("counts")),
-                ("class", pa.array(CHARACTER_CLASSES), _character_histograms(texts).sum(axis=0)),
-                ("total", pa.array([""]), [len(words)]),
+                ("word", coded.dictionary.filter(is_word), tally[is_word]),
+                ("class", pa.array(CHARACTER_CLASSES), characters.T @ seats),
+                ("total", pa.array([""]), words.counts @ seats),
             ):
                 labels = {"lang": pa.repeat(lang, len(items)), "kind": pa.repeat(kind, len(items))}
-                yield pa.record_batch({**labels, "item": items, "n": counts})
+                by_panel = list_array(np.arange(len(items) + 1) * PANELS, counts.ravel())
+                yield pa.record_batch({**labels, "item": items, "counts": by_panel})
+
+
+def _median_shares(bins: list[np.ndarray]) -> tuple[float, ...]:
+    """From each bin's counts by panel, its median share among the panels that aren't empty."""
+    counts = np.array(bins)
+    counts = counts[:, counts.any(axis=0)]
+    shares = np.median(counts / counts.sum(axis=0), axis=1)
+    # Panels that have no bin in common leave only the plain totals.
+    shares = shares if shares.any() else counts.sum(axis=1)
+    return tuple((shares / shares.sum()).tolist())
 
 
 def _duplicate_lines(texts: pa.Array) -> np.ndarray:
@@ -195,11 +236,11 @@ def _judge(texts: pa.Array, langs: pa.Array, references: dict[str, LanguageRefer
         common = pa.array(reference.common_words, folded.type)
         bins = pc.index_in(folded.filter(np.repeat(is_compared, words.counts)), common).fill_null(len(common))
         counts = _histograms(words.counts[is_compared], bins.to_numpy(), len(common) + 1)
-        distance = jensen_shannon_distance(counts, np.array(reference.word_counts))
+        distance = jensen_shannon_distance(counts, np.array(reference.word_shares))
         is_nearer = distance < word_distance[is_compared]
         rows = np.flatnonzero(is_compared)[is_nearer]
         chosen[rows], word_distance[rows], word_bins[rows] = number, distance[is_nearer], len(common) + 1
-        character_distance[rows] = jensen_shannon_distance(characters[rows], np.array(reference.character_counts))
+        character_distance[rows] = jensen_shannon_distance(characters[rows], np.array(reference.character_shares))
 
     def exceeds(distance: np.ndarray, limit: float, bins: np.ndarray | int, sample: np.ndarray) -> np.ndarray:
         noise = (bins - 1) / (8 * np.log(2) * np.maximum(sample, 1))

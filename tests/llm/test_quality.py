@@ -7,7 +7,15 @@ import pytest
 
 from mentionmesh.llm import queries, queries_sql
 from mentionmesh.llm.quality import QualityRules, jensen_shannon_distance, judge_quality, language_references
-from tests.llm.corpora import DOCUMENTS, assert_clashing_columns_survive, by_sql, prose, stored, with_clashing_columns
+from tests.llm.corpora import (
+    DOCUMENTS,
+    assert_clashing_columns_survive,
+    by_sql,
+    documents,
+    prose,
+    stored,
+    with_clashing_columns,
+)
 from tests.support import assert_rows, frame, rows
 
 GERMAN = "der die und das ist nicht mit von"
@@ -55,6 +63,12 @@ def test_each_histogram_catches_its_own_junk(spark, references):
     assert_clashing_columns_survive(judged)
 
 
+def test_near_copies_of_junk_in_a_third_of_the_rows_do_not_bend_the_reference(spark):
+    junk = " ".join(f"#{number % 29}% ${number}" for number in range(600))
+    texts = [prose(number, 300) for number in range(80)] + [f"{junk} {number}" for number in range(40)]
+    assert rows(judge_quality(documents(spark, texts)).where("kept").select("doc_id")) == [(n,) for n in range(80)]
+
+
 def test_a_text_below_the_guards_or_without_any_reference_is_not_compared(spark, references):
     docs = frame(spark, [(1, "1234 5678 ###", "en"), (2, prose(6, 300).upper(), "en")], DOCUMENTS)
     columns = ["kept", "character_distance", "word_distance"]
