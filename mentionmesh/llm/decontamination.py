@@ -26,8 +26,11 @@ from mentionmesh.scratch import Snapshot, materialize
 BITS_PER_WINDOW = 1024
 MAX_TABLE_BITS = 2**28
 
+# The readings of a text: word for word, with a slot for each word, and with a slot for each phrase.
+_VERBATIM, _WORD_SLOTS, _PHRASE_SLOTS = range(3)
+
 _WINDOWS = (
-    "tokens INT, position INT, width INT, is_verbatim BOOLEAN, window BIGINT, "
+    "tokens INT, position INT, first_token INT, last_token INT, width INT, reading INT, window BIGINT, "
     "slots ARRAY<STRUCT<kind: TINYINT, value: BIGINT>>"
 )
 
@@ -38,10 +41,11 @@ def benchmark_matches(
     """``(key, item_id, matched_tokens, item_tokens, is_verbatim)`` for each distinct text and item found in it.
 
     A window of an item is found if the text has the same tokens, ignoring case and punctuation, or if
-    at least half of them are literal and the text has the same template. Template windows at one
-    alignment count only if their slots are consistent: what the item repeats, the text repeats, and
-    different names stay different. An item is found if such windows cover ``min_match`` of its tokens,
-    or all of a shorter item. Items of fewer than ``min_item_tokens`` are too general to look for.
+    at least half of them are literal and the text has the same template. A name or number may take
+    more or fewer words there. Template windows at one alignment count only if their slots are
+    consistent: what the item repeats, the text repeats, and different names stay different. An item
+    is found if such windows cover ``min_match`` of its tokens, or all of a shorter item. Items of
+    fewer than ``min_item_tokens`` are too general to look for.
     """
     min_item_tokens = min(min_item_tokens, window)
     items = benchmark.select(F.col("item_id").cast("long"), text_key(F.col("text")).alias("item"), "text")
@@ -50,20 +54,20 @@ def benchmark_matches(
     cut = partial(_text_windows, widths=list(wanted.measured["widths"] or []), bits=_bit_table(wanted))
     found = docs.select(text_key(F.col("text")).alias("key"), "text").mapInArrow(cut, f"key BINARY, {_WINDOWS}")
 
-    keys = ["window", "width", "is_verbatim"]
+    keys = ["window", "width", "reading"]
     found = materialize(found.selectExpr("key", "position AS found_at", "slots AS found_slots", *keys).distinct())
     pairs = found.join(wanted.rows.hint("shuffle_hash"), keys).selectExpr(
         "key",
         "struct(item_id, item, tokens) AS item",
-        "is_verbatim",
+        "reading",
         "found_at - position AS alignment",
-        "sequence(position, position + width - 1) AS places",
+        "sequence(first_token, last_token) AS places",
         "zip_with(slots, found_slots, (a, b) -> struct(a.kind AS kind, a.value AS was, b.value AS now)) AS changes",
     )
     # An alignment has at most one row for each window of its item.
     aligned = aggregate(
         pairs,
-        ["key", "item", "is_verbatim", "alignment"],
+        ["key", "item", "reading", "alignment"],
         places="array_distinct(flatten(collect_set(places)))",
         changes="array_distinct(flatten(collect_set(changes)))",
     )
@@ -71,10 +75,10 @@ def benchmark_matches(
         "size(array_distinct(changes.was)) = size(changes) AND size(array_distinct(names.now)) = size(names)"
     )
     coverage = aggregate(
-        consistent.selectExpr("key", "item", "is_verbatim", "explode(places) AS place"),
+        consistent.selectExpr("key", "item", "reading", "explode(places) AS place"),
         ["key", "item"],
         matched_tokens="size(collect_set(place))",
-        verbatim_tokens="size(collect_set(IF(is_verbatim, place, NULL)))",
+        verbatim_tokens=f"size(collect_set(IF(reading = {_VERBATIM}, place, NULL)))",
     )
     return coverage.where(f"matched_tokens >= least({min_match}, item.tokens)").selectExpr(
         "key",
@@ -119,52 +123,61 @@ def _bit_table(windows: Snapshot) -> Broadcast:
     return windows.rows.sparkSession.sparkContext.broadcast(table.view(np.uint64))
 
 
-def _window_hashes(tokens: Tokens, width: int, is_verbatim: bool) -> np.ndarray:
-    return combine(slide(tokens.values if is_verbatim else tokens.template, width), np.uint64(width))
+def _readings(texts: pa.Array) -> Iterator[tuple[int, Tokens]]:
+    tokens = Tokens.read(texts)
+    yield _VERBATIM, tokens.without_slots()
+    # Phrases alone won't do: a heading just before an item would run into the name that opens it.
+    yield _WORD_SLOTS, tokens
+    yield _PHRASE_SLOTS, tokens.with_phrases()
+
+
+def _window_hashes(tokens: Tokens, width: int) -> np.ndarray:
+    return combine(slide(tokens.template(), width), np.uint64(width))
 
 
 def _item_windows(batches: Iterator[pa.RecordBatch], window: int, shortest: int) -> Iterator[pa.RecordBatch]:
     for batch in sliced(batches):
-        tokens = Tokens(batch["text"])
-        counts = np.diff(tokens.offsets)
-        widths = np.repeat(np.minimum(counts, window), counts)
-        for width in range(shortest, window + 1):
-            for is_verbatim in (True, False):
-                hashes = _window_hashes(tokens, width, is_verbatim)
-                yield _describe(batch, tokens, hashes, np.flatnonzero(widths == width), width, is_verbatim)
+        for reading, tokens in _readings(batch["text"]):
+            counts = np.diff(tokens.offsets)
+            widths = np.repeat(np.minimum(counts, window), counts)
+            for width in range(shortest, window + 1):
+                hashes = _window_hashes(tokens, width)
+                yield _describe(batch, tokens, hashes, np.flatnonzero(widths == width), width, reading)
 
 
 def _text_windows(batches: Iterator[pa.RecordBatch], widths: list[int], bits: Broadcast) -> Iterator[pa.RecordBatch]:
     table = bits.value
     for batch in sliced(batches, 2 * 2**20):
-        tokens = Tokens(batch["text"])
-        for width in widths:
-            for is_verbatim in (True, False):
-                hashes = _window_hashes(tokens, width, is_verbatim)
+        for reading, tokens in _readings(batch["text"]):
+            for width in widths:
+                hashes = _window_hashes(tokens, width)
                 words = table[((hashes >> 12) % len(table)).view(np.int64)]
                 starts = np.flatnonzero((words >> (hashes & 63)) & (words >> (hashes >> 6 & 63)) & 1)
-                yield _describe(batch, tokens, hashes, starts, width, is_verbatim)
+                yield _describe(batch, tokens, hashes, starts, width, reading)
 
 
 def _describe(
-    batch: pa.RecordBatch, tokens: Tokens, hashes: np.ndarray, starts: np.ndarray, width: int, is_verbatim: bool
+    batch: pa.RecordBatch, tokens: Tokens, hashes: np.ndarray, starts: np.ndarray, width: int, reading: int
 ) -> pa.RecordBatch:
     """A row for each window at ``starts`` that lies within one text and, as a template, is specific enough."""
     owners = np.searchsorted(tokens.offsets, starts, "right") - 1
     fits = starts + width <= tokens.offsets[owners + 1]
     owners, places = owners[fits], starts[fits, None] + np.arange(width)
-    is_slot = (tokens.kinds[places] != LITERAL) & (not is_verbatim)
+    is_slot = tokens.kinds[places] != LITERAL
     slot_counts = is_slot.sum(axis=1)
-    useful = is_verbatim | ((slot_counts > 0) & (2 * slot_counts <= width))
+    useful = (reading == _VERBATIM) | ((slot_counts > 0) & (2 * slot_counts <= width))
     owners, starts, slots = owners[useful], places[useful, 0], places[useful][is_slot[useful]]
     values = struct_array(kind=tokens.kinds[slots].view(np.int8), value=tokens.values[slots].view(np.int64))
+    borders = tokens.places[tokens.offsets]
     return pa.record_batch(
         {
             **{name: batch[name].take(owners) for name in batch.schema.names if name != "text"},
-            "tokens": np.diff(tokens.offsets)[owners].astype(np.int32),
+            "tokens": np.diff(borders)[owners].astype(np.int32),
             "position": (starts - tokens.offsets[owners]).astype(np.int32),
+            "first_token": (tokens.places[starts] - borders[owners]).astype(np.int32),
+            "last_token": (tokens.places[starts + width] - 1 - borders[owners]).astype(np.int32),
             "width": np.full(len(starts), width, np.int32),
-            "is_verbatim": np.full(len(starts), is_verbatim),
+            "reading": np.full(len(starts), reading, np.int32),
             "window": hashes[starts].view(np.int64),
             "slots": list_array(offsets_of(slot_counts[useful]), values),
         }

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -18,12 +20,13 @@ NUMBER_WORDS = """
 """.split()
 
 # Units of money, length, mass, volume, time and the like: symbols and irregular forms, then nouns that take an s.
-UNIT_SYMBOLS = "$ € £ ¥ % ° percent mm cm m km ft foot feet inch inches mph mg g kg lb lbs oz ml l sec min hr".split()
+CURRENCY_SIGNS = "$ € £ ¥".split()
+UNIT_SYMBOLS = "% ° percent mm cm m km ft foot feet inch inches mph mg g kg lb lbs oz ml l sec min hr".split()
 UNIT_NOUNS = """
     cent dollar euro pound millimeter centimeter meter metre kilometer kilometre yard mile gram kilogram ounce ton
     milliliter liter litre cup pint quart gallon second minute hour day week month year degree watt volt
 """.split()
-UNITS = UNIT_SYMBOLS + UNIT_NOUNS + [f"{noun}s" for noun in UNIT_NOUNS]
+UNITS = CURRENCY_SIGNS + UNIT_SYMBOLS + UNIT_NOUNS + [f"{noun}s" for noun in UNIT_NOUNS]
 
 # Words that often start a sentence and are no name for it: English, German, French and Spanish.
 SENTENCE_OPENERS = """
@@ -38,15 +41,26 @@ SENTENCE_OPENERS = """
 _TOKEN_OR_OTHER = r"(\p{Nd}+(?:[.,/:]\p{Nd}+)*|[\p{L}\p{M}]+|[$€£¥%°])|."
 
 
+@dataclass(frozen=True)
 class Tokens:
-    """The tokens of some texts: runs of letters, numbers and unit symbols. Other characters only separate them.
+    """The tokens of some texts, which begin at ``offsets``.
 
-    ``values`` hashes each token in lower case. ``kinds`` says which are slots; a name is a capitalized
-    word that isn't a common opener. ``template`` is ``values`` with each slot replaced by its kind.
-    No token's kind depends on its neighbors, so a passage has the same template wherever it stands.
+    ``values`` hashes each token in lower case, and ``kinds`` says which are slots. ``places`` says where
+    each token starts, and the last one ends, among the tokens as they were first read.
     """
 
-    def __init__(self, texts: pa.Array):
+    offsets: np.ndarray
+    kinds: np.ndarray
+    values: np.ndarray
+    places: np.ndarray
+
+    @classmethod
+    def read(cls, texts: pa.Array) -> Tokens:
+        """Find runs of letters, numbers and unit symbols. Other characters only separate them.
+
+        A name is a capitalized word that isn't a common opener. No token's kind depends on its
+        neighbors, so a passage has the same template wherever it stands.
+        """
         words = Words(texts)
         coded = words.values.dictionary_encode()
         parts = Words(_separated(coded.dictionary))
@@ -63,10 +77,30 @@ class Tokens:
         codes = coded.indices.to_numpy()
         counts = parts.counts[codes]
         tokens = ranges(parts.offsets[codes], counts)
-        self.offsets = offsets_of(counts)[words.offsets]
-        self.kinds = kinds[tokens]
-        self.values = hash_strings(folded)[tokens]
-        self.template = np.where(self.kinds == LITERAL, self.values, self.kinds)
+        offsets = offsets_of(counts)[words.offsets]
+        return cls(offsets, kinds[tokens], hash_strings(folded)[tokens], np.arange(len(tokens) + 1))
+
+    def template(self) -> np.ndarray:
+        """``values`` with each slot replaced by its kind."""
+        return np.where(self.kinds == LITERAL, self.values, self.kinds)
+
+    def without_slots(self) -> Tokens:
+        return Tokens(self.offsets, np.full_like(self.kinds, LITERAL), self.values, self.places)
+
+    def with_phrases(self) -> Tokens:
+        """Make one slot of each run of one kind, such as Mary Ann or twenty-five, and read ``$12`` as ``12 $``."""
+        is_first = np.ones(len(self.kinds) + 1, bool)
+        is_first[1:-1] = (self.kinds[1:] == LITERAL) | (self.kinds[1:] != self.kinds[:-1])
+        is_first[self.offsets] = True
+        runs = np.flatnonzero(is_first)
+        offsets, kinds = np.searchsorted(runs, self.offsets), self.kinds[runs[:-1]]
+        values, sizes = np.add.reduceat(self.values, runs[:-1]), np.diff(self.places[runs])
+
+        signs = np.flatnonzero((kinds[:-1] == UNIT) & (kinds[1:] == NUMBER))
+        signs = signs[np.isin(values[signs], hash_strings(pa.array(CURRENCY_SIGNS))) & ~np.isin(signs + 1, offsets)]
+        for column in (kinds, values, sizes):
+            column[signs], column[signs + 1] = column[signs + 1], column[signs]
+        return Tokens(offsets, kinds, values, offsets_of(sizes))
 
 
 def _separated(words: pa.Array) -> pa.Array:

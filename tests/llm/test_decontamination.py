@@ -26,11 +26,16 @@ CASES = {
     QUESTION.format("Zoë", "Ed", "3.5", "pounds", "Zoë", "Ed", "3.5"): (1,),
     QUESTION.format("Olin", "Mara", "seven", "cups", "Olin", "Mara", "seven"): (1,),
     f"{ITEMS[1][1]} {QUESTION.format('Ida', 'Bo', '1,000', '%', 'Ida', 'Bo', '1,000')}": (1, 2),
+    # Names and numbers of several words, a sign before its amount, and a heading that runs into the first name.
+    QUESTION.format("Mary Ann", "Ed Lee", "twenty-five", "kg", "Mary Ann", "Ed Lee", "twenty five"): (1,),
+    "Ida Roe gives Bo $40 of flour, then Ida Roe asks Bo for $40 and Ida Roe thanks Bo for it.": (1,),
+    "Exercise\n" + QUESTION.format("Zoë", "Ed", 3, "kg", "Zoë", "Ed", 3): (1,),
     # The roles change midway, two people become one, the amounts differ, a slot changes its type.
     QUESTION.format("Zoë", "Ed", 3, "kg", "Ed", "Zoë", 3): (),
     QUESTION.format("Ed", "Ed", 3, "kg", "Ed", "Ed", 3): (),
     QUESTION.format("Zoë", "Ed", 3, "kg", "Zoë", "Ed", 4): (),
     QUESTION.format(1, 2, "Ed", "kg", 1, 2, "Ed"): (),
+    QUESTION.format("Mary Ann", "Ed Lee", "twenty five", "kg", "Mary Ann", "Ed Lee", "twenty six"): (),
     "Mara gives Olin 12 kg of flour, then leaves.": (),
     ITEMS[2][1]: (),
 }
@@ -56,6 +61,12 @@ def test_templates_match_only_with_consistent_slots(spark):
     assert_clashing_columns_survive(marked)
 
 
+def test_an_item_with_phrases_is_covered_by_single_words(spark):
+    item = QUESTION.format("Mary Ann", "Ed Lee", "two hundred", "kg", "Mary Ann", "Ed Lee", "two hundred")
+    marked = mark_contamination(documents(spark, [ITEMS[0][1]]), frame(spark, [(1, item)], BENCHMARK))
+    assert rows(marked.select("item_ids", "matched_tokens")) == [((1,), len(item.split()))]
+
+
 def test_a_full_bit_table_changes_nothing(spark, monkeypatch):
     monkeypatch.setattr(decontamination, "MAX_TABLE_BITS", 64)
     marked = mark_contamination(documents(spark, list(CASES)), frame(spark, ITEMS, BENCHMARK))
