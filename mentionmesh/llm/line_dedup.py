@@ -3,12 +3,13 @@
 The exact tables say which documents hold a line and how many do. Sharded cuckoo filters hold the
 lines that are repeated, so the many unique lines never reach a join with those tables. The exact
 counts tell when a line must enter or leave its filter, which makes removal from a filter safe.
+A small change scans the exact tables, but stores only a patch of the rows that it alters.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
 
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 
 from mentionmesh.llm.arrays import flat_bytes, list_array, run_offsets
 from mentionmesh.llm.cuckoo import CuckooFilter
+from mentionmesh.llm.patched import PatchedTable
 from mentionmesh.llm.tables import annotate
 from mentionmesh.llm.words import WHITE_SPACE, by_slices
 from mentionmesh.operators.relational import aggregate, matching
@@ -30,7 +32,7 @@ from mentionmesh.scratch import Snapshot, materialize
 LINES_PER_SHARD = 1_000_000
 
 _FILTERS = "shard INT, cells BINARY"
-_TABLES = ("references", "counts", "filters")
+_REFERENCE = ["key", "owner"]
 
 
 @dataclass(frozen=True)
@@ -42,46 +44,51 @@ class LineIndex:
     inserting a row twice changes nothing; rows without an id are one document that comes last.
     """
 
-    references: DataFrame
+    references: PatchedTable
     """``(key, owner)`` for each line and document that holds it."""
-    counts: DataFrame
+    counts: PatchedTable
     """``(key, documents, keeper)``: how many documents hold the line, and the first of them."""
     filters: DataFrame
     """``(shard, cells)``: the cuckoo filters of the lines that at least two documents hold."""
     shards: int
+    lines: int
+    """The number of distinct lines."""
     min_length: int
 
     @classmethod
     def build(cls, docs: DataFrame, min_length: int = 10) -> LineIndex:
         """Index a first batch of ``(doc_id, text)``, which may be empty."""
-        references = materialize(_lines(docs, min_length).select("key", "owner").distinct())
-        counts = Snapshot(_count(references))
-        return cls(references, counts.rows, *_build_filters(counts), min_length)
+        references = PatchedTable(materialize(_lines(docs, min_length).select(_REFERENCE).distinct()), _REFERENCE)
+        counts = Snapshot(_count(references.rows))
+        filters, shards = _build_filters(counts.rows, counts.count)
+        return cls(references, PatchedTable(counts.rows, ["key"]), filters, shards, counts.count, min_length)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> LineIndex:
-        settings = spark.read.parquet(f"{folder}/settings").first()
-        return cls(*(spark.read.parquet(f"{folder}/{name}") for name in _TABLES), **settings.asDict())
+        references, counts, filters, settings = (
+            spark.read.parquet(f"{folder}/{name}") for name in ("references", "counts", "filters", "settings")
+        )
+        exact = PatchedTable(references, _REFERENCE), PatchedTable(counts, ["key"])
+        return cls(*exact, filters, **settings.first().asDict())
 
     def save(self, folder: str) -> None:
         """Write the index to a new folder, to go on with it in a later application."""
-        for name in _TABLES:
-            getattr(self, name).write.parquet(f"{folder}/{name}")
-        settings = f"SELECT {self.shards} AS shards, {self.min_length} AS min_length"
-        self.counts.sparkSession.sql(settings).write.parquet(f"{folder}/settings")
+        self.references.rows.write.parquet(f"{folder}/references")
+        self.counts.rows.write.parquet(f"{folder}/counts")
+        self.filters.write.parquet(f"{folder}/filters")
+        settings = f"SELECT {self.shards} AS shards, {self.lines} AS lines, {self.min_length} AS min_length"
+        self.filters.sparkSession.sql(settings).write.parquet(f"{folder}/settings")
 
     def insert(self, docs: DataFrame) -> LineIndex:
         """Add documents. One with a smaller id takes over the lines that a later one kept so far."""
-        offered = Snapshot(_lines(docs, self.min_length).select("key", "owner").distinct())
-        known = matching(self.references, offered, ["key", "owner"])
-        added = Snapshot(offered.rows.join(known, ["key", "owner"], "left_anti"))
-        return self._recounted(self.references.unionByName(added.rows), added)
+        offered = Snapshot(_lines(docs, self.min_length).select(_REFERENCE).distinct())
+        return self._recounted(self.references.changed(offered.rows, offered.rows), offered.rows)
 
     def delete(self, docs: DataFrame) -> LineIndex:
         """Forget the documents with these ``doc_id``s, if known. Their lines pass to the next holders."""
         gone = Snapshot(docs.select(_owner().alias("owner")).distinct())
-        remaining = materialize(self.references.join(gone.rows, "owner", "left_anti").select("key", "owner"))
-        return self._recounted(remaining, Snapshot(matching(self.references, gone, ["owner"])))
+        held = materialize(matching(self.references.rows, gone, ["owner"]))
+        return self._recounted(self.references.changed(held, held.limit(0)), held)
 
     def deduplicate(self, docs: DataFrame) -> DataFrame:
         """Remove from ``text`` the repeated lines that another document keeps; add ``n_lines`` and ``n_dropped``.
@@ -91,7 +98,7 @@ class LineIndex:
         """
         lines = materialize(_lines(docs, self.min_length))
         suspects = self._probe(lines.select("key").distinct())
-        repeated = materialize(self.counts.where("documents > 1").join(suspects, "key", "left_semi"))
+        repeated = materialize(self.counts.rows.where("documents > 1").join(suspects, "key", "left_semi"))
         losers = lines.join(repeated, "key").where("owner != keeper")
         dropped = aggregate(losers, [F.struct("owner", "version").alias("key")], numbers="collect_set(number)")
 
@@ -111,19 +118,19 @@ class LineIndex:
         ordered = stream.repartitionById(self.shards, "shard").sortWithinPartitions("shard", F.isnull("cells"))
         return ordered.mapInArrow(_probe_shards, "key BINARY")
 
-    def _recounted(self, references: DataFrame, changed: Snapshot) -> LineIndex:
+    def _recounted(self, references: PatchedTable, changed: DataFrame) -> LineIndex:
         """Count the lines in ``changed`` again, and move those that begin or cease to repeat."""
-        touched = Snapshot(changed.rows.select("key").distinct())
-        before = matching(self.counts, touched, ["key"])
-        after = materialize(_count(matching(references, touched, ["key"])))
-        counts = Snapshot(self.counts.join(touched.rows, "key", "left_anti").unionByName(after))
-        signed = after.withColumn("move", F.lit(1)).unionByName(before.withColumn("move", F.lit(-1)))
+        touched = Snapshot(changed.select("key").distinct())
+        before = Snapshot(matching(self.counts.rows, touched, ["key"]))
+        after = Snapshot(_count(matching(references.rows, touched, ["key"])))
+        counts, lines = self.counts.changed(touched.rows, after.rows), self.lines + after.count - before.count
+        signed = after.rows.withColumn("move", F.lit(1)).unionByName(before.rows.withColumn("move", F.lit(-1)))
         moves = aggregate(signed.where("documents > 1"), ["key"], move="sum(move)").where("move != 0")
         by_shard = self.filters.groupBy("shard").cogroup(_routed(moves, self.shards).groupBy("shard"))
         moved = Snapshot(by_shard.applyInArrow(_apply_moves, _FILTERS), full="count_if(cells IS NULL)")
-        is_outgrown = moved.measured["full"] or counts.count > 4 * LINES_PER_SHARD * self.shards
-        filters, shards = _build_filters(counts) if is_outgrown else (moved.rows, self.shards)
-        return replace(self, references=references, counts=counts.rows, filters=filters, shards=shards)
+        is_outgrown = moved.measured["full"] or lines > 4 * LINES_PER_SHARD * self.shards
+        filters, shards = _build_filters(counts.rows, lines) if is_outgrown else (moved.rows, self.shards)
+        return LineIndex(references, counts, filters, shards, lines, self.min_length)
 
 
 def deduplicate_lines(docs: DataFrame, min_length: int = 10) -> DataFrame:
@@ -175,9 +182,9 @@ def _routed(keys: DataFrame, shards: int) -> DataFrame:
     return keys.selectExpr("*", f"int(pmod(crc32(key), {shards})) AS shard", "xxhash64(key) AS hash")
 
 
-def _build_filters(counts: Snapshot) -> tuple[DataFrame, int]:
-    shards = max(counts.rows.sparkSession.sparkContext.defaultParallelism, -(-counts.count // LINES_PER_SHARD))
-    members = _routed(counts.rows.where("documents > 1"), shards).select("shard", "hash")
+def _build_filters(counts: DataFrame, lines: int) -> tuple[DataFrame, int]:
+    shards = max(counts.sparkSession.sparkContext.defaultParallelism, -(-lines // LINES_PER_SHARD))
+    members = _routed(counts.where("documents > 1"), shards).select("shard", "hash")
     filters = members.repartitionById(shards, "shard").groupBy("shard").applyInArrow(_new_filter, _FILTERS)
     return materialize(filters), shards
 

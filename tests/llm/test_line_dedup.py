@@ -2,9 +2,10 @@
 
 import numpy as np
 
-from mentionmesh.llm import queries, queries_sql
+from mentionmesh.llm import patched, queries, queries_sql
 from mentionmesh.llm.cuckoo import CuckooFilter
 from mentionmesh.llm.line_dedup import LineIndex
+from mentionmesh.scratch import owned_snapshots
 from tests.llm.corpora import assert_clashing_columns_survive, by_sql, documents, with_clashing_columns
 from tests.support import assert_rows, rows
 
@@ -30,7 +31,7 @@ def test_deleting_a_keeper_gives_its_lines_back(spark, tmp_path):
     after = during.delete(docs.where("doc_id = 0").union(spark.sql("SELECT 99L, '', ''")))
     assert texts(during) == ["one", "two"] and fingerprints(during) == 2
     assert texts(after) == texts(before) == [f"{first}\none", f"{second}\ntwo"] and fingerprints(after) == 1
-    assert rows(after.counts) == rows(before.counts)
+    assert rows(after.counts.rows) == rows(before.counts.rows)
 
 
 def test_an_index_grows_from_nothing_and_shrinks_to_nothing(spark):
@@ -40,7 +41,21 @@ def test_an_index_grows_from_nothing_and_shrinks_to_nothing(spark):
     assert rows(kept.select("doc_id", "n_dropped")) == [(0, 0), (1, 50), (2, 50), (3, 2000)]
     assert_clashing_columns_survive(kept)
     emptied = index.delete(docs)
-    assert (fingerprints(index), fingerprints(emptied), emptied.counts.count()) == (2000, 0, 0)
+    assert (fingerprints(index), fingerprints(emptied), emptied.counts.rows.count()) == (2000, 0, 0)
+
+
+def test_a_small_change_stores_only_a_patch_and_a_large_one_is_merged(spark, monkeypatch):
+    monkeypatch.setattr(patched, "MAX_PATCH_ROWS", 100)
+    docs = documents(spark, ["\n".join(f"line number {n}" for n in range(size)) for size in (3000, 3, 5)])
+    index = LineIndex.build(docs.where("doc_id < 2"))
+    with owned_snapshots() as written:
+        index = index.insert(docs.where("doc_id = 2"))
+    assert max(snapshot.count for snapshot in written) <= 5
+
+    index, fresh = index.delete(docs.where("doc_id = 0")), LineIndex.build(docs.where("doc_id > 0"))
+    assert index.references.patch is None and index.counts.patch is None and index.lines == fresh.lines == 5
+    assert rows(index.references.rows) == rows(fresh.references.rows)
+    assert rows(index.counts.rows) == rows(fresh.counts.rows) and fingerprints(index) == 3
 
 
 def test_a_filter_never_misses_a_member():
