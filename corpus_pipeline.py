@@ -26,9 +26,15 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave each shared line only in the document with the smallest id. No document goes, even if emptied."""
+    """Leave each shared line only in the document with the smallest id. No document goes, even if emptied.
+
+    A column ``n_chars`` is set to the length of what is left.
+    """
     rewritten = deduplicate_lines(docs.select("doc_id", "text", F.struct(*_columns(docs.drop("text"))).alias("row")))
-    return rewritten.select("text", "row.*").select(*_columns(docs))
+    rewritten = rewritten.select("text", "row.*")
+    if "n_chars" in docs.columns:
+        rewritten = rewritten.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
+    return rewritten.select(*_columns(docs))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

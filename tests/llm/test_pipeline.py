@@ -2,7 +2,7 @@
 
 import corpus_pipeline
 from mentionmesh.scratch import materialize
-from tests.llm.corpora import LEAK, ODD_DOCUMENTS, prose, words, write_corpus
+from tests.llm.corpora import LEAK, ODD_DOCUMENTS, documents, prose, words, write_corpus
 from tests.support import rows
 
 
@@ -23,6 +23,14 @@ def test_each_stage_takes_effect_and_keeps_the_columns(spark, tmp_path):
     assert rows(steps[4].select("kept", "n_lines", "is_first").distinct()) == [("kept", "n_lines", "is_first")]
 
 
+def test_the_length_column_follows_a_text_that_loses_lines(spark):
+    docs = documents(spark, ["a line that is shared\né", "a line that is shared\n😀 b", None])
+    docs = docs.selectExpr("bigint(length(text)) AS n_chars", "*")
+    trimmed = corpus_pipeline.drop_shared_lines(spark, docs, "")
+    assert trimmed.dtypes == docs.dtypes
+    assert rows(trimmed.select("doc_id", "n_chars")) == [(0, 23), (1, 3), (2, 0)]
+
+
 def test_run_packs_most_of_a_sample_corpus(spark, small_dir):
     pieces = corpus_pipeline.run(spark, small_dir)
     assert 120 < pieces.select("doc_id").distinct().count() < 190
