@@ -30,11 +30,12 @@ _SUM = "outside BIGINT, members BIGINT, merit DOUBLE"
 class CommunityUpdater(StoreUpdater):
     """A :class:`StoreUpdater` that also moves each batch's people to the communities that now fit them.
 
-    A mentioned person is reconsidered once their mentions and new triangles since the last time reach
-    the share ``min_change`` of their edges and triangles. So nearly everyone is at once, and a hub only
-    after news in proportion to what that costs. Refinement ends below ``min_progress``. A community
-    that a departure breaks is split; its largest part keeps the label, and a new community takes the
-    smallest name among its members that isn't a label already.
+    A person's news are their new edges, their new triangles, and one for each batch that mentions them.
+    A mentioned person is reconsidered once their news since the last time reach the share ``min_change``
+    of their edges and triangles. So only those whose ties barely changed wait, and at 0 nobody does.
+    Refinement ends below ``min_progress``. A community that a departure breaks is split; its largest
+    part keeps the label, and a new community takes the smallest name among its members that isn't a
+    label already.
     """
 
     def __init__(self, store: GraphStore, *, min_change: float = 0.01, min_progress: float = 0.01, **options):
@@ -97,12 +98,13 @@ class CommunityUpdater(StoreUpdater):
         offered = materialize(strong.union(canonical_edges(self._arcs.matching(Snapshot(newcomers)))).distinct())
         news = [names.rows.withColumn("news", F.lit(1))]
         links = materialize(edges_among(offered, self._current(offered, news).select("name")))
-        news.append(_degrees(links))
+        news.append(_degrees(links).withColumn("news", F.col("degree")))
 
         closed = self._triangles_on(links, links, news)
         sides = Snapshot(edge_support(closed))
         sides = materialize(sides.rows.join(self._links.matching(sides).where("is_side"), _EDGE, "left_anti"))
-        news.append(materialize(count_ties(closed, sides, self._current(closed, news))))
+        ties = materialize(count_ties(closed, sides, self._current(closed, news)))
+        news.append(ties.withColumn("news", F.col("triangles")))
         marked = materialize(_marked(links, sides))
 
         due = f"triangles > 0 AND news >= {self._min_change} * (degree + triangles)"

@@ -189,6 +189,11 @@ def test_a_community_that_a_move_breaks_is_split(spark, tmp_path):
     assert labels_after(spark, tmp_path, labels, edges, ["m"]) == {"m": "new", "e": "e", "f": "e", "g": "e"}
 
 
+def test_a_large_new_clique_gets_a_community_in_one_batch(spark, tmp_path):
+    names = [f"p{number:02}" for number in range(20)]
+    assert labels_after(spark, tmp_path, dict.fromkeys(names), [], [names, names]) == dict.fromkeys(names, "p00")
+
+
 def test_tallies_stay_exact_over_batches_stops_and_other_writers(spark, tmp_path, with_power_cuts):
     edges = [(f"p{src:02}", f"p{dst:02}", 1 + (src * dst % 5 > 0)) for src, dst, _ in circles(people=30)]
     entities = [(f"p{n:02}", f"p{n // 6 * 6:02}" if n % 7 else None, None, True) for n in range(30) if n != 12]
