@@ -15,7 +15,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mentionmesh.llm.arrays import list_array, offsets_of, struct_array
+from mentionmesh.llm.arrays import list_array, offsets_of, owners_of, ranges, struct_array
 from mentionmesh.llm.tables import annotate, text_key
 from mentionmesh.llm.templates import LITERAL, NAME, Tokens
 from mentionmesh.llm.words import combine, sliced, slide
@@ -31,7 +31,7 @@ _VERBATIM, _WORD_SLOTS, _PHRASE_SLOTS = range(3)
 
 _WINDOWS = (
     "tokens INT, position INT, first_token INT, last_token INT, width INT, reading INT, window BIGINT, "
-    "slots ARRAY<STRUCT<kind: TINYINT, value: BIGINT>>"
+    "opening BIGINT, slots ARRAY<STRUCT<kind: TINYINT, value: BIGINT>>"
 )
 
 
@@ -40,18 +40,21 @@ def benchmark_matches(
 ) -> DataFrame:
     """``(key, item_id, matched_tokens, item_tokens, is_verbatim)`` for each distinct text and item found in it.
 
-    A window of an item is found if the text has the same tokens, ignoring case and punctuation, or if
-    at least half of them are literal and the text has the same template. A name or number may take
-    more or fewer words there. Template windows at one alignment count only if their slots are
-    consistent: what the item repeats, the text repeats, and different names stay different. An item
-    is found if such windows cover ``min_match`` of its tokens, or all of a shorter item. Items of
-    fewer than ``min_item_tokens`` are too general to look for.
+    A window of an item is found if the text has the same tokens, ignoring case and punctuation, or the
+    same template. A name or number may take more or fewer words there. A template window that is mostly
+    slots is widened until it holds half a ``window`` of literals, or is the whole item. A whole item with
+    fewer must have a literal and not be mostly names, or any row of figures or heading would fit it.
+    Template windows at one alignment count only if their slots are consistent: what the item repeats,
+    the text repeats, and different names stay different. An item is found if such windows cover
+    ``min_match`` of its tokens, or all of a shorter item. Items of fewer than ``min_item_tokens`` are
+    too general to look for.
     """
     min_item_tokens = min(min_item_tokens, window)
     items = benchmark.select(F.col("item_id").cast("long"), text_key(F.col("text")).alias("item"), "text")
     cut = partial(_item_windows, window=window, shortest=min_item_tokens)
-    wanted = Snapshot(items.mapInArrow(cut, f"item_id BIGINT, item BINARY, {_WINDOWS}"), widths="collect_set(width)")
-    cut = partial(_text_windows, widths=list(wanted.measured["widths"] or []), bits=_bit_table(wanted))
+    windows = items.mapInArrow(cut, f"item_id BIGINT, item BINARY, {_WINDOWS}")
+    wanted = Snapshot(windows, widths="collect_set(width)")
+    cut = partial(_text_windows, window=window, widths=list(wanted.measured["widths"] or []), bits=_bit_table(wanted))
     found = docs.select(text_key(F.col("text")).alias("key"), "text").mapInArrow(cut, f"key BINARY, {_WINDOWS}")
 
     keys = ["window", "width", "reading"]
@@ -111,10 +114,10 @@ def mark_contamination(docs: DataFrame, benchmark: DataFrame, **options: int) ->
 
 
 def _bit_table(windows: Snapshot) -> Broadcast:
-    """A Bloom filter that sets two bits of one word per window."""
+    """A Bloom filter that sets two bits of one word per window, and per opening of a widened one."""
     size = max(1, min(windows.count * BITS_PER_WINDOW, MAX_TABLE_BITS) // 64)
     words = aggregate(
-        windows.rows,
+        windows.rows.selectExpr("explode(array(window, opening)) AS window"),
         [F.expr(f"shiftrightunsigned(window, 12) % {size} AS word")],
         bits="bit_or(shiftleft(1L, int(window & 63)) | shiftleft(1L, int(shiftright(window, 6) & 63)))",
     ).toArrow()
@@ -131,41 +134,82 @@ def _readings(texts: pa.Array) -> Iterator[tuple[int, Tokens]]:
     yield _PHRASE_SLOTS, tokens.with_phrases()
 
 
-def _window_hashes(tokens: Tokens, width: int) -> np.ndarray:
-    return combine(slide(tokens.template(), width), np.uint64(width))
+def _window_hashes(template: np.ndarray, width: int) -> np.ndarray:
+    return combine(slide(template, width), np.uint64(width))
+
+
+def _hashes_at(template: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
+    """The hashes of the windows at the ascending ``starts``. Only their tokens are read, each once."""
+    sizes = np.minimum(np.diff(starts, append=len(template)), width)
+    return _window_hashes(template[ranges(starts, sizes)], width)[offsets_of(sizes)[:-1]]
+
+
+def _item_spans(tokens: Tokens, window: int, shortest: int) -> np.ndarray:
+    """The starts and widths of the items' windows. One that lacks literals grows to the right, then to the left."""
+    counts = np.diff(tokens.offsets)
+    windows = np.where(counts >= shortest, np.maximum(counts - window, 0) + 1, 0)
+    starts, owners = ranges(tokens.offsets[:-1], windows), owners_of(windows)
+    first, last = tokens.offsets[owners], tokens.offsets[owners + 1]
+    ends, literals = np.minimum(starts + window, last), offsets_of(tokens.kinds == LITERAL)
+    needed = (ends - starts + 1) // 2
+    # A long run of slots lies within the widened windows that reach into it, and needs none of its own.
+    is_kept = (literals[ends] > literals[starts]) | (starts == first) | (ends == last)
+    ends = np.clip(np.searchsorted(literals, literals[starts] + needed), ends, last)
+    starts = np.clip(np.searchsorted(literals, literals[ends] - needed, "right") - 1, first, starts)
+    return np.unique(np.stack([starts, ends - starts])[:, is_kept], axis=1)
 
 
 def _item_windows(batches: Iterator[pa.RecordBatch], window: int, shortest: int) -> Iterator[pa.RecordBatch]:
     for batch in sliced(batches):
         for reading, tokens in _readings(batch["text"]):
-            counts = np.diff(tokens.offsets)
-            widths = np.repeat(np.minimum(counts, window), counts)
-            for width in range(shortest, window + 1):
-                hashes = _window_hashes(tokens, width)
-                yield _describe(batch, tokens, hashes, np.flatnonzero(widths == width), width, reading)
+            describe = partial(_describe, batch, tokens, tokens.template(), reading, window)
+            starts, widths = _item_spans(tokens, window, shortest)
+            for width in np.unique(widths).tolist():
+                yield describe(starts[widths == width], width)
 
 
-def _text_windows(batches: Iterator[pa.RecordBatch], widths: list[int], bits: Broadcast) -> Iterator[pa.RecordBatch]:
+def _text_windows(
+    batches: Iterator[pa.RecordBatch], window: int, widths: list[int], bits: Broadcast
+) -> Iterator[pa.RecordBatch]:
     table = bits.value
+
+    def is_listed(hashes: np.ndarray) -> np.ndarray:
+        words = table[((hashes >> 12) % len(table)).view(np.int64)]
+        return (words >> (hashes & 63)) & (words >> (hashes >> 6 & 63)) & 1 > 0
+
     for batch in sliced(batches, 2 * 2**20):
         for reading, tokens in _readings(batch["text"]):
+            template = tokens.template()
+            describe = partial(_describe, batch, tokens, template, reading, window)
+            plain_widths = {min(width, window) for width in widths}
+            openings = {width: np.flatnonzero(is_listed(_window_hashes(template, width))) for width in plain_widths}
             for width in widths:
-                hashes = _window_hashes(tokens, width)
-                words = table[((hashes >> 12) % len(table)).view(np.int64)]
-                starts = np.flatnonzero((words >> (hashes & 63)) & (words >> (hashes >> 6 & 63)) & 1)
-                yield _describe(batch, tokens, hashes, starts, width, reading)
+                starts = openings[min(width, window)]
+                # A widened window is hashed only where its opening stands, not in a pass over all tokens.
+                if width > window:
+                    starts = starts[starts + width <= len(template)]
+                    starts = starts[is_listed(_hashes_at(template, starts, width))]
+                if len(starts):
+                    yield describe(starts, width)
 
 
 def _describe(
-    batch: pa.RecordBatch, tokens: Tokens, hashes: np.ndarray, starts: np.ndarray, width: int, reading: int
+    batch: pa.RecordBatch,
+    tokens: Tokens,
+    template: np.ndarray,
+    reading: int,
+    window: int,
+    starts: np.ndarray,
+    width: int,
 ) -> pa.RecordBatch:
     """A row for each window at ``starts`` that lies within one text and, as a template, is specific enough."""
     owners = np.searchsorted(tokens.offsets, starts, "right") - 1
     fits = starts + width <= tokens.offsets[owners + 1]
     owners, places = owners[fits], starts[fits, None] + np.arange(width)
     is_slot = tokens.kinds[places] != LITERAL
-    slot_counts = is_slot.sum(axis=1)
-    useful = (reading == _VERBATIM) | ((slot_counts > 0) & (2 * slot_counts <= width))
+    slot_counts, name_counts = is_slot.sum(axis=1), (tokens.kinds[places] == NAME).sum(axis=1)
+    is_specific = (2 * (width - slot_counts) >= window) | ((slot_counts < width) & (2 * name_counts <= width))
+    useful = (reading == _VERBATIM) | ((slot_counts > 0) & is_specific)
     owners, starts, slots = owners[useful], places[useful, 0], places[useful][is_slot[useful]]
     values = struct_array(kind=tokens.kinds[slots].view(np.int8), value=tokens.values[slots].view(np.int64))
     borders = tokens.places[tokens.offsets]
@@ -178,7 +222,8 @@ def _describe(
             "last_token": (tokens.places[starts + width] - 1 - borders[owners]).astype(np.int32),
             "width": np.full(len(starts), width, np.int32),
             "reading": np.full(len(starts), reading, np.int32),
-            "window": hashes[starts].view(np.int64),
+            "window": _hashes_at(template, starts, width).view(np.int64),
+            "opening": _hashes_at(template, starts, min(width, window)).view(np.int64),
             "slots": list_array(offsets_of(slot_counts[useful]), values),
         }
     )

@@ -67,6 +67,34 @@ def test_an_item_with_phrases_is_covered_by_single_words(spark):
     assert rows(marked.select("item_ids", "matched_tokens")) == [((1,), len(item.split()))]
 
 
+def test_items_that_are_mostly_slots_are_found_with_other_values(spark):
+    shopping = "{} bought {} kg at ${}, {} bought {} kg at ${} and {} bought {} kg at ${}. Who paid most?"
+    figures, others = (" ".join(map(str, range(start, start + 30))) for start in (10, 50))
+    items = [
+        shopping.format("Tom", 3, 2, "Ann", 5, 4, "Bob", 7, 6),
+        f"Find the median of {figures}",
+        f"{figures}: which of these is prime?",
+        "What is 3 kg plus 5 kg?",
+        "1 2 3 4 5 6 7 8 9",
+        "Describe the French Revolution in France.",
+    ]
+    cases = {
+        shopping.format("Ida", 11, 9, "Ed", 8, 12, "Zoë", 2, 30): ((0,), 25),
+        shopping.format("Mary Ann", "twenty-five", 9, "Ed Lee", 8, 12, "Zoë", 2, 30): ((0,), 25),
+        f"Find the median of {others}": ((1,), 34),
+        f"{others}: which of these is prime?": ((2,), 35),
+        "What is 8 cups plus 2 cups?": ((3,), 7),
+        items[4]: ((4,), 9),
+        shopping.format("Ed", 11, 9, "Ed", 8, 12, "Ed", 2, 30): ((), 0),
+        shopping.format("Ida", 11, 9, "Ed", 8, 12, "Zoë", 2, 30).replace("bought", "sold"): ((), 0),
+        others: ((), 0),
+        "Visit the Eiffel Tower in Paris.": ((), 0),
+    }
+    texts = [f"{prose(number, 20)} {case} {prose(-number, 20)}" for number, case in enumerate(cases)] + list(cases)
+    marked = mark_contamination(documents(spark, texts), frame(spark, list(enumerate(items)), BENCHMARK))
+    assert [row[1:] for row in rows(marked.select("doc_id", "item_ids", "matched_tokens"))] == [*cases.values()] * 2
+
+
 def test_a_full_bit_table_changes_nothing(spark, monkeypatch):
     monkeypatch.setattr(decontamination, "MAX_TABLE_BITS", 64)
     marked = mark_contamination(documents(spark, list(CASES)), frame(spark, ITEMS, BENCHMARK))
