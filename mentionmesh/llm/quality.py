@@ -43,7 +43,7 @@ SYMBOLS = "#*$%&|<>"
 # The median of seven panels withstands three groups of copies per language, however large.
 PANELS = 7
 
-_SPACE, _SYMBOL = CHARACTER_CLASSES.index("space"), CHARACTER_CLASSES.index("symbol")
+_LETTER, _SPACE, _SYMBOL = map(CHARACTER_CLASSES.index, ("letter", "space", "symbol"))
 _AROUND_WORDS = ".,;:!?\"'()[]«»“”„‘’¿¡"
 _MEASURES = (
     "n_words BIGINT, word_chars BIGINT, n_symbols BIGINT, n_dup_lines BIGINT, n_repeat_words BIGINT, "
@@ -77,13 +77,8 @@ class QualityRules:
     guard_words: int = 50
 
 
-def language_references(
-    docs: DataFrame, common_words: int = 24, min_words: int = 2000, max_languages: int = 1000
-) -> dict[str, LanguageReference]:
-    """Count over all ``docs`` a reference for each ``lang`` that has ``min_words``; null counts as ``""``.
-
-    Only the ``max_languages`` largest are fetched. The others' documents meet the nearest reference.
-    """
+def language_references(docs: DataFrame, common_words: int = 24, min_words: int = 2000) -> dict[str, LanguageReference]:
+    """Count over all ``docs`` a reference for each ``lang`` that has ``min_words``; null counts as ``""``."""
     texts = docs.select(F.coalesce("lang", F.lit("")).alias("lang"), "text")
     counts = texts.mapInArrow(_count_features, "lang STRING, kind STRING, item STRING, counts ARRAY<BIGINT>")
     sums = [f"sum(counts[{panel}])" for panel in range(PANELS)]
@@ -91,8 +86,8 @@ def language_references(
     totals = totals.withColumn("typical", F.sort_array("by_panel")[PANELS // 2])
     limit = max(common_words, len(CHARACTER_CLASSES))
     leading = materialize(top_per_group(totals, ["lang", "kind"], [F.desc("typical"), F.desc("n"), "item"], limit))
-    sizes = leading.where(f"kind = 'total' AND n >= {max(min_words, 1)}").orderBy(F.desc("n"), "lang")
-    rows = leading.join(sizes.limit(max_languages).select("lang"), "lang").orderBy("lang", "place").collect()
+    sizes = leading.where(f"kind = 'total' AND n >= {max(min_words, 1)}")
+    rows = leading.join(sizes.select("lang"), "lang").orderBy("lang", "place").collect()
     found: dict[str, dict[str, dict[str, np.ndarray]]] = {}
     for row in rows:
         found.setdefault(row.lang, {}).setdefault(row.kind, {})[row.item] = np.array(row.by_panel)
@@ -118,6 +113,9 @@ def judge_quality(
     ``character_distance`` and ``word_distance`` are to ``reference_lang``: the row's language or, if
     that is null or has no reference, the one with the nearest words. A distance is null, and passes,
     below its guard or without any reference. By default the references are counted from ``docs``.
+
+    A stated language without a reference isn't held to another's words or their length: its
+    ``word_distance`` is null, and its ``character_distance`` counts spaces as letters.
     """
     references = language_references(docs) if references is None else references
     judge = by_slices(partial(_judge, references=dict(references), rules=rules), _MEASURES)
@@ -160,6 +158,14 @@ def _character_histograms(texts: pa.Array) -> np.ndarray:
     return _histograms(pc.utf8_length(texts).to_numpy(), classes.astype(np.uint8)[points], len(CHARACTER_CLASSES))
 
 
+def _unspaced(histograms: np.ndarray) -> np.ndarray:
+    """Character histograms with the spaces counted as letters."""
+    merged = histograms.copy()
+    merged[..., _LETTER] += merged[..., _SPACE]
+    merged[..., _SPACE] = 0
+    return merged
+
+
 def _folded(words: pa.Array) -> pa.Array:
     return pc.utf8_lower(pc.utf8_trim(words, _AROUND_WORDS))
 
@@ -226,6 +232,7 @@ def _judge(texts: pa.Array, langs: pa.Array, references: dict[str, LanguageRefer
     lengths, repeated, folded = characters.sum(axis=1), _repeated_words(words), _folded(words.values)
     names = pa.array(list(references), pa.string())
     own = pc.index_in(langs.cast(pa.string()), names).fill_null(-1).to_numpy()
+    is_rare = (own < 0) & (pc.binary_length(langs.cast(pa.string())).fill_null(0).to_numpy() > 0)
 
     chosen, word_bins = np.full(len(texts), -1), np.ones(len(texts))
     character_distance, word_distance = np.full((2, len(texts)), np.inf)
@@ -240,14 +247,16 @@ def _judge(texts: pa.Array, langs: pa.Array, references: dict[str, LanguageRefer
         is_nearer = distance < word_distance[is_compared]
         rows = np.flatnonzero(is_compared)[is_nearer]
         chosen[rows], word_distance[rows], word_bins[rows] = number, distance[is_nearer], len(common) + 1
-        character_distance[rows] = jensen_shannon_distance(characters[rows], np.array(reference.character_shares))
+        shares, rare = np.array(reference.character_shares), rows[is_rare[rows]]
+        character_distance[rows] = jensen_shannon_distance(characters[rows], shares)
+        character_distance[rare] = jensen_shannon_distance(_unspaced(characters[rare]), _unspaced(shares))
 
     def exceeds(distance: np.ndarray, limit: float, bins: np.ndarray | int, sample: np.ndarray) -> np.ndarray:
         noise = (bins - 1) / (8 * np.log(2) * np.maximum(sample, 1))
         return distance**2 > limit**2 + rules.noise_allowance * noise
 
     by_characters = (chosen >= 0) & (lengths >= max(rules.guard_characters, 1))
-    by_words = (chosen >= 0) & (words.counts >= max(rules.guard_words, 1))
+    by_words = (chosen >= 0) & ~is_rare & (words.counts >= max(rules.guard_words, 1))
     diverges = by_words & exceeds(word_distance, rules.max_word_distance, word_bins, words.counts)
     diverges |= by_characters & exceeds(character_distance, rules.max_character_distance, characters.shape[1], lengths)
     base_failed = (words.counts < rules.min_words) | (100 * repeated > rules.max_repeat_percent * words.counts)

@@ -63,6 +63,26 @@ def test_each_histogram_catches_its_own_junk(spark, references):
     assert_clashing_columns_survive(judged)
 
 
+def test_a_language_without_a_reference_is_not_held_to_the_words_of_another(spark, references):
+    finnish = prose(7, 300, "ja on ei se että hän oli mutta")
+    unspaced = "\n".join("".join(chr(0x4E00 + 60 * line + n) for n in range(60)) + "、山川。" * 3 for line in range(60))
+    cases = [
+        (finnish, "fi", True, False),
+        (unspaced, "zh", True, False),
+        (finnish.upper(), "fi", False, False),
+        (" ".join(f"#{number}% ${number}" for number in range(100)), "fi", False, False),
+        (finnish, None, False, True),
+    ]
+    docs = frame(spark, [(number, text, lang) for number, (text, lang, *_) in enumerate(cases)], DOCUMENTS)
+    judged = judge_quality(docs, references).selectExpr("doc_id", "kept", "word_distance IS NOT NULL")
+    assert [row[1:] for row in rows(judged)] == [case[2:] for case in cases]
+
+
+def test_every_language_with_enough_words_gets_a_reference(spark):
+    docs = frame(spark, [(number, "a b c", f"lang-{number}") for number in range(1001)], DOCUMENTS)
+    assert len(language_references(docs, min_words=3)) == 1001
+
+
 def test_near_copies_of_junk_in_a_third_of_the_rows_do_not_bend_the_reference(spark):
     junk = " ".join(f"#{number % 29}% ${number}" for number in range(600))
     texts = [prose(number, 300) for number in range(80)] + [f"{junk} {number}" for number in range(40)]
