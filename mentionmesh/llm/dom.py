@@ -46,11 +46,16 @@ _HINT = {word: 1 << number for number, words in enumerate(ATTRIBUTE_TOKENS.value
 _HIDDEN, _MAIN, _NOT_MAIN = (1 << len(HINTS) + number for number in range(3))
 _BOILERPLATE = sum(1 << HINTS.index(name) for name in ("navigation", "footer", "sidebar", "advert", "notice"))
 
-# Elements whose content is no text for the reader, elements without content, and what an opening tag ends.
-_UNREAD = {
-    tag: re.compile(rf"</{tag}\b[^>]*>", re.IGNORECASE)
-    for tag in "script style title noscript template iframe svg object canvas audio video select textarea".split()
+# Elements whose content is no text for the reader: raw text, which only its own end tag ends, and embedded markup.
+_RAW_TEXT = {
+    tag: re.compile(rf"</{tag}\b[^>]*>", re.IGNORECASE) for tag in "script style title iframe textarea".split()
 }
+_EMBEDDED = {
+    tag: re.compile(rf"<(/?){tag}(?=[\s/>])", re.IGNORECASE)
+    for tag in "noscript template svg object canvas audio video select".split()
+}
+_UNREAD = frozenset(_RAW_TEXT | _EMBEDDED)
+# Elements without content, and what an opening tag ends.
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
 _ENDS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "td": ("td", "th"), "th": ("td", "th")}
@@ -150,6 +155,7 @@ class _PageParser:
         nodes.append((len(nodes), 0, _KIND["html"], 0, 0, 1, ""))
         # The open inline elements that matter: tag, depth, flags, and how many of that tag are open within it.
         self._inline: list[list] = []
+        self._searched_to_end = False
         self._start_block()
 
     def parse(self, html: str) -> None:
@@ -169,15 +175,53 @@ class _PageParser:
             elif tag not in _UNREAD:
                 self._start(tag, attributes)
             elif not attributes.endswith("/"):
-                at = end.end() if (end := _UNREAD[tag].search(html, at)) else len(html)
+                at = self._skip(tag, html, at)
         self._add_text(html[at:])
         self._end_block()
 
+    def _skip(self, tag: str, html: str, at: int) -> int:
+        """Where reading goes on after the unread element whose content starts ``at``."""
+        if tag in _RAW_TEXT:
+            return end.end() if (end := _RAW_TEXT[tag].search(html, at)) else len(html)
+        same = _EMBEDDED[tag].search(html, at)
+        return same.start() if same and same[1] else self._embedded_end(tag, html, at)
+
+    def _embedded_end(self, tag: str, html: str, at: int) -> int:
+        """Where a nested or unclosed element ends: at its own end, at its parent's, or else at the next block."""
+        inner: Counter[str] = Counter()
+        next_block = len(html)
+        while match := _MARKUP.search(html, at):
+            at, name = match.end(), (match[2] or "").lower()
+            if match[1]:
+                if inner[name]:
+                    inner[name] -= 1
+                elif name == tag or self._open_counts[name]:
+                    return match.start()
+            elif not name or name in _VOID or match[3].endswith("/"):
+                continue
+            elif name in _RAW_TEXT and (tag, name) != ("svg", "title"):
+                at = self._skip(name, html, at)
+            else:
+                if name in _KIND:
+                    is_nested = any(inner[around] for around in (tag, "foreignobject", "ul", "ol", "dl", "table"))
+                    breaks_out = not is_nested and (tag in ("svg", "select") or self._is_ended_by(name))
+                    # A page is searched to its end only once, which keeps parsing linear.
+                    if breaks_out or self._searched_to_end:
+                        return match.start()
+                    next_block = min(next_block, match.start())
+                inner[name] += 1
+        self._searched_to_end = True
+        return next_block
+
+    def _is_ended_by(self, tag: str) -> bool:
+        """Whether the innermost open block ends where the block ``tag`` starts."""
+        return self._open[-1][0] == "p" or self._open[-1][0] in _ENDS.get(tag, ())
+
     def _start(self, tag: str, attributes: str) -> None:
         flags = _attribute_flags(attributes) if attributes else 0
         if tag in _KIND:
             self._end_block()
-            while self._open[-1][0] == "p" or self._open[-1][0] in _ENDS.get(tag, ()):
+            while self._is_ended_by(tag):
                 self._pop()
             parent = self._open[-1][1]
             flags |= self._nodes[parent][3] & _HIDDEN
@@ -186,6 +230,7 @@ class _PageParser:
             self._open_counts[tag] += 1
         elif tag not in _VOID:
             self._tags += 1
+            self._open_counts[tag] += 1
             if same := next((element for element in self._inline if element[0] == tag), None):
                 same[3] += tag != "a"
             elif (flags or tag == "a") and len(self._inline) < 16:
@@ -193,6 +238,7 @@ class _PageParser:
 
     def _close(self, tag: str) -> None:
         if tag not in _KIND:
+            self._open_counts[tag] -= self._open_counts[tag] > 0
             for element in self._inline:
                 element[3] -= element[0] == tag
             self._inline = [element for element in self._inline if element[3] >= 0]

@@ -99,6 +99,32 @@ def test_parsing(html, expected):
     assert blocks(html) == expected
 
 
+@pytest.mark.parametrize("tag", ["svg", "video", "audio", "canvas", "object", "select", "noscript", "template"])
+@pytest.mark.parametrize(
+    ("html", "expected"),
+    [
+        ("<div><{0} src=x></div><article>a</article>", ["a"]),
+        ("<div><{0}>x</div><p>a</p><{0}>y</{0}><p>b", ["a", "b"]),
+        ("<p>a <span><{0}><span>x</span>y</span>b", ["a b"]),
+        ('<div><{0}><script>"</div>"</script><!-- </div> -->x</div>a', ["a"]),
+        ("<ul><li>a<{0}>x<li>b</ul>", ["a", "b"]),
+        ("<body><{0}>x<article>a</article></body>", ["a"]),
+        ("<p>a <{0}><{0}><p>x</p></{0}>y</{0}>b", ["a b"]),
+    ],
+)
+def test_text_after_an_unclosed_or_nested_embedded_element_is_read(tag, html, expected):
+    assert blocks(html.format(tag)) == expected
+
+
+def test_fallback_content_and_unclosed_raw_text_stay_unread():
+    assert blocks("<div><video><div>x</div><p>y</div>a<div><script></div><p>z") == ["a"]
+
+
+@pytest.mark.parametrize("unit", ["<svg>", "<video><div>", "<div><video></div>", "<p><div><video></p>"])
+def test_endless_unclosed_elements_lose_no_later_block(unit):
+    assert blocks(unit * 20_000 + "<p>x") == ["x"]
+
+
 @pytest.mark.parametrize("unit", ["<div>", "<a ", '<a b="', "<!--", "<span class=ad>", "</p>", "&#"])
 def test_endless_markup_is_read_in_one_pass(unit):
     assert blocks("x<br>" + unit * 50_000)[0] == "x"
