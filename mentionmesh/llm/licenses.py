@@ -1,25 +1,34 @@
 """Find the license of each file: in its own text, or in the license file of the nearest folder above it.
 
-Passages that speak of licensing are compared with templates by the cosine of their TF-IDF vectors,
-as a join on the terms that they share. Folders pass licenses down by a join on their ancestors.
+Passages that speak of licensing or quote a template are compared with the templates by the cosine of their
+TF-IDF vectors, as a join on the terms that they share. Folders pass licenses down by a join on their ancestors.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from mentionmesh.llm.arrays import list_array, offsets_of, owners_of, ranges
 from mentionmesh.llm.license_templates import ALL_RIGHTS_RESERVED, standard_templates
 from mentionmesh.llm.tables import annotate, text_key
+from mentionmesh.llm.words import Words, by_slices, hash_strings, slide, windows_within
 from mentionmesh.operators.relational import aggregate
 from mentionmesh.scratch import materialize
 
 UNRECOGNIZED = "NOASSERTION"
 
-# Words without which a line doesn't speak of licensing.
+# A text quotes a template if it has this many of its words in a row, or all of a shorter one. Fewer won't do:
+# by the cosine alone, "Komm mit" is the MIT License and "Divide by 4" is CC BY 4.0.
+_QUOTE_WORDS = 3
+_FILLERS = ["the", "a", "an", "version", "v"]
+# Words by which a line speaks of licensing even if it quotes no template.
 _CUE = (
     r"(?:licen[cs]|copyright|rights reserved|permission|redistribut|warrant|commercial|public domain|unencumbered"
     r"|\b(?:cc[ -]by|cc0|[al]?gpl))"
@@ -46,7 +55,9 @@ def scan_licenses(
     """
     path, is_license_file = F.col("path"), F.coalesce(F.col("path").rlike(_LICENSE_FILE), F.lit(False))
     key = F.struct(text_key(F.col("text")).alias("text"), is_license_file.alias("is_license_file"))
-    passages = materialize(_passages(files.select(key.alias("key"), "text")))
+    templates = standard_templates() if templates is None else templates
+    texts = files.select(key.alias("key"), "text")
+    passages = materialize(_passages(texts).union(_quotations(texts, templates)).distinct())
     matches = match_templates(passages.select("passage").distinct(), templates).where(F.col("similarity") >= threshold)
     found = _best(passages.join(materialize(matches), "passage"), "key")
 
@@ -110,7 +121,56 @@ def _passages(texts: DataFrame) -> DataFrame:
     whole = F.when(F.col("key.is_license_file"), F.array(text, F.regexp_extract(text, _TITLE, 0))).otherwise(F.array())
     passages = F.concat("headers", F.filter(sentences, lambda sentence: sentence.rlike(f"(?i){_CUE}")), whole)
     relevant = texts.where(F.col("key.is_license_file") | text.rlike(f"(?i){_CUE}")).withColumn("headers", headers)
-    return relevant.select("key", F.explode(passages).alias("passage")).where("passage IS NOT NULL").distinct()
+    return relevant.select("key", F.explode(passages).alias("passage")).where("passage IS NOT NULL")
+
+
+def _quotations(texts: DataFrame, templates: Sequence[tuple[str, str]]) -> DataFrame:
+    """The sentences that quote one of the ``templates``, alone and in runs."""
+    offsets, hashes = _word_hashes(pa.array([text for _, text in templates], pa.string()))
+    phrases = {}
+    for width in range(1, _QUOTE_WORDS + 1):
+        starts, owners = windows_within(offsets, width)
+        starts = starts[np.minimum(np.diff(offsets)[owners], _QUOTE_WORDS) == width]
+        if len(starts):
+            phrases[width] = np.unique(slide(hashes, width)[starts])
+    find_runs = by_slices(partial(_quoting_runs, phrases=phrases), "ARRAY<STRING>")
+    return texts.select("key", find_runs("text").alias("runs")).select("key", F.explode("runs").alias("passage"))
+
+
+def _quoting_runs(texts: pa.Array, phrases: dict[int, np.ndarray]) -> pa.Array:
+    """Each text's runs of sentences with one of the hashed ``phrases``, which may span sentences."""
+    lines = pc.split_pattern(pc.replace_substring_regex(texts.fill_null(""), r"([.!?;])\s", "\\1\n"), "\n")
+    borders, (offsets, hashes) = lines.offsets.to_numpy(), _word_hashes(lines.values)
+    is_quoted = np.zeros(len(hashes), bool)
+    for width, known in phrases.items():
+        starts, _ = windows_within(offsets[borders], width)
+        is_known = pc.is_in(pa.array(slide(hashes, width)[starts]), pa.array(known)).to_numpy(zero_copy_only=False)
+        is_quoted[starts[is_known, None] + np.arange(width)] = True
+    quoting = np.unique(owners_of(np.diff(offsets))[is_quoted])
+    owners, runs = np.searchsorted(borders, quoting, "right") - 1, []
+    # Each sentence alone, with its direct neighbors, and with up to four others between, as in a header.
+    for reach in (0, 1, 5):
+        is_border = np.ones(len(quoting) + 1, bool)
+        is_border[1:-1] = (np.diff(quoting) > reach) | (np.diff(owners) > 0)
+        runs.append(np.stack([owners[is_border[:-1]], quoting[is_border[:-1]], quoting[is_border[1:]]]))
+    owners, firsts, lasts = np.unique(np.hstack(runs), axis=1)
+    sizes = lasts - firsts + 1
+    sentences = list_array(offsets_of(sizes), lines.values.take(ranges(firsts, sizes)).cast(pa.string()))
+    return list_array(np.searchsorted(owners, np.arange(len(texts) + 1)), pc.binary_join(sentences, "\n"))
+
+
+def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Where each text's words start, and their hashes. Case, punctuation, fillers and a final ``.0`` don't count."""
+    words = Words(texts)
+    coded = words.values.dictionary_encode()
+    folded = pc.ascii_trim(pc.replace_substring(pc.utf8_lower(coded.dictionary), "licenc", "licens"), ".,;:!?")
+    is_mixed = pc.invert(pc.utf8_is_alpha(folded))
+    mixed = pc.replace_substring_regex(folded.filter(is_mixed), r"(\d+)\.0\b|(\p{L}+|\d+(?:\.\d+)?)|.", r"\1\2 ")
+    parts = Words(pc.replace_with_mask(folded, is_mixed, mixed))
+    is_term = ~pc.is_in(parts.values, pa.array(_FILLERS, parts.values.type)).to_numpy(zero_copy_only=False)
+    offsets, codes = offsets_of(is_term)[parts.offsets], coded.indices.to_numpy()
+    counts = np.diff(offsets)[codes]
+    return offsets_of(counts)[words.offsets], hash_strings(parts.values)[is_term][ranges(offsets[codes], counts)]
 
 
 def _term_weights(passages: DataFrame, keys: list[str]) -> DataFrame:

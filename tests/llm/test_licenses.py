@@ -4,7 +4,7 @@ import textwrap
 
 import pytest
 
-from mentionmesh.llm.license_templates import ALL_RIGHTS_RESERVED, WORDINGS
+from mentionmesh.llm.license_templates import ALL_RIGHTS_RESERVED, WORDINGS, standard_templates
 from mentionmesh.llm.licenses import UNRECOGNIZED, match_templates, scan_licenses
 from tests.llm.corpora import assert_clashing_columns_survive, prose, stored, with_clashing_columns
 from tests.support import assert_rows, frame, rows
@@ -31,6 +31,22 @@ def test_headers_are_told_apart_wherever_they_stand(spark):
     assert_rows(scan_licenses(files).select("path", "license"), [(f"{s}/{n}.c", s) for n, (s, _) in enumerate(texts)])
 
 
+def test_every_template_is_found_in_an_ordinary_file(spark):
+    notices = [*standard_templates(), ("CC-BY-4.0", "Creative Commons Attribution 4.0 International")]
+    notices += [(None, "Komm mit."), (None, "Divide by 4."), (None, "This work is hard.")]
+    files = [(f"{n}.c", f"{prose(n, 40)}\n{text}\n{prose(-n, 40)}") for n, (_, text) in enumerate(notices)]
+    found = scan_licenses(frame(spark, files, FILES))
+    assert_rows(found.select("path", "license"), [(f"{n}.c", spdx) for n, (spdx, _) in enumerate(notices)])
+
+
+def test_given_templates_need_no_word_of_licensing(spark):
+    templates = [("word", "Beerware"), ("terse", "Share it. Name us. Sell none. Keep this."), ("long", prose(0, 120))]
+    wrapped = [(name, textwrap.indent(textwrap.fill(text, 30), "# ")) for name, text in templates]
+    files = [(name, f"{prose(1, 40)}\n{text}\n{prose(2, 40)}") for name, text in [*wrapped, (None, "")]]
+    found = scan_licenses(frame(spark, files, FILES), templates)
+    assert_rows(found.select("path", "license"), [(name, name) for name, _ in files])
+
+
 def test_the_nearest_license_file_is_inherited(spark):
     title = "GNU GENERAL PUBLIC LICENSE\n   Version 3, 29 June 2007\n\n"
     tree = [
