@@ -2,10 +2,14 @@
 
 import os
 import time
+from pathlib import Path
+from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from mentionmesh import scratch
 from mentionmesh.session import build_session
 from mentionmesh.sources.ledger import Ledger
 from tests import awkward
@@ -78,6 +82,22 @@ def configure(spark):
         spark.conf.set(name, value)
 
 
+@pytest.fixture
+def snapshots(monkeypatch):
+    """The ``columns``, row ``count``, ``bytes`` and logical ``plan`` of every snapshot that the test takes."""
+    taken, write = [], scratch.write_measured
+
+    def write_and_note(rows, path, *measures, **options):
+        plan = rows._jdf.queryExecution().optimizedPlan().toString()
+        measured = write(rows, path, *measures, **options)
+        size = sum(file.stat().st_size for file in Path(urlparse(path).path).glob("*.parquet"))
+        taken.append(SimpleNamespace(columns=rows.columns, count=measured["count"], bytes=size, plan=plan))
+        return measured
+
+    monkeypatch.setattr(scratch, "write_measured", write_and_note)
+    return taken
+
+
 class PowerCut(Exception):
     pass
 
