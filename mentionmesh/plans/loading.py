@@ -78,7 +78,8 @@ def timed_graph_updates(spark: SparkSession, data_dir: str, *, work_dir: str | N
     """
     store, report = open_store(spark, data_dir, None), []
     store.resample(sys.maxsize)
-    appended = store.load_sample()
+    loaded = store.load_sample()
+    appended = Graph(materialize(loaded.vertices), loaded.edges)
     for batch_no, delivery in deliveries(spark, data_dir):
         summed = Snapshot(delivery, writes="coalesce(sum(writes), 0)")
         added, batch = summed.rows.drop("writes"), (batch_no, summed.measured["writes"])
