@@ -11,25 +11,20 @@ from pyspark.sql import DataFrame
 
 from mentionmesh.operators.edges import both_ways
 from mentionmesh.operators.messaging import Arcs
-from mentionmesh.operators.relational import aggregate, union_all
+from mentionmesh.operators.peeling import peel
+from mentionmesh.operators.relational import aggregate
 from mentionmesh.scratch import Snapshot
 
-# The cores that still have a member with too little support, as a SQL list.
-_UNSETTLED = "array_join(sort_array(collect_set(IF(support < core, string(core), NULL))), ',')"
-
 
 def core_numbers(edges: DataFrame) -> DataFrame:
     """``(id, core)``: the greatest k such that the vertex is in a subgraph with all degrees at least k."""
     arcs = Arcs(both_ways(edges.select("src", "dst")))
-    members = Snapshot(_possible_members(arcs), unsettled=_UNSETTLED)
-    settled, cores = [], None
-    while unsettled := members.measured["unsettled"]:
-        # A core from which nobody is to be removed is final, and leaves the working table.
-        if unsettled != cores:
-            cores = unsettled
-            settled.append(members.rows.where(f"core NOT IN ({cores})"))
-        members = Snapshot(_peel(arcs, members.rows.where(f"core IN ({cores})")), unsettled=_UNSETTLED)
-    return aggregate(union_all([*settled, members.rows]), ["id"], core="CAST(max(core) AS INT)")
+
+    def losses(removed: Snapshot) -> DataFrame:
+        return arcs.send(removed.rows, removed.count).selectExpr("dst AS id", "core")
+
+    members = peel(_possible_members(arcs), ["id", "core"], "core", losses)
+    return aggregate(members, ["id"], core="CAST(max(core) AS INT)")
 
 
 def _possible_members(arcs: Arcs) -> DataFrame:
@@ -38,14 +33,6 @@ def _possible_members(arcs: Arcs) -> DataFrame:
     return counts.selectExpr("id", "explode(sequence(next_bound + 1, least(bound, own_bound))) AS core", "support")
 
 
-def _peel(arcs: Arcs, members: DataFrame) -> DataFrame:
-    """Remove the members with too little support, and take it off their neighbors in the same core."""
-    losses = arcs.send(members.where("support < core")).selectExpr("dst AS id", "core", "-1L AS support", "false")
-    remaining = members.where("support >= core").selectExpr("*", "true AS is_member").union(losses)
-    totals = aggregate(remaining, ["id", "core"], support="sum(support)", is_member="any(is_member)")
-    return totals.where("is_member").drop("is_member")
-
-
 def _upper_bounds(arcs: Arcs) -> DataFrame:
     """Tighten ``(id, bound)`` for as long as a pass saves more peeling messages than it sends itself."""
     bounds = Snapshot(aggregate(arcs.rows.selectExpr("src AS id"), ["id"], bound="count(*)"))

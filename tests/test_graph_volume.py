@@ -2,13 +2,21 @@
 
 from itertools import combinations
 
-from mentionmesh.operators import triangles
+from mentionmesh.operators import cores, triangles
+from tests import brute_force
 from tests.graphs import edge_frame
-from tests.support import rows
+from tests.support import assert_rows, rows
 
 CLIQUE = [(*pair, 2) for pair in combinations(range(30), 2)]
 
 
+def test_peeling_a_chain_does_not_rewrite_the_rest_of_its_core(spark, snapshots):
+    edges = [(at, (at + 1) % 1000, 2) for at in range(1000)] + [(at, at + 1, 2) for at in range(999, 1008)]
+    expected = brute_force.core_numbers(brute_force.adjacency(edges))
+    assert_rows(cores.core_numbers(edge_frame(spark, edges)), expected.items())
+    assert sum(snapshot.count for snapshot in snapshots if "core" in snapshot.columns) < 3000
+
+
 def test_a_side_carries_only_the_vertices_that_can_close_its_triangles(spark):
     sides = triangles._first_sides(triangles._forward_lists(edge_frame(spark, CLIQUE)))
     assert rows(sides.selectExpr("sum(size(ahead))")) == [(len(list(combinations(range(30), 3))),)]
