@@ -2,9 +2,9 @@
 
 from itertools import combinations
 
-from mentionmesh.operators import cores, triangles
+from mentionmesh.operators import cores, embeddings, triangles
 from tests import brute_force
-from tests.graphs import edge_frame
+from tests.graphs import circles, edge_frame
 from tests.support import assert_rows, rows
 
 CLIQUE = [(*pair, 2) for pair in combinations(range(30), 2)]
@@ -17,6 +17,11 @@ def test_peeling_a_chain_does_not_rewrite_the_rest_of_its_core(spark, snapshots)
     assert sum(snapshot.count for snapshot in snapshots if "core" in snapshot.columns) < 3000
 
 
+def test_the_first_vectors_are_not_sent_along_arcs(spark, snapshots):
+    assert len(rows(embeddings.embed(edge_frame(spark, circles()), dimensions=2, iterations=1))) > 50
+    assert "x0" in snapshots[-1].columns and "Join" not in snapshots[-1].plan
+
+
 def test_a_side_carries_only_the_vertices_that_can_close_its_triangles(spark):
     sides = triangles._first_sides(triangles._forward_lists(edge_frame(spark, CLIQUE)))
     assert rows(sides.selectExpr("sum(size(ahead))")) == [(len(list(combinations(range(30), 3))),)]
