@@ -56,17 +56,20 @@ def analyze_grown_graph(
     """
     base, grown = _grown_graph(spark, data_dir, strict, work_dir)
     old_edges = base.edges.selectExpr("src", "dst", "false AS is_new")
-    graph = Graph(grown.vertices, materialize(grown.edges.join(old_edges, ["src", "dst"], "left")))
+    # Names are several times as long as ids, so they stay out of the joins until the end.
+    graph = Graph(grown.vertices, materialize(grown.edges.select("src", "dst").join(old_edges, ["src", "dst"], "left")))
     ties = materialize(triangles.overlap(graph.edges))
     ends = ties.selectExpr("explode(array(src, dst)) AS id", "shared")
     clustering = "coalesce(try_divide(sum(shared), count(*) * (count(*) - 1D)), 0)"
-    people = graph.per_vertex(aggregate(ends, ["id"], triangles="sum(shared) DIV 2", tightness=clustering))
-    people = people.join(base.vertices.selectExpr("name", "false AS is_new"), "name", "left")
-    rows = people.selectExpr("'vertex' AS kind", "name", "name AS dst", "is_new", "triangles", "tightness").union(
-        ties.selectExpr("'edge'", "src_name", "dst_name", "is_new", "shared", "overlap")
+    totals = aggregate(ends, ["id"], triangles="sum(shared) DIV 2", tightness=clustering)
+    placed = materialize(graph.vertices.select("id", "name").join(named_components(graph), "name"))
+    people = placed.join(totals, "id", "left").join(base.vertices.selectExpr("id", "false AS is_new"), "id", "left")
+    people = people.fillna(0).selectExpr(
+        "'vertex' AS kind", "name AS src", "name AS dst", "is_new", "component", "triangles", "tightness"
     )
-    placed = rows.fillna({"is_new": True}).join(materialize(named_components(graph)), "name")
-    return placed.selectExpr("kind", "name AS src", "dst", "is_new", "component", "triangles", "tightness")
+    named = graph.with_names(ties, dst="dst").join(placed.withColumnRenamed("id", "src"), "src")
+    named = named.selectExpr("'edge'", "name", "dst", "is_new", "component", "shared", "overlap")
+    return people.union(named).fillna({"is_new": True})
 
 
 @frees_scratch
@@ -159,7 +162,8 @@ def _grown_graph(spark: SparkSession, data_dir: str, strict: bool, work_dir: str
     store = open_store(spark, data_dir, work_dir)
     lines = news_lines(spark, data_dir).selectExpr("'line ' || line_id AS origin", "value")
     records = Quarantine(spark, store.root, strict).screen(lines).records
-    base = store.load_graph()
+    loaded = store.load_graph()
+    base = Graph(loaded.vertices, materialize(loaded.edges))
     return base, base.append(mentioned_names(records), pair_weights(records))
 
 

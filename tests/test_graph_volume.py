@@ -3,6 +3,7 @@
 from itertools import combinations
 
 from mentionmesh.operators import cores, embeddings, triangles
+from mentionmesh.plans import loading
 from tests import brute_force
 from tests.graphs import circles, edge_frame
 from tests.support import assert_rows, rows
@@ -22,6 +23,12 @@ def test_the_first_vectors_are_not_sent_along_arcs(spark, snapshots):
     assert "x0" in snapshots[-1].columns and "Join" not in snapshots[-1].plan
 
 
+def test_a_grown_graph_is_analysed_without_the_names_of_its_edges(spark, awkward_dir, snapshots):
+    loading.analyze_grown_graph(spark, awkward_dir)
+    marked = [snapshot.columns for snapshot in snapshots if "is_new" in snapshot.columns]
+    assert marked and not any("src_name" in columns for columns in marked)
+
+
 def test_a_side_carries_only_the_vertices_that_can_close_its_triangles(spark):
     sides = triangles._first_sides(triangles._forward_lists(edge_frame(spark, CLIQUE)))
     assert rows(sides.selectExpr("sum(size(ahead))")) == [(len(list(combinations(range(30), 3))),)]
