@@ -49,12 +49,13 @@ def _breadth_first(arcs: Arcs, origins: DataFrame) -> list[DataFrame]:
     All origins advance together. In an undirected graph a neighbor of the frontier is new unless
     it is in the last two levels, so earlier levels are never read again.
     """
-    levels = [materialize(origins.selectExpr("id AS origin", "id", "CAST(NULL AS BIGINT) AS via"))]
+    levels, frontier = [], Snapshot(origins.selectExpr("id AS origin", "id", "CAST(NULL AS BIGINT) AS via"))
     while True:
-        reached = arcs.send(levels[-1]).selectExpr("origin", "dst AS id", "src AS via", "true AS is_new")
-        known = [level.selectExpr("*", "false AS is_new") for level in levels[-2:]]
+        levels.append(frontier.rows)
+        sent = arcs.send(frontier.rows, frontier.count)
+        reached = sent.selectExpr("origin", "dst AS id", "src AS via", "true AS is_new")
+        known = [level.selectExpr("origin", "id", "false AS is_new") for level in levels[-2:]]
         merged = aggregate(union_all([reached, *known]), ["origin", "id"], via="min(via)", is_new="every(is_new)")
         frontier = Snapshot(merged.where("is_new").drop("is_new"))
         if not frontier.count:
             return levels
-        levels.append(frontier.rows)

@@ -141,8 +141,11 @@ def personalized_pagerank(spark: SparkSession, data_dir: str, *, iterations: int
 def shortest_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the ``hops`` from each watched person to everyone they reach, and the step back ``via``."""
     graph = analysis_graph(spark, data_dir)
-    paths = centrality.shortest_paths(graph.edges, graph.ids_of(read_table(spark, data_dir, "watchlist")))
-    return graph.with_names(paths, name="id", via="via", origin="origin").select("origin", "name", "hops", "via")
+    watched = graph.ids_of(read_table(spark, data_dir, "watchlist")).selectExpr("id", "id AS origin")
+    watched = materialize(graph.with_names(watched, origin_name="id"))
+    paths = centrality.shortest_paths(graph.edges, watched.selectExpr("origin AS id"))
+    named = graph.with_names(paths, via="via", name="id").join(watched, "origin")
+    return named.selectExpr("origin_name AS origin", "name", "hops", "via")
 
 
 @frees_scratch

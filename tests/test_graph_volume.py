@@ -2,7 +2,7 @@
 
 from itertools import combinations
 
-from mentionmesh.operators import cores, embeddings, triangles
+from mentionmesh.operators import centrality, cores, embeddings, triangles
 from mentionmesh.plans import loading
 from tests import brute_force
 from tests.graphs import circles, edge_frame
@@ -29,6 +29,13 @@ def test_a_grown_graph_is_analysed_without_the_names_of_its_edges(spark, awkward
     assert marked and not any("src_name" in columns for columns in marked)
 
 
+def test_a_hop_joins_only_the_arcs_of_its_frontier(spark, snapshots):
+    found = centrality.shortest_paths(edge_frame(spark, [*CLIQUE, (50, 51, 2)]), spark.range(50, 51))
+    assert_rows(found, [(50, 50, 0, None), (50, 51, 1, 50)])
+    hops = [snapshot.plan for snapshot in snapshots if "via" in snapshot.columns][1:]
+    assert hops and all("LeftSemi" in plan and "strategy=broadcast" in plan for plan in hops)
+
+
 def test_a_side_carries_only_the_vertices_that_can_close_its_triangles(spark):
     sides = triangles._first_sides(triangles._forward_lists(edge_frame(spark, CLIQUE)))
     assert rows(sides.selectExpr("sum(size(ahead))")) == [(len(list(combinations(range(30), 3))),)]
