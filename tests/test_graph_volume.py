@@ -3,7 +3,7 @@
 from itertools import combinations
 
 from mentionmesh.operators import centrality, cores, embeddings, triangles
-from mentionmesh.plans import loading
+from mentionmesh.plans import learning, loading
 from tests import brute_force
 from tests.graphs import circles, edge_frame
 from tests.support import assert_rows, rows
@@ -36,6 +36,11 @@ def test_a_hop_joins_only_the_arcs_of_its_frontier(spark, snapshots):
     assert hops and all("LeftSemi" in plan and "strategy=broadcast" in plan for plan in hops)
 
 
+def test_recurrence_is_learned_without_the_names_of_the_edges(spark, awkward_dir, snapshots):
+    learning.edge_recurrence(spark, awkward_dir)
+    assert not any("src_name" in snapshot.columns for snapshot in snapshots)
+
+
 def test_a_side_carries_only_the_vertices_that_can_close_its_triangles(spark):
     sides = triangles._first_sides(triangles._forward_lists(edge_frame(spark, CLIQUE)))
     assert rows(sides.selectExpr("sum(size(ahead))")) == [(len(list(combinations(range(30), 3))),)]
