@@ -44,3 +44,9 @@ def test_recurrence_is_learned_without_the_names_of_the_edges(spark, awkward_dir
 def test_a_side_carries_only_the_vertices_that_can_close_its_triangles(spark):
     sides = triangles._first_sides(triangles._forward_lists(edge_frame(spark, CLIQUE)))
     assert rows(sides.selectExpr("sum(size(ahead))")) == [(len(list(combinations(range(30), 3))),)]
+
+
+def test_peeling_a_truss_does_not_rewrite_the_triangles_that_stand(spark, snapshots):
+    edges = CLIQUE + [(first, first + step, 2) for first in range(100, 109) for step in (1, 2)]
+    assert_rows(triangles.truss(edge_frame(spark, edges), 2), [(src, dst, 28) for src, dst, _ in CLIQUE])
+    assert sum(snapshot.count > 4000 for snapshot in snapshots) == 1
