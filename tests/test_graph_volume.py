@@ -6,7 +6,7 @@ from mentionmesh.operators import centrality, cores, embeddings, triangles
 from mentionmesh.plans import learning, loading
 from tests import brute_force
 from tests.graphs import circles, edge_frame
-from tests.support import assert_rows, rows
+from tests.support import assert_rows, frame, rows
 
 CLIQUE = [(*pair, 2) for pair in combinations(range(30), 2)]
 
@@ -50,3 +50,10 @@ def test_peeling_a_truss_does_not_rewrite_the_triangles_that_stand(spark, snapsh
     edges = CLIQUE + [(first, first + step, 2) for first in range(100, 109) for step in (1, 2)]
     assert_rows(triangles.truss(edge_frame(spark, edges), 2), [(src, dst, 28) for src, dst, _ in CLIQUE])
     assert sum(snapshot.count > 4000 for snapshot in snapshots) == 1
+
+
+def test_edges_far_from_the_additions_are_dropped_without_a_shuffle(spark, snapshots):
+    additions = frame(spark, [(1, 50, 52), (2, 51, 52)], "batch_no INT, src BIGINT, dst BIGINT")
+    assert_rows(triangles.closed_by_batches(edge_frame(spark, [*CLIQUE, (50, 51, 2)]), additions), [(50, 51, 52, 2)])
+    nearby = next(snapshot.plan for snapshot in snapshots if "Join" in snapshot.plan)
+    assert nearby.count("Join") == nearby.count("strategy=broadcast") == 1
