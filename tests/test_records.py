@@ -65,7 +65,8 @@ def test_record_times_are_utc_in_any_session(spark, configure):
 
 
 def test_tone_can_be_read_from_another_field_and_separator(spark):
-    decoded = records.decode(lines(spark, [record(fields={15: "1,2,3,4,5,6,7", 16: "other"})]), 15, ",")
+    layout = records.FeedLayout(15, ",")
+    decoded = records.decode(lines(spark, [record(fields={15: "1,2,3,4,5,6,7", 16: "other"})]), layout)
     assert_rows(decoded.select("reason", "tones"), [(None, [(1.0, 2.0, 3.0, 4.0, 5.0, 6.0, 7.0)])])
 
 
