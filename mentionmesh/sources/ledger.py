@@ -157,9 +157,12 @@ class Ledger:
 
     def matching(self, batch: Snapshot, keys: list[str] | None = None) -> DataFrame:
         """The rows whose ``keys``, at least and by default ``bucket_by``, are in ``batch``, from its buckets alone."""
+        return self._combined(matching(self.candidates(batch), batch, keys or self._bucket_by))
+
+    def candidates(self, batch: Snapshot) -> DataFrame:
+        """The stored rows, uncombined, of the buckets that can hold the keys in ``batch``."""
         # A batch with hundreds of rows for each bucket isn't worth asking.
-        stored = self._scan_buckets(self._buckets_of(batch.rows) if batch.count < 200 * self._buckets() else None)
-        return self._combined(matching(stored, batch, keys or self._bucket_by))
+        return self._scan_buckets(self._buckets_of(batch.rows) if batch.count < 200 * self._buckets() else None)
 
     def superseded_folders(self) -> list[str]:
         """Folders that new reads no longer need, for a retention policy to expire."""

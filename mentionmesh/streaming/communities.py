@@ -2,7 +2,8 @@
 
 Everyone's tallies, and their sums by community, are counted once. After that they change only by
 the triangles that a batch closes, which are found by probing from the end of lower degree of each
-edge that has just passed weight 1.
+edge that has just passed weight 1. Triangles are kept once found, so a repair only picks out those
+of the people whom it reconsiders.
 """
 
 from __future__ import annotations
@@ -14,8 +15,8 @@ from mentionmesh.operators.components import named_components
 from mentionmesh.operators.edges import both_ways, canonical_edges, edges_among, strong_edges, with_end_columns
 from mentionmesh.operators.graph import Graph
 from mentionmesh.operators.relabelling import COUNTS, community_sums, count_ties, move_people
-from mentionmesh.operators.relational import aggregate, matching, union_all, with_group_aggregates
-from mentionmesh.operators.triangles import edge_support, list_triangles
+from mentionmesh.operators.relational import aggregate, matching, screened, union_all, with_group_aggregates
+from mentionmesh.operators.triangles import CORNERS, edge_support, list_triangles
 from mentionmesh.scratch import Snapshot, materialize
 from mentionmesh.sources.ledger import Ledger
 from mentionmesh.sources.store import GraphStore
@@ -25,6 +26,7 @@ _EDGE = ["src", "dst"]
 _NUMBERS = (*COUNTS, "degree", "news")
 _TALLY = ", ".join(["name STRING, community STRING", *(f"{name} BIGINT" for name in _NUMBERS)])
 _SUM = "outside BIGINT, members BIGINT, merit DOUBLE"
+_TRIANGLE = "a STRING, b STRING, c STRING"
 
 
 class CommunityUpdater(StoreUpdater):
@@ -48,14 +50,16 @@ class CommunityUpdater(StoreUpdater):
         added = {"members": "sum(members)", "merit": "sum(merit)"}
         sums = f"{self.folder}/sums", f"community STRING, {_SUM}", ["community", "outside"], added
         self._sums = Ledger(self.spark, *sums, bucket_by=["community"])
-        self._plan = self.table("plan", f"target STRING, src STRING, dst STRING, is_side BOOLEAN, {_TALLY}, {_SUM}")
+        self._triangles = self.table("triangles", _TRIANGLE)
+        planned = f"target STRING, src STRING, dst STRING, is_side BOOLEAN, {_TALLY}, {_SUM}, {_TRIANGLE}"
+        self._plan = self.table("plan", planned)
         self._in_step = self.table("in_step", "unused INT")
 
     def add(self, names: DataFrame, edges: DataFrame, key: str) -> int | None:
         names, edges = Snapshot(names), Snapshot(edges)
         # All changes follow from the tables before the batch, so they are written down before any is made.
         if not self._plan.has(key):
-            if not self._in_step.has(self._store_version()):
+            if self._triangles.is_new() or not self._in_step.has(self._store_version()):
                 self._count_all()
             unapplied = edges.advance(edges.rows.limit(0)) if self.store.edges.has(key) else edges
             changes = self._changes(names, unapplied).items()
@@ -63,6 +67,9 @@ class CommunityUpdater(StoreUpdater):
         plan = self._plan.read()
         pairs = super().add(names.rows, edges.rows, key)
         tables = {"arcs": self._arcs, "links": self._links, "tallies": self._tallies, "sums": self._sums}
+        # A stream that is resumed without its triangles lists them all with its next batch.
+        if not self._triangles.is_new():
+            tables["triangles"] = self._triangles
         for name, table in tables.items():
             table.append(plan.where(F.col("target") == name).select(table.columns), key)
         self.store.write_labels(plan.where("target = 'labels'"), f"{key}-labels")
@@ -81,7 +88,7 @@ class CommunityUpdater(StoreUpdater):
         labels = Snapshot(self.store.vertices.read().select("name", "community"))
         strong = Snapshot(strong_edges(self.store.edges.read()).select(*_EDGE))
         links = materialize(edges_among(strong.rows, labels.rows.select("name")))
-        triangles = materialize(list_triangles(links))
+        triangles = self._triangles.replace(list_triangles(links))
         sides = materialize(edge_support(triangles))
         tallies = _added_up(labels.rows, count_ties(triangles, sides, labels.rows), _degrees(links))
         self._arcs.replace(both_ways(strong.rows), size=2 * strong.count)
@@ -100,7 +107,7 @@ class CommunityUpdater(StoreUpdater):
         links = materialize(edges_among(offered, self._current(offered, news).select("name")))
         news.append(_degrees(links).withColumn("news", F.col("degree")))
 
-        closed = self._triangles_on(links, links, news)
+        closed = self._triangles_on(links, news)
         sides = Snapshot(edge_support(closed))
         sides = materialize(sides.rows.join(self._links.matching(sides).where("is_side"), _EDGE, "left_anti"))
         ties = materialize(count_ties(closed, sides, self._current(closed, news)))
@@ -109,7 +116,7 @@ class CommunityUpdater(StoreUpdater):
 
         due = f"triangles > 0 AND news >= {self._min_change} * (degree + triangles)"
         movers = Snapshot(self._current(names.rows, news).where(due).select("name"))
-        moved = self._repair(movers, links, marked, news) if movers.count else self._current(movers.rows, news)
+        moved = self._repair(movers, closed, links, marked, news) if movers.count else self._current(movers.rows, news)
         touched = Snapshot(union_all([moved, *news]).select("name").distinct())
         before = materialize(self._tallies.matching(touched))
         after = materialize(moved.unionByName(_added_up(before, *news).join(moved, "name", "left_anti")))
@@ -117,6 +124,7 @@ class CommunityUpdater(StoreUpdater):
         return {
             "arcs": both_ways(strong),
             "links": marked,
+            "triangles": closed,
             "tallies": after,
             "sums": community_sums(after, before),
             "labels": relabelled.where("NOT community <=> old").select("name", "community"),
@@ -130,21 +138,29 @@ class CommunityUpdater(StoreUpdater):
     def _arcs_from(self, people: Snapshot, new_links: DataFrame) -> DataFrame:
         return self._arcs.matching(people).union(matching(both_ways(new_links), people, ["src"])).distinct()
 
-    def _triangles_on(self, edges: DataFrame, new_links: DataFrame, news: list[DataFrame]) -> DataFrame:
-        """The triangles with a side among ``edges``. Only the neighbors of each one's lesser end are read."""
+    def _triangles_on(self, new_links: DataFrame, news: list[DataFrame]) -> DataFrame:
+        """The triangles with a side among ``new_links``. Only the neighbors of each one's lesser end are read."""
         ends = "IF(src_degree < dst_degree, array(src, dst), array(dst, src))"
-        probes = with_end_columns(edges, self._current(edges, news).select("name", "degree"))
+        probes = with_end_columns(new_links, self._current(new_links, news).select("name", "degree"))
         probes = Snapshot(probes.selectExpr(f"{ends}[0] AS src", f"{ends}[1] AS far"))
         wedges = probes.rows.join(self._arcs_from(probes, new_links), "src").toDF("near", "src", "dst")
         wedges = Snapshot(canonical_edges(wedges))
-        found = wedges.rows.join(self._links.matching(wedges).select(*_EDGE).union(new_links), _EDGE, "left_semi")
+        # Few wedges are closed and few links close one, so each side is screened by the other before they are joined.
+        links = self._links.candidates(wedges).select(*_EDGE).union(new_links)
+        found = matching(wedges.rows, Snapshot(screened(links, wedges.rows.select(*_EDGE), wedges.count)), _EDGE)
         corners = found.selectExpr("sort_array(array(near, src, dst)) AS t")
         return materialize(corners.selectExpr("t[0] AS a", "t[1] AS b", "t[2] AS c").distinct())
 
-    def _repair(self, movers: Snapshot, links: DataFrame, marked: DataFrame, news: list[DataFrame]) -> DataFrame:
+    def _triangles_of(self, people: Snapshot, closed: DataFrame) -> DataFrame:
+        """The stored and newly ``closed`` triangles with a corner among ``people``."""
+        corners = self._triangles.read().union(closed).selectExpr("*", "explode(array(a, b, c)) AS name")
+        return materialize(matching(corners, people, ["name"]).select(*CORNERS).distinct())
+
+    def _repair(
+        self, movers: Snapshot, closed: DataFrame, links: DataFrame, marked: DataFrame, news: list[DataFrame]
+    ) -> DataFrame:
         """The new tallies of everyone whom the moves concern."""
-        own_edges = canonical_edges(self._arcs_from(Snapshot(movers.rows.toDF("src")), links)).distinct()
-        triangles = self._triangles_on(materialize(own_edges), links, news)
+        triangles = self._triangles_of(movers, closed)
         corners = Snapshot(self._current(triangles, news))
         changed = Snapshot(union_all(news).select("name").distinct())
         stored = materialize(self._tallies.matching(changed))
