@@ -118,11 +118,11 @@ def reconcile_sample_table(
     """
     store = open_store(spark, data_dir, work_dir)
     SampleReloader(store, edge_budget(store.edges.read(), budget)).follow(stream_table(spark, data_dir, "news_packets"))
-    main = accumulate_edges(spark, data_dir, work_dir=store.root).withColumnRenamed("weight", "main_weight")
-    sample = store.sample.read().selectExpr("src", "dst", "weight AS sample_weight")
+    accumulate_edges(spark, data_dir, work_dir=store.root)
+    main, sample, version = store.edges.uncombined(), store.sample.uncombined(), store.edges.version()
     store.reconcile_sample()
-    weights = {name: f"max({name})" for name in ("main_weight", "sample_weight", "weight")}
-    return aggregate(union_all([main, sample, store.edges.read()]), ["src", "dst"], **weights)
+    weights = edges.side_by_side(main_weight=main, sample_weight=sample, added=store.edges.appended_since(version))
+    return weights.withColumn("weight", F.expr("coalesce(main_weight + added, main_weight, added)")).drop("added")
 
 
 def erase_people(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:

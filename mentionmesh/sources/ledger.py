@@ -145,6 +145,11 @@ class Ledger:
         """The rows as they are stored, so a key may come several times. Reading them never shuffles."""
         return self._scan_buckets(None).select(*self.columns)
 
+    def appended_since(self, version: int) -> DataFrame:
+        """The stored rows, :meth:`uncombined`, of the batches that were appended after this :meth:`version`."""
+        batches = (write for write in self._writes()[version:] if write.kind == "batch")
+        return self._scan((write, bucket) for write in batches for bucket in write.filled).select(*self.columns)
+
     def find(self, condition: Column) -> DataFrame:
         """Combine the stored rows that meet ``condition``, which is pushed into the scan of every bucket."""
         return self._combined(self._scan_buckets(None).where(condition))
