@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
+import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from mentionmesh.operators.blocks import Members, Rule, Votes, iterate_in_blocks
 from mentionmesh.operators.edges import both_ways
-from mentionmesh.operators.messaging import Arcs, iterate
+from mentionmesh.operators.messaging import Arcs
 from mentionmesh.operators.relational import aggregate, union_all
-from mentionmesh.scratch import Snapshot, materialize
+from mentionmesh.scratch import Snapshot
 
 
 def pagerank(edges: DataFrame, homes: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
@@ -18,23 +21,40 @@ def pagerank(edges: DataFrame, homes: DataFrame, iterations: int = 20, damping:
     A walker on an isolated vertex always restarts. Only restarts lead there, so the share of all
     walkers that restart follows from a recurrence and needs no pass over the data.
     """
-    strengths = materialize(aggregate(both_ways(edges), ["src"], strength="sum(weight)"))
-    starts = Snapshot(homes.join(strengths.toDF("id", "strength"), "id", "left"), isolated="count_if(strength IS NULL)")
-    start_count = max(starts.count, 1)
-    arcs = Arcs(both_ways(edges).join(strengths, "src").selectExpr("src", "dst", "weight / strength AS share"))
+    arcs = both_ways(edges)
+    ends = union_all([arcs.selectExpr("src AS id", "weight"), homes.selectExpr("id", "true AS is_home")])
+    totals = {"degree": "count(weight)", "strength": "coalesce(sum(weight), 0)", "homes": "count(is_home)"}
+    measures = {"starts": "sum(homes)", "isolated": "sum(IF(degree = 0, homes, 0))"}
+    vertices = Snapshot(aggregate(ends, ["id"], **totals), **measures)
+    start_count, isolated = vertices.measured["starts"] or 1, vertices.measured["isolated"] or 0
 
     restarting = [1.0]
     for _ in range(iterations):
-        restarting.append(1 - damping + damping * restarting[-1] * starts.measured["isolated"] / start_count)
+        restarting.append(1 - damping + damping * restarting[-1] * isolated / start_count)
+
+    walk = _Walk(damping, [share / start_count for share in restarting])
+    return iterate_in_blocks(arcs, vertices.rows, walk, iterations).toDF("id", "score").where("score <> 0")
+
+
+@dataclass(frozen=True)
+class _Walk(Rule):
+    """A vertex passes on its score per unit of weight. ``restarts`` is what a home gets in each pass."""
 
-    def restarts(number: int) -> DataFrame:
-        return starts.rows.select("id", F.lit(restarting[number] / start_count).alias("score"))
+    damping: float
+    restarts: list[float]
+    value_type = "DOUBLE"
 
-    def step(scores: DataFrame, number: int) -> DataFrame:
-        inflow = arcs.send(scores).selectExpr("dst AS id", f"{damping}D * score * share AS score")
-        return aggregate(inflow.union(restarts(number)), ["id"], score="sum(score)")
+    def pool(self, votes: Votes) -> Votes:
+        inflow = np.bincount(votes.places, votes.values * votes.weights)
+        reached = np.flatnonzero(inflow)
+        return Votes(reached, inflow[reached], np.ones_like(reached))
 
-    return iterate(restarts(0), step, iterations)
+    def update(self, members: Members, settled: Votes, number: int) -> np.ndarray:
+        scores = self.restarts[number] * members["homes"]
+        scores[settled.places] += self.damping * settled.values
+        if number == len(self.restarts) - 1:
+            return scores
+        return np.divide(scores, members["strength"], out=scores, where=members["strength"] != 0)
 
 
 def shortest_paths(edges: DataFrame, origins: DataFrame) -> DataFrame:
