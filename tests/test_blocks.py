@@ -46,3 +46,11 @@ def test_pagerank_sends_a_number_per_vertex_and_block_instead_of_one_per_arc(spa
     assert_rows(found, walk(CLIQUE, range(203), 12))
     assert max(snapshot.count for snapshot in snapshots) < len(CLIQUE)
     assert not any("Join" in snapshot.plan for snapshot in snapshots)
+
+
+@pytest.mark.parametrize("iterations", [0, 1, 4])
+def test_a_walk_from_few_homes_passes_linked_hubs_in_blocks(spark, snapshots, hub_arcs, iterations):
+    edges, homes = [*LINKED_HUBS, (1000, 1001, 2)], [3, 3, HUBS[0], 5000]
+    found = centrality.pagerank(edge_frame(spark, edges), ids(spark, homes), iterations)
+    assert_rows(found, walk(edges, homes, iterations))
+    assert max(snapshot.count for snapshot in snapshots) < len(edges)
