@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 
+from mentionmesh.operators.blocks import Members, Rule, Votes, iterate_in_blocks, run_starts
 from mentionmesh.operators.components import follow_leaders, split_disconnected
 from mentionmesh.operators.edges import both_ways, with_end_columns
-from mentionmesh.operators.messaging import Arcs, iterate
 from mentionmesh.operators.relational import aggregate, union_all, with_group_aggregates
 from mentionmesh.scratch import Snapshot, materialize
 
@@ -17,10 +18,32 @@ def propagate_labels(edges: DataFrame, iterations: int = 10) -> DataFrame:
     Labels start as ids and all change at once. A vertex backs its own label with the weight of its
     heaviest edge, which keeps two neighbors from swapping labels forever.
     """
-    own_votes = aggregate(both_ways(edges), ["src"], weight="max(weight)").selectExpr("src", "src AS dst", "weight")
-    arcs = Arcs(both_ways(edges).unionByName(own_votes))
-    start = arcs.rows.where("src = dst").selectExpr("src AS id", "src AS community")
-    return iterate(start, lambda labels, _: _weightiest(arcs.send(labels)), iterations)
+    arcs = both_ways(edges)
+    vertices = materialize(aggregate(arcs.withColumnRenamed("src", "id"), ["id"], degree="count(*)", own="max(weight)"))
+    own_votes = vertices.selectExpr("id AS src", "id AS dst", "own AS weight")
+    labels = iterate_in_blocks(arcs.unionByName(own_votes), vertices.drop("own"), _Election(), iterations)
+    return labels.toDF("id", "community")
+
+
+class _Election(Rule):
+    """A vertex takes the label with the greatest summed weight; ties go to the smallest."""
+
+    value_type = "BIGINT"
+
+    def pool(self, votes: Votes) -> Votes:
+        ordered = votes.take(np.lexsort((votes.values, votes.places)))
+        starts = run_starts(ordered.places, ordered.values)
+        return ordered.take(starts)._replace(weights=np.add.reduceat(ordered.weights, starts))
+
+    def settle(self, votes: Votes) -> Votes:
+        tallies = self.pool(votes)
+        starts = run_starts(tallies.places)
+        greatest = np.repeat(np.maximum.reduceat(tallies.weights, starts), np.diff(starts, append=tallies.places.size))
+        leading = tallies.take(tallies.weights == greatest)
+        return leading.take(run_starts(leading.places))
+
+    def update(self, members: Members, settled: Votes, number: int) -> np.ndarray:
+        return settled.values if number else members["id"]
 
 
 def extend_labels(edges: DataFrame, labelled: DataFrame) -> DataFrame:

@@ -54,3 +54,17 @@ def test_a_walk_from_few_homes_passes_linked_hubs_in_blocks(spark, snapshots, hu
     found = centrality.pagerank(edge_frame(spark, edges), ids(spark, homes), iterations)
     assert_rows(found, walk(edges, homes, iterations))
     assert max(snapshot.count for snapshot in snapshots) < len(edges)
+
+
+@pytest.mark.parametrize("iterations", [0, 1, 4])
+def test_labels_pass_linked_hubs_in_blocks(spark, snapshots, hub_arcs, iterations):
+    graph = brute_force.adjacency(LINKED_HUBS)
+    labels = {vertex: vertex for vertex in graph}
+    for _ in range(iterations):
+        votes = {vertex: Counter({labels[vertex]: max(graph[vertex].values())}) for vertex in graph}
+        for vertex, neighbors in graph.items():
+            for other, weight in neighbors.items():
+                votes[vertex][labels[other]] += weight
+        labels = {vertex: max(sorted(tally), key=tally.get) for vertex, tally in votes.items()}
+    assert_rows(labelling.propagate_labels(edge_frame(spark, LINKED_HUBS), iterations), labels.items())
+    assert max(snapshot.count for snapshot in snapshots) < len(LINKED_HUBS)
