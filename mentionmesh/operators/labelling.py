@@ -108,9 +108,13 @@ def _regroup(edges: DataFrame, leaders: DataFrame) -> DataFrame:
 
 def _best_offers(between: DataFrame, volumes: DataFrame, total: int) -> DataFrame:
     """``(id, volume, gain, leader)``: the larger neighbor that each community would gain most by joining."""
-    arcs = with_end_columns(both_ways(between), volumes.select("src", "volume"))
-    offers = arcs.where("src_volume < dst_volume OR (src_volume = dst_volume AND src < dst)").selectExpr(
-        "src AS id", "src_volume AS volume", f"weight / {total}D - 2 * src_volume * dst_volume AS gain", "dst AS leader"
+    pairs = with_end_columns(between.where("src <> dst"), volumes.select("src", "volume"))
+    ends = ", ".join(f"struct({end}_volume AS volume, {end} AS id)" for end in ("src", "dst"))
+    offers = pairs.selectExpr(
+        f"least({ends}).id AS id",
+        "least(src_volume, dst_volume) AS volume",
+        f"weight / {total}D - 2 * src_volume * dst_volume AS gain",
+        f"greatest({ends}).id AS leader",
     )
     best = aggregate(offers.where("gain > 0"), ["id", "volume"], best="max(struct(gain, leader))")
     return best.select("id", "volume", "best.*")

@@ -68,3 +68,10 @@ def test_labels_pass_linked_hubs_in_blocks(spark, snapshots, hub_arcs, iteration
         labels = {vertex: max(sorted(tally), key=tally.get) for vertex, tally in votes.items()}
     assert_rows(labelling.propagate_labels(edge_frame(spark, LINKED_HUBS), iterations), labels.items())
     assert max(snapshot.count for snapshot in snapshots) < len(LINKED_HUBS)
+
+
+def test_modularity_weighs_each_pair_of_communities_once(spark, snapshots):
+    found = labelling.modularity_communities(edge_frame(spark, circles()))
+    assert found.count() == len(brute_force.adjacency(circles()))
+    offers = [snapshot.plan for snapshot in snapshots if "gain" in snapshot.columns]
+    assert offers and not any("stack" in plan for plan in offers)
