@@ -3,14 +3,24 @@
 from __future__ import annotations
 
 from fractions import Fraction
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mentionmesh.operators.edges import both_ways, with_end_columns
-from mentionmesh.operators.messaging import Arcs
-from mentionmesh.operators.relational import aggregate, top_per_group
-from mentionmesh.scratch import materialize
+from mentionmesh.operators.relational import aggregate, matching, top_per_group, union_all
+from mentionmesh.scratch import Snapshot, materialize
+
+# The sketches of vertices with more neighbors than this are broadcast, the best connected first and only so many.
+# All others travel along the arcs, so neither number changes who is counted.
+PROMINENT_DEGREE = 48
+MAX_PROMINENT = 30_000
+# A task unites the sketches of about this many arcs, which it can do without spilling, and fewer for any one vertex.
+SKETCHES_PER_TASK = 250_000
+SKETCHES_PER_LANE = 25_000
+
+_PASSED_ON = ("neighbors", "rest", "shadowed", "references")
 
 
 def neighbors(edges: DataFrame, people: DataFrame) -> DataFrame:
@@ -43,24 +53,114 @@ def estimate_reach(edges: DataFrame, max_hops: int = 3, precision: int = 10) ->
     """``(id, degree, reach_2, ...)``: about how many others each linked vertex has within so many edges.
 
     Neighbors exchange HyperLogLog sketches of ``2 ** precision`` registers (Boldi, Rosa and Vigna,
-    WWW 2011), so a hop costs the same whether it passes a hub or not.
+    WWW 2011), so a hop costs the same whether it passes a hub or not. A ball travels in three parts,
+    whose union has the registers of the whole:
+
+    - ``references`` to the balls of prominent vertices, which would fill the sketches of all around them;
+    - the ``shadowed`` members, who add nothing to the sketch of the best-connected vertex's neighbors, so
+      that the last hop takes them only to those who don't reach all of these;
+    - the ``rest``.
     """
-    loops = edges.selectExpr("explode(array(src, dst)) AS src").distinct().selectExpr("src", "src AS dst")
-    arcs = Arcs(both_ways(edges.select("src", "dst")).union(loops))
-    around = arcs.rows.withColumnRenamed("src", "id")
-    balls = materialize(aggregate(around, ["id"], degree="count(*) - 1", ball=f"hll_sketch_agg(dst, {precision})"))
-    reach = balls.select("id", "degree")
-    for hops in range(2, max_hops + 1):
-        heard = arcs.send(balls.select("id", "ball")).withColumnRenamed("dst", "id")
-        balls = aggregate(heard, ["id"], ball="hll_union_agg(ball)")
-        balls = balls.selectExpr("*", "hll_sketch_estimate(ball) - 1 AS estimate")
-        if hops < max_hops:
-            balls = materialize(balls)
-        wider = f"greatest({reach.columns[-1]}, estimate) AS reach_{hops}"
-        reach = reach.join(balls.select("id", "estimate"), "id").selectExpr(*reach.columns, wider)
+    arcs = both_ways(edges.select("src", "dst")).toDF("id", "sender")
+    degrees = Snapshot(aggregate(arcs, ["id"], degree="count(*)"), arcs="coalesce(sum(degree), 0)")
+    tasks = max(edges.sparkSession.sparkContext.defaultParallelism, degrees.measured["arcs"] // SKETCHES_PER_TASK)
+    by_fame = [F.desc("degree"), "id"]
+    prominent = materialize(degrees.rows.where(f"degree > {PROMINENT_DEGREE}").orderBy(*by_fame).limit(MAX_PROMINENT))
+    lanes = prominent.selectExpr("id", f"ceil(degree / {SKETCHES_PER_LANE}) AS lanes")
+    near = Snapshot(_around(arcs, Snapshot(prominent.orderBy(*by_fame).limit(1))))
+
+    def delivered(messages: DataFrame, *unneeded: str) -> DataFrame:
+        # A task sees too few messages to any one vertex to gain by uniting them before the shuffle.
+        salted = messages.join(F.broadcast(lanes), "id", "left").withColumn("lane", F.pmod(F.hash("sender"), "lanes"))
+        return salted.drop("lanes", *unneeded).repartition(tasks, "id", "lane")
+
+    counts, shared = [degrees.rows], []
+    heard = _first_balls(delivered(_with_shadows(arcs, degrees.rows, near.rows, precision)), precision)
+    for hops in range(1, max_hops + 1):
+        # Only a prominent vertex has a lane, and a row for each.
+        parts = [f"nvl2(lane, NULL, {name}) AS {name}" for name in _PASSED_ON if hops < max_hops]
+        sizes = ["nvl2(lane, ball, NULL) AS ball", "nvl2(lane, NULL, hll_sketch_estimate(ball)) AS size"]
+        balls = materialize(heard.selectExpr("id", *sizes, *parts))
+        whole = materialize(aggregate(balls.where("ball IS NOT NULL"), ["id"], ball="hll_union_agg(ball)"))
+        shared.append(whole.selectExpr(f"struct(id, {hops} AS hops) AS reference", "ball"))
+        if hops > 1:
+            counted = balls.select("id", "size").dropna().union(whole.selectExpr("id", "hll_sketch_estimate(ball)"))
+            counts.append(counted.selectExpr("id", f"size - 1 AS reach_{hops}"))
+        if hops + 1 < max_hops:
+            heard = _united(delivered(_messages(balls, arcs, lanes, hops)), union_all(shared))
+            near = Snapshot(near.rows.union(_around(arcs, near)).distinct())
+        elif hops < max_hops:
+            messages = _last_messages(_messages(balls, arcs, lanes, hops), balls, arcs, near.rows)
+            heard = _united(delivered(messages, "sender"), union_all(shared))
+    columns = [table.columns[1] for table in counts]
+    reach = aggregate(union_all(counts), ["id"], **{name: f"max({name})" for name in columns})
+    for nearer, wider in pairwise(columns):
+        reach = reach.withColumn(wider, F.greatest(nearer, wider))
     return reach
 
 
+def _around(arcs: DataFrame, vertices: Snapshot) -> DataFrame:
+    """The ``id`` at the other end of each arc of ``vertices``."""
+    return matching(arcs, vertices, ["id"]).selectExpr("sender AS id")
+
+
+def _with_shadows(arcs: DataFrame, vertices: DataFrame, crowd: DataFrame, precision: int) -> DataFrame:
+    """Add ``<end>_stands_out``: true if that end would change the sketch of the ``crowd``, and otherwise null."""
+    sketch = f"hll_sketch_agg(id, {precision})"
+    whole, member = (F.lit(aggregate(rows, [], sketch=sketch).first()[0]) for rows in (crowd, crowd.limit(1)))
+    changes = F.hll_union(whole, F.col("sketch")) != F.hll_union(whole, member)
+    outstanding = materialize(aggregate(vertices, ["id"], sketch=sketch).where(changes).selectExpr("id", "true"))
+    for end in ("sender", "id"):
+        arcs = arcs.join(outstanding.toDF(end, f"{end}_stands_out"), end, "left")
+    return arcs
+
+
+def _first_balls(arcs: DataFrame, precision: int) -> DataFrame:
+    """The balls of one hop, and their parts."""
+    members = "stack(2, sender, sender_stands_out, true, id, id_stands_out, false) AS (member, stands_out, is_other)"
+    balls = aggregate(
+        arcs.selectExpr("id", "lane", members),
+        ["id", "lane"],
+        ball=f"hll_sketch_agg(member, {precision})",
+        rest=f"IF(any(stands_out), hll_sketch_agg(IF(stands_out, member, NULL), {precision}), NULL)",
+        shadowed=f"IF(any(stands_out IS NULL), hll_sketch_agg(IF(stands_out, NULL, member), {precision}), NULL)",
+        neighbors="collect_set(IF(lane IS NULL AND is_other, member, NULL))",
+    )
+    return balls.selectExpr("*", "slice(array(struct(id, 0 AS hops)), 1, 0) AS references")
+
+
+def _messages(balls: DataFrame, arcs: DataFrame, prominent: DataFrame, hops: int) -> DataFrame:
+    """For each ``id``, the parts of the ball of so many ``hops`` around each neighbor, its ``sender``."""
+    plain = balls.selectExpr("explode(neighbors) AS id", "id AS sender", "rest", "shadowed", "references")
+    referred = arcs.join(F.broadcast(prominent.selectExpr("id AS sender")), "sender", "left_semi")
+    return union_all([plain, referred.selectExpr("*", f"array(struct(sender AS id, {hops} AS hops)) AS references")])
+
+
+def _last_messages(messages: DataFrame, balls: DataFrame, arcs: DataFrame, near: DataFrame) -> DataFrame:
+    """``messages`` without the shadowed members, who go as a further ``rest`` to all but the ``near`` vertices."""
+    shadowed = balls.selectExpr("id AS sender", "shadowed AS rest").dropna()
+    to_far = arcs.join(near, "id", "left_anti").join(shadowed, "sender")
+    return union_all([messages.drop("shadowed").where("rest IS NOT NULL OR size(references) > 0"), to_far])
+
+
+def _united(messages: DataFrame, shared: DataFrame) -> DataFrame:
+    """The balls one hop wider than those in ``messages``, whose references are looked up in ``shared``.
+
+    Messages that still have their ``sender`` also give the parts to pass on.
+    """
+    sketches = [name for name in ("rest", "shadowed") if name in messages.columns]
+    parts = messages.selectExpr("*", "explode(array_prepend(coalesce(references, array()), NULL)) AS reference")
+    parts = parts.withColumns({name: F.expr(f"nvl2(reference, NULL, {name})") for name in sketches})
+    united = {"ball": "hll_union_agg(coalesce(ball, rest))"}
+    if "sender" in messages.columns:
+        united = {
+            "ball": "hll_union_agg(coalesce(ball, hll_union(rest, shadowed), rest, shadowed))",
+            "neighbors": "collect_set(nvl2(lane, NULL, sender))",
+            "references": "collect_set(nvl2(lane, NULL, reference))",
+        } | {name: f"IF(count({name}) > 0, hll_union_agg({name}), NULL)" for name in sketches}
+    return aggregate(parts.join(F.broadcast(shared), "reference", "left"), ["id", "lane"], **united)
+
+
 def similar_neighborhoods(
     edges: DataFrame, degrees: DataFrame, min_similarity: float = 0.7, min_shared: int = 5
 ) -> DataFrame:
