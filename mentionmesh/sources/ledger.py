@@ -32,6 +32,8 @@ MAX_BATCHES = 100
 ROWS_PER_BUCKET = 500_000
 MIN_BUCKETS = 8
 
+# Whatever a lookup finds, a task combines no more rows than so many buckets hold.
+_BUCKETS_PER_LOOKUP_TASK = 4
 _KEY = re.compile(r"[A-Za-z0-9_-]{1,128}")
 
 
@@ -128,11 +130,11 @@ class Ledger:
         if self._keys and not self.is_new():
             wanted = _buckets_for(self._size())
             if self._buckets() == 1 or wanted >= 4 * self._buckets():
-                self._write(self._next_write("layout", None, wanted), self.read())
+                self._write(self._next_write("layout", None, wanted), self.read(), like=self.uncombined())
                 return
         write = self._next_write("merged", None, self._buckets())
         if split := {bucket: writes for bucket, writes in self._pieces(buckets).items() if len(writes) > 1}:
-            self._write(write, self._merged(split))
+            self._write(write, self._merged(split), like=self._scan_buckets(split))
 
     def read(self) -> DataFrame:
         """The content as of now. Only buckets with unmerged batches can need a shuffle."""
@@ -152,17 +154,19 @@ class Ledger:
 
     def find(self, condition: Column) -> DataFrame:
         """Combine the stored rows that meet ``condition``, which is pushed into the scan of every bucket."""
-        return self._combined(self._scan_buckets(None).where(condition))
+        return self._spread_and_combined(self._scan_buckets(None).where(condition))
 
     def get(self, value: str) -> DataFrame:
         """The rows with this value in the one ``bucket_by`` column, read from its bucket alone."""
         [column] = self._bucket_by
         buckets = self._buckets_of(self._spark.range(0, 1, 1, 1).select(F.lit(value).alias(column)))
-        return self._combined(self._scan_buckets(buckets).where(F.col(column) == value))
+        return self._spread_and_combined(self._scan_buckets(buckets).where(F.col(column) == value))
 
     def matching(self, batch: Snapshot, keys: list[str] | None = None) -> DataFrame:
         """The rows whose ``keys``, at least and by default ``bucket_by``, are in ``batch``, from its buckets alone."""
-        return self._combined(matching(self.candidates(batch), batch, keys or self._bucket_by))
+        keys = keys or self._bucket_by
+        found = matching(self.candidates(batch), batch, keys)
+        return self._combined(found) if set(self._keys) <= set(keys) else self._spread_and_combined(found)
 
     def candidates(self, batch: Snapshot) -> DataFrame:
         """The stored rows, uncombined, of the buckets that can hold the keys in ``batch``."""
@@ -180,6 +184,12 @@ class Ledger:
         # A linked table has no ``seq``, and is older than all that is read with it.
         return aggregate(rows.fillna(0, ["seq"]), self._keys, **self._combine)
 
+    def _spread_and_combined(self, rows: DataFrame) -> DataFrame:
+        # A hub's rows lie together, and the task that reads them would hold them all to find no key twice.
+        tasks = self._buckets() // _BUCKETS_PER_LOOKUP_TASK
+        is_large = tasks > self._spark.sparkContext.defaultParallelism
+        return self._combined(rows.repartition(tasks, *self._keys) if is_large else rows.repartition(*self._keys))
+
     def _merged(self, pieces: Mapping[int, list[_Write]]) -> DataFrame:
         if not self._keys:
             return self._scan_buckets(pieces).select(*self.columns)
@@ -234,20 +244,36 @@ class Ledger:
         seq, attempt = len(self._writes()) + 1, uuid.uuid4().hex[:16]
         return _Write(seq, kind, key or attempt, f"{seq:010d}.{kind}.{attempt}", buckets)
 
-    def _write(self, write: _Write, rows: DataFrame, *measures: Column) -> dict[str, Any]:
+    def _write(
+        self, write: _Write, rows: DataFrame, *measures: Column, like: DataFrame | None = None
+    ) -> dict[str, Any]:
         typed = [f"CAST({name} AS {self._schema[name].dataType.simpleString()}) AS {name}" for name in rows.columns]
         numbered, folder = rows.selectExpr(*typed, f"{write.seq}L AS seq"), f"{self.path}/{write.folder}"
         if write.buckets == 1:
             measured = write_measured(numbered, folder, *measures)
         else:
-            # Rebalancing spreads a hub's bucket over several tasks and files.
-            dealt = numbered.select("*", self._bucket(write.buckets)).hint("rebalance", "bucket")
+            dealt = self._dealt(numbered, write.buckets, like)
             ordered, filled = dealt.sortWithinPartitions("bucket", *self._keys), F.collect_set("bucket").alias("filled")
             measured = write_measured(ordered, folder, *measures, filled, partition_by=["bucket"])
             write = write._replace(filled=sorted(measured["filled"] or ()))
         self._commit(write._replace(rows=measured["count"]))
         return measured
 
+    def _dealt(self, rows: DataFrame, buckets: int, like: DataFrame | None) -> DataFrame:
+        """``rows`` partitioned by their ``bucket``, a hub's over several tasks and files.
+
+        Rebalancing can't split what one task has read, and a stored hub's rows lie together. So where stored
+        rows are much ``like`` these, they are counted, and each bucket is cut into parts of the usual size.
+        """
+        rows = rows.select("*", self._bucket(buckets))
+        if like is None or self._size() <= ROWS_PER_BUCKET:
+            return rows.hint("rebalance", "bucket")
+        sizes = dict(like.groupBy(self._bucket(buckets)).count().collect())
+        parts = {bucket: max(1, round(size / ROWS_PER_BUCKET)) for bucket, size in sizes.items()}
+        listed = ", ".join(str(parts.get(bucket, 1)) for bucket in range(buckets))
+        part = F.pmod(F.hash(*self._keys), F.expr(f"array({listed})[int(bucket)]"))
+        return rows.repartition(sum(parts.values()) or 1, "bucket", part)
+
     def _commit(self, write: _Write) -> None:
         if write.key in self._known_keys or not self._marker(write.seq).claim(json.dumps(write._asdict())):
             raise ConcurrentWriteError(f"Another writer changed {self.path}; this write was not applied.")
