@@ -3,6 +3,8 @@
 The vertices are hashed into blocks, and the arcs between two blocks are packed once into a tile.
 Arcs run both ways, so both blocks know which vertices border on the other, and in which order. A
 pass therefore shuffles bare arrays of numbers: no ids, and one number per vertex and bordering block.
+Hashing alone would scatter a vertex's neighbors over ever more blocks as the graph grows, so in a
+large graph neighbors are first moved together.
 
 Hubs belong to no block. Their arcs lie with the other ends, and the votes for them are dealt out by
 value, settled in parts during the next pass, and joined in the one after, when they are first needed.
@@ -11,10 +13,9 @@ value, settled in parts during the next pass, and joined in the one after, when
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from io import BytesIO
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -23,6 +24,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mentionmesh.operators.messaging import hub_size, iterate
+from mentionmesh.operators.parcels import (
+    HUBS,
+    PARCEL,
+    Block,
+    Members,
+    answer,
+    no_mail,
+    opened,
+    pack,
+    run_starts,
+    sealed,
+)
+from mentionmesh.operators.placement import Placement
 from mentionmesh.operators.relational import aggregate, union_all
 from mentionmesh.scratch import Snapshot, materialize
 
@@ -31,12 +45,6 @@ ARCS_PER_BLOCK = 1_000_000
 # A pass adds one step to the plan, so many can share one shuffle of the tiles.
 PASSES_PER_SNAPSHOT = 11
 
-_PARCEL = "block INT, other INT, kind STRING, arrays BINARY"
-_ARC = ("src", "dst", "weight")
-_HUBS = -1
-
-Members = dict[str, np.ndarray]
-
 
 class Votes(NamedTuple):
     """The vertex at each of the ``places`` hears one of the ``values`` with one of the ``weights``."""
@@ -72,8 +80,8 @@ def iterate_in_blocks(arcs: DataFrame, vertices: DataFrame, rule: Rule, times: i
 
     The stored ``vertices`` have an ``id``, their ``degree`` and any further numbers, none of them null.
     """
-    spark = arcs.sparkSession
-    arc_count = vertices.selectExpr("coalesce(sum(degree), 0)").first()[0]
+    spark, attributes = arcs.sparkSession, vertices.columns
+    arc_count, mean_degree = vertices.selectExpr("coalesce(sum(degree), 0)", "avg(nullif(degree, 0))").first()
     count = max(spark.sparkContext.defaultParallelism, -(-arc_count // ARCS_PER_BLOCK))
     hubs = _columns(vertices.where(F.col("degree") > hub_size(arc_count, count)).toArrow().sort_by("id"))
 
@@ -81,27 +89,29 @@ def iterate_in_blocks(arcs: DataFrame, vertices: DataFrame, rule: Rule, times: i
         return F.col(end).isin(hubs["id"].tolist())
 
     def block_of(end: str) -> Column:
-        return F.when(is_hub(end), _HUBS).otherwise(F.pmod(F.xxhash64(F.col(end).cast("bigint")), count)).cast("int")
+        return F.when(is_hub(end), HUBS).otherwise(F.pmod(F.xxhash64(F.col(end).cast("bigint")), count)).cast("int")
 
     among = aggregate(arcs.where(is_hub("src") & is_hub("dst")), ["src", "dst"], weight="sum(weight)")
     *ends, weights = _columns(among.toArrow()).values()
     passes = _Passes(rule, times, count, hubs, (*(np.searchsorted(hubs["id"], end) for end in ends), weights))
 
-    # A block without members still settles its share of the votes for hubs.
-    every_block = spark.range(0, count, 1, 1).selectExpr("int(id) AS block")
-    members = union_all([vertices.where(~is_hub("id")).withColumn("block", block_of("id")), every_block])
+    members = vertices.dropna(subset="id").where(~is_hub("id")).withColumn("block", block_of("id"))
     hub_place = F.array_position(F.lit(hubs["id"].tolist()).cast("array<bigint>"), F.col("dst")) - 1
     far = F.when(is_hub("dst"), hub_place).otherwise(F.col("dst"))
-    dealt = arcs.select(*_ARC).where(~is_hub("src"))
-    dealt = dealt.withColumns({"block": block_of("src"), "other": block_of("dst"), "dst": far})
-    tiles = Snapshot(members.groupBy("block").cogroup(dealt.groupBy("block")).applyInArrow(_tiles, _PARCEL))
+    dealt = arcs.select("src", "dst", "weight").where(~is_hub("src"))
+    dealt = dealt.withColumns({"other": block_of("dst"), "dst": far}).withColumn("block", block_of("src"))
+    cargo = union_all([pack(members, "members"), pack(dealt, "arcs")])
+    if arc_count > ARCS_PER_BLOCK:
+        cargo = Placement(attributes, count, mean_degree).regroup(cargo)
+    # A block without members still settles its share of the votes for hubs.
+    blanks = spark.range(0, count, 1, 1).selectExpr("int(id) AS block", "0 AS other", "'' AS kind", "X'' AS arrays")
+    every_block = union_all([cargo, blanks]).groupBy("block")
+    tiles = Snapshot(every_block.applyInArrow(lambda own: _tiles(own, attributes), PARCEL))
 
     def step(mail: DataFrame, number: int) -> DataFrame:
-        paired = tiles.rows.groupBy("block").cogroup(mail.groupBy("block"))
-        return paired.applyInArrow(lambda own, heard: _parcels(passes.run(own, heard, number - 1)), _PARCEL)
+        return answer(tiles.rows, mail, partial(passes.run, number=number - 1))
 
-    no_mail = spark.createDataFrame([], _PARCEL).limit(0)
-    last = iterate(no_mail, step, times + 1, PASSES_PER_SNAPSHOT)
+    last = iterate(no_mail(spark), step, times + 1, PASSES_PER_SNAPSHOT)
     paired = tiles.rows.where("kind = 'members'").groupBy("block").cogroup(last.groupBy("block"))
     schema = f"id BIGINT, value {rule.value_type}"
     result = materialize(paired.applyInArrow(lambda own, heard: passes.finish(own, heard), schema))
@@ -121,15 +131,15 @@ class _Passes:
 
     def run(self, own: pa.Table, mail: pa.Table, number: int) -> Iterator[tuple]:
         """The parcels that a block sends in pass ``number``."""
-        block, parts = own["block"][0].as_py(), _opened(own, mail)
+        block, parts = own["block"][0].as_py(), opened(own, mail)
         members, tiles = dict(zip(self.hubs, parts["members"][block])), parts["tile"]
         votes = []
         if number:
             heard = {other: values for other, (values,) in parts["values"].items()}
-            heard[_HUBS] = self._updated(self.hubs, parts["settled"].values(), number - 1)
+            heard[HUBS] = self._updated(self.hubs, parts["settled"].values(), number - 1)
             votes = [(near, heard[other][far], weights) for other, (near, far, weights) in tiles.items()]
             near, far, weights = self.among
-            mutual = self._share(Votes(near, heard[_HUBS][far], weights), block)
+            mutual = self._share(Votes(near, heard[HUBS][far], weights), block)
             settled = self.rule.settle(_joined([mutual, *parts["votes"].values()]))
             if settled.places.size:
                 yield from ((other, block, "settled", settled) for other in range(self.count))
@@ -138,7 +148,7 @@ class _Passes:
             yield block, block, "values", [values]
             return
         for other, (near, far, weights) in tiles.items():
-            if other == _HUBS:
+            if other == HUBS:
                 pooled = self.rule.pool(Votes(far, values[near], weights))
                 shares = ((lane, self._share(pooled, lane)) for lane in range(self.count))
                 yield from ((lane, block, "votes", share) for lane, share in shares if share.places.size)
@@ -147,7 +157,7 @@ class _Passes:
 
     def finish(self, own: pa.Table, mail: pa.Table) -> pa.Table:
         """A block's last values with their ids. The first block also reports the hubs."""
-        block, parts = own["block"][0].as_py(), _opened(own, mail)
+        block, parts = own["block"][0].as_py(), opened(own, mail)
         ids, (values,) = dict(zip(self.hubs, parts["members"][block]))["id"], parts["values"][block]
         if block == 0:
             ids = np.concatenate((ids, self.hubs["id"]))
@@ -161,24 +171,11 @@ class _Passes:
         return votes.take(votes.values.astype(np.int64) % self.count == block)
 
 
-def run_starts(*keys: np.ndarray) -> np.ndarray:
-    """The places at which a run of equal ``keys`` begins."""
-    is_start = np.ones(len(keys[0]), bool)
-    is_start[1:] = np.any([key[1:] != key[:-1] for key in keys], axis=0)
-    return np.flatnonzero(is_start)
-
-
-def _tiles(vertices: pa.Table, arcs: pa.Table) -> pa.Table:
+def _tiles(cargo: pa.Table, attributes: list[str]) -> pa.Table:
     """A block's members, and its arcs by the other end's block: their places here and in what that block sends."""
-    block = vertices["block"][0].as_py()
-    members = _columns(vertices.drop_columns("block").drop_null().sort_by("id"))
-    ordered = _columns(arcs.sort_by([("other", "ascending"), ("src", "ascending")]))
-    parcels, starts = [(block, block, "members", members.values())], run_starts(ordered["other"])
-    for start, end in zip(starts, [*starts[1:], arcs.num_rows]):
-        other, (src, dst, weights) = ordered["other"][start], (ordered[name][start:end] for name in _ARC)
-        far = dst if other == _HUBS else np.unique(dst, return_inverse=True)[1]
-        parcels.append((block, other, "tile", (np.searchsorted(members["id"], src), far, weights)))
-    return _parcels(parcels)
+    block = Block(cargo, attributes)
+    tiles = [(block.number, other, "tile", (tile.near, tile.far, tile.weights)) for other, tile in block.tiles.items()]
+    return sealed([(block.number, block.number, "members", block.members.values()), *tiles])
 
 
 def _columns(table: pa.Table) -> Members:
@@ -187,28 +184,3 @@ def _columns(table: pa.Table) -> Members:
 
 def _joined(votes: Iterable) -> Votes:
     return Votes(*map(np.concatenate, zip([np.empty(0, np.int64)] * 3, *votes)))
-
-
-def _parcels(parcels: Iterable[tuple]) -> pa.Table:
-    """``(block, other, kind, arrays)`` as rows, with whole numbers in the narrowest type that holds them."""
-    schema = pa.schema({"block": pa.int32(), "other": pa.int32(), "kind": pa.string(), "arrays": pa.binary()})
-    rows = []
-    for *address, arrays in parcels:
-        packed = BytesIO()
-        for array in arrays:
-            is_natural = array.dtype.kind == "i" and array.min(initial=0) >= 0
-            np.save(packed, array.astype(np.min_scalar_type(array.max(initial=0))) if is_natural else array)
-        rows.append(dict(zip(schema.names, (*address, packed.getvalue()))))
-    return pa.Table.from_pylist(rows, schema)
-
-
-def _opened(*tables: pa.Table) -> dict[str, dict[int, list[np.ndarray]]]:
-    """The arrays of parcels by kind and other block, in an order that doesn't depend on their arrival."""
-    parts = defaultdict(dict)
-    for row in sorted((row for table in tables for row in table.to_pylist()), key=lambda row: row["other"]):
-        packed, arrays = BytesIO(row["arrays"]), []
-        while packed.tell() < len(row["arrays"]):
-            array = np.load(packed)
-            arrays.append(array.astype(np.float64 if array.dtype.kind == "f" else np.int64, copy=False))
-        parts[row["kind"]][row["other"]] = arrays
-    return parts

@@ -7,9 +7,10 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.sql import DataFrame
 
-from mentionmesh.operators.blocks import Members, Rule, Votes, iterate_in_blocks
+from mentionmesh.operators.blocks import Rule, Votes, iterate_in_blocks
 from mentionmesh.operators.edges import both_ways
 from mentionmesh.operators.messaging import Arcs
+from mentionmesh.operators.parcels import Members
 from mentionmesh.operators.relational import aggregate, union_all
 from mentionmesh.scratch import Snapshot
 

@@ -5,9 +5,10 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import DataFrame
 
-from mentionmesh.operators.blocks import Members, Rule, Votes, iterate_in_blocks, run_starts
+from mentionmesh.operators.blocks import Rule, Votes, iterate_in_blocks
 from mentionmesh.operators.components import follow_leaders, split_disconnected
 from mentionmesh.operators.edges import both_ways, with_end_columns
+from mentionmesh.operators.parcels import Members, run_starts
 from mentionmesh.operators.relational import aggregate, union_all, with_group_aggregates
 from mentionmesh.scratch import Snapshot, materialize
 
